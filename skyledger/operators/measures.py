@@ -1,0 +1,16 @@
+"""Counting rows without a pass of their own."""
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+def measured(df: DataFrame, measure: str) -> tuple[DataFrame, Callable[[], Any]]:
+    """The table, and a function that returns a SQL aggregate over it once the table has been written.
+
+    Apply it after the last shuffle: stages before that may be run twice or optimised away.
+    """
+    observation = Observation()
+    return df.observe(observation, F.expr(f"{measure} AS measure")), lambda: observation.get["measure"]

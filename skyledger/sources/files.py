@@ -1,0 +1,84 @@
+"""Paths on any file system that Spark can reach."""
+
+import contextlib
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute, escaped form of a path, spelled as file scans report it."""
+    system, location = _locate(spark, path)
+    return _locate(spark, system.makeQualified(location).toString())[1].toUri().toString()
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without the hidden ones that Spark does not read either."""
+    system, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.create(location).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+@contextlib.contextmanager
+def working_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder and remove it when the block succeeds. One that was there before is used, but stays."""
+    system, location = _locate(spark, path)
+    made_here = not system.exists(location) and system.mkdirs(location)
+    yield path
+    if made_here:
+        system.delete(location, True)
+
+
+def require_inputs(spark: SparkSession, paths: Iterable[str]) -> None:
+    missing = [str(path) for path in paths if not exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"No such input: {', '.join(missing)}")
+
+
+def check_paths(spark: SparkSession, inputs: Iterable[str | None], output: str) -> None:
+    """Fail before a job starts if an input is missing or would be lost by replacing the output."""
+    given = [path for path in inputs if path is not None]
+    require_inputs(spark, given)
+    replaced = full_uri(spark, output).rstrip("/") + "/"
+    for path in given:
+        if (full_uri(spark, path) + "/").startswith(replaced):
+            raise ValueError(f"The output {output} would replace the input {path}")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but an earlier Spark output, so that a mistyped path costs no data."""
+    if not exists(spark, path):
+        return
+    if not is_folder(spark, path) or not all(name.startswith("part-") for name in entries(spark, path)):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")

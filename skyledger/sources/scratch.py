@@ -1,0 +1,48 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.operators.measures import measured
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in `spark.checkpoint.dir`, or that the application set on its context.
+
+    Only a session on a single machine may name none. It gets a temporary folder for the life of the process.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured or _single_machine_folder(context.master))
+    return configured or context.getCheckpointDir()
+
+
+def _single_machine_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="skyledger-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a table now and keep it in the shared folder, for use by several later steps."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def checkpointed_with(df: DataFrame, measure: str) -> tuple[DataFrame, Any]:
+    """`checkpointed`, along with a SQL aggregate over the table that is taken in the same pass."""
+    df, value = measured(df, measure)
+    return checkpointed(df), value()
