@@ -26,6 +26,11 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned, even inside a filter or a branch."""
+    return F.transform(F.array(value), use)[0]
+
+
 def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
     """Build a large expression once per column name; every operator in it is a call into the JVM."""
     remembered = functools.lru_cache(maxsize=256)(build)

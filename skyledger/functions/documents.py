@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.base import ColumnOrName, column, quoted
+from skyledger.functions.base import ColumnOrName, bound, column, quoted
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -24,8 +24,7 @@ def strict_json(text: ColumnOrName, schema: str, accept: Callable[[Column], Colu
         sound = result["whole"] & result["fault"].isNull() & (F.size(documents) == 1)
         return F.when(sound & accept(F.get(documents, 0)), documents[0])
 
-    # The one-element array binds the parsed value to a variable, so that the text is parsed once.
-    return F.transform(F.array(parsed), only_document)[0]
+    return bound(parsed, only_document)
 
 
 def csv_fields(line: ColumnOrName, names: Sequence[str]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.defaults import BUCKET_SECONDS
-from skyledger.functions.base import ColumnOrName, column, reusable
+from skyledger.functions.base import ColumnOrName, bound, column, reusable
 from skyledger.functions.text import stripped, zero_padded
 
 MINUTES_PER_DAY = 1440
@@ -28,6 +28,9 @@ _COMPACT = rf"^({_YEAR})(\d\d)(\d\d)$"
 _EPOCH_SECONDS = r"^\d{9,10}(?=(?:\d{3}|\d{9})?$)"
 _ISO_INSTANT = rf"^{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 
+# The first hour and minute or, if the text has none, its first digits, which are then minutes.
+_CLOCK = r"(?s)\d{1,2}:?\d{2}|\d+(?!.*\d:?\d{2})"
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
@@ -132,13 +135,12 @@ def padded_clock(text: ColumnOrName) -> Column:
 @reusable
 def clock_minutes(text: ColumnOrName) -> Column:
     """The minute of the day of a clock such as `726.0`, `7:26` or `45`. `2400` is 0; out of range is null."""
-    digits = F.coalesce(
-        F.replace(F.regexp_substr(text, F.lit("[0-9]{1,2}:?[0-9]{2}")), F.lit(":")),
-        F.regexp_substr(text, F.lit("[0-9]+")),
-    )
-    hhmm = digits.cast("int")
-    minute = (hhmm / 100).cast("int") * 60 + hhmm % 100
-    return F.when((hhmm <= 2400) & (hhmm % 100 < 60), minute % MINUTES_PER_DAY)
+
+    def minute_of_day(hhmm: Column) -> Column:
+        hour, minute = (hhmm / 100).cast("int"), hhmm % 100
+        return F.when((hhmm <= 2400) & (minute < 60), (hour * 60 + minute) % MINUTES_PER_DAY)
+
+    return bound(F.replace(F.regexp_extract(text, _CLOCK, 0), F.lit(":")).try_cast("int"), minute_of_day)
 
 
 @reusable

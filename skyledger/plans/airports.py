@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import on_the_globe
+from skyledger.functions.geo import distance_nm, on_the_globe
+from skyledger.operators.lookup import lookup
 
 
 def airport_zones(airports: DataFrame) -> DataFrame:
@@ -16,3 +17,10 @@ def airport_zones(airports: DataFrame) -> DataFrame:
 def airport_places(airports: DataFrame, prefix: str = "") -> DataFrame:
     """`code` and the prefixed `lat` and `lon` of the airports that have possible coordinates."""
     return airports.where(on_the_globe()).selectExpr("code", f"lat AS {prefix}lat", f"lon AS {prefix}lon")
+
+
+def with_route_places(df: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add the coordinates of the cleaned `origin` and `dest`, and `route_nm` between them; null where unknown."""
+    for end in ("origin", "dest"):
+        df = lookup(df, airport_places(airports, f"{end}_"), {"code": end})
+    return df.withColumn("route_nm", distance_nm("origin_lat", "origin_lon", "dest_lat", "dest_lon"))

@@ -52,4 +52,4 @@ def run_collection(
     records = unnest_responses(with_dedupe_setting(asked.table.where("finished"), runs), [*REQUEST_KEY, "dedupe"])
     distinct, received = measured(dedupe_within_runs(records), "coalesce(sum(copies), 0)")
     table, kept = stored_as_json(distinct.drop("copies"), f"{folder}/positions")
-    return finished("Position collection", table, invalid_runs=invalid, **asked.counts, records=received(), kept=kept)
+    return finished("Position collection", table, invalid_runs=invalid, **asked.figures, records=received(), kept=kept)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.delays import operations, punctuality, weather_effects
 from skyledger.plans.inputs import read_legs, read_reports
-from skyledger.plans.weather.around_flights import CATEGORY_FIELDS, with_schedule_weather
+from skyledger.plans.weather.around_flights import CATEGORY_FIELDS, with_origin_weather
 from skyledger.plans.weather.hub_chain import hub_flights
 from skyledger.plans.weather.reports import BUCKET_KEY, collapse_observations
 from skyledger.sources.tables import read_table, read_tables
@@ -25,7 +25,7 @@ def rolling_airport_delay(spark: SparkSession, lake: str) -> DataFrame:
 def worst_delays(spark: SparkSession, lake: str, places: int = 10) -> DataFrame:
     """The longest departure delays of each airport and month, with the flying category at the scheduled time."""
     worst = punctuality.longest_delays(read_legs(spark, lake), places)
-    return with_schedule_weather(worst, read_reports(spark, lake, *CATEGORY_FIELDS)).select(
+    return with_origin_weather(worst, read_reports(spark, lake, *CATEGORY_FIELDS)).select(
         *("origin", "flight_year", "month_num", "place"),
         *("record_id", "carrier", "fl_num", "dest", "sched_dep", "dep_delay", "category"),
     )
@@ -38,7 +38,7 @@ def approx_delay_quantiles(spark: SparkSession, lake: str) -> DataFrame:
 
 def delay_by_weather(spark: SparkSession, lake: str) -> DataFrame:
     """Delays, cancellations and taxi times in each flying category, per airport and overall."""
-    legs = with_schedule_weather(read_legs(spark, lake), read_reports(spark, lake, *CATEGORY_FIELDS))
+    legs = with_origin_weather(read_legs(spark, lake), read_reports(spark, lake, *CATEGORY_FIELDS))
     return weather_effects.delays_by_category(legs)
 
 

@@ -28,6 +28,11 @@ from skyledger.sources.tables import read_ordered
 MATCH_KEY = ("origin", "dest", "flight_year", "month_num")
 
 
+def with_aircraft_columns(summary: DataFrame) -> DataFrame:
+    """A summary may lack the aircraft type or the description; what it lacks is null."""
+    return ensure_columns(summary, dict.fromkeys(("aircraft_type", "description"), F.expr("string(NULL)")))
+
+
 def route_month_aircraft(
     summary: DataFrame, aircraft: DataFrame | None = None, order: Sequence[str] = SEGMENT_ORDER
 ) -> DataFrame:
@@ -36,9 +41,8 @@ def route_month_aircraft(
     With the aircraft list, a missing type is recovered from the description.
     """
     require_columns(summary, MATCH_KEY, "the summary")
-    complete = ensure_columns(summary, dict.fromkeys(("aircraft_type", "description"), F.expr("string(NULL)")))
     period = named(flight_year=whole_number("flight_year"), month_num=whole_number("month_num"))
-    typed = complete.select("origin", "dest", *period, "aircraft_type", "description", *order)
+    typed = with_aircraft_columns(summary).select("origin", "dest", *period, "aircraft_type", "description", *order)
     first = keep_first(typed, MATCH_KEY, order).drop(*order)
     return first if aircraft is None else recover_aircraft_code(first, aircraft)
 

@@ -10,7 +10,7 @@ from skyledger.functions.times import flight_date, padded_clock
 from skyledger.operators.columns import require_columns, without_missing_tokens, without_non_finite
 from skyledger.operators.lookup import lookup
 from skyledger.sources.lines import Files, read_lines
-from skyledger.sources.tables import read_parquet, sole_table
+from skyledger.sources.tables import read_parquet, sole_table, spread
 
 # The fields of an on-time record, in file order.
 FLIGHT_SCHEMA = (
@@ -76,4 +76,6 @@ def read_flight_files(spark: SparkSession, files: Files) -> DataFrame:
 def read_flight_inputs(spark: SparkSession, inputs: Files) -> DataFrame:
     """Tidy records from an ordered list of CSV extracts, or from one Parquet table."""
     table = sole_table(inputs)
-    return read_flight_files(spark, inputs) if table is None else tidy_records(read_parquet(spark, table))
+    if table is None:
+        return read_flight_files(spark, inputs)
+    return tidy_records(spread(read_parquet(spark, table), table))

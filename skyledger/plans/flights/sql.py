@@ -7,6 +7,7 @@ from skyledger.plans.sql import (
     cleaned,
     clock,
     csv_fields,
+    finite,
     flight_time,
     padded_clock,
     pick,
@@ -24,13 +25,15 @@ _HAS_KEY = "(fl_date IS NOT NULL AND fl_num IS NOT NULL AND carrier || origin ||
 _CLEAN_KEY = f"""{cleaned('mkt_unique_carrier')} AS carrier, op_carrier_fl_num AS fl_num,
     {cleaned('origin')} AS origin, {cleaned('dest')} AS dest"""
 _DATE = f"{flight_time('fl_date')}::DATE AS fl_date"
-PADDED_CLOCKS = ", ".join(f"{padded_clock(name)} AS {name}" for name in CLOCKS)
+_PADDED_CLOCKS = ", ".join(f"{padded_clock(name)} AS {name}" for name in CLOCKS)
 
-TIDY_FLIGHTS = f"""
-SELECT * REPLACE ({_DATE}, {PADDED_CLOCKS},
-    IF(isfinite(cancelled), cancelled, NULL) AS cancelled, IF(isfinite(diverted), diverted, NULL) AS diverted)
-FROM flights
-"""
+
+def tidy(flights: str) -> str:
+    flags = f"{finite('cancelled')} AS cancelled, {finite('diverted')} AS diverted"
+    return pick(f"* REPLACE ({_DATE}, {_PADDED_CLOCKS}, {flags})", flights)
+
+
+TIDY_FLIGHTS = tidy("FROM flights")
 
 LOAD_FLIGHT_FILES = rf"""
 WITH placed AS (
@@ -47,7 +50,7 @@ fields AS (
            {', '.join(unless_missing(f'split[{place}]') + f' AS {name}' for place, name in enumerate(FIELDS, 1))}
     FROM (SELECT *, {csv_fields('record')} AS split FROM records WHERE record != '')
 )
-SELECT * REPLACE ({_DATE}, {PADDED_CLOCKS}, {whole_number('op_carrier_fl_num')} AS op_carrier_fl_num,
+SELECT * REPLACE ({_DATE}, {_PADDED_CLOCKS}, {whole_number('op_carrier_fl_num')} AS op_carrier_fl_num,
     {whole_number('cancelled')}::DOUBLE AS cancelled, {whole_number('diverted')}::DOUBLE AS diverted)
 FROM fields
 """

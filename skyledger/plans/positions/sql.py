@@ -43,19 +43,20 @@ FROM positions JOIN {_ROUTE_ENDS} ON {_ON_ROUTE}
 WHERE {_IN_BOUNDS} AND {_HOME_FLEET} AND minute(snapshot_ts) IN (0, 30) QUALIFY record_no <= 1000
 """
 
-CONVERT_POSITION_FILES = f"""
+FILE_RECORDS = """
 WITH documents AS (
     SELECT file_id, json_extract(IF(json_valid(content), content, NULL), '$[*]') AS records FROM position_files
-),
-elements AS (
-    SELECT file_id, generate_subscripts(records, 1)::INTEGER AS record_no, unnest(records) AS record FROM documents
-    WHERE list_bool_and(list_transform(records, lambda r: json_type(r) = 'OBJECT'))
 )
+SELECT file_id, generate_subscripts(records, 1)::INTEGER AS record_no, unnest(records) AS record FROM documents
+WHERE list_bool_and(list_transform(records, lambda r: json_type(r) = 'OBJECT'))
+"""
+
+CONVERT_POSITION_FILES = f"""
 SELECT file_id, record_no, {position_fields('record', "''")}, nullif(record->>'note', '') AS note,
        CASE WHEN json_type(record, 'receiver') = 'OBJECT'
             THEN json_object('kind', record->'$.receiver.kind', 'sites', record->'$.receiver.sites')::VARCHAR
        END AS receiver
-FROM elements
+FROM ({FILE_RECORDS})
 """
 
 MERGE_POSITION_ARCHIVE = f"""

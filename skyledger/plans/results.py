@@ -10,12 +10,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobResult:
-    """The output as it was written, and the row counts that the job took on its way."""
+    """The output as it was written, and the row counts or quality figures that the job took on its way."""
 
     table: DataFrame
-    counts: dict[str, int]
+    figures: dict[str, float]
 
 
-def finished(job: str, table: DataFrame, **counts: int) -> JobResult:
-    log.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))
-    return JobResult(table, counts)
+def finished(job: str, table: DataFrame, **figures: float) -> JobResult:
+    log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    return JobResult(table, figures)

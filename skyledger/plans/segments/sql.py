@@ -82,14 +82,14 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY {SUMMARY_KEY} ORDER BY file_id NULLS FIRST, row_no) = 1
 """
 
-_AMOUNTS = ("departures_scheduled", "departures_performed", "seats", "passengers", "distance")
+AMOUNTS = ("departures_scheduled", "departures_performed", "seats", "passengers", "distance")
 
 CLEAN_SEGMENTS = f"""
 SELECT * FROM (
     SELECT segment_id, {cleaned('unique_carrier')} AS carrier, {cleaned('origin')} AS origin, {cleaned('dest')} AS dest,
            {whole_number('flight_year')} AS flight_year, {whole_number('month_num')} AS month_num,
            {aircraft_code('aircraft_type')} AS aircraft_code, {cleaned('service_class')} AS service_class,
-           {', '.join(f'{whole_number(name)}::BIGINT AS {name}' for name in _AMOUNTS)}
+           {', '.join(f'{whole_number(name)}::BIGINT AS {name}' for name in AMOUNTS)}
     FROM (SELECT min(segment_id) AS segment_id, * EXCLUDE (segment_id) FROM segments GROUP BY ALL)
 )
 WHERE carrier || origin || dest IS NOT NULL AND flight_year BETWEEN 1900 AND 2100 AND month_num BETWEEN 1 AND 12

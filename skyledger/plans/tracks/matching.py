@@ -14,7 +14,7 @@ from skyledger.sources.scratch import checkpointed
 # Tracking may pick a flight up long after it left, or a little before.
 _EARLIEST_DEPARTURE = "first_ts - INTERVAL 12 HOURS"
 _LATEST_DEPARTURE = "first_ts + INTERVAL 30 MINUTES"
-_LEG_FIELDS = ("record_id", "dep_utc", "dest", "fl_date", "status", "dep_delay", "arr_delay", "landing_utc")
+_LEG_FIELDS = ("record_id", "dep_utc", "origin", "dest", "fl_date", "status", "dep_delay", "arr_delay", "landing_utc")
 
 HORIZON_MINUTES = 30
 # After a longer stay on the ground, a late arrival no longer explains a late departure.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans.flights.enrich import assign_aircraft, home_aircraft
 from skyledger.plans.flights.extracts import tidy_records
 from skyledger.plans.inputs import read_fixes, read_matched_tracks, read_reports
-from skyledger.plans.tracks import airspace, matching, paths
+from skyledger.plans.tracks import airspace, corridors, matching, paths
 from skyledger.sources.scratch import checkpointed
 from skyledger.sources.tables import read_table, read_tables
 
@@ -85,3 +85,18 @@ def knock_on_delay_chains(spark: SparkSession, lake: str) -> DataFrame:
     """Each late departure traced back to the aircraft's flight on which the delay began."""
     fixes = read_fixes(spark, lake, "flight", "registration", "origin", "dest")
     return matching.delay_chains(read_matched_tracks(spark, lake, fixes))
+
+
+def _tracks_in_corridors(spark: SparkSession, lake: str) -> DataFrame:
+    fixes, airports = read_fixes(spark, lake, "origin", "dest", "alt"), read_table(spark, lake, "airports")
+    return corridors.with_corridors(corridors.track_shapes(fixes, airports))
+
+
+def route_corridors(spark: SparkSession, lake: str) -> DataFrame:
+    """Which of its route's few usual paths each track took."""
+    return _tracks_in_corridors(spark, lake).drop("minutes", "top_alt")
+
+
+def unusual_tracks(spark: SparkSession, lake: str) -> DataFrame:
+    """How far each track's path, height and duration are from what is usual on its route."""
+    return corridors.score_tracks(_tracks_in_corridors(spark, lake))

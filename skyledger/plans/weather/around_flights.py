@@ -43,9 +43,9 @@ def with_latest_report(rows: DataFrame, reports: DataFrame, airport: str, time:
     return fresh.selectExpr(*rows.columns, "int(_at - event.at) AS age_seconds", *fields)
 
 
-def with_schedule_weather(legs: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add what was known at the scheduled departure, and its `category`. Cancelled legs get weather too."""
-    return with_latest_report(legs, reports, "origin", "sched_dep").withColumn("category", F.expr(_CATEGORY))
+def with_origin_weather(legs: DataFrame, reports: DataFrame, time: str = "sched_dep") -> DataFrame:
+    """Add what was known at the origin by that time, and its `category`. By schedule, cancelled legs get it too."""
+    return with_latest_report(legs, reports, "origin", time).withColumn("category", F.expr(_CATEGORY))
 
 
 def nearest_reports(legs: DataFrame, reports: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from skyledger.plans.weather.reports import collapse_observations, payload_colum
 from skyledger.sources.csv_files import read_csv, stored_as_csv
 from skyledger.sources.files import check_paths
 from skyledger.sources.scratch import checkpointed_with
-from skyledger.sources.tables import is_parquet, read_parquet
+from skyledger.sources.tables import is_parquet, read_parquet, spread
 
 # The prefix of each end of a flight, and its airport column.
 ENDS = {"dep": "origin", "arr": "dest"}
@@ -82,7 +82,7 @@ def run_attachment(
     """Replace `output` with every flight column and the weather as CSV. The inputs may be CSV or Parquet."""
     check_paths(spark, [flights, weather], output)
     records = without_non_finite(read_parquet(spark, flights)) if is_parquet(flights) else read_csv(spark, flights)
-    records = conform_columns(records, {name: SEGMENT_ALIASES[name] for name in _PERIOD})
+    records = conform_columns(spread(records, flights), {name: SEGMENT_ALIASES[name] for name in _PERIOD})
     timed = with_flight_buckets(records, bucket_seconds)
     buckets, count = checkpointed_with(collapse_observations(read_weather(spark, weather), bucket_seconds), "count(*)")
     table, rows = stored_as_csv(join_time_bucket(timed, buckets), output)

@@ -56,7 +56,7 @@ def attach_nearest_weather(spark: SparkSession, lake: str) -> DataFrame:
 def weather_at_schedule(spark: SparkSession, lake: str) -> DataFrame:
     """The last weather known at each leg's scheduled departure, and its flying category."""
     fields = (*around_flights.CATEGORY_FIELDS, "wind_kt", "wx_codes")
-    known = around_flights.with_schedule_weather(read_legs(spark, lake), read_reports(spark, lake, *fields))
+    known = around_flights.with_origin_weather(read_legs(spark, lake), read_reports(spark, lake, *fields))
     return known.select("record_id", "report_id", "age_seconds", *fields, "category")
 
 

@@ -15,7 +15,7 @@ from skyledger.plans.results import JobResult, finished
 from skyledger.sources.csv_files import infer_types, with_types
 from skyledger.sources.files import check_paths
 from skyledger.sources.outputs import stored_as_parquet
-from skyledger.sources.tables import is_parquet, read_ordered
+from skyledger.sources.tables import is_parquet, read_ordered, spread
 
 BUCKET_KEY = ("station", "valid")
 IS_USABLE = "station IS NOT NULL AND valid IS NOT NULL"
@@ -31,7 +31,7 @@ def read_weather(spark: SparkSession, path: str, payload_types: Mapping[str, str
     weather = conform_columns(read_ordered(spark, path, "report_id"), {})
     require_columns(weather, BUCKET_KEY, "the weather")
     if is_parquet(path):
-        return weather
+        return spread(weather, path)
     return with_types(weather, payload_types or infer_types(weather, payload_columns(weather)))
 
 

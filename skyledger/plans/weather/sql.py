@@ -5,6 +5,7 @@ from skyledger.plans.sql import SPACE, bucket, cleaned, clock, finite, flight_ti
 
 _NUMBERS = ("temp_f", "dew_f", "wind_dir", "wind_kt", "gust_kt", "visibility_mi", "ceiling_ft", "precip_in")
 _PAYLOAD = (*_NUMBERS, "wx_codes", "metar")
+FINITE_NUMBERS = ", ".join(f"{finite(name)} AS {name}" for name in _NUMBERS)
 WEATHER_PAIRS = ", ".join(f"{end}_{name}" for name in _PAYLOAD for end in ("dep", "arr"))
 
 CSV_WEATHER = f"""
@@ -14,8 +15,8 @@ FROM weather
 
 
 def _usable(weather: str) -> str:
-    numbers = ", ".join(f"{finite(name)} AS {name}" for name in _NUMBERS)
-    parsed = pick(f"* REPLACE ({cleaned('station')} AS station, {time_text('valid')} AS valid, {numbers})", weather)
+    place = f"{cleaned('station')} AS station, {time_text('valid')} AS valid"
+    parsed = pick(f"* REPLACE ({place}, {FINITE_NUMBERS})", weather)
     return f"SELECT * FROM ({parsed}) WHERE station IS NOT NULL AND valid IS NOT NULL"
 
 

@@ -21,6 +21,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The absolute, escaped form of a path, spelled as file scans report it."""
     system, location = _locate(spark, path)

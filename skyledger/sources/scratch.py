@@ -1,14 +1,20 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import atexit
+import contextlib
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.measures import measured
+from skyledger.sources.files import working_folder
+
+_open_space: ContextVar[str | None] = ContextVar("scratch space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +38,19 @@ def _single_machine_folder(master: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. What is written there stays, unless a `scratch_space` is open."""
+    return f"{_open_space.get() or shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch paths in a new folder that is removed when it succeeds. Use the results inside it."""
+    with working_folder(spark, scratch_path(spark, "run")) as folder:
+        opened = _open_space.set(folder)
+        try:
+            yield
+        finally:
+            _open_space.reset(opened)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

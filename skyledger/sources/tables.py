@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.text import MISSING_TOKENS
 from skyledger.sources.csv_files import read_csv, with_source_order
-from skyledger.sources.files import require_inputs
+from skyledger.sources.files import require_inputs, size_in_bytes
 from skyledger.sources.lines import Files, by_id
 
+# The feeds whose times are text.
+_TEXT_FEEDS = ("flights", "weather")
+_SMALLEST_SHARE_BYTES = 128 * 1024
+# Spark gives a task no less than this much of a file.
+_OWN_TASK_BYTES = 4 * 1024 * 1024
+
 
 def table_path(lake: str, name: str) -> str:
     return f"{str(lake).rstrip('/')}/{name}.parquet"
@@ -21,8 +27,24 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(scan: DataFrame, path: str) -> DataFrame:
+    """Deal a small input out to idle cores before it is parsed; an input that can fill them is left alone.
+
+    A small file is scanned by one task, and reading its dates and clocks costs many times more than moving its rows.
+    """
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(scan.inputFiles()) > cores:
+        return scan
+    size = size_in_bytes(spark, path)
+    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
+    return scan.repartition(shares) if shares > 1 and size < cores * _OWN_TASK_BYTES else scan
+
+
 def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(lake, name))
+    path = table_path(lake, name)
+    table = read_parquet(spark, path)
+    return spread(table, path) if name in _TEXT_FEEDS else table
 
 
 def read_tables(spark: SparkSession, lake: str, *names: str) -> list[DataFrame]:
