@@ -1,11 +1,12 @@
 """JSON documents and CSV lines held in a text column."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.base import ColumnOrName, bound, column, quoted
+from skyledger.functions.base import ColumnOrName, bound, column
+from skyledger.functions.text import null_if_missing
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -27,6 +28,10 @@ def strict_json(text: ColumnOrName, schema: str, accept: Callable[[Column], Colu
     return bound(parsed, only_document)
 
 
-def csv_fields(line: ColumnOrName, names: Sequence[str]) -> Column:
-    """The unquoted fields of a CSV line, named by position. Short lines end in nulls; surplus fields are ignored."""
-    return F.from_csv(line, ", ".join(f"{quoted(name)} string" for name in names), {"escape": '"'})
+def csv_fields(line: ColumnOrName, width: int) -> Column:
+    """The unquoted fields of a CSV line as an array, at least its first `width`, with missing values as null."""
+    names = [f"field_{place}" for place in range(width)]
+    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    unquoted = bound(parsed, lambda row: F.array(*(row[name] for name in names)))
+    fields = F.when(column(line).contains('"'), unquoted).otherwise(F.split(line, ","))
+    return F.transform(fields, lambda field: null_if_missing(field))

@@ -1,5 +1,7 @@
 """Great-circle geometry in degrees and nautical miles."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,14 +22,14 @@ def distance_nm(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2
     north = F.sin(F.radians(column(lat2) - column(lat1)) / 2)
     east = F.sin(F.radians(column(lon2) - column(lon1)) / 2)
     haversine = F.pow(north, 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(east, 2)
-    # Floating-point error can lift the haversine of opposite points above 1.
-    return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_NM)
+    # Floating-point error can lift the haversine of opposite points above 1, where the arcsine is NaN.
+    return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_NM)
 
 
-def unit_vector(lat: ColumnOrName, lon: ColumnOrName) -> tuple[Column, Column, Column]:
-    """The point in space on a sphere of radius 1, where the poles and the date line are nothing special."""
+def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> dict[str, Column]:
+    """The point's `x`, `y` and `z` on a sphere of radius 1, where the poles and the date line are nothing special."""
     lat, lon = F.radians(lat), F.radians(lon)
-    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
 
 
 @reusable

@@ -69,7 +69,7 @@ def fill_blank(text: ColumnOrName, fallback: ColumnOrName) -> Column:
 @reusable
 def whole_number(text: ColumnOrName) -> Column:
     """An int from text such as `01` or `2023.0`. Signs, fractions and over nine digits give null."""
-    return F.regexp_substr(stripped(text), F.lit(r"^[0-9]{1,9}(?=(?:\.0+)?$)")).cast("int")
+    return F.regexp_extract(stripped(text), r"^([0-9]{1,9})(?:\.0+)?$", 1).try_cast("int")
 
 
 @reusable

@@ -25,7 +25,7 @@ _MONTH_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR})((?: \d\d?:\d\d)?)$"
 _TWELVE_HOUR = rf"^(\d\d?)/(\d\d?)/({_YEAR})( (?:0?[1-9]|1[0-2]):\d\d:\d\d) [AP]M$"
 _COMPACT = rf"^({_YEAR})(\d\d)(\d\d)$"
 # Seconds since 1970, alone or followed by the digits of milliseconds or nanoseconds.
-_EPOCH_SECONDS = r"^\d{9,10}(?=(?:\d{3}|\d{9})?$)"
+_EPOCH_SECONDS = r"^(\d{9,10})(?:\d{3}|\d{9})?$"
 _ISO_INSTANT = rf"^{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 
 # The first hour and minute or, if the text has none, its first digits, which are then minutes.
@@ -86,10 +86,10 @@ def midnight(time: ColumnOrName) -> Column:
 
 
 @reusable
-def parse_time(text: ColumnOrName) -> Column:
+def parse_time(text: ColumnOrName, *layouts: str) -> Column:
     """A time from ISO, `2023/1/2 7:30`, `1/2/2023 7:30:00 PM` or `20230102` text, without fractions of a second.
 
-    Any other layout, and any impossible date or time, gives null.
+    `layouts` adds Spark datetime patterns to try. Any other text, and any impossible date or time, gives null.
     """
     text = stripped(text)
     iso = (
@@ -101,14 +101,17 @@ def parse_time(text: ColumnOrName) -> Column:
     on_the_dial = F.regexp_replace(text, _TWELVE_HOUR, "$3-$1-$2$4").try_cast("timestamp_ntz")
     half_days = text.endswith("PM").cast("int") - text.contains(" 12:").cast("int")
     twelve_hour = text.endswith("M") & text.rlike(_TWELVE_HOUR)
-    return F.when(twelve_hour, on_the_dial + minutes(half_days * 720)).otherwise(iso.try_cast("timestamp_ntz"))
+    usual = F.when(twelve_hour, on_the_dial + minutes(half_days * 720)).otherwise(iso.try_cast("timestamp_ntz"))
+    # The CSV parser is the only one that takes a pattern, ignores the session's zone and does not fail.
+    others = (F.from_csv(text, "time timestamp_ntz", {"timestampNTZFormat": it, "sep": "\t"})["time"] for it in layouts)
+    return F.coalesce(usual, *others)
 
 
 @reusable
-def parse_flight_time(text: ColumnOrName) -> Column:
+def parse_flight_time(text: ColumnOrName, *layouts: str) -> Column:
     """`parse_time`, or a count of seconds, milliseconds or nanoseconds since 1970, told apart by length."""
-    count = F.regexp_substr(stripped(text), F.lit(_EPOCH_SECONDS)).cast("long")
-    return F.coalesce(parse_time(text), from_epoch_seconds(count))
+    count = F.regexp_extract(stripped(text), _EPOCH_SECONDS, 1).try_cast("long")
+    return F.coalesce(parse_time(text, *layouts), from_epoch_seconds(count))
 
 
 @reusable
@@ -129,7 +132,7 @@ def parse_utc(text: ColumnOrName) -> Column:
 @reusable
 def padded_clock(text: ColumnOrName) -> Column:
     """The first run of digits as `HHMM` text, unchecked: `726.0` is `0726`, but `7:30` is `0007`."""
-    return zero_padded(F.regexp_substr(text, F.lit("[0-9]+")), 4)
+    return bound(F.regexp_extract(text, "[0-9]+", 0), lambda digits: F.when(digits != "", zero_padded(digits, 4)))
 
 
 @reusable

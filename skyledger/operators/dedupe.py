@@ -1,7 +1,8 @@
 """Choosing among the rows of a key by an explicit order, so that partitioning never changes the answer.
 
 Null keys equal each other. Every operator reduces inside the map tasks first: a key with any number of copies
-sends one row per task through the shuffle (`first_rows`: as many as its limit).
+sends one row per task through the shuffle (`first_rows`: as many as its limit). Rows are sorted by a prefix of the
+first key, so listing the most varied key first is fastest.
 """
 
 from collections.abc import Callable, Sequence

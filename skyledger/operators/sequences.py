@@ -109,5 +109,5 @@ def with_run_numbers(
         .withColumn("_starts", starts_run(F.lag("_last").over(along_key), "_first") + F.col("_inner"))
         .select(*keys, "_block", (F.sum("_starts").over(along_key) - F.col("_inner")).alias("_first_run"))
     )
-    numbered = rows.join(first_runs, [*keys, "_block"]).withColumn(number, F.expr("_first_run + _breaks"))
+    numbered = rows.join(first_runs, [*keys, "_block"], "left").withColumn(number, F.expr("_first_run + _breaks"))
     return numbered.select(*df.columns, number)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
-from skyledger.functions.geo import EARTH_RADIUS_NM, distance_nm
+from skyledger.functions.geo import EARTH_RADIUS_NM, distance_nm, unit_vector
 from skyledger.operators.lookup import lookup
+from skyledger.sources.scratch import checkpointed
 
 # A cell this many times the reach makes a point look into 1.5 cells per axis on average.
 _CELL_TO_REACH = 4
@@ -36,20 +37,21 @@ def close_pairs(points: DataFrame, reach: Mapping[str, float]) -> DataFrame:
 
 
 def with_nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the struct `nearest`: the `nm` to and the `code` of the closest place, however far; ties go by code.
+    """Add the struct `nearest`, with the `code`, `lat` and `lon` of the closest place, however far; ties go by code.
 
     Both tables have `lat` and `lon`. Each point is measured only against the few candidates of its cell.
     """
     finest = _SEARCH_CELLS[-1]
     own_cell = {"row": F.floor(F.col("lat") / finest), "col": F.floor(F.col("lon") / finest)}
     occupied = points.select(*named(**own_cell)).distinct()
-    shortlists = _candidates(occupied, places).groupBy("row", "col").agg(*named(_places="collect_list(place)"))
-
-    def measured(place: Column) -> Column:
-        return F.struct(*named(nm=distance_nm("lat", "lon", place["lat"], place["lon"]), code=place["code"]))
-
-    nearest = F.array_min(F.transform("_places", measured))
-    return lookup(points, shortlists, own_cell).withColumn("nearest", nearest).drop("_places")
+    vector = named(**unit_vector())
+    candidates = _candidates(checkpointed(occupied), places.select(F.struct("code", "lat", "lon", *vector).alias("place")))
+    shortlists = candidates.groupBy("row", "col").agg(*named(_places="collect_list(place)"))
+    # The straight line through the globe ranks places as the great circle does, without trigonometry.
+    chord = " + ".join(f"(p.{axis} - _own.{axis}) * (p.{axis} - _own.{axis})" for axis in "xyz")
+    nearest = F.expr(f"array_min(transform(_places, p -> struct({chord} AS chord, p AS place))).place")
+    shortlisted = lookup(points, shortlists, own_cell).withColumn("_own", F.struct(*vector))
+    return shortlisted.withColumn("nearest", nearest).drop("_places", "_own")
 
 
 def _candidates(occupied: DataFrame, places: DataFrame) -> DataFrame:
@@ -60,11 +62,10 @@ def _candidates(occupied: DataFrame, places: DataFrame) -> DataFrame:
     each finer level sifts only what its parent kept.
     """
     coarsest, finest = _SEARCH_CELLS[0], _SEARCH_CELLS[-1]
-    candidates = (
-        places.selectExpr("struct(code, lat, lon) AS place")
-        .withColumn("row", F.expr(f"explode(sequence({int(-90 // coarsest)}, {int(90 // coarsest)}))"))
-        .withColumn("col", F.expr(f"explode(sequence({int(-180 // coarsest)}, {int(180 // coarsest)}))"))
-    )
+    candidates = places
+    for axis, degrees in (("row", 90), ("col", 180)):
+        whole_globe = f"sequence({int(-degrees // coarsest)}, {int(degrees // coarsest)})"
+        candidates = candidates.withColumn(axis, F.expr(f"explode({whole_globe})"))
     for parent_size, size in zip((coarsest, *_SEARCH_CELLS), _SEARCH_CELLS):
         cells = occupied.selectExpr(*(f"floor({axis} / {size / finest}D) AS {axis}" for axis in ("row", "col")))
         parent = {axis: F.floor(F.col(axis) / (parent_size / size)) for axis in ("row", "col")}

@@ -8,6 +8,7 @@ answers back to their rows with `lookup`.
 
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,35 @@ def trailing_totals(
     return answered.where("_asked").drop("_asked")
 
 
+def with_neighbour_median(events: DataFrame, keys: Sequence[str], value: str, reach: int) -> DataFrame:
+    """Add the number of `neighbours`, the key's other events within `reach` seconds, and the `median` of their values.
+
+    Events must be unique per key and time. Spark would compute each window's median afresh, which is quadratic where
+    events are dense; pandas keeps a sliding window sorted. It is given one week of a key at a time, plus margins.
+    """
+    week = 7 * SECONDS_PER_DAY
+
+    def slide(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("at")
+        own = pd.Series(rows[value].to_numpy(), pd.to_timedelta(rows["at"] - rows["at"].iloc[0], unit="s"))
+        window = own.rolling(pd.Timedelta(seconds=2 * reach), center=True, closed="both")
+        # A window includes the event itself. Leaving it out shifts the median towards one of the next values.
+        middle = window.median()
+        below = window.quantile(0.5 - 1e-9, interpolation="lower")
+        above = window.quantile(0.5 + 1e-9, interpolation="higher")
+        others = window.count().astype("int64") - 1
+        of_odd = below.where(own >= above, above)
+        of_even = (below.where(own >= middle, middle) + above.where(own <= middle, middle)) / 2
+        rows = rows.assign(neighbours=others.to_numpy(), median=of_odd.where(others % 2 == 1, of_even).to_numpy())
+        return rows[rows["at"] // week == rows["_week"]]
+
+    weeks = F.expr(f"explode(sequence(floor((at - {reach}) / {week}), floor((at + {reach}) / {week})))")
+    blocks = events.withColumn("_week", weeks)
+    schema = f"{blocks.schema.toDDL()}, neighbours bigint, median double"
+    compared = blocks.groupBy(*keys, "_week").applyInPandas(slide, schema)
+    return compared.withColumn("median", F.expr("IF(neighbours > 0, median, NULL)")).drop("_week")
+
+
 def count_during(
     spans: DataFrame, events: DataFrame, keys: Sequence[str], first: Column, last: Column, counts: Mapping[str, Column]
 ) -> DataFrame:

@@ -99,7 +99,7 @@ def time_grid(runs: DataFrame) -> DataFrame:
     stretches = (
         runs.withColumns({"snapshots": steps + 1, "_start": epoch_seconds("start_ts")})
         .withColumn("_first", F.expr(f"explode(sequence(1, snapshots, {_TIMES_PER_STRETCH}))"))
-        .repartition("run_id", "_first")
+        .repartition(runs.sparkSession.sparkContext.defaultParallelism, "run_id", "_first")
     )
     numbers = F.expr(f"explode(sequence(_first, least(_first + {_TIMES_PER_STRETCH - 1}, snapshots)))")
     return (

@@ -11,6 +11,7 @@ from skyledger.functions.times import MINUTES_PER_DAY, bucket, epoch_minutes
 from skyledger.operators.lookup import lookup
 from skyledger.operators.ranges import count_in_range
 from skyledger.operators.sequences import with_running
+from skyledger.sources.scratch import checkpointed
 
 # A connection is sold with this much time between the scheduled arrival and departure.
 PLANNED_CONNECTION_MINUTES = (45, 180)
@@ -68,7 +69,8 @@ def onward_connections(legs: DataFrame, hubs: Sequence[str] = HUBS) -> DataFrame
     """For each arrival at a hub, the same carrier's departures that were `planned` to connect and those that `held`."""
     shortest, longest = PLANNED_CONNECTION_MINUTES
     width = longest - shortest + 1
-    timed = legs.withColumns(
+    at_hubs = checkpointed(legs.where(F.col("origin").isin(*hubs) | F.col("dest").isin(*hubs)))
+    timed = at_hubs.withColumns(
         {
             "x": epoch_minutes("sched_dep"),
             "y": F.when(F.expr("status != 'cancelled'"), epoch_minutes("actual_dep")),

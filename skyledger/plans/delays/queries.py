@@ -14,17 +14,17 @@ CORRELATED_MEASURES = ("temp_f", "wind_kt", "gust_kt", "visibility_mi", "ceiling
 
 def route_punctuality(spark: SparkSession, lake: str) -> DataFrame:
     """Monthly on-time performance per carrier and route."""
-    return punctuality.on_time_performance(read_legs(spark, lake))
+    return punctuality.on_time_performance(read_legs(spark, lake, "arr_delay"))
 
 
 def rolling_airport_delay(spark: SparkSession, lake: str) -> DataFrame:
     """Each airport's departure delay by day and over the trailing week."""
-    return punctuality.trailing_week(read_legs(spark, lake))
+    return punctuality.trailing_week(read_legs(spark, lake, "dep_delay"))
 
 
 def worst_delays(spark: SparkSession, lake: str, places: int = 10) -> DataFrame:
     """The longest departure delays of each airport and month, with the flying category at the scheduled time."""
-    worst = punctuality.longest_delays(read_legs(spark, lake), places)
+    worst = punctuality.longest_delays(read_legs(spark, lake, "sched_dep", "dep_delay"), places)
     return with_origin_weather(worst, read_reports(spark, lake, *CATEGORY_FIELDS)).select(
         *("origin", "flight_year", "month_num", "place"),
         *("record_id", "carrier", "fl_num", "dest", "sched_dep", "dep_delay", "category"),
@@ -33,37 +33,37 @@ def worst_delays(spark: SparkSession, lake: str, places: int = 10) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, lake: str) -> DataFrame:
     """Estimated percentiles of departure delay per airport, by month and overall."""
-    return punctuality.delay_quantiles(read_legs(spark, lake))
+    return punctuality.delay_quantiles(read_legs(spark, lake, "dep_delay"))
 
 
 def delay_by_weather(spark: SparkSession, lake: str) -> DataFrame:
     """Delays, cancellations and taxi times in each flying category, per airport and overall."""
-    legs = with_origin_weather(read_legs(spark, lake), read_reports(spark, lake, *CATEGORY_FIELDS))
+    legs = with_origin_weather(read_legs(spark, lake, "sched_dep", "dep_delay", "taxi_out"), read_reports(spark, lake, *CATEGORY_FIELDS))
     return weather_effects.delays_by_category(legs)
 
 
 def weather_delay_correlations(spark: SparkSession, lake: str) -> DataFrame:
     """Which weather measurements move with departure delay at each airport."""
     weather = read_table(spark, lake, "weather").select("report_id", *BUCKET_KEY, *CORRELATED_MEASURES)
-    return weather_effects.delay_correlations(read_legs(spark, lake), collapse_observations(weather))
+    return weather_effects.delay_correlations(read_legs(spark, lake, "actual_dep", "dep_delay"), collapse_observations(weather))
 
 
 def aircraft_delay_cube(spark: SparkSession, lake: str) -> DataFrame:
     """The home carrier's hub-to-hub arrival delay by aircraft, destination and wind."""
     flights = hub_flights(*read_tables(spark, lake, "segments", "aircraft_types", "flights", "weather"))
-    return weather_effects.delay_cube(flights, read_legs(spark, lake))
+    return weather_effects.delay_cube(flights, read_legs(spark, lake, "arr_delay"))
 
 
 def airport_movements(spark: SparkSession, lake: str) -> DataFrame:
     """Departures and arrivals per airport and quarter hour, with the running backlog."""
-    return operations.movements(read_legs(spark, lake))
+    return operations.movements(read_legs(spark, lake, "sched_dep", "sched_arr", "actual_dep", "actual_arr"))
 
 
 def taxi_queue(spark: SparkSession, lake: str) -> DataFrame:
     """The queue that each departure joined when it left the gate."""
-    return operations.taxi_congestion(read_legs(spark, lake))
+    return operations.taxi_congestion(read_legs(spark, lake, "actual_dep", "taxi_out"))
 
 
 def hub_connections(spark: SparkSession, lake: str) -> DataFrame:
     """The onward connections that each arrival at a hub offered, and those that it kept."""
-    return operations.onward_connections(read_legs(spark, lake))
+    return operations.onward_connections(read_legs(spark, lake, "sched_dep", "sched_arr", "actual_dep", "actual_arr"))

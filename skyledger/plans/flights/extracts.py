@@ -7,7 +7,7 @@ from skyledger.functions.base import named
 from skyledger.functions.documents import csv_fields
 from skyledger.functions.text import whole_number
 from skyledger.functions.times import flight_date, padded_clock
-from skyledger.operators.columns import require_columns, without_missing_tokens, without_non_finite
+from skyledger.operators.columns import require_columns, without_non_finite
 from skyledger.operators.lookup import lookup
 from skyledger.sources.lines import Files, read_lines
 from skyledger.sources.tables import read_parquet, sole_table, spread
@@ -67,8 +67,9 @@ def read_flight_files(spark: SparkSession, files: Files) -> DataFrame:
 
     Headers are repaired on the way in, clean and damaged files alike; the files themselves are left as they are.
     """
-    records = record_lines(read_lines(spark, files)).withColumn("fields", csv_fields("line", FLIGHT_COLUMNS))
-    fields = without_missing_tokens(records.select("file_id", "row_no", "fields.*"))
+    records = record_lines(read_lines(spark, files)).withColumn("fields", csv_fields("line", len(FLIGHT_COLUMNS)))
+    by_position = (f"get(fields, {place}) AS {name}" for place, name in enumerate(FLIGHT_COLUMNS))
+    fields = records.selectExpr("file_id", "row_no", *by_position)
     flags = {name: whole_number(name).cast("double") for name in FLAGS}
     return tidy_records(fields).withColumns({"op_carrier_fl_num": whole_number("op_carrier_fl_num"), **flags})
 

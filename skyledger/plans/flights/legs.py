@@ -1,9 +1,11 @@
 """Legs: one row per flight number, day and route, with full local times in place of bare clocks."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.base import named
+from skyledger.functions.base import named, reusable
 from skyledger.functions.text import cleaned
 from skyledger.functions.times import clock_gap, clock_minutes, clock_text, flight_date, minutes, on_day, year_and_month
 from skyledger.operators.columns import with_parsed
@@ -18,6 +20,22 @@ LEG_KEY = ("fl_date", "carrier", "fl_num", "origin", "dest")
 LEG_KEY_SCHEMA = "fl_date date, carrier string, fl_num int, origin string, dest string"
 HAS_FULL_KEY = " AND ".join(f"leg.{name} IS NOT NULL" for name in LEG_KEY)
 
+# Each local time, with the clocks that lead to it from the flight date.
+_MOMENTS = {
+    "sched_dep": ("crs_dep_time",),
+    "sched_arr": ("crs_dep_time", "crs_arr_time"),
+    "actual_dep": ("crs_dep_time", "dep_time"),
+    "actual_arr": ("crs_dep_time", "crs_arr_time", "arr_time"),
+}
+# Each number of minutes, with the clocks that it lies between.
+_DURATIONS = {
+    "dep_delay": ("crs_dep_time", "dep_time"),
+    "arr_delay": ("crs_arr_time", "arr_time"),
+    "taxi_out": ("dep_time", "wheels_off"),
+    "taxi_in": ("wheels_on", "arr_time"),
+}
+LEG_TIMES = {**_MOMENTS, **_DURATIONS}
+
 _STATUS = "CASE WHEN cancelled = 1 THEN 'cancelled' WHEN diverted = 1 THEN 'diverted' ELSE 'flown' END"
 
 
@@ -38,45 +56,33 @@ def unkeyed_records(records: DataFrame) -> DataFrame:
     return with_leg_key(records).where(f"NOT ({HAS_FULL_KEY})").drop("leg")
 
 
-def flight_legs(records: DataFrame) -> DataFrame:
-    """The last record of each leg, with its status, local times, delays and taxi times.
-
-    Clocks carry no day, so each is placed relative to the one before it; an overnight arrival lands on the next day.
-    """
-    clocks = {name: clock_minutes(name) for name in CLOCKS}
+def flight_legs(records: DataFrame, *times: str) -> DataFrame:
+    """The last record of each leg, with its status and these of the `LEG_TIMES`. Only their clocks are read."""
+    clocks = {name: clock_minutes(name) for name in CLOCKS if any(name in LEG_TIMES[time] for time in times)}
     keyed = with_leg_key(records).where(HAS_FULL_KEY).select("record_id", "leg.*", *named(status=_STATUS, **clocks))
-    departure = on_day("fl_date", "crs_dep_time")
-    timed = keep_last(keyed, LEG_KEY, ["record_id"]).withColumns(
-        {
-            "sched_dep": departure,
-            "sched_arr": departure + minutes(clock_gap("crs_dep_time", "crs_arr_time")),
-            "dep_delay": clock_gap("crs_dep_time", "dep_time"),
-            "arr_delay": clock_gap("crs_arr_time", "arr_time"),
-            "taxi_out": clock_gap("dep_time", "wheels_off"),
-            "taxi_in": clock_gap("wheels_on", "arr_time"),
-        }
-    )
-    return timed.selectExpr(
-        "record_id",
-        *LEG_KEY,
-        "status",
-        "sched_dep",
-        "sched_arr",
-        "sched_dep + dep_delay * INTERVAL '1' MINUTE AS actual_dep",
-        "sched_arr + arr_delay * INTERVAL '1' MINUTE AS actual_arr",
-        *("dep_delay", "arr_delay", "taxi_out", "taxi_in"),
-    )
+    latest = keep_last(keyed, ["fl_num", "fl_date", "carrier", "origin", "dest"], ["record_id"])
+    return latest.select("record_id", *LEG_KEY, "status", *(_leg_time(time).alias(time) for time in times))
+
+
+@reusable
+def _leg_time(name: str) -> Column:
+    """Clocks carry no day, so each is placed relative to the one before it; an overnight arrival is on the next day."""
+    clocks = LEG_TIMES[name]
+    gaps = [clock_gap(start, end) for start, end in itertools.pairwise(clocks)]
+    if name in _DURATIONS:
+        return gaps[0]
+    return on_day("fl_date", sum(gaps, F.col(clocks[0])))
 
 
 def run_timeline(records: DataFrame, folder: str) -> JobResult:
     """Write `legs`, and the records without a full key as `quarantine`, under the folder."""
-    table, legs = stored_as_parquet(flight_legs(records), f"{folder}/legs")
+    table, legs = stored_as_parquet(flight_legs(records, *LEG_TIMES), f"{folder}/legs")
     quarantined = write_parquet(unkeyed_records(records), f"{folder}/quarantine")
     return finished("Flight timeline", table, legs=legs, quarantined=quarantined)
 
 
 def with_utc_times(legs: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add each leg's times in UTC, and its true minutes from gate to gate and in the air.
+    """Give legs that have all `LEG_TIMES` their times in UTC, and the true minutes from gate to gate and in the air.
 
     A local time that a clock change skips or repeats takes the offset from before the change.
     """

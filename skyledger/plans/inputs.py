@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.columns import without_missing_tokens
-from skyledger.plans.flights.legs import flight_legs, with_utc_times
+from skyledger.plans.flights.legs import LEG_TIMES, flight_legs, with_utc_times
 from skyledger.plans.segments.cleaning import clean_filings
 from skyledger.plans.tracks.fixes import position_fixes
 from skyledger.plans.tracks.matching import with_matching_leg
@@ -16,8 +16,8 @@ def read_filings(spark: SparkSession, lake: str) -> DataFrame:
     return clean_filings(read_table(spark, lake, "segments"))
 
 
-def read_legs(spark: SparkSession, lake: str) -> DataFrame:
-    return flight_legs(read_table(spark, lake, "flights"))
+def read_legs(spark: SparkSession, lake: str, *times: str) -> DataFrame:
+    return flight_legs(read_table(spark, lake, "flights"), *times)
 
 
 def read_reports(spark: SparkSession, lake: str, *fields: str) -> DataFrame:
@@ -35,7 +35,7 @@ def read_fixes(spark: SparkSession, lake: str, *fields: str) -> DataFrame:
 
 
 def read_utc_legs(spark: SparkSession, lake: str) -> DataFrame:
-    return with_utc_times(read_legs(spark, lake), read_table(spark, lake, "airports"))
+    return with_utc_times(read_legs(spark, lake, *LEG_TIMES), read_table(spark, lake, "airports"))
 
 
 def read_matched_tracks(spark: SparkSession, lake: str, fixes: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ SPLIT = date(2024, 1, 1)
 
 
 def _legs_and_reports(spark: SparkSession, lake: str) -> tuple[DataFrame, DataFrame]:
-    return read_legs(spark, lake), read_reports(spark, lake, *flight_outcomes.WEATHER_FIELDS)
+    legs = read_legs(spark, lake, "sched_dep", "actual_dep", "dep_delay", "taxi_out")
+    return legs, read_reports(spark, lake, *flight_outcomes.WEATHER_FIELDS)
 
 
 def predict_departure_delay(spark: SparkSession, lake: str, split: date = SPLIT) -> DataFrame:

@@ -23,4 +23,4 @@ def carrier_networks(spark: SparkSession, lake: str) -> DataFrame:
 
 def earliest_arrivals(spark: SparkSession, lake: str) -> DataFrame:
     """How early a traveller from each hub could really have reached every airport on each day."""
-    return reach.earliest_journeys(read_legs(spark, lake))
+    return reach.earliest_journeys(read_legs(spark, lake, "actual_dep", "actual_arr"))

@@ -9,8 +9,8 @@ from skyledger.plans.positions.records import JSON_KEYS, position_columns
 from skyledger.plans.results import JobResult, finished
 from skyledger.sources.csv_files import stored_as_csv, write_csv
 from skyledger.sources.files import check_paths
-from skyledger.sources.json_files import read_json_documents
-from skyledger.sources.scratch import checkpointed_with
+from skyledger.sources.json_files import files_without_bytes, read_json_documents
+from skyledger.sources.scratch import checkpointed
 
 PROVENANCE = ("source_file", "source_record")
 
@@ -56,9 +56,12 @@ def convert_json_csv(
     documents give no rows; their files are listed in `rejects`, by default beside the destination.
     """
     check_paths(spark, [source], destination)
-    documents, malformed = checkpointed_with(read_json_documents(spark, source, lines), "count_if(records IS NULL)")
-    if malformed:
-        write_csv(documents.where("records IS NULL").select("file"), rejects or f"{destination.rstrip('/')}-rejects")
+    scan = read_json_documents(spark, source, lines)
+    documents = checkpointed(scan)
+    rejected = documents.where("records IS NULL").select("file")
+    if not lines:
+        rejected = rejected.union(files_without_bytes(scan, documents))
+    malformed = write_csv(rejected, rejects or f"{destination.rstrip('/')}-rejects")
     records = document_records(documents)
     keys = _keys_in_first_seen_order(records)
     columns = records_as_columns(records, keys)

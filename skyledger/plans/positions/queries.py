@@ -11,7 +11,7 @@ from skyledger.plans.collection.requests import DEFAULT_BATCH_SIZE, request_grid
 from skyledger.plans.positions import convert, selection, statistics
 from skyledger.plans.positions.position_store import PositionStore
 from skyledger.plans.positions.records import JSON_KEYS, run_deduplication
-from skyledger.sources.archive import restore_whole_files, restored_file_id
+from skyledger.sources.archive import restore_whole_files
 from skyledger.sources.csv_files import with_types
 from skyledger.sources.json_files import json_array_records, write_json
 from skyledger.sources.outputs import stored_as_parquet
@@ -65,10 +65,10 @@ def archive_snapshot_extract(spark: SparkSession, lake: str, step_seconds: int =
 
 def convert_position_files(spark: SparkSession, lake: str) -> DataFrame:
     """Convert the archived JSON files to CSV and read the records back, typed."""
-    source = restore_whole_files(read_table(spark, lake, "position_files"))
-    converted = convert.convert_json_csv(spark, source, scratch_path(spark, "position-csv"), provenance=True).table
-    typed = convert.typed_positions(converted).withColumn("source_file", restored_file_id("source_file"))
-    return typed.withColumnsRenamed({"source_file": "file_id", "source_record": "record_no"})
+    files = restore_whole_files(read_table(spark, lake, "position_files"))
+    converted = convert.convert_json_csv(spark, files.folder, scratch_path(spark, "position-csv"), provenance=True)
+    typed = convert.typed_positions(converted.table).withColumnRenamed("source_record", "record_no")
+    return files.with_file_id(typed, "source_file")
 
 
 def merge_position_archive(spark: SparkSession, lake: str) -> DataFrame:
@@ -85,3 +85,20 @@ def merge_position_archive(spark: SparkSession, lake: str) -> DataFrame:
     store.add("collector", checkpointed(collected), "collector", ["run_id", *RECORD_ORDER])
     store.add("files", checkpointed(saved), "file", convert.PROVENANCE)
     return store.read()
+
+
+def position_lateness(spark: SparkSession, lake: str) -> DataFrame:
+    """How far out of order records arrive, and so how long a stream has to wait for them."""
+    return statistics.lateness_by_day(read_table(spark, lake, "positions"))
+
+
+def approx_distinct_traffic(spark: SparkSession, lake: str) -> DataFrame:
+    """Store daily sketches of each origin's tracks and aircraft, and estimate days, months and totals from them."""
+    sketches = statistics.daily_traffic_sketches(read_table(spark, lake, "positions"))
+    stored, _ = stored_as_parquet(sketches, scratch_path(spark, "traffic-sketches"))
+    return statistics.traffic_by_period(stored)
+
+
+def approx_busiest_routes(spark: SparkSession, lake: str) -> DataFrame:
+    """The routes that hold about half a percent of the records or more, and whether the collector asks for them."""
+    return statistics.busiest_routes(*read_tables(spark, lake, "positions", "routes"))

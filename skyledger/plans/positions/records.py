@@ -48,8 +48,10 @@ def _position_column(prefix: str, name: str) -> Column:
     value, kind = F.col(prefix + JSON_KEYS[name]), POSITION_TYPES[name]
     if kind == "timestamp_ntz":
         value = parse_utc(value)
-    elif kind != "string":
-        value = finite(value.try_cast("double")).try_cast(kind)
+    elif kind == "double":
+        value = finite(value.try_cast("double"))
+    elif kind == "int":
+        value = value.try_cast("double").try_cast("int")
     return value.alias(name)
 
 

@@ -35,8 +35,11 @@ def _validated(segments: DataFrame) -> DataFrame:
 
 
 def _valid_filings(segments: DataFrame) -> DataFrame:
-    filings = segments.groupBy(*other_columns(segments, "segment_id"))
-    distinct = filings.agg(*named(segment_id="min(segment_id)", copies="count(*)"))
+    distinct = (
+        segments.groupBy(F.struct(*other_columns(segments, "segment_id")).alias("filing"))
+        .agg(*named(segment_id="min(segment_id)", copies="count(*)"))
+        .select("segment_id", "filing.*", "copies")
+    )
     typed = named(
         aircraft_code=aircraft_code("aircraft_type"),
         service_class=cleaned("service_class"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import quoted
 from skyledger.functions.documents import csv_fields
-from skyledger.operators.columns import conformed_names, without_missing_tokens
+from skyledger.operators.columns import conformed_names, with_parsed
 from skyledger.operators.lookup import lookup
 from skyledger.sources.lines import Files, read_lines
 
@@ -65,15 +65,11 @@ def read_segment_files(spark: SparkSession, files: Files) -> SegmentFiles:
         }
         for file_id, names in columns.items()
     ]
-    positions = [f"field_{position}" for position in range(max(map(len, columns.values())))]
-    records = lines.where("line_no > 1 AND line != ''").withColumn("fields", csv_fields("line", positions))
-    rows = (
-        lookup(records, spark.createDataFrame(pa.Table.from_pylist(layouts)), ["file_id"])
-        .withColumn("fields", F.expr("array(fields.*)"))
-        .selectExpr(
-            "file_id",
-            "filled_no - header_lines AS row_no",
-            *(f"get(fields, int(places[{index}])) AS {quoted(name)}" for index, name in enumerate(union)),
-        )
+    fields = csv_fields("line", max(map(len, columns.values())))
+    records = with_parsed(lines.where("line_no > 1 AND line != ''"), fields=fields)
+    rows = lookup(records, spark.createDataFrame(pa.Table.from_pylist(layouts)), ["file_id"]).selectExpr(
+        "file_id",
+        "filled_no - header_lines AS row_no",
+        *(f"get(fields, int(places[{index}])) AS {quoted(name)}" for index, name in enumerate(union)),
     )
-    return SegmentFiles(without_missing_tokens(rows), columns)
+    return SegmentFiles(rows, columns)

@@ -126,8 +126,9 @@ FROM filed GROUP BY {ROUTE_MONTH}
 ROUTE_LOAD_FACTORS = f"""
 SELECT CASE WHEN carrier IS NULL THEN 'total' WHEN flight_year IS NULL THEN 'carrier'
             WHEN origin IS NULL THEN 'year' ELSE 'route' END AS level,
-       carrier, flight_year, origin, dest, sum(seats)::BIGINT AS seats, sum(passengers)::BIGINT AS passengers,
-       sum(seats * distance)::BIGINT AS seat_miles, sum(passengers * distance)::BIGINT AS passenger_miles,
+       carrier, flight_year, origin, dest, coalesce(sum(seats), 0)::BIGINT AS seats,
+       coalesce(sum(passengers), 0)::BIGINT AS passengers, coalesce(sum(seats * distance), 0)::BIGINT AS seat_miles,
+       coalesce(sum(passengers * distance), 0)::BIGINT AS passenger_miles,
        passenger_miles / nullif(seat_miles, 0) AS load_factor
 FROM ({CLEAN_SEGMENTS})
 WHERE service_class = 'F' AND seats > 0 AND passengers IS NOT NULL AND distance IS NOT NULL

@@ -19,7 +19,7 @@ from skyledger.plans.segments.cleaning import AMOUNTS
 from skyledger.plans.segments.files import SEGMENT_ALIASES
 from skyledger.plans.weather import reports
 from skyledger.sources import csv_files, json_files
-from skyledger.sources.archive import restore_whole_files, restored_file_id
+from skyledger.sources.archive import restore_whole_files
 from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table, read_tables
 
@@ -213,9 +213,10 @@ def scan_observations(spark: SparkSession, lake: str) -> DataFrame:
 
 def scan_json_records(spark: SparkSession, lake: str) -> DataFrame:
     """The keys of every record in the archived JSON files, from which conversion takes its columns."""
-    documents = json_files.read_json_documents(spark, restore_whole_files(read_table(spark, lake, "position_files")))
-    records = convert.document_records(documents).withColumn("file_id", restored_file_id("source_file"))
-    return records.selectExpr("file_id", "source_record AS record_no", "map_keys(record) AS keys")
+    files = restore_whole_files(read_table(spark, lake, "position_files"))
+    records = convert.document_records(json_files.read_json_documents(spark, files.folder))
+    keyed = records.selectExpr("source_file", "source_record AS record_no", "map_keys(record) AS keys")
+    return files.with_file_id(keyed, "source_file")
 
 
 def with_source_order(spark: SparkSession, lake: str) -> DataFrame:

@@ -35,7 +35,7 @@ def traffic_density(fixes: DataFrame) -> DataFrame:
 def close_encounters(fixes: DataFrame) -> DataFrame:
     """The fixes at altitude that had other aircraft close by, with how many and which was the nearest."""
     members = _with_sites(fixes.where(f"alt >= {NEARBY_MIN_FEET}"))
-    axes = dict(zip("xyz", unit_vector("lat", "lon")))
+    axes = unit_vector()
     sites = keep_first(members, ["site"], ["position_id"], size="count(*)")
     sites = checkpointed(sites.withColumns({**axes, "second": epoch_seconds("ts")}))
     reach = {**dict.fromkeys(axes, NEARBY_NM / EARTH_RADIUS_NM), "second": NEARBY_SECONDS, "alt": NEARBY_FEET}
@@ -78,12 +78,12 @@ def _with_sites(fixes: DataFrame) -> DataFrame:
 
 def airport_distances(fixes: DataFrame, airports: DataFrame) -> DataFrame:
     """Each fix's nearest airport, and the distance left to its destination."""
-    located = with_nearest_place(fixes, airport_places(airports))
+    located = with_nearest_place(checkpointed(fixes), airport_places(airports))
     return lookup(located, airport_places(airports, "dest_"), {"code": cleaned("dest")}).select(
         "position_id",
         "track_id",
         "ts",
-        *named(nearest_code="nearest.code", nearest_nm="nearest.nm"),
+        *named(nearest_code="nearest.code", nearest_nm=distance_to("nearest")),
         distance_nm("lat", "lon", "dest_lat", "dest_lon").alias("dest_nm"),
     )
 

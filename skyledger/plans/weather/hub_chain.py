@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.defaults import BUCKET_SECONDS, HOME_CARRIER, HUBS
+from skyledger.functions.text import clean_value, cleaned
 from skyledger.plans.flights.enrich import assign_aircraft, home_aircraft, route_month_aircraft
 from skyledger.plans.flights.extracts import read_flight_inputs, tidy_records
 from skyledger.plans.results import JobResult, finished
@@ -18,10 +19,14 @@ from skyledger.sources.lines import Files, by_id
 from skyledger.sources.scratch import checkpointed_with
 
 
+def _at_stations(weather: DataFrame, airports: Sequence[str]) -> DataFrame:
+    return weather.where(cleaned("station").isin([clean_value(airport) for airport in airports]))
+
+
 def hub_flights(segments: DataFrame, aircraft: DataFrame, flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The chain as a lazy table, for analyses that build on it."""
     enriched = assign_aircraft(tidy_records(flights), home_aircraft(segments, aircraft), HUBS)
-    return flights_with_weather(enriched, weather)
+    return flights_with_weather(enriched, _at_stations(weather, HUBS))
 
 
 def run_hub_chain(
@@ -44,13 +49,10 @@ def run_hub_chain(
     aircraft = read_aircraft_list(spark, aircraft_list)
     summary, order = merge_inputs(spark, segments, hub_summary_options(carrier, hubs), aircraft)
     records = read_flight_inputs(spark, flights)
-    buckets = collapse_observations(read_weather(spark, weather), bucket_seconds)
+    buckets = collapse_observations(_at_stations(read_weather(spark, weather), hubs), bucket_seconds)
 
     summary, summary_rows = checkpointed_with(summary, "count(*)")
-    at_hubs = buckets.where(buckets["station"].isin([hub.strip().upper() for hub in hubs]))
-    at_hubs, bucket_rows = checkpointed_with(at_hubs, "count(*)")
+    buckets, bucket_rows = checkpointed_with(buckets, "count(*)")
     enriched = assign_aircraft(records, route_month_aircraft(summary, aircraft, order), hubs)
-    table, rows = stored_as_csv(join_time_bucket(with_flight_buckets(enriched, bucket_seconds), at_hubs), output)
-    return finished(
-        "Hub chain", table, summary_rows=summary_rows, weather_buckets=bucket_rows, hub_flights=rows, rows_written=rows
-    )
+    table, rows = stored_as_csv(join_time_bucket(with_flight_buckets(enriched, bucket_seconds), buckets), output)
+    return finished("Hub chain", table, summary_rows=summary_rows, weather_buckets=bucket_rows, hub_flights=rows)

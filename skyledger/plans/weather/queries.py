@@ -50,26 +50,26 @@ def weather_match_coverage(spark: SparkSession, lake: str) -> DataFrame:
 def attach_nearest_weather(spark: SparkSession, lake: str) -> DataFrame:
     """The report nearest in time to each leg's actual departure and arrival, within an hour."""
     reports = read_reports(spark, lake, "temp_f", "wind_kt", "visibility_mi", "wx_codes")
-    return around_flights.nearest_reports(read_legs(spark, lake), reports)
+    return around_flights.nearest_reports(read_legs(spark, lake, "actual_dep", "actual_arr"), reports)
 
 
 def weather_at_schedule(spark: SparkSession, lake: str) -> DataFrame:
     """The last weather known at each leg's scheduled departure, and its flying category."""
     fields = (*around_flights.CATEGORY_FIELDS, "wind_kt", "wx_codes")
-    known = around_flights.with_origin_weather(read_legs(spark, lake), read_reports(spark, lake, *fields))
+    known = around_flights.with_origin_weather(read_legs(spark, lake, "sched_dep"), read_reports(spark, lake, *fields))
     return known.select("record_id", "report_id", "age_seconds", *fields, "category")
 
 
 def weather_before_departure(spark: SparkSession, lake: str) -> DataFrame:
     """The origin's weather over the three hours before each leg's scheduled departure."""
-    legs = read_legs(spark, lake).select("record_id", "origin", "sched_dep")
+    legs = read_legs(spark, lake, "sched_dep").select("record_id", "origin", "sched_dep")
     reports = read_reports(spark, lake, *around_flights.LEAD_UP_FIELDS)
     return around_flights.with_lead_up_weather(legs, reports).drop("origin", "sched_dep")
 
 
 def weather_outages(spark: SparkSession, lake: str) -> DataFrame:
     """When stations fell silent, and how many departures were scheduled meanwhile."""
-    return series.silent_periods(read_reports(spark, lake), read_legs(spark, lake))
+    return series.silent_periods(read_reports(spark, lake), read_legs(spark, lake, "sched_dep"))
 
 
 def temperature_spikes(spark: SparkSession, lake: str) -> DataFrame:
@@ -79,7 +79,7 @@ def temperature_spikes(spark: SparkSession, lake: str) -> DataFrame:
 
 def low_visibility_spells(spark: SparkSession, lake: str) -> DataFrame:
     """Spells below three miles of visibility, and the departures that they met."""
-    return series.poor_visibility(read_reports(spark, lake, "visibility_mi"), read_legs(spark, lake))
+    return series.poor_visibility(read_reports(spark, lake, "visibility_mi"), read_legs(spark, lake, "sched_dep"))
 
 
 def fill_weather_grid(spark: SparkSession, lake: str) -> DataFrame:

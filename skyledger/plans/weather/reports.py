@@ -17,7 +17,7 @@ from skyledger.sources.files import check_paths
 from skyledger.sources.outputs import stored_as_parquet
 from skyledger.sources.tables import is_parquet, read_ordered, spread
 
-BUCKET_KEY = ("station", "valid")
+BUCKET_KEY = ("valid", "station")
 IS_USABLE = "station IS NOT NULL AND valid IS NOT NULL"
 
 
@@ -54,7 +54,8 @@ def station_reports(weather: DataFrame, *fields: str) -> DataFrame:
 def _collapse(rows: DataFrame, bucket_seconds: int, totals: Mapping[str, Column | str]) -> DataFrame:
     values = [*named(**totals), *(first_value(name, "report_id") for name in payload_columns(rows))]
     bucketed = rows.withColumn("valid", bucket("valid", bucket_seconds))
-    return bucketed.groupBy(*BUCKET_KEY).agg(*values) if values else bucketed.select(*BUCKET_KEY).distinct()
+    collapsed = bucketed.groupBy(*BUCKET_KEY).agg(*values) if values else bucketed.select(*BUCKET_KEY).distinct()
+    return collapsed.selectExpr("station", "* EXCEPT (station)")
 
 
 def collapse_observations(

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from skyledger.defaults import BUCKET_SECONDS
 from skyledger.functions.base import named
 from skyledger.functions.times import SECONDS_PER_DAY, epoch_seconds, from_epoch_seconds
-from skyledger.operators.lookup import lookup
 from skyledger.operators.sequences import with_neighbours, with_run_numbers
-from skyledger.operators.timelines import count_during
+from skyledger.operators.timelines import count_during, with_neighbour_median
 from skyledger.plans.weather.around_flights import REPORT_LIFE_SECONDS
 from skyledger.sources.scratch import checkpointed
 
 LOW_VISIBILITY_MI = 3
 SPIKE_DEGREES = 25
-SPIKE_REACH_HOURS = 3
+SPIKE_REACH_SECONDS = 3 * 60 * 60
 SPIKE_MIN_NEIGHBOURS = 3
 CARRY_SECONDS = 2 * 60 * 60
 
@@ -57,45 +56,14 @@ def poor_visibility(reports: DataFrame, legs: DataFrame) -> DataFrame:
 
 def spiking_reports(reports: DataFrame) -> DataFrame:
     """The reports whose temperature is far from the median of the station's others within three hours."""
-    readings = checkpointed(reports.dropna(subset=["temp_f"]).withColumn("hour", F.expr("floor(at / 3600)")))
-    nearby_hours = F.expr(f"explode(sequence(hour - {SPIKE_REACH_HOURS}, hour + {SPIKE_REACH_HOURS}))")
-    others = readings.selectExpr("station", "hour", "at AS other_at", "temp_f AS other_temp_f")
-    return (
-        lookup(_spike_suspects(readings).withColumn("hour", nearby_hours), others, ["station", "hour"], "inner")
-        .where(f"abs(other_at - at) BETWEEN 1 AND {SPIKE_REACH_HOURS * 3600}")
-        .groupBy("report_id", "station", F.col("valid").alias("observed_at"), "temp_f")
-        .agg(*named(neighbours="count(*)", median_temp_f="median(other_temp_f)"))
-        .where(f"neighbours >= {SPIKE_MIN_NEIGHBOURS} AND abs(temp_f - median_temp_f) > {SPIKE_DEGREES}")
+    readings = reports.dropna(subset=["temp_f"]).drop("valid")
+    compared = with_neighbour_median(readings, ["station"], "temp_f", SPIKE_REACH_SECONDS)
+    spikes = compared.where(f"neighbours >= {SPIKE_MIN_NEIGHBOURS} AND abs(temp_f - median) > {SPIKE_DEGREES}")
+    return spikes.withColumn("observed_at", from_epoch_seconds("at")).selectExpr(
+        "report_id", "station", "observed_at", "temp_f", "neighbours", "median AS median_temp_f"
     )
 
 
-def _spike_suspects(readings: DataFrame) -> DataFrame:
-    """The few readings that could be spikes, so that only they are paired with their neighbours.
-
-    Each hour gives a range that holds all but an eighth of its readings at either end. A median stays inside the
-    ranges of its hours unless the trimmed readings make up half of the neighbours, and then every reading is kept.
-    """
-    by_hour = Window.partitionBy("station").orderBy("hour")
-    touched = by_hour.rangeBetween(-SPIKE_REACH_HOURS, SPIKE_REACH_HOURS)
-    covered = by_hour.rangeBetween(1 - SPIKE_REACH_HOURS, SPIKE_REACH_HOURS - 1)
-    hours = readings.groupBy("station", "hour").agg(
-        *named(sorted="sort_array(collect_list(temp_f))", trimmed="int(count(*) DIV 8)")
-    )
-    ranges = hours.select(
-        "station",
-        "hour",
-        *named(
-            low=F.min(F.expr("sorted[trimmed]")).over(touched),
-            high=F.max(F.expr("element_at(sorted, -1 - trimmed)")).over(touched),
-            outside=F.sum("trimmed").over(touched),
-            sure_neighbours=F.sum(F.size("sorted")).over(covered) - 1,
-        ),
-    )
-    suspect = f"""temp_f - low > {SPIKE_DEGREES} OR high - temp_f > {SPIKE_DEGREES}
-                  OR 2 * outside >= greatest(sure_neighbours, {SPIKE_MIN_NEIGHBOURS})"""
-    return readings.join(ranges, ["station", "hour"]).where(suspect).select(*readings.columns)
-
-
 def gapless_series(buckets: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Every bucket of every day on which a station reported, each measure carried forward for up to two hours.
 

@@ -1,13 +1,16 @@
 """Restoring delivered files from the lake, which archives them as tables, so that they can be processed again."""
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import ColumnOrName
+from skyledger.operators.columns import other_columns
+from skyledger.operators.lookup import lookup
 from skyledger.sources.files import entries
-from skyledger.sources.scratch import scratch_path
+from skyledger.sources.scratch import checkpointed, scratch_path
 
 
 def restore_line_files(lines: DataFrame) -> dict[int, str]:
@@ -21,19 +24,39 @@ def restore_line_files(lines: DataFrame) -> dict[int, str]:
     return dict(sorted((int(name.removeprefix("file_id=")), f"{folder}/{name}") for name in entries(spark, folder)))
 
 
-def restore_whole_files(contents: DataFrame) -> str:
-    """Write archived (`file_id`, `content`) rows as files in the shared folder; return the folder that holds them."""
+def restored_file_id(path: ColumnOrName) -> Column:
+    """The archive's id of a file that `restore_line_files` wrote, from its path."""
+    return F.regexp_extract(path, r"file_id=(-?\d+)$", 1).cast("long")
+
+
+@dataclass(frozen=True)
+class RestoredFiles:
+    """A folder of restored files, and the archive's `file_id` of each by its `task` and its `place` in that task."""
+
+    folder: str
+    ids: DataFrame
+
+    def with_file_id(self, df: DataFrame, path: str) -> DataFrame:
+        """Put `file_id` in front of rows, in place of their column that holds the path of a restored file."""
+        name = F.substring_index(path, "/", -1)
+        task, place = (F.regexp_extract(name, r"^part-(\d+)-.*c(\d+)\.txt$", part).cast("long") for part in (1, 2))
+        return lookup(df, self.ids, {"task": task, "place": place}).select("file_id", *other_columns(df, path))
+
+
+def restore_whole_files(contents: DataFrame) -> RestoredFiles:
+    """Write each archived (`file_id`, `content`) row as a file in the shared folder.
+
+    They lie side by side under Spark's own names, because thousands of folders take far longer to make and to list.
+    """
     spark = contents.sparkSession
     folder = scratch_path(spark, "restored-files")
     # The cost is per file rather than per byte, so every core gets a share.
-    shared = contents.select("file_id", "content").repartition(spark.sparkContext.defaultParallelism, "file_id")
-    shared.write.partitionBy("file_id").text(folder)
-    return folder
-
-
-def restored_file_id(path: ColumnOrName) -> Column:
-    """The archive's id of a restored file, from its path or name."""
-    return F.regexp_extract(path, r".*file_id=(-?\d+)", 1).cast("long")
+    shares = contents.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    # The low 33 bits of the increasing id count a task's rows, just as the writer counts its files.
+    place = f"monotonically_increasing_id() & {2**33 - 1} AS place"
+    placed = checkpointed(shares.selectExpr("file_id", "content", "spark_partition_id() AS task", place))
+    placed.select("content").write.option("maxRecordsPerFile", 1).text(folder)
+    return RestoredFiles(folder, placed.drop("content"))
 
 
 def in_deliveries(files: Mapping[int, str], count: int) -> Iterator[tuple[str, dict[int, str]]]:

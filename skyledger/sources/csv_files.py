@@ -57,7 +57,8 @@ def infer_types(df: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """`double` for each of these text columns whose values are all numbers, else `string`. It reads every row."""
     if not names:
         return {}
-    numeric = df.selectExpr(*(f"count({quoted(n)}) = count(try_cast({quoted(n)} AS double))" for n in names)).first()
+    checks = (f"bool_and(try_cast({n} AS double) IS NOT NULL) FILTER (WHERE {n} IS NOT NULL)" for n in map(quoted, names))
+    numeric = df.selectExpr(*checks).first()
     return {name: "double" if is_numeric else "string" for name, is_numeric in zip(names, numeric)}
 
 

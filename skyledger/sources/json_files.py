@@ -1,10 +1,11 @@
 """JSON files of records: arrays of objects, as collectors save them, and JSON Lines."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from skyledger.functions.base import ColumnOrName, quoted
+from skyledger.functions.base import ColumnOrName, bound, quoted
 from skyledger.functions.documents import strict_json
 from skyledger.sources.files import require_inputs
 from skyledger.sources.outputs import replace_output
@@ -42,6 +43,10 @@ def json_array_records(text: ColumnOrName) -> Column:
     return strict_json(text, f"array<{_RECORD}>", accept=lambda records: ~F.exists(records, F.isnull))
 
 
+def _alone(record: Column) -> Column:
+    return F.when(record.isNotNull(), F.array(record))
+
+
 def read_json_documents(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
     """One row per document under `path`: its `file` and its `records`, which are null if it is malformed.
 
@@ -50,7 +55,13 @@ def read_json_documents(spark: SparkSession, path: str, lines: bool = False) ->
     require_inputs(spark, [path])
     documents = spark.read.text(path, wholetext=not lines, recursiveFileLookup=True)
     if lines:
-        documents, records = documents.where("trim(value) != ''"), F.array(strict_json("value", _RECORD))
+        documents, records = documents.where("trim(value) != ''"), bound(strict_json("value", _RECORD), _alone)
     else:
         records = json_array_records("value")
     return documents.select(F.expr("_metadata.file_path AS file"), records.alias("records"))
+
+
+def files_without_bytes(scan: DataFrame, documents: DataFrame) -> DataFrame:
+    """The `file`s that a scan of whole files listed but gave no document for, because Spark skips empty ones."""
+    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    return listed.selectExpr("replace(uri, ':///', ':/') AS file").join(documents, "file", "anti")

@@ -38,7 +38,7 @@ def spread(scan: DataFrame, path: str) -> DataFrame:
         return scan
     size = size_in_bytes(spark, path)
     shares = min(cores, size // _SMALLEST_SHARE_BYTES)
-    return scan.repartition(shares) if shares > 1 and size < cores * _OWN_TASK_BYTES else scan
+    return scan.repartition(shares) if shares > 1 and 2 * size < cores * _OWN_TASK_BYTES else scan
 
 
 def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:

@@ -79,7 +79,7 @@ class FlightBoard(TableJob):
 
     def store(self, batch: DataFrame, delivery: str) -> None:
         period = period_start("fl_date", self._period).alias("period")
-        legs = flight_legs(batch).select(*LEG_KEY, "record_id", "status", "dep_delay", period)
+        legs = flight_legs(batch, "dep_delay").select(*LEG_KEY, "record_id", "status", "dep_delay", period)
         touched = self._legs.merge(delivery, legs, lambda rows: keep_last(rows, LEG_KEY, ["record_id"]))
         days = self._legs.read(touched).groupBy("origin", "fl_date", "period")
         self._board.replace_partitions(days.agg(*named(**self._COUNTS)))

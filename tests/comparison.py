@@ -52,3 +52,20 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
             f"{field.name} differs in {differing.size} rows, first in\n"
             f"{result.take(differing[:1]).to_pylist()}, which should be\n{expected.take(differing[:1]).to_pylist()}"
         )
+
+
+def rows_of(df: DataFrame, *names: str) -> list[tuple]:
+    """The rows as tuples, sorted with nulls first."""
+    rows = map(tuple, (df.select(*names) if names else df).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def written_lines(folder: str | Path) -> list[str]:
+    """The lines of an output's parts, in order."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+
+
+def final_plan(df: DataFrame) -> str:
+    """The plan that was really executed."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
