@@ -21,11 +21,11 @@ from skyledger.plans.results import JobResult
 from skyledger.plans.segments.merge import MergeOptions, run_merge
 from skyledger.plans.weather.attach import run_attachment
 from skyledger.plans.weather.hub_chain import run_hub_chain
-from skyledger.session import build_session
+from skyledger.runtime.scratch import scratch_space
+from skyledger.runtime.session import build_session
 from skyledger.sources.csv_files import write_csv
 from skyledger.sources.json_files import write_json
 from skyledger.sources.outputs import write_parquet
-from skyledger.sources.scratch import scratch_space
 from skyledger.sources.service import HttpTransport, fetch_snapshots
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}

@@ -10,7 +10,7 @@ from skyledger.functions.base import named
 from skyledger.operators.columns import union_by_name
 from skyledger.operators.dedupe import keep_first
 from skyledger.operators.lookup import lookup
-from skyledger.sources.scratch import checkpointed, checkpointed_with
+from skyledger.runtime.scratch import checkpointed, checkpointed_with
 
 
 def page_rank(links: DataFrame, damping: float, iterations: int) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.operators.columns import union_by_name
-from skyledger.operators.lookup import lookup
 
 
 def id_blocks(name: str) -> list[Column]:

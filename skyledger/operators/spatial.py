@@ -3,13 +3,13 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.functions.geo import EARTH_RADIUS_NM, distance_nm, unit_vector
 from skyledger.operators.lookup import lookup
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 
 # A cell this many times the reach makes a point look into 1.5 cells per axis on average.
 _CELL_TO_REACH = 4
@@ -45,7 +45,8 @@ def with_nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
     own_cell = {"row": F.floor(F.col("lat") / finest), "col": F.floor(F.col("lon") / finest)}
     occupied = points.select(*named(**own_cell)).distinct()
     vector = named(**unit_vector())
-    candidates = _candidates(checkpointed(occupied), places.select(F.struct("code", "lat", "lon", *vector).alias("place")))
+    packed = places.select(F.struct("code", "lat", "lon", *vector).alias("place"))
+    candidates = _candidates(checkpointed(occupied), packed)
     shortlists = candidates.groupBy("row", "col").agg(*named(_places="collect_list(place)"))
     # The straight line through the globe ranks places as the great circle does, without trigonometry.
     chord = " + ".join(f"(p.{axis} - _own.{axis}) * (p.{axis} - _own.{axis})" for axis in "xyz")

@@ -13,7 +13,7 @@ from skyledger.operators.lookup import lookup
 from skyledger.operators.subtotals import with_subtotals
 from skyledger.plans.collection.requests import valid_runs
 from skyledger.plans.positions.records import POSITION_KEY, POSITION_OBJECT, position_columns
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.service import DEFAULT_WAIT_SECONDS, OK, RATE_LIMITED, REQUEST_KEY
 
 # Turns a table of requests into one answer each, with the columns of `sources.service.ANSWER_SCHEMA`.

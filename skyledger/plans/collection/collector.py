@@ -6,7 +6,6 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.measures import measured
 from skyledger.plans.collection.answers import (
     Service,
     dedupe_within_runs,
@@ -16,9 +15,10 @@ from skyledger.plans.collection.answers import (
 )
 from skyledger.plans.collection.requests import invalid_runs, request_grid
 from skyledger.plans.results import JobResult, finished
+from skyledger.runtime.measures import measured
+from skyledger.runtime.scratch import checkpointed_with
 from skyledger.sources.json_files import stored_as_json
 from skyledger.sources.outputs import write_parquet
-from skyledger.sources.scratch import checkpointed_with
 from skyledger.sources.service import ANSWER_SCHEMA, REQUEST_KEY
 from skyledger.sources.stored import InsertOnlyTable
 

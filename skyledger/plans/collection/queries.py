@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans.collection.answers import ingest_counts, owed_requests, recorded_service
 from skyledger.plans.collection.collector import run_collection
 from skyledger.plans.collection.requests import invalid_runs, request_grid
+from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.outputs import stored_as_parquet, write_parquet
-from skyledger.sources.scratch import scratch_path
 from skyledger.sources.service import REQUEST_KEY
 from skyledger.sources.tables import read_tables
 

@@ -15,7 +15,7 @@ from skyledger.functions.base import named
 from skyledger.functions.times import epoch_seconds, whole_seconds_between
 from skyledger.operators.lookup import lookup
 from skyledger.operators.sequences import id_blocks, with_running
-from skyledger.sources.scratch import checkpointed_with
+from skyledger.runtime.scratch import checkpointed_with
 
 DEFAULT_STEP_SECONDS = 3600
 # The most routes that the service takes in one request.
@@ -91,7 +91,7 @@ def batch_routes(routes: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def time_grid(runs: DataFrame) -> DataFrame:
-    """Each valid run once per snapshot, with `snapshot_epoch`, `snapshot_no` from 1 and the number of `snapshots`.
+    """Each row of valid runs once per snapshot, with `snapshot_epoch`, `snapshot_no` from 1 and `snapshots`.
 
     A period is first cut into stretches that are spread over the cluster, so a long run is not expanded by one task.
     """
@@ -112,7 +112,7 @@ def time_grid(runs: DataFrame) -> DataFrame:
 def request_grid(runs: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per request, numbered within its run by batch and then time."""
     runs = valid_runs(runs)
-    return lookup(time_grid(runs), batch_routes(routes, runs), ["batch_size"], "inner").selectExpr(
+    return time_grid(lookup(runs, batch_routes(routes, runs), ["batch_size"], "inner")).selectExpr(
         "run_id",
         "batch_no",
         "snapshot_epoch",

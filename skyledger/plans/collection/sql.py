@@ -30,7 +30,8 @@ def position_fields(record: str, null_text: str = "NULL") -> str:
 def records_of(calls: str, keep: str) -> str:
     bodies = f"SELECT *, json_extract(IF(json_valid(body), body, NULL), '$.data[*]') AS data FROM ({calls})"
     elements = f"SELECT *, unnest(data) AS record, generate_subscripts(data, 1) AS place FROM ({bodies})"
-    return f"SELECT {keep}, place::INTEGER AS record_no, {position_fields('record')} FROM ({elements}) WHERE status = 200"
+    fields = position_fields("record")
+    return f"{pick(f'{keep}, place::INTEGER AS record_no, {fields}', elements)} WHERE status = 200"
 
 
 VALID_RUNS = """
@@ -42,8 +43,8 @@ WHERE start_ts <= end_ts AND step_seconds >= 1 AND batch_size >= 1
 """
 
 RUN_TIMES = f"""
-SELECT run_id, floor(epoch(unnest(generate_series(start_ts, end_ts, to_seconds(step_seconds)))))::BIGINT AS snapshot_epoch
-FROM ({VALID_RUNS})
+SELECT run_id, floor(epoch(moment))::BIGINT AS snapshot_epoch
+FROM ({VALID_RUNS}), unnest(generate_series(start_ts, end_ts, to_seconds(step_seconds))) moments(moment)
 """
 
 RUN_BATCHES = f"""
@@ -68,9 +69,9 @@ FROM ({PLAN_SNAPSHOT_REQUESTS}) LEFT JOIN calls USING ({REQUEST})
 """
 
 _COLLECTED = f"""
-SELECT r.*, dedupe IS FALSE
-       OR row_number() OVER (PARTITION BY run_id, track_id, ts ORDER BY batch_no, snapshot_epoch, record_no) = 1 AS stays
+SELECT r.*, dedupe IS FALSE OR row_number() OVER same_position = 1 AS stays
 FROM ({records_of(ANSWERS, REQUEST)}) r JOIN collection_runs USING (run_id)
+WINDOW same_position AS (PARTITION BY run_id, track_id, ts ORDER BY batch_no, snapshot_epoch, record_no)
 """
 
 COLLECT_POSITIONS = f"{pick('* EXCLUDE (stays)', _COLLECTED)} WHERE stays"

@@ -11,7 +11,7 @@ from skyledger.functions.times import MINUTES_PER_DAY, bucket, epoch_minutes
 from skyledger.operators.lookup import lookup
 from skyledger.operators.ranges import count_in_range
 from skyledger.operators.sequences import with_running
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 
 # A connection is sold with this much time between the scheduled arrival and departure.
 PLANNED_CONNECTION_MINUTES = (45, 180)
@@ -57,7 +57,8 @@ def taxi_congestion(legs: DataFrame) -> DataFrame:
     running = with_running(per_minute, ["origin"], ["minute"], [F.expr(f"floor(minute / {MINUTES_PER_DAY})")], sums)
     states = running.selectExpr("origin", "minute", "struct(on_taxiway, airborne - lifted AS lifted_before) AS state")
     for moment in ("start", "takeoff"):
-        taxiing = lookup(taxiing, states.withColumnRenamed("state", f"at_{moment}"), {"origin": "origin", "minute": moment})
+        at_moment = states.withColumnRenamed("state", f"at_{moment}")
+        taxiing = lookup(taxiing, at_moment, {"origin": "origin", "minute": moment})
     return taxiing.selectExpr(
         *("record_id", "origin", "actual_dep", "taxi_out"),
         "at_start.on_taxiway - int(taxi_out > 0) AS queue_length",

@@ -35,7 +35,8 @@ def on_time_performance(legs: DataFrame) -> DataFrame:
     )
     route = Window.partitionBy(*ROUTE_MONTH).orderBy("delay")
     whole_route = route.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = histogram.withColumns({"so_far": F.sum("arrivals").over(route), "total": F.sum("arrivals").over(whole_route)})
+    arrivals = F.sum("arrivals")
+    ranked = histogram.withColumns({"so_far": arrivals.over(route), "total": arrivals.over(whole_route)})
     return ranked.groupBy(*ROUTE_MONTH).agg(
         *named(
             **{name: f"sum({name})" for name in ("legs", "cancellations", "diversions", "arrivals")},

@@ -38,14 +38,15 @@ def approx_delay_quantiles(spark: SparkSession, lake: str) -> DataFrame:
 
 def delay_by_weather(spark: SparkSession, lake: str) -> DataFrame:
     """Delays, cancellations and taxi times in each flying category, per airport and overall."""
-    legs = with_origin_weather(read_legs(spark, lake, "sched_dep", "dep_delay", "taxi_out"), read_reports(spark, lake, *CATEGORY_FIELDS))
-    return weather_effects.delays_by_category(legs)
+    legs = read_legs(spark, lake, "sched_dep", "dep_delay", "taxi_out")
+    return weather_effects.delays_by_category(with_origin_weather(legs, read_reports(spark, lake, *CATEGORY_FIELDS)))
 
 
 def weather_delay_correlations(spark: SparkSession, lake: str) -> DataFrame:
     """Which weather measurements move with departure delay at each airport."""
     weather = read_table(spark, lake, "weather").select("report_id", *BUCKET_KEY, *CORRELATED_MEASURES)
-    return weather_effects.delay_correlations(read_legs(spark, lake, "actual_dep", "dep_delay"), collapse_observations(weather))
+    legs = read_legs(spark, lake, "actual_dep", "dep_delay")
+    return weather_effects.delay_correlations(legs, collapse_observations(weather))
 
 
 def aircraft_delay_cube(spark: SparkSession, lake: str) -> DataFrame:

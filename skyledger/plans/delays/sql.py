@@ -59,7 +59,8 @@ FROM legs JOIN ({WEATHER_AT_SCHEDULE}) USING (record_id) GROUP BY category, ROLL
 WEATHER_DELAY_CORRELATIONS = f"""
 {_LEGS},
 flown AS (
-    SELECT legs.origin, dep_delay, dep_temp_f, dep_wind_kt, dep_gust_kt, dep_visibility_mi, dep_ceiling_ft, dep_precip_in
+    SELECT legs.origin, dep_delay,
+           dep_temp_f, dep_wind_kt, dep_gust_kt, dep_visibility_mi, dep_ceiling_ft, dep_precip_in
     FROM legs JOIN ({ATTACH_WEATHER}) USING (record_id) WHERE status = 'flown' AND dep_delay IS NOT NULL
 )
 SELECT origin, name[5:] AS measure, count(*) AS pairs,

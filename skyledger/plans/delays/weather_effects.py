@@ -67,11 +67,15 @@ def delay_correlations(legs: DataFrame, buckets: DataFrame) -> DataFrame:
 def delay_cube(hub_flights: DataFrame, legs: DataFrame, carrier: str = HOME_CARRIER) -> DataFrame:
     """A carrier's hub-to-hub arrival delay by aircraft, destination and arrival wind, with every subtotal.
 
-    `rolled_up` has a bit for each dimension that a row sums over: 4 for the aircraft, 2 for the destination, 1 for wind.
+    `rolled_up` has a bit for each dimension that a row sums over: 4 for aircraft, 2 for destination and 1 for wind.
     """
     arrived = legs.where(F.col("carrier") == carrier).where("status = 'flown' AND arr_delay IS NOT NULL")
     dimensions = ("description", "dest", "wind_band")
-    totals = {"legs": "count(*)", "late_legs": f"count_if(arr_delay >= {LATE_MINUTES})", "mean_arr_delay": "avg(arr_delay)"}
+    totals = {
+        "legs": "count(*)",
+        "late_legs": f"count_if(arr_delay >= {LATE_MINUTES})",
+        "mean_arr_delay": "avg(arr_delay)",
+    }
     return (
         hub_flights.withColumn("wind_band", F.expr(_WIND_BAND))
         .join(arrived.select("record_id", "arr_delay"), "record_id")

@@ -20,8 +20,8 @@ from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.aircraft import read_aircraft_list, recover_aircraft_code
 from skyledger.plans.segments.files import SEGMENT_ALIASES
 from skyledger.plans.segments.merge import SEGMENT_ORDER, filter_endpoints, hub_summary
+from skyledger.runtime.files import check_paths
 from skyledger.sources.csv_files import stored_as_csv
-from skyledger.sources.files import check_paths
 from skyledger.sources.lines import Files, by_id
 from skyledger.sources.tables import read_ordered
 

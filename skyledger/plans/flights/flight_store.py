@@ -8,8 +8,8 @@ from skyledger.functions.times import year_and_month
 from skyledger.operators.dedupe import keep_last
 from skyledger.plans.flights.extracts import CLOCKS, FLAGS, read_flight_files, tidy_records
 from skyledger.plans.flights.legs import HAS_FULL_KEY, LEG_KEY, LEG_KEY_SCHEMA, unkeyed_records, with_leg_key
+from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.lines import Files
-from skyledger.sources.scratch import checkpointed
 from skyledger.sources.stored import MergeTable, append_delivery
 
 VALUES = (*CLOCKS, *FLAGS)

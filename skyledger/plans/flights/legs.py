@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import named, reusable
 from skyledger.functions.text import cleaned
-from skyledger.functions.times import clock_gap, clock_minutes, clock_text, flight_date, minutes, on_day, year_and_month
+from skyledger.functions.times import clock_gap, clock_minutes, clock_text, flight_date, on_day, year_and_month
 from skyledger.operators.columns import with_parsed
 from skyledger.operators.dedupe import keep_last
 from skyledger.operators.lookup import lookup

@@ -10,10 +10,10 @@ from skyledger.plans.flights.legs import record_faults, run_timeline, schedule_v
 from skyledger.plans.inputs import read_filings, read_legs, read_utc_legs
 from skyledger.plans.segments.merge import MergeOptions, run_merge
 from skyledger.plans.segments.traffic import reconcile_departures
+from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.archive import in_deliveries, restore_line_files
 from skyledger.sources.csv_files import stored_as_csv
 from skyledger.sources.outputs import stored_as_parquet
-from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table, read_tables, table_path
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.operators.lookup import lookup
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 
 # A route is forecast if it carried passengers in each of the last months of the history.
 ACTIVE_MONTHS = 3
@@ -27,8 +27,9 @@ def forecast_passengers(filings: DataFrame, last_year: int, last_month: int, hor
     seasons = _seasonal_factors(history)
     levels = (
         lookup(history.where(f"month > {end - LEVEL_MONTHS}"), seasons, ["month_num"])
+        .withColumn("adjusted", F.expr("passengers / coalesce(season, 1)"))
         .groupBy("origin", "dest")
-        .agg(*named(level="median(passengers / coalesce(season, 1))", active=f"count_if(month > {end - ACTIVE_MONTHS})"))
+        .agg(*named(level="median(adjusted)", active=f"count_if(month > {end - ACTIVE_MONTHS})"))
         .where(f"active = {ACTIVE_MONTHS}")
     )
     ahead = levels.withColumn("month", F.expr(f"explode(sequence({end + 1}, {end + horizon}))"))

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from skyledger.functions.base import named
 from skyledger.operators.columns import other_columns
 from skyledger.plans.results import JobResult, finished
-from skyledger.sources.scratch import checkpointed, checkpointed_with
+from skyledger.runtime.scratch import checkpointed, checkpointed_with
 
 # Hashing needs no list of categories, so an airport or carrier that training never saw simply adds nothing.
 HASHED_FEATURES = 2**15
-MAX_ITERATIONS = 40
 CELLS_PER_TASK = 500_000
 # Predictions are cut off well above the noise that the order of summation leaves in them.
 DECIMALS = 6
 
+_FITTING = {"weightCol": "weight", "regParam": 0.01, "maxIter": 40, "tol": 1e-5}
+
 
 def in_fixed_order(cells: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The rows, laid out in a way that depends only on their keys, so that training can be repeated; and their count."""
+    """The rows and their count, laid out by their keys alone, so that training gives the same model every time."""
     cells, count = checkpointed_with(cells, "count(*)")
     return cells.repartition(max(1, math.ceil(count / CELLS_PER_TASK)), *keys).sortWithinPartitions(*keys), count
 
@@ -51,7 +52,7 @@ def _predict(
 
 def learn_probability(examples: DataFrame, features: Sequence[str], model_path: str) -> JobResult:
     """Logistic regression on examples with a `label` of 0 or 1. Text features are categories."""
-    estimator = LogisticRegression(family="binomial", weightCol="weight", regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-5)
+    estimator = LogisticRegression(family="binomial", **_FITTING)
     scored = _predict(checkpointed(examples), features, estimator, vector_to_array("probability")[1], 0.5, model_path)
     quality = scored.agg(*named(scored="count(*)", mean_probability="avg(prediction)", share="avg(label)")).first()
     area = BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(scored) if quality["scored"] else None
@@ -61,7 +62,7 @@ def learn_probability(examples: DataFrame, features: Sequence[str], model_path:
 def learn_duration(examples: DataFrame, features: Sequence[str], model_path: str) -> JobResult:
     """Linear regression of a `label` that cannot be negative, compared with always predicting the training mean."""
     examples, mean = checkpointed_with(examples, "coalesce(avg(IF(later, NULL, label)), 0)")
-    estimator = LinearRegression(weightCol="weight", regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-5)
+    estimator = LinearRegression(**_FITTING)
     scored = _predict(examples, features, estimator, F.greatest("prediction", F.lit(0.0)), 0.0, model_path)
     errors = named(mean_abs_error="avg(abs(label - prediction))", error_of_mean=F.avg(F.abs(F.col("label") - mean)))
     quality = scored.agg(*named(scored="count(*)"), *errors).first()

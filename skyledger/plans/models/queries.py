@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans.inputs import read_buckets, read_filings, read_fixes, read_legs, read_matched_tracks, read_reports
 from skyledger.plans.models import demand, flight_outcomes, regimes
 from skyledger.plans.tracks.matching import with_time_to_landing
+from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.outputs import write_parquet
-from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table
 
 # Flights before this day are learnt from, and the others predicted.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.plans.models.learning import in_fixed_order
-from skyledger.sources.scratch import checkpointed_with
+from skyledger.runtime.scratch import checkpointed_with
 
 MEASURES = ("temp_f", "dew_f", "wind_kt", "visibility_mi")
 SEED = 1

@@ -9,7 +9,7 @@ from skyledger.defaults import HUBS
 from skyledger.functions.base import named
 from skyledger.operators.graphs import best_labels, connected_components, page_rank
 from skyledger.operators.lookup import lookup
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20
@@ -33,8 +33,10 @@ def fewest_legs(filings: DataFrame, hubs: Sequence[str] = HUBS) -> DataFrame:
     )
 
     def one_more_leg(reached: DataFrame) -> DataFrame:
-        onward = lookup(links, reached, {"flight_year": "flight_year", "airport": "origin"}, "inner").where("dest != hub")
-        return onward.selectExpr("flight_year", "hub", "dest AS airport", "legs + 1 AS legs", "origin AS last_stop")
+        onward = lookup(links, reached, {"flight_year": "flight_year", "airport": "origin"}, "inner")
+        return onward.where("dest != hub").selectExpr(
+            "flight_year", "hub", "dest AS airport", "legs + 1 AS legs", "origin AS last_stop"
+        )
 
     return best_labels(nonstop, ["flight_year", "hub", "airport"], ["legs", "last_stop"], one_more_leg)
 

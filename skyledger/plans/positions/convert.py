@@ -7,10 +7,10 @@ from skyledger.functions.base import named
 from skyledger.operators.columns import conformed_names, ensure_columns, without_missing_tokens
 from skyledger.plans.positions.records import JSON_KEYS, position_columns
 from skyledger.plans.results import JobResult, finished
+from skyledger.runtime.files import check_paths
+from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.csv_files import stored_as_csv, write_csv
-from skyledger.sources.files import check_paths
 from skyledger.sources.json_files import files_without_bytes, read_json_documents
-from skyledger.sources.scratch import checkpointed
 
 PROVENANCE = ("source_file", "source_record")
 

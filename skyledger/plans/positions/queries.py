@@ -11,11 +11,11 @@ from skyledger.plans.collection.requests import DEFAULT_BATCH_SIZE, request_grid
 from skyledger.plans.positions import convert, selection, statistics
 from skyledger.plans.positions.position_store import PositionStore
 from skyledger.plans.positions.records import JSON_KEYS, run_deduplication
+from skyledger.runtime.scratch import checkpointed, scratch_path
 from skyledger.sources.archive import restore_whole_files
 from skyledger.sources.csv_files import with_types
 from skyledger.sources.json_files import json_array_records, write_json
 from skyledger.sources.outputs import stored_as_parquet
-from skyledger.sources.scratch import checkpointed, scratch_path
 from skyledger.sources.service import REQUEST_KEY
 from skyledger.sources.tables import read_table, read_tables
 
@@ -78,12 +78,12 @@ def merge_position_archive(spark: SparkSession, lake: str) -> DataFrame:
     )
     collected = unnest_responses(recorded_service(responses)(request_grid(runs, routes)), REQUEST_KEY)
     documents = files.select(files["file_id"].alias("file"), json_array_records("content").alias("records"))
-    saved = convert.typed_positions(convert.records_as_columns(convert.document_records(documents), [*JSON_KEYS.values()]))
+    saved = convert.records_as_columns(convert.document_records(documents), list(JSON_KEYS.values()))
 
     store = PositionStore(spark, scratch_path(spark, "position-store"))
     store.add("archive", positions, "archive", ["position_id"])
     store.add("collector", checkpointed(collected), "collector", ["run_id", *RECORD_ORDER])
-    store.add("files", checkpointed(saved), "file", convert.PROVENANCE)
+    store.add("files", checkpointed(convert.typed_positions(saved)), "file", convert.PROVENANCE)
     return store.read()
 
 

@@ -10,8 +10,8 @@ from skyledger.functions.text import finite
 from skyledger.functions.times import parse_utc
 from skyledger.operators.columns import without_non_finite
 from skyledger.operators.dedupe import keep_first
-from skyledger.operators.measures import measured
 from skyledger.plans.results import JobResult, finished
+from skyledger.runtime.measures import measured
 from skyledger.sources.json_files import stored_as_json
 
 POSITION_KEY = ("track_id", "ts")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.base import named
 from skyledger.functions.text import aircraft_code, cleaned, whole_number
 from skyledger.operators.columns import other_columns, with_parsed
-from skyledger.operators.measures import measured
 from skyledger.plans.results import JobResult, finished
+from skyledger.runtime.measures import measured
 from skyledger.sources.outputs import stored_as_parquet, write_parquet
 
 ROUTE_MONTH = ("carrier", "origin", "dest", "flight_year", "month_num")

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.base import quoted
 from skyledger.functions.documents import csv_fields

@@ -13,8 +13,8 @@ from skyledger.operators.dedupe import keep_first
 from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.aircraft import decode_aircraft, read_aircraft_list
 from skyledger.plans.segments.files import FILE_ORDER, SEGMENT_ALIASES, SegmentFiles, read_segment_files
+from skyledger.runtime.files import check_paths
 from skyledger.sources.csv_files import stored_as_csv
-from skyledger.sources.files import check_paths
 from skyledger.sources.lines import Files, by_id
 from skyledger.sources.tables import read_ordered, sole_table
 

@@ -11,8 +11,8 @@ from skyledger.plans.segments.cleaning import run_cleaning
 from skyledger.plans.segments.files import FILE_ORDER
 from skyledger.plans.segments.merge import SUMMARY_KEY, hub_summary_options, run_merge
 from skyledger.plans.segments.summary_store import SummaryStore
+from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.archive import in_deliveries, restore_line_files
-from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table, read_tables, table_path
 
 

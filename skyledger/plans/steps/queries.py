@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.defaults import HOME_CARRIER, HUBS
 from skyledger.functions import text, times
@@ -18,15 +17,16 @@ from skyledger.plans.segments import aircraft, merge
 from skyledger.plans.segments.cleaning import AMOUNTS
 from skyledger.plans.segments.files import SEGMENT_ALIASES
 from skyledger.plans.weather import reports
+from skyledger.runtime.scratch import scratch_path
 from skyledger.sources import csv_files, json_files
 from skyledger.sources.archive import restore_whole_files
-from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table, read_tables
 
 
 def _beside_raw(table: DataFrame, read: Callable[[str], Column], *names: str) -> DataFrame:
     """The table's id, and each of the columns followed by its reading."""
-    return table.select(table.columns[0], *(shown for name in names for shown in (name, read(name).alias(f"{name}_read"))))
+    pairs = (shown for name in names for shown in (name, read(name).alias(f"{name}_read")))
+    return table.select(table.columns[0], *pairs)
 
 
 def _as_csv(table: DataFrame) -> str:

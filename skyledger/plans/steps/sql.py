@@ -53,7 +53,9 @@ ENSURE_COLUMNS = sql.pick("*, NULL::VARCHAR AS aircraft_type, NULL::VARCHAR AS d
 DEDUPE_KEEP_FIRST = f"SELECT DISTINCT ON ({segments.SUMMARY_KEY}) * FROM segments ORDER BY segment_id"
 
 DECODE_AIRCRAFT = segments.DECODED_SEGMENTS
-LOOKUP_LAST_WINS = f"{sql.pick('aircraft_code, description', segments.AIRCRAFT_CODE_ROUND_TRIP)} WHERE outcome != 'unknown'"
+LOOKUP_LAST_WINS = f"""
+SELECT aircraft_code, description FROM ({segments.AIRCRAFT_CODE_ROUND_TRIP}) WHERE outcome != 'unknown'
+"""
 RECOVER_AIRCRAFT_CODE = f"""
 SELECT segment_id, description, {segments.code_of('d.description')} AS aircraft_type FROM {_DECODED} d
 """

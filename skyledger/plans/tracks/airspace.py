@@ -13,7 +13,7 @@ from skyledger.operators.spatial import close_pairs, with_nearest_place
 from skyledger.plans.airports import airport_places, airport_zones
 from skyledger.plans.tracks.fixes import distance_to, with_adjacent_fixes
 from skyledger.plans.weather.around_flights import with_latest_report
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 
 BAND_FEET = 10000
 
@@ -56,7 +56,9 @@ def close_encounters(fixes: DataFrame) -> DataFrame:
         .agg(*named(neighbours="sum(IF(repeating_track IS NULL, fixes, 1))", nearest="min(nearest)"))
     )
     return lookup(members, around, ["site"], "inner").selectExpr(
-        "position_id", "track_id", "ts", "neighbours", "nearest.track_id AS nearest_track_id", "nearest.nm AS nearest_nm"
+        *("position_id", "track_id", "ts", "neighbours"),
+        "nearest.track_id AS nearest_track_id",
+        "nearest.nm AS nearest_nm",
     )
 
 

@@ -4,7 +4,7 @@ A path is described by its bow: how far it swings to the right of the great circ
 be an arc that meets the great circle at both airports. A corridor is a peak in the density of a route's bows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
@@ -13,7 +13,7 @@ from skyledger.functions.times import seconds_between
 from skyledger.operators.lookup import lookup
 from skyledger.plans.airports import with_route_places
 from skyledger.plans.tracks.paths import track_identities
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 
 ROUTE = ("origin", "dest")
 
@@ -69,7 +69,8 @@ def with_corridors(shapes: DataFrame) -> DataFrame:
     )
     nearest = "array_min(transform(corridors, (c, i) -> struct(abs(bow_nm - c.bow) AS off, i + 1 AS corridor, c.bow)))"
     assigned = lookup(shapes, _corridors(bins), ROUTE).withColumn("own", F.expr(f"IF(bow_nm IS NULL, NULL, {nearest})"))
-    return assigned.selectExpr(*shapes.columns, "own.corridor", "own.bow AS corridor_bow_nm", "own.off AS off_corridor_nm")
+    added = ("own.corridor", "own.bow AS corridor_bow_nm", "own.off AS off_corridor_nm")
+    return assigned.selectExpr(*shapes.columns, *added)
 
 
 def _corridors(bins: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def _corridors(bins: DataFrame) -> DataFrame:
         bins.withColumn("shift", F.expr(f"explode(sequence(-{SMOOTHING_BINS}, {SMOOTHING_BINS}))"))
         .withColumn("weight", F.expr(f"{SMOOTHING_BINS + 1} - abs(shift)"))
         .groupBy(*ROUTE, F.expr("bin + shift AS bin"))
-        .agg(*named(density="sum(weight * tracks)", support="sum(tracks)", bow="sum(weight * bows) / sum(weight * tracks)"))
+        .agg(*named(density="sum(weight * tracks)", support="sum(tracks)", bows="sum(weight * bows)"))
+        .withColumn("bow", F.expr("bows / density"))
     )
     route = Window.partitionBy(*ROUTE)
     height = F.struct("density", "bin")
@@ -101,10 +103,8 @@ def score_tracks(tracks: DataFrame) -> DataFrame:
     """
     quartiles = {trait: f"percentile_approx({value}, array(0.25, 0.5, 0.75))" for trait, (value, _) in TRAITS.items()}
     usual = tracks.dropna(subset=list(ROUTE)).groupBy(*ROUTE).agg(*named(route_tracks="count(*)", **quartiles))
-    deviations = {
-        f"{trait}_z": F.expr(f"double({value} - {trait}[1]) / greatest(({trait}[2] - {trait}[0]) / {_NORMAL_IQR}D, {floor})")
-        for trait, (value, floor) in TRAITS.items()
-    }
+    deviations = {f"{trait}_z": _deviation(value, trait, floor) for trait, (value, floor) in TRAITS.items()}
+    values = (value for value, _ in TRAITS.values())
     squares = " + ".join(f"coalesce(pow({name}, 2), 0)" for name in deviations)
     largest = ", ".join(f"struct(abs({trait}_z) AS z, '{trait}' AS trait)" for trait in TRAITS)
     return (
@@ -113,5 +113,10 @@ def score_tracks(tracks: DataFrame) -> DataFrame:
         .withColumn("score", F.expr(f"IF(route_tracks IS NULL, NULL, sqrt({squares}))"))
         .withColumn("unusual", F.expr(f"(score > {UNUSUAL_SCORE} AND route_tracks >= {MIN_ROUTE_TRACKS}) IS TRUE"))
         .withColumn("reason", F.expr(f"IF(unusual, greatest({largest}).trait, NULL)"))
-        .select("track_id", *ROUTE, "route_tracks", *(v for v, _ in TRAITS.values()), *deviations, "score", "unusual", "reason")
+        .select("track_id", *ROUTE, "route_tracks", *values, *deviations, "score", "unusual", "reason")
     )
+
+
+def _deviation(value: str, quartiles: str, least_spread: float) -> Column:
+    spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_IQR}D, {least_spread})"
+    return F.expr(f"({value} - {quartiles}[1]) / {spread}")

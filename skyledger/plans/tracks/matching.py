@@ -9,7 +9,7 @@ from skyledger.functions.times import seconds_between
 from skyledger.operators.lookup import lookup
 from skyledger.operators.sequences import id_blocks, with_running
 from skyledger.plans.tracks.paths import with_turnarounds
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 
 # Tracking may pick a flight up long after it left, or a little before.
 _EARLIEST_DEPARTURE = "first_ts - INTERVAL 12 HOURS"
@@ -26,8 +26,11 @@ def with_matching_leg(tracks: DataFrame, utc_legs: DataFrame) -> DataFrame:
 
     The day of departure is part of the join key, so a track meets that flight's legs of at most two days.
     """
-    legs = utc_legs.where("dep_utc IS NOT NULL").selectExpr(
-        "concat(carrier, fl_num) AS flight", "origin", "date(dep_utc) AS day", f"struct({', '.join(_LEG_FIELDS)}) AS leg"
+    legs = utc_legs.selectExpr(
+        "concat(carrier, fl_num) AS flight",
+        "origin",
+        "date(dep_utc) AS day",
+        f"struct({', '.join(_LEG_FIELDS)}) AS leg",
     )
     days = F.expr(f"explode(array_distinct(array(date({_EARLIEST_DEPARTURE}), date({_LATEST_DEPARTURE}))))")
     in_time = f"leg.dep_utc BETWEEN {_EARLIEST_DEPARTURE} AND {_LATEST_DEPARTURE}"
@@ -81,9 +84,11 @@ def delay_chains(matched: DataFrame) -> DataFrame:
     """
     followed = with_turnarounds(checkpointed(matched)).where(f"leg.dep_delay >= {LATE_MINUTES}")
     link = ("leg_no", "previous_track_id", "ground_seconds", "continuous")
-    late = checkpointed(followed.select("track_id", "registration", "leg.record_id", "leg.dep_delay", "leg.arr_delay", *link))
+    leg = ("leg.record_id", "leg.dep_delay", "leg.arr_delay")
+    late = checkpointed(followed.select("track_id", "registration", *leg, *link))
     arrivals = late.selectExpr("track_id AS previous_track_id", "arr_delay AS inbound_delay")
-    inherits = f"inbound_delay >= {LATE_MINUTES} AND continuous AND ground_seconds BETWEEN 0 AND {KNOCK_ON_GROUND_SECONDS}"
+    quick_turn = f"continuous AND ground_seconds BETWEEN 0 AND {KNOCK_ON_GROUND_SECONDS}"
+    inherits = f"inbound_delay >= {LATE_MINUTES} AND {quick_turn}"
     rooted = with_running(
         lookup(late, arrivals, ["previous_track_id"]),
         keys=["registration"],

@@ -99,7 +99,7 @@ def resample(fixes: DataFrame) -> DataFrame:
     step = RESAMPLE_STEP_SECONDS
     bridged = F.when(seconds_between("ts", "next.ts") <= RESAMPLE_MAX_GAP_SECONDS, F.col("next"))
     first, last = (F.floor(epoch_seconds(time) / step) for time in ("ts", F.coalesce("next.ts", "ts")))
-    share = F.try_divide(seconds_between("ts", "grid_ts").cast("double"), seconds_between("ts", "next.ts").cast("double"))
+    share = F.try_divide(*(seconds_between("ts", end).cast("double") for end in ("grid_ts", "next.ts")))
     marks = (
         with_adjacent_fixes(fixes.withColumn("alt", F.expr("double(alt)")), "lat", "lon", "alt")
         .withColumn("next", bridged)

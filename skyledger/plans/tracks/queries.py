@@ -6,7 +6,7 @@ from skyledger.plans.flights.enrich import assign_aircraft, home_aircraft
 from skyledger.plans.flights.extracts import tidy_records
 from skyledger.plans.inputs import read_fixes, read_matched_tracks, read_reports
 from skyledger.plans.tracks import airspace, corridors, matching, paths
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.tables import read_table, read_tables
 
 

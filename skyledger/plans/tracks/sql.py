@@ -123,7 +123,8 @@ QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY abs({seconds('first_ts
 """
 
 FIXES_BEFORE_LANDING = f"""
-SELECT position_id, track_id, alt, eta, l.dest, fl_date, landing_utc, {seconds('ts', 'landing_utc')} / 60 AS minutes_left
+SELECT position_id, track_id, alt, eta, l.dest, fl_date, landing_utc,
+       {seconds('ts', 'landing_utc')} / 60 AS minutes_left
 FROM {FIXES} JOIN ({MATCH_TRACKS_TO_FLIGHTS}) USING (track_id)
 JOIN ({FLIGHT_TIMELINE}) l USING (record_id) JOIN ({FLIGHT_TIMES_UTC}) USING (record_id)
 WHERE status = 'flown' AND landing_utc > ts
@@ -137,7 +138,8 @@ GROUP BY ALL
 """
 
 ASSIGNED_VS_TRACKED_AIRCRAFT = f"""
-SELECT description, aircraft_model, count(*) AS tracks, count(*) / sum(count(*)) OVER (PARTITION BY description) AS share
+SELECT description, aircraft_model, count(*) AS tracks,
+       count(*) / sum(count(*)) OVER (PARTITION BY description) AS share
 FROM ({MATCH_TRACKS_TO_FLIGHTS}) JOIN ({TRACK_SUMMARIES}) USING (track_id) JOIN ({ENRICH_FLIGHTS}) USING (record_id)
 WHERE description IS NOT NULL GROUP BY description, aircraft_model
 """
@@ -153,7 +155,8 @@ heirs AS MATERIALIZED (
     WHERE parent.arr_delay >= 15 AND heir.continuous AND heir.ground_seconds BETWEEN 0 AND 10800
 ),
 chains AS (
-    SELECT track_id, registration, record_id, dep_delay, track_id AS root_track_id, dep_delay AS root_dep_delay, 0 AS depth
+    SELECT track_id, registration, record_id, dep_delay,
+           track_id AS root_track_id, dep_delay AS root_dep_delay, 0 AS depth
     FROM late ANTI JOIN heirs USING (track_id)
     UNION ALL
     SELECT h.track_id, h.registration, h.record_id, h.dep_delay, root_track_id, root_dep_delay, depth + 1

@@ -36,9 +36,11 @@ def with_latest_report(rows: DataFrame, reports: DataFrame, airport: str, time:
     """Add the fields and `age_seconds` of the airport's last report at or before the time, unless it is stale."""
     asking = rows.withColumn("_at", epoch_seconds(time))
     moments = asking.selectExpr(f"{airport} AS station", "_at AS at")
-    found = lookup(asking, latest_events(moments, reports, ["station"], REPORT_LIFE_SECONDS), {"station": airport, "at": "_at"})
+    latest = latest_events(moments, reports, ["station"], REPORT_LIFE_SECONDS)
+    found = lookup(asking, latest, {"station": airport, "at": "_at"})
     # The search was by whole seconds; a fraction more can make the report stale.
-    fresh = found.withColumn("event", F.expr(f"IF({time} - event.valid <= INTERVAL {REPORT_LIFE_SECONDS} SECONDS, event, NULL)"))
+    is_fresh = f"{time} - event.valid <= INTERVAL {REPORT_LIFE_SECONDS} SECONDS"
+    fresh = found.withColumn("event", F.expr(f"IF({is_fresh}, event, NULL)"))
     fields = (f"event.{name}" for name in _report_fields(reports))
     return fresh.selectExpr(*rows.columns, "int(_at - event.at) AS age_seconds", *fields)
 

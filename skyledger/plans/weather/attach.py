@@ -19,9 +19,9 @@ from skyledger.operators.lookup import lookup
 from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.files import SEGMENT_ALIASES
 from skyledger.plans.weather.reports import collapse_observations, payload_columns, read_weather, usable_rows
+from skyledger.runtime.files import check_paths
+from skyledger.runtime.scratch import checkpointed_with
 from skyledger.sources.csv_files import read_csv, stored_as_csv
-from skyledger.sources.files import check_paths
-from skyledger.sources.scratch import checkpointed_with
 from skyledger.sources.tables import is_parquet, read_parquet, spread
 
 # The prefix of each end of a flight, and its airport column.

@@ -13,10 +13,10 @@ from skyledger.plans.segments.aircraft import read_aircraft_list
 from skyledger.plans.segments.merge import hub_summary_options, merge_inputs
 from skyledger.plans.weather.attach import flights_with_weather, join_time_bucket, with_flight_buckets
 from skyledger.plans.weather.reports import collapse_observations, read_weather
+from skyledger.runtime.files import check_paths
+from skyledger.runtime.scratch import checkpointed_with
 from skyledger.sources.csv_files import stored_as_csv
-from skyledger.sources.files import check_paths
 from skyledger.sources.lines import Files, by_id
-from skyledger.sources.scratch import checkpointed_with
 
 
 def _at_stations(weather: DataFrame, airports: Sequence[str]) -> DataFrame:

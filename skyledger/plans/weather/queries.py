@@ -10,8 +10,8 @@ from skyledger.plans.weather.attach import match_coverage, run_attachment
 from skyledger.plans.weather.hub_chain import run_hub_chain
 from skyledger.plans.weather.metar import decode_metar
 from skyledger.plans.weather.reports import run_bucketing
+from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.csv_files import write_csv
-from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table, read_tables, table_path
 
 

@@ -10,10 +10,10 @@ from skyledger.functions.text import cleaned
 from skyledger.functions.times import bucket, epoch_seconds, parse_time
 from skyledger.operators.columns import conform_columns, other_columns, require_columns, with_parsed, without_non_finite
 from skyledger.operators.dedupe import first_value, keep_first
-from skyledger.operators.measures import measured
 from skyledger.plans.results import JobResult, finished
+from skyledger.runtime.files import check_paths
+from skyledger.runtime.measures import measured
 from skyledger.sources.csv_files import infer_types, with_types
-from skyledger.sources.files import check_paths
 from skyledger.sources.outputs import stored_as_parquet
 from skyledger.sources.tables import is_parquet, read_ordered, spread
 

@@ -11,7 +11,7 @@ from skyledger.functions.times import SECONDS_PER_DAY, epoch_seconds, from_epoch
 from skyledger.operators.sequences import with_neighbours, with_run_numbers
 from skyledger.operators.timelines import count_during, with_neighbour_median
 from skyledger.plans.weather.around_flights import REPORT_LIFE_SECONDS
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 
 LOW_VISIBILITY_MI = 3
 SPIKE_DEGREES = 25
@@ -72,6 +72,7 @@ def gapless_series(buckets: DataFrame, measures: Sequence[str]) -> DataFrame:
     per_day, reach = SECONDS_PER_DAY // BUCKET_SECONDS, CARRY_SECONDS // BUCKET_SECONDS
     in_day = Window.partitionBy("station", "day").orderBy("slot")
     so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = {
         name: F.last(F.expr(f"IF({name} IS NULL, NULL, struct(slot, {name} AS value))"), ignorenulls=True).over(so_far)
         for name in measures
@@ -84,7 +85,7 @@ def gapless_series(buckets: DataFrame, measures: Sequence[str]) -> DataFrame:
                 **known,
                 "opens": F.row_number().over(in_day) == 1,
                 "next_slot": F.lead("slot").over(in_day),
-                "last_slot": F.max("slot").over(in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "last_slot": F.max("slot").over(whole_day),
             }
         )
         .selectExpr(
@@ -95,9 +96,9 @@ def gapless_series(buckets: DataFrame, measures: Sequence[str]) -> DataFrame:
         .where(f"last_slot >= day * {per_day} AND first_filled <= last_filled")
     )
     values = {name: f"IF(filled - {name}.slot BETWEEN 0 AND {reach}, {name}.value, NULL)" for name in measures}
-    return stretches.withColumn("filled", F.expr("explode(sequence(first_filled, last_filled))")).select(
-        "station", *named(bucket=from_epoch_seconds(F.col("filled") * BUCKET_SECONDS), observed="filled = slot", **values)
-    )
+    filled = stretches.withColumn("filled", F.expr("explode(sequence(first_filled, last_filled))"))
+    time = from_epoch_seconds(F.col("filled") * BUCKET_SECONDS)
+    return filled.select("station", *named(bucket=time, observed="filled = slot", **values))
 
 
 def daily_summaries(reports: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from skyledger.plans.sql import SPACE, bucket, cleaned, clock, finite, flight_ti
 
 _NUMBERS = ("temp_f", "dew_f", "wind_dir", "wind_kt", "gust_kt", "visibility_mi", "ceiling_ft", "precip_in")
 _PAYLOAD = (*_NUMBERS, "wx_codes", "metar")
+_TEXTS = ("station", "valid", "wx_codes", "metar")
 FINITE_NUMBERS = ", ".join(f"{finite(name)} AS {name}" for name in _NUMBERS)
 WEATHER_PAIRS = ", ".join(f"{end}_{name}" for name in _PAYLOAD for end in ("dep", "arr"))
 
 CSV_WEATHER = f"""
-SELECT * REPLACE ({', '.join(f'{unless_missing(name)} AS {name}' for name in ('station', 'valid', 'wx_codes', 'metar'))})
+SELECT * REPLACE ({', '.join(f'{unless_missing(name)} AS {name}' for name in _TEXTS)})
 FROM weather
 """
 

@@ -11,8 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.measures import measured
-from skyledger.sources.files import working_folder
+from skyledger.runtime.files import working_folder
+from skyledger.runtime.measures import measured
 
 _open_space: ContextVar[str | None] = ContextVar("scratch space", default=None)
 

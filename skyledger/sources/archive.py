@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.base import ColumnOrName
 from skyledger.operators.columns import other_columns
 from skyledger.operators.lookup import lookup
-from skyledger.sources.files import entries
-from skyledger.sources.scratch import checkpointed, scratch_path
+from skyledger.runtime.files import entries
+from skyledger.runtime.scratch import checkpointed, scratch_path
 
 
 def restore_line_files(lines: DataFrame) -> dict[int, str]:

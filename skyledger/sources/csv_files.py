@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.base import named, quoted
 from skyledger.functions.text import MISSING_TOKENS
 from skyledger.operators.columns import without_missing_tokens
-from skyledger.sources.files import exists, require_inputs
+from skyledger.runtime.files import exists, require_inputs
 from skyledger.sources.outputs import replace_output
 
 # Spark's reader takes quoted empty text for null unless null has another spelling. No field has this one.
@@ -57,7 +57,7 @@ def infer_types(df: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """`double` for each of these text columns whose values are all numbers, else `string`. It reads every row."""
     if not names:
         return {}
-    checks = (f"bool_and(try_cast({n} AS double) IS NOT NULL) FILTER (WHERE {n} IS NOT NULL)" for n in map(quoted, names))
+    checks = (f"count(try_cast({name} AS double)) = nullif(count({name}), 0)" for name in map(quoted, names))
     numeric = df.selectExpr(*checks).first()
     return {name: "double" if is_numeric else "string" for name, is_numeric in zip(names, numeric)}
 

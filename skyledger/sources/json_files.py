@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.functions.base import ColumnOrName, bound, quoted
 from skyledger.functions.documents import strict_json
-from skyledger.sources.files import require_inputs
+from skyledger.runtime.files import require_inputs
 from skyledger.sources.outputs import replace_output
 
 _RECORD = "map<string,string>"

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.base import ColumnOrName
 from skyledger.operators.lookup import lookup
 from skyledger.operators.sequences import with_running
-from skyledger.sources.files import entries, full_uri, is_folder, require_inputs
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.files import entries, full_uri, is_folder, require_inputs
+from skyledger.runtime.scratch import checkpointed
 
 # Paths in order, which are numbered from 1, or paths by their own id.
 Files = Sequence[str] | Mapping[int, str] | Mapping[str, str]

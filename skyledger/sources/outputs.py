@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.measures import measured
-from skyledger.sources.files import require_replaceable
+from skyledger.runtime.files import require_replaceable
+from skyledger.runtime.measures import measured
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.lookup import lookup
-from skyledger.sources.files import entries, exists, make_folder, touch, working_folder
-from skyledger.sources.scratch import checkpointed_with
+from skyledger.runtime.files import entries, exists, make_folder, touch, working_folder
+from skyledger.runtime.scratch import checkpointed_with
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.text import MISSING_TOKENS
+from skyledger.runtime.files import require_inputs, size_in_bytes
 from skyledger.sources.csv_files import read_csv, with_source_order
-from skyledger.sources.files import require_inputs, size_in_bytes
 from skyledger.sources.lines import Files, by_id
 
 # The feeds whose times are text.

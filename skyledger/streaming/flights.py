@@ -16,8 +16,8 @@ from skyledger.plans.flights.extracts import FLIGHT_SCHEMA, read_flight_files
 from skyledger.plans.flights.legs import LEG_KEY, LEG_KEY_SCHEMA, flight_legs
 from skyledger.plans.weather.attach import join_time_bucket, weather_columns, with_flight_buckets
 from skyledger.plans.weather.reports import BUCKET_KEY, usable_rows
+from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.lines import whole_file
-from skyledger.sources.scratch import checkpointed
 from skyledger.sources.stored import InsertOnlyTable, MergeTable, StoredTable
 from skyledger.streaming.job import Period, TableJob, period_start
 
@@ -132,7 +132,7 @@ class FlightWeather(TableJob):
         reports = reports.withColumns({**sources, "period": period_start("valid", self._period)})
         self._buckets.merge(delivery, self._first_values(reports), self._first_values)
 
-        # A flight late on a period's last day rounds to the first bucket of the next period.
+        # A flight late on a period's last day falls in the first bucket of the next period.
         period_before = reports.select(period_start(F.col("valid") - seconds(1), self._period).alias("period"))
         periods = union_by_name([flights.select("period"), reports.select("period"), period_before])
         _, affected = self._flights.touched_by(periods.distinct())

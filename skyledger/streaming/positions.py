@@ -19,7 +19,7 @@ from skyledger.plans.airports import airport_places
 from skyledger.plans.collection.answers import is_finished, unnest_responses
 from skyledger.plans.positions.records import HAS_POSITION_KEY, POSITION_KEY, POSITION_SCHEMA
 from skyledger.plans.positions.selection import cleaned_route
-from skyledger.sources.scratch import checkpointed
+from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.service import OK
 from skyledger.sources.stored import InsertOnlyTable, MergeTable, StoredTable, append_delivery
 from skyledger.streaming.job import Period, StreamJob, TableJob, period_start
@@ -113,7 +113,8 @@ class LatestPositions(TableJob):
             .where(on_the_globe() & F.expr("ts IS NOT NULL AND registration IS NOT NULL"))
             .groupBy("registration")
             .agg(*named(newest=newest, records_seen="count(*)"))
-            .selectExpr("registration", "newest.*", "records_seen", f"pmod(hash(registration), {self._shards}) AS shard")
+            .select("registration", "newest.*", "records_seen")
+            .withColumn("shard", F.pmod(F.hash("registration"), self._shards))
         )
 
     def store(self, batch: DataFrame, delivery: str) -> None:
@@ -177,7 +178,12 @@ class CoverageSessions(TableJob):
     joins the pieces.
     """
 
-    _TOTALS = {"first_ts": "min(first_ts)", "last_ts": "max(last_ts)", "records": "sum(records)", "max_alt": "max(max_alt)"}
+    _TOTALS = {
+        "first_ts": "min(first_ts)",
+        "last_ts": "max(last_ts)",
+        "records": "sum(records)",
+        "max_alt": "max(max_alt)",
+    }
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = "day", gap_seconds: int = 40 * 60):
         super().__init__(spark, folder)

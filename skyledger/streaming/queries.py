@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.flights.enrich import home_aircraft
 from skyledger.plans.weather.reports import payload_columns
+from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.archive import restore_line_files, restored_file_id
-from skyledger.sources.scratch import scratch_path
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.streaming import flights, positions
 from skyledger.streaming.replay import replay_files, replay_tables

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.runtime.files import exists, make_folder, move
+from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.archive import in_deliveries
-from skyledger.sources.files import exists, make_folder, move
-from skyledger.sources.scratch import scratch_path
 from skyledger.streaming.flights import watch_files
 from skyledger.streaming.job import StreamJob
 
@@ -21,7 +21,8 @@ def replay_tables(job: StreamJob, deliveries: int = DELIVERIES, **feeds: DataFra
     for order, feed in feeds.items():
         _stage(feed, order, deliveries, f"{folder}/staged/{order}")
         make_folder(spark, f"{folder}/inbox/{order}")
-        streams.append(spark.readStream.schema(feed.schema).parquet(f"{folder}/inbox/{order}", recursiveFileLookup=True))
+        reader = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True)
+        streams.append(reader.parquet(f"{folder}/inbox/{order}"))
     for number in range(deliveries):
         for order in feeds:
             staged = f"{folder}/staged/{order}/delivery={number}"

@@ -16,12 +16,12 @@ import pyarrow.parquet as pq
 NAN, INF = float("nan"), float("inf")
 MIDNIGHT = datetime(2024, 1, 1)
 
-CODES = ["", " ", "NA", "null", "dfw", "\tORD ", "　lax", "ñor", 'a,"b"', "two\r\nlines", "back\\slash", None]
+CODES = ["", " ", "NA", "null", "dfw", "\tORD\u00a0", "\u3000lax", "ñor", 'a,"b"', "two\r\nlines", "back\\slash", None]
 TIMES = [
     *("2023-12-31 23:52:30", "2024-01-01T00:07:30.9", "2024-01-01 00:22:30", "2024/1/1 0:05", "20240101"),
     *("12/31/2023 12:00:00 AM", "12/31/2023 12:30:00 PM", "1/1/2024 11:59:59 PM", "1/1/2024 13:00:00 PM"),
     *("2024-03-10 02:30", "2023-11-05 01:30", "1969-12-31 23:59:59", "2023-02-29", "2024-01-01 24:00", "0000-01-01"),
-    *("1704067200", "999999999000", "1704067200123456789", "17040672001", "2024-1-1", "2024", "  2024-01-01\n"),
+    *("1704067200", "999999999000", "1704067200123456789", "17040672001", "2024-1-1", "2024", "\u2003 2024-01-01\n"),
     *("", "NaN", None),
 ]
 CLOCKS = ["2400", "2401", "0", "5", "75", "7:5", "7:30 PM", "12345", "0230", "0130", "9 at 10:15", "1.#IND", "", None]
@@ -99,9 +99,11 @@ def _spoil_segments(segments: _Table, lines: _Table, aircraft: _Table) -> None:
     aircraft.spoil("code", [*AIRCRAFT, "0"], 0.1)
     aircraft.spoil("description", [*CODES, "Big  jet", "BIG\tJET"], 0.3)
 
-    lines.add_file(101, "year,Flight_Year,ORIGIN,origin,DEST,a.b,,CARRIER,month,Description,row_no", "", "1,2,DFW,4,LAX,6,7,aa,9,x")
+    clashing = "year,Flight_Year,ORIGIN,origin,DEST,a.b,,CARRIER,month,Description,row_no"
+    lines.add_file(101, clashing, "", "1,2,DFW,4,LAX,6,7,aa,9,x")
     lines.add_file(102, "", "AA,DFW")
-    lines.add_file(103, "CARRIER,ORIGIN,DEST,YEAR,MONTH,AIRCRAFT_GROUP", 'AA,"DFW",LAX', " ", 'AA,ORD,PHX,"NA",01,,surplus')
+    ragged = ['AA,"DFW",LAX', " ", 'AA,ORD,PHX,"NA",01,,surplus']
+    lines.add_file(103, "CARRIER,ORIGIN,DEST,YEAR,MONTH,AIRCRAFT_GROUP", *ragged)
     lines.add_file(104, "SEATS")
 
 
@@ -113,7 +115,8 @@ def _spoil_weather(weather: _Table, chance: random.Random) -> None:
     weather.spoil("valid", TIMES, 0.06)
     weather.spoil("temp_f dew_f wind_kt gust_kt visibility_mi ceiling_ft precip_in", MEASUREMENTS)
     weather.spoil("wx_codes", [*CODES, "ts", "VCTS"])
-    weather.spoil("metar", [*CODES, "RMK AUTO", "AUTO A29921 A3001 VV002\tBKN010CB OVC020X FEW030 RMK", "xAUTO A2992"])
+    near_misses = "AUTO\xa0A29921 A3001 VV002\tBKN010CB OVC020X FEW030 RMK"
+    weather.spoil("metar", [*CODES, "RMK AUTO", near_misses, "xAUTO A2992"])
 
 
 def _spoil_positions(positions: _Table, airports: _Table, chance: random.Random) -> None:
@@ -124,7 +127,8 @@ def _spoil_positions(positions: _Table, airports: _Table, chance: random.Random)
     for row in positions.some(0.15):
         lat, lon = chance.choice(spots)
         ts = MIDNIGHT + timedelta(seconds=chance.choice([-30.5, -30, 0, 0, 0, 30]))
-        row.update(track_id=f"crowd-{chance.randrange(300)}", ts=ts, lat=lat, lon=lon, alt=chance.choice([10000, 12000]))
+        alt = chance.choice([10000, 12000])
+        row.update(track_id=f"crowd-{chance.randrange(300)}", ts=ts, lat=lat, lon=lon, alt=alt)
     positions.spoil("track_id flight registration aircraft_model operating_as painted_as origin dest", CODES, 0.02)
     positions.spoil("lat lon", [NAN, INF, 90.0, -180.0, 200.0, None], 0.02)
     positions.spoil("alt speed vspeed", [None, 0, -300, 300], 0.02)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.session import build_session
+from skyledger.runtime.session import build_session
 from tests.awkward_lake import build_awkward_lake
 
 pytest.register_assert_rewrite("tests.comparison")

@@ -41,7 +41,8 @@ def test_periods_at_their_limits(spark):
         Run(START, START, step_seconds=0, run_id=3),
     ]
     assert rows_of(grid(spark, ["A-B"], *runs), "run_id", "snapshot_epoch") == [(1, EPOCH)]
-    assert rows_of(invalid_runs(runs_table(spark, runs)), "run_id", "reason") == [(2, "start after end"), (3, "step below 1")]
+    invalid = invalid_runs(runs_table(spark, runs))
+    assert rows_of(invalid, "run_id", "reason") == [(2, "start after end"), (3, "step below 1")]
     assert grid(spark, [], *runs).isEmpty()
 
 
@@ -101,7 +102,8 @@ def test_a_restart_repeats_no_finished_request(spark, tmp_path):
 def test_the_collector_starts_from_owed_requests(spark, table, tmp_path):
     requests = grid(spark, ["A-B", "C-D"], Run(START, START, batch_size=1, bounds="1,0,0,1"))
     logged = table(
-        "response_id bigint, run_id bigint, batch_no int, snapshot_epoch bigint, status int, retry_after int, body string",
+        "response_id bigint, run_id bigint, batch_no int, snapshot_epoch bigint, "
+        "status int, retry_after int, body string",
         [(1, 1, 1, EPOCH, 200, None, "{}"), (2, 1, 2, EPOCH, 200, None, '{"data":[')],
     )
 

@@ -139,7 +139,9 @@ def test_a_plain_merge_keeps_every_row_under_the_union_of_columns(spark, files):
     assert (len(lines), lines[1], lines[-1]) == (9, "1,1,AA,DFW,LAX,2023,1,699,", "2,2,AA,LAX,JFK,2024,1,698,128")
 
 
-@pytest.mark.parametrize(("options", "rows"), [(MergeOptions(carrier="dl"), 1), (MergeOptions(airports=["jfk", "LAX"]), 2)])
+@pytest.mark.parametrize(
+    ("options", "rows"), [(MergeOptions(carrier="dl"), 1), (MergeOptions(airports=["jfk", "LAX"]), 2)]
+)
 def test_merge_filters_are_independent(spark, files, options, rows):
     assert run_merge(spark, files.segments, files.output, options).figures == {"rows_written": rows}
 

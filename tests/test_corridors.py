@@ -40,7 +40,7 @@ def tracks(table):
 
 
 def test_planted_corridors_are_found_in_order_of_use_despite_a_jump(tracks):
-    found = {track: (corridor, bow) for track, corridor, bow in rows_of(tracks, "track_id", "corridor", "corridor_bow_nm")}
+    found = {row[0]: row[1:] for row in rows_of(tracks, "track_id", "corridor", "corridor_bow_nm")}
     for rank, (name, (bow_nm, count)) in enumerate(CORRIDORS.items(), start=1):
         assert [found[f"{name}-{number}"] for number in range(count)] == [(rank, pytest.approx(bow_nm, abs=4))] * count
     assert found["detour"][0] == 1 and found["lost"] == (None, None)

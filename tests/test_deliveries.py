@@ -40,7 +40,8 @@ def test_unusable_segment_files_are_listed_and_repeats_add_nothing(spark, awkwar
     for _ in range(2):
         assert store.add_files("delivery", files) == {2: ["flight_year", "month_num"]}
         assert store.read().count() == starting + 1
-    assert rows_of(spark.read.parquet(store.rejected_path), "file_id", "missing_columns") == [(2, ["flight_year", "month_num"])]
+    listed = spark.read.parquet(store.rejected_path)
+    assert rows_of(listed, "file_id", "missing_columns") == [(2, ["flight_year", "month_num"])]
 
 
 def test_merging_the_same_positions_again_changes_nothing(spark, awkward_lake, tmp_path):

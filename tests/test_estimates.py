@@ -23,7 +23,8 @@ def keyed(table):
 
 
 def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, any_lake):
-    estimates, exact = keyed(approx_delay_quantiles(spark, any_lake).toArrow()), keyed(run_sql(SORTED_DEPARTURE_DELAYS, any_lake))
+    estimates = keyed(approx_delay_quantiles(spark, any_lake).toArrow())
+    exact = keyed(run_sql(SORTED_DEPARTURE_DELAYS, any_lake))
     assert estimates.keys() == exact.keys()
     for key, row in estimates.items():
         delays = exact[key]["delays"]
@@ -36,7 +37,8 @@ def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, any_lake):
 
 
 def test_distinct_traffic_is_within_five_percent(spark, any_lake):
-    estimates, exact = keyed(approx_distinct_traffic(spark, any_lake).toArrow()), keyed(run_sql(EXACT_DISTINCT_TRAFFIC, any_lake))
+    estimates = keyed(approx_distinct_traffic(spark, any_lake).toArrow())
+    exact = keyed(run_sql(EXACT_DISTINCT_TRAFFIC, any_lake))
     assert estimates.keys() == exact.keys()
     for key, row in estimates.items():
         assert row["records"] == exact[key]["records"]
@@ -45,7 +47,8 @@ def test_distinct_traffic_is_within_five_percent(spark, any_lake):
 
 
 def test_the_busiest_routes_are_all_found(spark, any_lake):
-    found, exact = keyed(approx_busiest_routes(spark, any_lake).toArrow()), keyed(run_sql(EXACT_ROUTE_RECORDS, any_lake))
+    found = keyed(approx_busiest_routes(spark, any_lake).toArrow())
+    exact = keyed(run_sql(EXACT_ROUTE_RECORDS, any_lake))
     total = sum(row["records"] for row in exact.values())
     assert {route for route, row in exact.items() if row["records"] >= 0.005 * total} <= found.keys()
     for route, row in found.items():

@@ -25,7 +25,7 @@ def check(request, table, configure):
 
 
 def test_codes_are_cleaned(check):
-    check(text.cleaned, {"dfw": "DFW", "\t ord\xa0": "ORD", "a b": "A B", " 　": None, "": None, None: None})
+    check(text.cleaned, {"dfw": "DFW", "\t ord\xa0": "ORD", "a b": "A B", " \u3000": None, "": None, None: None})
 
 
 def test_aircraft_codes_are_padded_but_never_cut(check):

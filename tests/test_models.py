@@ -51,7 +51,8 @@ def test_probabilities_rank_well_and_are_calibrated(spark, lake, query, outcomes
 def test_durations_beat_the_training_mean(spark, lake, query, outcomes, label, most_error):
     scored, past = scored_and_past(spark, lake, query, outcomes)
     assert scored.predicted_minutes.between(0, 1000).all()
-    error, error_of_mean = ((scored[label] - guess).abs().mean() for guess in (scored.predicted_minutes, past[label].mean()))
+    error = (scored[label] - scored.predicted_minutes).abs().mean()
+    error_of_mean = (scored[label] - past[label].mean()).abs().mean()
     assert error <= most_error * error_of_mean
 
 
@@ -76,7 +77,8 @@ def test_an_unseen_category_is_scored_even_with_hardly_any_past(table, tmp_path,
 
 
 def test_the_forecast_beats_the_summer_mean_without_seeing_the_autumn(spark, lake):
-    forecast, known = queries.forecast_route_passengers(spark, lake).toArrow(), run_sql(sql.LAST_QUARTER_PASSENGERS, lake)
+    forecast = queries.forecast_route_passengers(spark, lake).toArrow()
+    known = run_sql(sql.LAST_QUARTER_PASSENGERS, lake)
     assert_same_rows(forecast.drop_columns("forecast"), known.drop_columns("summer_mean"))
     both = forecast.to_pandas().merge(known.to_pandas())
     assert (both.forecast >= 0).all()
@@ -103,7 +105,8 @@ def test_regimes_are_tight_and_numbered_by_size(spark, lake):
 def test_every_regime_is_used_when_there_are_just_enough_kinds_of_weather(table, kinds):
     rows = [(10.0**kind, 0.0, 5.0, 10.0) for kind in range(kinds) for _ in range(kinds - kind)]
     means = regime_means(with_regimes(table(BUCKETS, [*rows, (1.0, None, 1.0, 1.0)]), 6))
-    assert rows_of(means, "regime", "buckets", "temp_f") == [(kind + 1, kinds - kind, 10.0**kind) for kind in range(kinds)]
+    expected = [(kind + 1, kinds - kind, 10.0**kind) for kind in range(kinds)]
+    assert rows_of(means, "regime", "buckets", "temp_f") == expected
 
 
 def test_regimes_do_not_depend_on_partitioning(table):

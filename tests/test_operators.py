@@ -180,7 +180,7 @@ def test_close_pairs(table, chance):
     points = [(number, chance.randint(-30, 30), chance.randint(-30, 30)) for number in range(200)]
     pairs = close_pairs(table("id int, x int, y int", points), {"x": 2, "y": 3})
     assert rows_of(pairs, "id", "other.id") == [
-        (a, b) for (a, ax, ay), (b, bx, by) in itertools.product(points, points) if abs(ax - bx) <= 2 and abs(ay - by) <= 3
+        (a, b) for a, ax, ay in points for b, bx, by in points if abs(ax - bx) <= 2 and abs(ay - by) <= 3
     ]
 
 
@@ -195,7 +195,8 @@ def test_nearest_places_anywhere_on_the_globe(table, chance):
     places = [(f"P{number}", *anywhere()) for number in range(40)]
     places.append(("A-twin", *places[0][1:]))
     points = sorted([(90.0, 0.0), (-90.0, 180.0), (0.0, -180.0), places[0][1:], *(anywhere() for _ in range(300))])
-    found = with_nearest_place(table("lat double, lon double", points), table("code string, lat double, lon double", places))
+    coordinates = "lat double, lon double"
+    found = with_nearest_place(table(coordinates, points), table(f"code string, {coordinates}", places))
     assert rows_of(found, "lat", "lon", "nearest.code") == [
         (*point, min((math.dist(in_space(*point), in_space(lat, lon)), code) for code, lat, lon in places)[1])
         for point in points

@@ -8,8 +8,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.runtime.files import working_folder
 from skyledger.sources import archive, csv_files, json_files, scratch
-from skyledger.sources.files import working_folder
 from skyledger.sources.lines import read_lines
 from skyledger.sources.stored import InsertOnlyTable, MergeTable
 from skyledger.sources.tables import read_ordered
@@ -29,7 +29,7 @@ def test_outputs_read_back_exactly(table, tmp_path, store):
 
 
 def test_csv_has_a_header_empty_nulls_and_json_for_nested_values(spark, tmp_path):
-    df = spark.sql("SELECT string(NULL) AS a, TIMESTAMP_NTZ '2023-01-01 07:30' AS b, named_struct('x', array(1, 2)) AS c")
+    df = spark.sql("SELECT string(NULL) a, TIMESTAMP_NTZ '2023-01-01 07:30' b, named_struct('x', array(1, 2)) c")
     csv_files.write_csv(df, str(tmp_path / "out"))
     assert written_lines(tmp_path / "out") == ["a,b,c", ',2023-01-01 07:30:00,"{""x"":[1,2]}"']
 
@@ -109,7 +109,10 @@ def test_only_a_folder_made_for_the_block_is_removed(spark, tmp_path):
 def test_an_insert_only_table_takes_each_key_once(spark, table, tmp_path):
     schema = "key int, value string, part int"
     stored = InsertOnlyTable(spark, str(tmp_path), schema, ("part",))
-    deliveries = {"007": [(1, "first", 1), (None, "first", None)], "7": [(1, "late", 1), (None, "late", None), (2, "new", 1)]}
+    deliveries = {
+        "007": [(1, "first", 1), (None, "first", None)],
+        "7": [(1, "late", 1), (None, "late", None), (2, "new", 1)],
+    }
     for name in ("007", "7", "7", "007"):
         stored.insert_new(name, table(schema, deliveries[name]), ["key"])
     assert rows_of(stored.read(), "key", "value") == [(None, "first"), (1, "first"), (2, "new")]

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from skyledger.catalog import QUERIES
-from skyledger.sources.scratch import scratch_space
+from skyledger.runtime.scratch import scratch_space
 from tests.comparison import assert_same_rows, run_sql, statement_for
 
 STATED = [name for name in QUERIES if statement_for(name)]

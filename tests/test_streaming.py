@@ -63,7 +63,8 @@ def test_a_stop_between_storing_and_committing_doubles_nothing(spark, awkward_la
 
 
 def test_late_weather_reaches_a_flight_stored_the_day_before(spark, feed, tmp_path):
-    flights, send_flight = feed("flights", "record_id bigint, fl_date string, origin string, dest string, dep_time string")
+    route = "origin string, dest string"
+    flights, send_flight = feed("flights", f"record_id bigint, fl_date string, {route}, dep_time string")
     weather, send_report = feed("weather", "report_id bigint, station string, valid string, temp double, wind double")
 
     def after_restart():
@@ -93,7 +94,8 @@ def test_a_late_record_joins_two_sessions_across_midnight(spark, feed, tmp_path)
 def test_a_late_record_moves_an_approach_to_the_day_before(spark, table, feed, tmp_path):
     schema = "position_id bigint, track_id string, ts timestamp_ntz, dest string, lat double, lon double, alt int"
     positions, send = feed("positions", f"{schema}, eta timestamp_ntz")
-    job = HubApproaches(spark, str(tmp_path / "job"), table("code string, lat double, lon double", [("DFW", 33.0, -97.0)]))
+    airports = table("code string, lat double, lon double", [("DFW", 33.0, -97.0)])
+    job = HubApproaches(spark, str(tmp_path / "job"), airports)
     for position_id, minutes in enumerate([5, -5]):
         send((position_id, "t", at(minutes), "dfw", 33.5, -97.0, 9000))
         job.catch_up(positions)
