@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.base import ColumnOrName, column, reusable
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+_ASCII_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = _ASCII_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 # The spellings of "no value" in CSV files written by spreadsheets and dataframe libraries.
@@ -23,7 +23,9 @@ AIRCRAFT_CODE_WIDTH = 3
 @reusable
 def stripped(text: ColumnOrName) -> Column:
     """Text without white space at its ends, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming searches the whole list for each end, so ASCII text, which is nearly all, gets the short list.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_SPACE).otherwise(WHITE_SPACE))
 
 
 @reusable

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Every iteration is checkpointed, so a lost executor costs only that one."""
+"""Graph algorithms as repeated joins. Checkpoints keep the plans short and bound what a lost executor costs."""
 
 import itertools
 from collections.abc import Callable, Sequence
@@ -12,32 +12,37 @@ from skyledger.operators.dedupe import keep_first
 from skyledger.operators.lookup import lookup
 from skyledger.runtime.scratch import checkpointed, checkpointed_with
 
+_RANK_STEPS_PER_CHECKPOINT = 5
+
 
 def page_rank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
-    """`node`, `score` and `out_links` from distinct (`source`, `target`, `weight`) links.
+    """`node`, `score` and `out_links` from distinct (`source`, `target`, `weight`) links. Scores always sum to 1.
 
-    A node without outgoing links shares its score among all nodes, so scores always sum to 1.
+    A dead end shares its score among all nodes. To keep an iteration a single join, an extra node, the pool, is given
+    whatever the dead ends are given and has a link to every node.
     """
     links = checkpointed(links)
     ends = links.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
     nodes = ends.groupBy("node").agg(*named(out_links="count(weight)", out_weight="sum(weight)"))
-    nodes, (count, dead_ends) = checkpointed_with(nodes, "array(count(*), count_if(out_links = 0))")
-    if not count:
-        return nodes.selectExpr("node", "0D AS score", "out_links")
-    shares = lookup(links, nodes, {"node": "source"}).selectExpr("source", "target", "weight / out_weight AS share")
-    # A link of no share from each node to itself keeps the nodes that nothing leads to.
-    stays = nodes.selectExpr("node AS source", "node AS target", "0D AS share", "out_links")
-    shares = checkpointed(union_by_name([shares, stays]))
-
-    scores, stranded = nodes.withColumn("score", F.lit(1 / count)), dead_ends / count
-    for _ in range(iterations):
-        base = (1 - damping + damping * stranded) / count
-        passed = shares.join(scores.selectExpr("node AS source", "score"), "source")
-        scores = passed.groupBy(F.expr("target AS node")).agg(
-            *named(score=f"{base!r}D + {damping!r}D * sum(score * share)", out_links="max(out_links)")
-        )
-        scores, stranded = checkpointed_with(scores, "sum(IF(out_links = 0, score, 0))")
-    return scores.select("node", "score", "out_links")
+    nodes, count = checkpointed_with(nodes, "count(*)")
+    even_share = f"try_divide(1D, {count})"
+
+    # The pool is the node null. Inside a struct, null is a key like any other.
+    receivers = "explode(transform(IF(out_links = 0, array(node, NULL), array(node)), node -> struct(node))) AS key"
+    along_links = lookup(links, nodes, {"node": "source"}).selectExpr(
+        "source", "target AS node", "weight / out_weight AS share", "0D AS restart"
+    )
+    from_pool = nodes.selectExpr("node", f"{even_share} AS share", f"{even_share} AS restart")
+    flows = lookup(union_by_name([along_links, from_pool]), nodes, ["node"])
+    flows = checkpointed(flows.selectExpr("struct(source AS node) AS giver", receivers, "share", "restart"))
+
+    scores = flows.groupBy("key").agg(*named(score="sum(restart)"))
+    received = F.sum(F.col("restart") * (1 - damping) + F.expr("score * share") * damping).alias("score")
+    for done in range(1, iterations + 1):
+        scores = flows.join(scores.toDF("giver", "score"), "giver").groupBy("key").agg(received)
+        if done % _RANK_STEPS_PER_CHECKPOINT == 0:
+            scores = checkpointed(scores)
+    return nodes.join(scores.select("key.node", "score"), "node").select("node", "score", "out_links")
 
 
 def best_labels(

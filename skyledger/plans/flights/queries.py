@@ -64,7 +64,7 @@ def flight_times_utc(spark: SparkSession, lake: str) -> DataFrame:
 
 def schedule_history(spark: SparkSession, lake: str) -> DataFrame:
     """When each flight's scheduled times changed."""
-    return schedule_versions(read_legs(spark, lake))
+    return schedule_versions(read_legs(spark, lake, "sched_dep", "sched_arr"))
 
 
 def flight_quality_report(spark: SparkSession, lake: str) -> DataFrame:

@@ -72,7 +72,7 @@ def convert_json_csv(
 def typed_positions(converted: DataFrame) -> DataFrame:
     """Converted position records with their types, `note` and `receiver`. Empty text is null, as it is in CSV."""
     absent = dict.fromkeys([*JSON_KEYS.values(), "note", "receiver"], F.expr("string(NULL)"))
-    complete = ensure_columns(without_missing_tokens(converted, ("",)), absent)
     # A variant holds its keys in sorted order, which makes equal receivers equal as text.
     receiver = F.expr("coalesce(to_json(try_parse_json(receiver)), receiver) AS receiver")
-    return complete.select(*PROVENANCE, *position_columns(), "note", receiver)
+    typed = ensure_columns(converted, absent).select(*PROVENANCE, *position_columns(), "note", receiver)
+    return without_missing_tokens(typed, ("",))

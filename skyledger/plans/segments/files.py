@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions.base import quoted
 from skyledger.functions.documents import csv_fields
@@ -65,10 +66,12 @@ def read_segment_files(spark: SparkSession, files: Files) -> SegmentFiles:
         for file_id, names in columns.items()
     ]
     fields = csv_fields("line", max(map(len, columns.values())))
-    records = with_parsed(lines.where("line_no > 1 AND line != ''"), fields=fields)
-    rows = lookup(records, spark.createDataFrame(pa.Table.from_pylist(layouts)), ["file_id"]).selectExpr(
+    records = lines.where("line_no > 1 AND line != ''")
+    laid_out = lookup(records, spark.createDataFrame(pa.Table.from_pylist(layouts)), ["file_id"])
+    in_union_order = F.expr("transform(places, place -> get(fields, int(place)))")
+    rows = with_parsed(laid_out.withColumn("fields", fields), ordered=in_union_order).selectExpr(
         "file_id",
         "filled_no - header_lines AS row_no",
-        *(f"get(fields, int(places[{index}])) AS {quoted(name)}" for index, name in enumerate(union)),
+        *(f"get(ordered, {index}) AS {quoted(name)}" for index, name in enumerate(union)),
     )
     return SegmentFiles(rows, columns)

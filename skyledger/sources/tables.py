@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.base import quoted
 from skyledger.functions.text import MISSING_TOKENS
 from skyledger.runtime.files import require_inputs, size_in_bytes
 from skyledger.sources.csv_files import read_csv, with_source_order
@@ -28,7 +29,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, path: str) -> DataFrame:
-    """Deal a small input out to idle cores before it is parsed; an input that can fill them is left alone.
+    """Deal a small input out to idle cores by its first column; an input that can fill them is left alone.
 
     A small file is scanned by one task, and reading its dates and clocks costs many times more than moving its rows.
     """
@@ -38,7 +39,9 @@ def spread(scan: DataFrame, path: str) -> DataFrame:
         return scan
     size = size_in_bytes(spark, path)
     shares = min(cores, size // _SMALLEST_SHARE_BYTES)
-    return scan.repartition(shares) if shares > 1 and 2 * size < cores * _OWN_TASK_BYTES else scan
+    if shares < 2 or 2 * size >= cores * _OWN_TASK_BYTES:
+        return scan
+    return scan.repartition(shares, quoted(scan.columns[0]))
 
 
 def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:

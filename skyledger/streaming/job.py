@@ -20,6 +20,9 @@ def period_start(time: ColumnOrName, period: Period) -> Column:
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under one folder. Started again on it, it goes on where it was."""
 
+    # Whether Spark keeps state for the job, in one store per shuffle partition of its first run.
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -58,19 +58,29 @@ class ResponseIngest(TableJob):
 class RecentDeduplication(StreamJob):
     """Appends each track and time once to `positions`, remembering only as far back as `memory`.
 
-    A record older than that is dropped, since it can no longer be told from a repeat.
+    A record older than that is dropped, since it can no longer be told from a repeat. Streaming deduplication does
+    not combine before its shuffle, so a first pass shares each key's copies among `salts` tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, memory: str = "2 hours"):
+    stateful = True
+
+    def __init__(self, spark: SparkSession, folder: str, memory: str = "2 hours", salts: int = 64):
         super().__init__(spark, folder)
+        self._salts = salts
         self._memory = memory
         self._positions = StoredTable(spark, f"{folder}/positions", f"position_id bigint, {POSITION_SCHEMA}", ())
         self.dropped_as_late = 0
 
     def writer(self, positions: DataFrame) -> DataStreamWriter:
         timed = without_non_finite(positions.where(HAS_POSITION_KEY)).withColumn("instant", as_instant("ts"))
-        distinct = timed.withWatermark("instant", self._memory).dropDuplicates(["track_id", "instant"])
-        return distinct.drop("instant").writeStream.format("parquet").option("path", self._positions.path)
+        distinct = (
+            timed.withColumn("salt", F.pmod(F.hash("position_id"), self._salts))
+            .withWatermark("instant", self._memory)
+            .dropDuplicates(["track_id", "instant", "salt"])
+            .dropDuplicates(["track_id", "instant"])
+            .drop("instant", "salt")
+        )
+        return distinct.writeStream.format("parquet").option("path", self._positions.path)
 
     def catch_up(self, *streams: DataFrame) -> StreamingQuery:
         query = super().catch_up(*streams)
@@ -86,6 +96,7 @@ class RecentDeduplication(StreamJob):
 class LatestPositions(TableJob):
     """Keeps each aircraft's newest position in `latest`. The streaming state is one row per aircraft."""
 
+    stateful = True
     output_mode = "update"
 
     _FIELDS = {
