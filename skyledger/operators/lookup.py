@@ -3,11 +3,16 @@
 import functools
 import operator
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import ColumnOrName
+from skyledger.runtime.files import size_in_bytes
+
+_MAX_BROADCAST_FILES = 64
+_MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 def lookup(
@@ -18,12 +23,24 @@ def lookup(
     `on` names the table's key columns, or maps each to the expression over `rows` that it must equal. Null matches
     null; where it must not, leave null keys out of the table.
 
-    There is no broadcast hint: Spark broadcasts a table that it finds to be below its size threshold and shuffles
-    any other. Null-safe keys never reuse the partitioning of an earlier step, so both sides of a shuffled join sit
-    directly on their own exchanges, which is the only shape in which adaptive execution splits a hot key.
+    Spark broadcasts a table that it finds to be below its size threshold, and shuffles any other. Null-safe keys never
+    reuse the partitioning of an earlier step, so both sides of a shuffled join sit directly on their own exchanges,
+    which is the only shape in which adaptive execution splits a hot key.
     """
     probes = on if isinstance(on, Mapping) else {key: key for key in on}
     hidden = {key: f"_lookup_{key}" for key in probes}
     matches = (F.equal_null(probe, hidden[key]) for key, probe in probes.items())
     joined = rows.join(table.withColumnsRenamed(hidden), functools.reduce(operator.and_, matches), how)
     return joined.drop(*hidden.values())
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if the files that it is drawn from are small. It must not be larger than they are.
+
+    This is for short lists such as airports, whose few keys would otherwise crowd a large table into few tasks.
+    """
+    files = table.inputFiles()
+    if not 0 < len(files) <= _MAX_BROADCAST_FILES:
+        return table
+    small = sum(size_in_bytes(table.sparkSession, unquote(file)) for file in files) <= _MAX_BROADCAST_BYTES
+    return F.broadcast(table) if small else table

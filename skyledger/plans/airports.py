@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import distance_nm, on_the_globe
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import broadcast_if_small, lookup
 
 
 def airport_zones(airports: DataFrame) -> DataFrame:
     """`code` and `time_zone` of the airports whose zone the JVM knows; converting with any other would fail."""
     jvm = airports.sparkSession._jvm
     known = jvm.java.lang.String.join(",", jvm.java.time.ZoneId.getAvailableZoneIds())
-    return airports.where(F.find_in_set("time_zone", F.lit(known)) > 0).select("code", "time_zone")
+    return broadcast_if_small(airports.where(F.find_in_set("time_zone", F.lit(known)) > 0).select("code", "time_zone"))
 
 
 def airport_places(airports: DataFrame, prefix: str = "") -> DataFrame:
@@ -19,8 +19,12 @@ def airport_places(airports: DataFrame, prefix: str = "") -> DataFrame:
     return airports.where(on_the_globe()).selectExpr("code", f"lat AS {prefix}lat", f"lon AS {prefix}lon")
 
 
+def with_place(df: DataFrame, airports: DataFrame, name: str) -> DataFrame:
+    """Add `<name>_lat` and `<name>_lon` for a column of cleaned airport codes; null where unknown."""
+    return lookup(df, broadcast_if_small(airport_places(airports, f"{name}_")), {"code": name})
+
+
 def with_route_places(df: DataFrame, airports: DataFrame) -> DataFrame:
     """Add the coordinates of the cleaned `origin` and `dest`, and `route_nm` between them; null where unknown."""
-    for end in ("origin", "dest"):
-        df = lookup(df, airport_places(airports, f"{end}_"), {"code": end})
-    return df.withColumn("route_nm", distance_nm("origin_lat", "origin_lon", "dest_lat", "dest_lon"))
+    placed = with_place(with_place(df, airports, "origin"), airports, "dest")
+    return placed.withColumn("route_nm", distance_nm("origin_lat", "origin_lon", "dest_lat", "dest_lon"))

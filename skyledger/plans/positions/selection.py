@@ -10,7 +10,7 @@ from skyledger.functions.base import named
 from skyledger.functions.text import clean_value, cleaned
 from skyledger.functions.times import bucket, epoch_seconds
 from skyledger.operators.dedupe import first_rows
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import broadcast_if_small, lookup
 from skyledger.plans.collection.requests import numbered_routes
 
 ATTRIBUTES = ("operating_as", "painted_as", "flight", "callsign", "registration")
@@ -63,7 +63,7 @@ def route_ends(routes: DataFrame, *keep: str) -> DataFrame:
     """The distinct `origin` and `dest` of the entries that read `ORIGIN-DEST`."""
     halves = routes.withColumn("ends", F.split("route", "-")).where("size(ends) = 2")
     ends = halves.selectExpr(*keep, "get(ends, 0) AS origin", "get(ends, 1) AS dest")
-    return ends.withColumns(cleaned_route()).dropna().distinct()
+    return broadcast_if_small(ends.withColumns(cleaned_route()).dropna().distinct())
 
 
 def filter_routes(positions: DataFrame, routes: DataFrame) -> DataFrame:

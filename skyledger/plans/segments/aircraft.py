@@ -7,7 +7,7 @@ from skyledger.functions.base import named, quoted
 from skyledger.functions.text import AIRCRAFT_CODE_WIDTH, aircraft_code, description_key, fill_blank, zero_padded
 from skyledger.operators.columns import other_columns
 from skyledger.operators.dedupe import keep_last
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import broadcast_if_small, lookup
 from skyledger.sources.tables import read_ordered
 
 
@@ -23,14 +23,15 @@ def read_aircraft_list(spark: SparkSession, path: str) -> DataFrame:
 def descriptions_by_code(aircraft: DataFrame) -> DataFrame:
     """One `description` per `aircraft_code`. A later line replaces an earlier one; codes need a digit."""
     coded = aircraft.where("code RLIKE '[0-9]'").withColumn("aircraft_code", aircraft_code("code"))
-    return keep_last(coded, ["aircraft_code"], ["line_no"]).select("aircraft_code", "description")
+    return broadcast_if_small(keep_last(coded, ["aircraft_code"], ["line_no"]).select("aircraft_code", "description"))
 
 
 def codes_by_description(aircraft: DataFrame) -> DataFrame:
     """One `recovered_code` per non-blank `description_key`. A later line replaces an earlier one."""
     code = zero_padded("code", AIRCRAFT_CODE_WIDTH)
     keyed = aircraft.select("line_no", *named(description_key=description_key("description"), recovered_code=code))
-    return keep_last(keyed.where("description_key != ''"), ["description_key"], ["line_no"]).drop("line_no")
+    last = keep_last(keyed.where("description_key != ''"), ["description_key"], ["line_no"])
+    return broadcast_if_small(last.drop("line_no"))
 
 
 def decode_aircraft(segments: DataFrame, aircraft: DataFrame) -> DataFrame:

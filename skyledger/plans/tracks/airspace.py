@@ -10,7 +10,7 @@ from skyledger.functions.times import epoch_seconds
 from skyledger.operators.dedupe import first_rows, keep_first
 from skyledger.operators.lookup import lookup
 from skyledger.operators.spatial import close_pairs, with_nearest_place
-from skyledger.plans.airports import airport_places, airport_zones
+from skyledger.plans.airports import airport_places, airport_zones, with_place
 from skyledger.plans.tracks.fixes import distance_to, with_adjacent_fixes
 from skyledger.plans.weather.around_flights import with_latest_report
 from skyledger.runtime.scratch import checkpointed
@@ -81,7 +81,7 @@ def _with_sites(fixes: DataFrame) -> DataFrame:
 def airport_distances(fixes: DataFrame, airports: DataFrame) -> DataFrame:
     """Each fix's nearest airport, and the distance left to its destination."""
     located = with_nearest_place(checkpointed(fixes), airport_places(airports))
-    return lookup(located, airport_places(airports, "dest_"), {"code": cleaned("dest")}).select(
+    return with_place(located.withColumn("dest", cleaned("dest")), airports, "dest").select(
         "position_id",
         "track_id",
         "ts",

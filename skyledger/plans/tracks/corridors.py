@@ -12,6 +12,7 @@ from skyledger.functions.geo import EARTH_RADIUS_NM, bearing, distance_nm
 from skyledger.functions.times import seconds_between
 from skyledger.operators.lookup import lookup
 from skyledger.plans.airports import with_route_places
+from skyledger.plans.tracks.fixes import with_track_columns
 from skyledger.plans.tracks.paths import track_identities
 from skyledger.runtime.scratch import checkpointed
 
@@ -36,7 +37,7 @@ def track_shapes(fixes: DataFrame, airports: DataFrame) -> DataFrame:
     """Per track: its route, `route_nm`, `bow_nm`, `top_alt` and `minutes`. The bow is a median, which ignores jumps."""
     tracks = with_route_places(track_identities(fixes), airports)
     start = ("origin_lat", "origin_lon")
-    placed = lookup(fixes.select("track_id", "lat", "lon", "alt"), tracks, ["track_id"]).withColumns(
+    placed = with_track_columns(fixes.drop(*ROUTE), tracks).withColumns(
         {
             "arc": distance_nm(*start, "lat", "lon") / EARTH_RADIUS_NM,
             "turn": bearing(*start, "lat", "lon") - bearing(*start, "dest_lat", "dest_lon"),

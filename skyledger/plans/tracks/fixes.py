@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import distance_nm, on_the_globe
 from skyledger.operators.dedupe import keep_first
+from skyledger.operators.lookup import lookup
 from skyledger.operators.sequences import with_neighbours
 from skyledger.plans.positions.records import HAS_POSITION_KEY, POSITION_KEY
 
@@ -28,3 +29,10 @@ def with_adjacent_fixes(fixes: DataFrame, *fields: str) -> DataFrame:
 def distance_to(point: str) -> Column:
     """Nautical miles from a row to the point in one of its struct columns."""
     return distance_nm("lat", "lon", f"{point}.lat", f"{point}.lon")
+
+
+def with_track_columns(fixes: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The fixes of these tracks, with the tracks' columns. A track is copied once per day, which splits a long one."""
+    days = F.expr("explode(sequence(unix_date(date(first_ts)), unix_date(date(last_ts))))")
+    on = {"track_id": "track_id", "day": F.unix_date(track_day())}
+    return lookup(fixes, tracks.withColumn("day", days), on, "inner")

@@ -8,6 +8,7 @@ from skyledger.functions.base import named
 from skyledger.functions.times import seconds_between
 from skyledger.operators.lookup import lookup
 from skyledger.operators.sequences import id_blocks, with_running
+from skyledger.plans.tracks.fixes import with_track_columns
 from skyledger.plans.tracks.paths import with_turnarounds
 from skyledger.runtime.scratch import checkpointed
 
@@ -44,8 +45,9 @@ def with_matching_leg(tracks: DataFrame, utc_legs: DataFrame) -> DataFrame:
 
 def with_time_to_landing(fixes: DataFrame, matched: DataFrame) -> DataFrame:
     """The fixes of flown legs that were still to land, with their `leg` and the `minutes_left`."""
-    landed = matched.where("leg.status = 'flown' AND leg.landing_utc IS NOT NULL").select("track_id", "leg")
-    before_landing = lookup(fixes, landed, ["track_id"], "inner").where("leg.landing_utc > ts")
+    landed = matched.where("leg.status = 'flown' AND leg.landing_utc IS NOT NULL")
+    tracks = landed.select("track_id", "first_ts", "last_ts", "leg")
+    before_landing = with_track_columns(fixes, tracks).where("leg.landing_utc > ts")
     return before_landing.withColumn("minutes_left", seconds_between("ts", "leg.landing_utc").cast("double") / 60)
 
 
