@@ -29,7 +29,7 @@ from skyledger.sources.outputs import write_parquet
 from skyledger.sources.service import HttpTransport, fetch_snapshots
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
-_FILES_HELP = "CSV files in order, or one Parquet table"
+_FILES_HELP = "CSV files or folders of them in order, or one Parquet table"
 
 Job = Callable[[SparkSession, argparse.Namespace], JobResult]
 
@@ -99,6 +99,7 @@ def _collect_positions(parser: argparse.ArgumentParser) -> Job:
     parser.add_argument("--end", dest="end_ts", type=datetime.fromisoformat, required=True, help="UTC, inclusive")
     parser.add_argument("--step-seconds", type=int, default=DEFAULT_STEP_SECONDS)
     parser.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    parser.add_argument("--id-key", default="track_id", help="the key under which a record names its track")
     parser.add_argument("--keep-repeats", dest="dedupe", action="store_false")
     parser.add_argument("--record-limit", type=int)
     for name in ("--bounds", "--operating-as", "--painted-as", "--flights", "--callsigns", "--registrations"):
@@ -115,6 +116,7 @@ def _collect_positions(parser: argparse.ArgumentParser) -> Job:
             lambda requests: fetch_snapshots(requests, transport, args.parallelism),
             args.output,
             args.wave_size,
+            args.id_key,
         )
 
     return job

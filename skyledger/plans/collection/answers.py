@@ -12,7 +12,7 @@ from skyledger.operators.dedupe import first_rows, keep_first, keep_last
 from skyledger.operators.lookup import lookup
 from skyledger.operators.subtotals import with_subtotals
 from skyledger.plans.collection.requests import valid_runs
-from skyledger.plans.positions.records import POSITION_KEY, POSITION_OBJECT, position_columns
+from skyledger.plans.positions.records import JSON_KEYS, POSITION_KEY, POSITION_OBJECT, position_columns
 from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.service import DEFAULT_WAIT_SECONDS, OK, RATE_LIMITED, REQUEST_KEY
 
@@ -43,6 +43,10 @@ def is_finished() -> Column:
     return F.col("status").eqNullSafe(OK) & strict_json("body", "struct<unread:string>").isNotNull()
 
 
+def _elements_as_text() -> Column:
+    return strict_json("body", "struct<data:array<string>>")["data"]
+
+
 @reusable
 def answer_records() -> Column:
     """The elements of `data` in a successful, well-formed answer; otherwise null.
@@ -50,18 +54,26 @@ def answer_records() -> Column:
     Only a body that does not fit the schema is parsed again, element by element, so that one odd value costs no other.
     """
     typed = strict_json("body", f"struct<data:array<{POSITION_OBJECT}>>")["data"]
-    elements = strict_json("body", "struct<data:array<string>>")["data"]
-    one_by_one = F.transform(elements, lambda element: F.from_json(element, POSITION_OBJECT))
+    one_by_one = F.transform(_elements_as_text(), lambda element: F.from_json(element, POSITION_OBJECT))
     return F.when(F.col("status") == OK, F.coalesce(typed, one_by_one))
 
 
-def unnest_responses(answers: DataFrame, keep: Sequence[str], records: Column | None = None) -> DataFrame:
-    """One row per record: the `keep` columns, `record_no` from 1 and the position. `records` may be parsed already."""
-    elements = F.posexplode(answer_records() if records is None else records).alias("place", "record")
+def unnest_responses(answers: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per record: the `keep` columns, `record_no` from 1 and the typed position."""
+    elements = F.posexplode(answer_records()).alias("place", "record")
     return answers.select(*keep, elements).select(*keep, F.expr("place + 1 AS record_no"), *position_columns("record."))
 
 
+def unnest_verbatim(answers: DataFrame, keep: Sequence[str], id_key: str) -> DataFrame:
+    """Like `unnest_responses` for records of any shape: each stays JSON text, as `record`, beside its key as text."""
+    elements = F.posexplode(_elements_as_text()).alias("place", "record")
+    key = F.json_tuple("record", id_key, JSON_KEYS["ts"]).alias(*POSITION_KEY)
+    records = answers.where(F.col("status") == OK).select(*keep, elements)
+    return records.select(*keep, F.expr("place + 1 AS record_no"), "record", key)
+
+
 def with_dedupe_setting(answers: DataFrame, runs: DataFrame) -> DataFrame:
+    """The answers that belong to these runs, each with its run's `dedupe`."""
     return lookup(answers, valid_runs(runs).select("run_id", "dedupe"), ["run_id"], "inner")
 
 

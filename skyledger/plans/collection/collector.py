@@ -11,6 +11,7 @@ from skyledger.plans.collection.answers import (
     dedupe_within_runs,
     is_finished,
     unnest_responses,
+    unnest_verbatim,
     with_dedupe_setting,
 )
 from skyledger.plans.collection.requests import invalid_runs, request_grid
@@ -18,7 +19,7 @@ from skyledger.plans.results import JobResult, finished
 from skyledger.runtime.measures import measured
 from skyledger.runtime.scratch import checkpointed_with
 from skyledger.sources.json_files import stored_as_json
-from skyledger.sources.outputs import write_parquet
+from skyledger.sources.outputs import stored_as_text, write_parquet
 from skyledger.sources.service import ANSWER_SCHEMA, REQUEST_KEY
 from skyledger.sources.stored import InsertOnlyTable
 
@@ -41,15 +42,25 @@ def ask(requests: DataFrame, service: Service, path: str, wave_size: int | None
 
 
 def run_collection(
-    runs: DataFrame, routes: DataFrame, service: Service, folder: str, wave_size: int | None = None
+    runs: DataFrame,
+    routes: DataFrame,
+    service: Service,
+    folder: str,
+    wave_size: int | None = None,
+    id_key: str | None = None,
 ) -> JobResult:
-    """Carry out the runs, keeping `answers`, `invalid_runs` and the `positions` as JSON under the folder.
+    """Carry out the runs, keeping `answers`, `invalid_runs` and the `positions` as JSON Lines under the folder.
 
-    Started again on the same folder with the same runs and routes, it asks only for what is still missing.
+    Started again on the same folder with the same runs and routes, it asks only for what is still missing. Records are
+    written as typed positions or, given the `id_key` that names their track, with whatever fields the service sent.
     """
     invalid = write_parquet(invalid_runs(runs), f"{folder}/invalid_runs")
     asked = ask(request_grid(runs, routes), service, f"{folder}/answers", wave_size)
-    records = unnest_responses(with_dedupe_setting(asked.table.where("finished"), runs), [*REQUEST_KEY, "dedupe"])
+    answers, keep = with_dedupe_setting(asked.table.where("finished"), runs), [*REQUEST_KEY, "dedupe"]
+    records = unnest_verbatim(answers, keep, id_key) if id_key else unnest_responses(answers, keep)
     distinct, received = measured(dedupe_within_runs(records), "coalesce(sum(copies), 0)")
-    table, kept = stored_as_json(distinct.drop("copies"), f"{folder}/positions")
+    if id_key:
+        table, kept = stored_as_text(distinct.select("record"), f"{folder}/positions")
+    else:
+        table, kept = stored_as_json(distinct.drop("copies"), f"{folder}/positions")
     return finished("Position collection", table, invalid_runs=invalid, **asked.figures, records=received(), kept=kept)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans.delays import operations, punctuality, weather_effects
 from skyledger.plans.inputs import read_legs, read_reports
 from skyledger.plans.weather.around_flights import CATEGORY_FIELDS, with_origin_weather
-from skyledger.plans.weather.hub_chain import hub_flights
+from skyledger.plans.weather.hub_chain import hub_arrivals
 from skyledger.plans.weather.reports import BUCKET_KEY, collapse_observations
 from skyledger.sources.tables import read_table, read_tables
 
@@ -51,7 +51,7 @@ def weather_delay_correlations(spark: SparkSession, lake: str) -> DataFrame:
 
 def aircraft_delay_cube(spark: SparkSession, lake: str) -> DataFrame:
     """The home carrier's hub-to-hub arrival delay by aircraft, destination and wind."""
-    flights = hub_flights(*read_tables(spark, lake, "segments", "aircraft_types", "flights", "weather"))
+    flights = hub_arrivals(*read_tables(spark, lake, "segments", "aircraft_types", "flights", "weather"))
     return weather_effects.delay_cube(flights, read_legs(spark, lake, "arr_delay"))
 
 

@@ -19,7 +19,7 @@ from skyledger.runtime.scratch import checkpointed, checkpointed_with
 
 # Hashing needs no list of categories, so an airport or carrier that training never saw simply adds nothing.
 HASHED_FEATURES = 2**15
-CELLS_PER_TASK = 500_000
+CELLS_PER_TASK = 50_000
 # Predictions are cut off well above the noise that the order of summation leaves in them.
 DECIMALS = 6
 

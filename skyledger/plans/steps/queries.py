@@ -11,7 +11,7 @@ from skyledger.operators.dedupe import keep_first
 from skyledger.operators.lookup import lookup
 from skyledger.plans.collection import answers, requests
 from skyledger.plans.flights import enrich
-from skyledger.plans.flights.extracts import CLOCKS, FLIGHT_COLUMNS, tidy_records
+from skyledger.plans.flights.extracts import CLOCKS, tidy_records
 from skyledger.plans.positions import convert
 from skyledger.plans.segments import aircraft, merge
 from skyledger.plans.segments.cleaning import AMOUNTS
@@ -29,12 +29,6 @@ def _beside_raw(table: DataFrame, read: Callable[[str], Column], *names: str) ->
     return table.select(table.columns[0], *pairs)
 
 
-def _as_csv(table: DataFrame) -> str:
-    path = scratch_path(table.sparkSession, "csv")
-    csv_files.write_csv(table, path)
-    return path
-
-
 def normalize_keys(spark: SparkSession, lake: str) -> DataFrame:
     """Each flight's carrier and airports beside their cleaned form."""
     return _beside_raw(read_table(spark, lake, "flights"), text.cleaned, "mkt_unique_carrier", "origin", "dest")
@@ -123,11 +117,6 @@ def project_minimal(spark: SparkSession, lake: str) -> DataFrame:
     return merge.project_minimal(read_table(spark, lake, "segments"), "segment_id")
 
 
-def ensure_columns(spark: SparkSession, lake: str) -> DataFrame:
-    """A summary without aircraft, in the shape in which enrichment accepts it."""
-    return enrich.with_aircraft_columns(project_minimal(spark, lake))
-
-
 def dedupe_keep_first(spark: SparkSession, lake: str) -> DataFrame:
     """The first segment per carrier, route and month, compared as written."""
     return keep_first(read_table(spark, lake, "segments"), merge.SUMMARY_KEY, merge.SEGMENT_ORDER)
@@ -145,12 +134,6 @@ def lookup_last_wins(spark: SparkSession, lake: str) -> DataFrame:
     return lookup(in_use, aircraft.descriptions_by_code(listed), ["aircraft_code"], "inner")
 
 
-def recover_aircraft_code(spark: SparkSession, lake: str) -> DataFrame:
-    """The code that each segment would get back if only its description were kept."""
-    described = enrich.with_aircraft_columns(decode_aircraft(spark, lake).select("segment_id", "description"))
-    return aircraft.recover_aircraft_code(described, read_table(spark, lake, "aircraft_types"))
-
-
 def route_month_dimension(spark: SparkSession, lake: str) -> DataFrame:
     """The aircraft listed first for each route and month, by any carrier."""
     return enrich.route_month_aircraft(decode_aircraft(spark, lake))
@@ -193,34 +176,9 @@ def sink_json(spark: SparkSession, lake: str) -> DataFrame:
     return table
 
 
-def scan_csv_strings(spark: SparkSession, lake: str) -> DataFrame:
-    """The segments as the jobs see them in a CSV file: all text, with spellings of "no value" as null."""
-    return csv_files.read_csv(spark, _as_csv(read_table(spark, lake, "segments")))
-
-
-def scan_csv_positional(spark: SparkSession, lake: str) -> DataFrame:
-    """The on-time records from a CSV file whose header is ignored, with their dates and clocks read."""
-    path = _as_csv(read_table(spark, lake, "flights"))
-    fields = csv_files.read_csv(spark, path, names=["record_id", *FLIGHT_COLUMNS])
-    numbers = {"record_id": "bigint", "op_carrier_fl_num": "int", "cancelled": "double", "diverted": "double"}
-    return tidy_records(csv_files.with_types(fields, numbers))
-
-
-def scan_observations(spark: SparkSession, lake: str) -> DataFrame:
-    """The weather from a CSV file, with the types of its measurements inferred."""
-    return columns.without_non_finite(reports.read_weather(spark, _as_csv(read_table(spark, lake, "weather"))))
-
-
 def scan_json_records(spark: SparkSession, lake: str) -> DataFrame:
     """The keys of every record in the archived JSON files, from which conversion takes its columns."""
     files = restore_whole_files(read_table(spark, lake, "position_files"))
     records = convert.document_records(json_files.read_json_documents(spark, files.folder))
     keyed = records.selectExpr("source_file", "source_record AS record_no", "map_keys(record) AS keys")
     return files.with_file_id(keyed, "source_file")
-
-
-def with_source_order(spark: SparkSession, lake: str) -> DataFrame:
-    """The first segment of each route by its place in ordered CSV parts, which must be the one with the lowest id."""
-    path = _as_csv(read_table(spark, lake, "segments").select("segment_id", "origin", "dest").orderBy("segment_id"))
-    placed = csv_files.with_source_order(csv_files.read_csv(spark, path, missing=()), "place")
-    return keep_first(placed, ["origin", "dest"], ["place"]).drop("place")

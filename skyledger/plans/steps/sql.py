@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from skyledger.plans import sql
 from skyledger.plans.collection.sql import RUN_BATCHES, RUN_TIMES, records_of
-from skyledger.plans.flights.sql import CLOCKS, TIDY_FLIGHTS, tidy, with_listed_aircraft
+from skyledger.plans.flights.sql import CLOCKS, TIDY_FLIGHTS, with_listed_aircraft
 from skyledger.plans.positions.sql import FILE_RECORDS, POSITIONS
 from skyledger.plans.segments import sql as segments
-from skyledger.plans.weather.sql import CSV_WEATHER, FINITE_NUMBERS, USABLE_WEATHER
+from skyledger.plans.weather.sql import FINITE_NUMBERS, USABLE_WEATHER
 
 
 def _beside_raw(source: str, key: str, read: Callable[[str], str], *names: str) -> str:
@@ -18,10 +18,6 @@ def _on_flight_date(clock: str) -> str:
     return f"{sql.flight_time('fl_date')}::DATE + to_minutes({sql.clock(clock)})"
 
 
-def _as_csv_text(*names: str) -> str:
-    return ", ".join(f"{sql.unless_missing(f'{name}::VARCHAR')} AS {name}" for name in names)
-
-
 _DECODED = f"({segments.DECODED_SEGMENTS})"
 _CODES = ("mkt_unique_carrier", "origin", "dest")
 _PERIOD = ("flight_year", "month_num")
@@ -49,16 +45,12 @@ PROJECT_MINIMAL = f"SELECT {segments.SUMMARY_KEY}, segment_id FROM segments"
 UNION_BY_NAME = f"{PROJECT_MINIMAL} UNION ALL BY NAME {CONFORM_COLUMNS}"
 FILTER_CARRIER = f"SELECT * FROM segments WHERE {segments.IS_HOME_CARRIER}"
 FILTER_ENDPOINTS = f"SELECT * FROM segments WHERE {segments.IS_HUB_TO_HUB}"
-ENSURE_COLUMNS = sql.pick("*, NULL::VARCHAR AS aircraft_type, NULL::VARCHAR AS description", PROJECT_MINIMAL)
 DEDUPE_KEEP_FIRST = f"SELECT DISTINCT ON ({segments.SUMMARY_KEY}) * FROM segments ORDER BY segment_id"
 
 DECODE_AIRCRAFT = segments.DECODED_SEGMENTS
 LOOKUP_LAST_WINS = f"""
 SELECT aircraft_code, description FROM ({segments.AIRCRAFT_CODE_ROUND_TRIP}) WHERE outcome != 'unknown'
 """
-RECOVER_AIRCRAFT_CODE = f"""
-SELECT segment_id, description, {segments.code_of('d.description')} AS aircraft_type FROM {_DECODED} d
-"""
 ROUTE_MONTH_DIMENSION = f"""
 SELECT origin, dest, {', '.join(f'{sql.whole_number(name)} AS {name}' for name in _PERIOD)},
        arg_min_null(aircraft_type, segment_id) AS aircraft_type, arg_min_null(description, segment_id) AS description
@@ -72,12 +64,4 @@ UNNEST_RESPONSES = records_of("FROM responses", "response_id")
 
 SINK_CSV = f"SELECT * REPLACE ({FINITE_NUMBERS}) FROM weather"
 SINK_JSON = f"SELECT * FROM {POSITIONS}"
-SCAN_CSV_STRINGS = f"""
-SELECT {_as_csv_text('segment_id', 'unique_carrier', 'origin', 'dest', *_PERIOD, 'aircraft_type', 'service_class')},
-       {_as_csv_text(*segments.AMOUNTS)}
-FROM segments
-"""
-SCAN_CSV_POSITIONAL = tidy(f"SELECT * REPLACE ({_as_csv_text('fl_date', *_CODES, *CLOCKS)}) FROM flights")
-SCAN_OBSERVATIONS = sql.pick(f"* REPLACE ({FINITE_NUMBERS})", CSV_WEATHER)
 SCAN_JSON_RECORDS = sql.pick("file_id, record_no, json_keys(record) AS keys", FILE_RECORDS)
-WITH_SOURCE_ORDER = "SELECT min(segment_id)::VARCHAR AS segment_id, origin, dest FROM segments GROUP BY origin, dest"

@@ -5,7 +5,7 @@ the flight date and no zone is converted, so an overnight arrival gets the weath
 nearest report see `around_flights`.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,28 +52,31 @@ def with_flight_buckets(flights: DataFrame, bucket_seconds: int = BUCKET_SECONDS
     return dated.withColumns(times).withColumns({name: bucket(name, bucket_seconds) for name in times})
 
 
-def weather_columns(payload: Iterable[str]) -> dict[str, str]:
+def weather_columns(payload: Iterable[str], ends: Sequence[str] = tuple(ENDS)) -> dict[str, str]:
     """The columns that a flight gains, in order, each with the measurement that it holds."""
-    return {f"{end}_{name}": name for name in payload for end in ENDS}
+    return {f"{end}_{name}": name for name in payload for end in ends}
 
 
-def join_time_bucket(flights: DataFrame, buckets: DataFrame) -> DataFrame:
+def join_time_bucket(flights: DataFrame, buckets: DataFrame, ends: Sequence[str] = tuple(ENDS)) -> DataFrame:
     """Add a `dep_` and an `arr_` column for each measurement of the bucket table. Every flight stays."""
     payload = payload_columns(buckets)
-    added = weather_columns(payload)
+    added = weather_columns(payload, ends)
     clashes = {name.lower() for name in added} & {name.lower() for name in flights.columns}
     if clashes:
         raise ValueError(f"Weather columns would overwrite flight columns: {', '.join(sorted(clashes))}")
     joined = flights
-    for end, airport in ENDS.items():
+    for end in ends:
         prefixed = buckets.withColumnsRenamed({name: f"{end}_{name}" for name in payload})
-        joined = lookup(joined, prefixed, {"station": airport, "valid": f"{end}_round"})
+        joined = lookup(joined, prefixed, {"station": ENDS[end], "valid": f"{end}_round"})
     return joined.selectExpr(*map(quoted, [*flights.columns, *added]))
 
 
-def flights_with_weather(flights: DataFrame, weather: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def flights_with_weather(
+    flights: DataFrame, weather: DataFrame, bucket_seconds: int = BUCKET_SECONDS, ends: Sequence[str] = tuple(ENDS)
+) -> DataFrame:
+    """The flights with their buckets and the weather in them, from the raw feed."""
     buckets = collapse_observations(weather, bucket_seconds)
-    return join_time_bucket(with_flight_buckets(flights, bucket_seconds), buckets)
+    return join_time_bucket(with_flight_buckets(flights, bucket_seconds), buckets, ends)
 
 
 def run_attachment(

@@ -23,10 +23,10 @@ def _at_stations(weather: DataFrame, airports: Sequence[str]) -> DataFrame:
     return weather.where(cleaned("station").isin([clean_value(airport) for airport in airports]))
 
 
-def hub_flights(segments: DataFrame, aircraft: DataFrame, flights: DataFrame, weather: DataFrame) -> DataFrame:
-    """The chain as a lazy table, for analyses that build on it."""
+def hub_arrivals(segments: DataFrame, aircraft: DataFrame, flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """The chain as a lazy table with the weather at the destination only, for analyses of arrivals."""
     enriched = assign_aircraft(tidy_records(flights), home_aircraft(segments, aircraft), HUBS)
-    return flights_with_weather(enriched, _at_stations(weather, HUBS))
+    return flights_with_weather(enriched, _at_stations(weather, HUBS), ends=["arr"])
 
 
 def run_hub_chain(

@@ -27,6 +27,8 @@ def read_csv(
     split at line ends, so that many tasks can share a large one.
     """
     require_inputs(spark, [path])
+    if exists(spark, f"{path}/_temporary"):
+        raise OSError(f"{path} is still being written, or the job that wrote it stopped")
     reader = spark.read.options(header=True, escape='"', nullValue=_NULL_SPELLING, enforceSchema=names is not None)
     if exists(spark, f"{path}/_SUCCESS"):
         reader = reader.options(multiLine=True, lineSep="\n")

@@ -3,6 +3,7 @@
 A file is a plain file or, when it was too large for one task to write, a folder of its consecutive pieces.
 """
 
+import itertools
 import re
 from collections.abc import Mapping, Sequence
 
@@ -16,7 +17,7 @@ from skyledger.operators.sequences import with_running
 from skyledger.runtime.files import entries, full_uri, is_folder, require_inputs
 from skyledger.runtime.scratch import checkpointed
 
-# Paths in order, which are numbered from 1, or paths by their own id.
+# Files by their own id, or in order, to be numbered from 1. In a list, a folder stands for its files by name.
 Files = Sequence[str] | Mapping[int, str] | Mapping[str, str]
 
 # How Spark's text writer names the pieces.
@@ -34,13 +35,23 @@ def whole_file(path: ColumnOrName) -> Column:
     return F.regexp_replace(path, f"/{_PIECE}$", "")
 
 
-def _pieces(spark: SparkSession, path: str) -> list[str]:
+def _files_at(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files that a path stands for, each as the list of its pieces."""
     if not is_folder(spark, path):
-        return [path]
-    names = sorted(entries(spark, path), key=lambda name: (len(name), name))
-    if not all(re.fullmatch(_PIECE, name) for name in names):
-        raise ValueError(f"{path} is a folder, but not the pieces of one text file; list its files one by one")
-    return [f"{path}/{name}" for name in names]
+        return [[path]]
+    names = entries(spark, path)
+    if all(re.fullmatch(_PIECE, name) for name in names):
+        return [[f"{path}/{name}" for name in sorted(names, key=len)]]
+    return [file for name in names for file in _files_at(spark, f"{path}/{name}")]
+
+
+def _pieces_by_id(spark: SparkSession, files: Files) -> dict:
+    found = {file_id: _files_at(spark, path) for file_id, path in by_id(files).items()}
+    if not isinstance(files, Mapping):
+        return dict(enumerate(itertools.chain.from_iterable(found.values()), start=1))
+    if any(len(at_path) != 1 for at_path in found.values()):
+        raise ValueError("A path with an id of its own must be one file, not a folder of files")
+    return {file_id: pieces for file_id, (pieces,) in found.items()}
 
 
 def read_lines(spark: SparkSession, files: Files) -> DataFrame:
@@ -49,9 +60,8 @@ def read_lines(spark: SparkSession, files: Files) -> DataFrame:
     Large files are split among tasks. Lines are numbered within each split, then shifted by the sizes of the splits
     before it; the scan is checkpointed so that both steps see the same splits.
     """
-    paths = by_id(files)
-    require_inputs(spark, paths.values())
-    pieces = [(file_id, piece) for file_id, path in paths.items() for piece in _pieces(spark, path)]
+    require_inputs(spark, by_id(files).values())
+    pieces = [(file_id, piece) for file_id, file in _pieces_by_id(spark, files).items() for piece in file]
     if not pieces:
         return spark.range(0).selectExpr("id AS file_id", "id AS line_no", "id AS filled_no", "'' AS line")
     listing = [

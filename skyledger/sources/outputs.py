@@ -32,3 +32,9 @@ def stored_as_parquet(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write a table and return it as stored, with its number of rows."""
     rows = write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path), rows
+
+
+def stored_as_text(lines: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write a table of one text column as lines and return it as stored, with its number of rows."""
+    rows = replace_output(lines, path, "text")
+    return lines.sparkSession.read.text(path).toDF(*lines.columns), rows

@@ -1,4 +1,5 @@
 import contextlib
+import json
 import os
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.cli import main
 from skyledger.runtime.session import build_session
 from tests.awkward_lake import build_awkward_lake
 
@@ -80,3 +82,17 @@ def write_file(tmp_path: Path) -> Callable[..., str]:
         return str(path)
 
     return write
+
+
+@pytest.fixture
+def command(spark: SparkSession, capsys: pytest.CaptureFixture) -> Callable[..., dict]:
+    """Runs the command line and returns the figures that it prints."""
+
+    def run(name: str, *flags: str, **options: object) -> dict:
+        words = [name, *flags]
+        for option, value in options.items():
+            words += [f"--{option.replace('_', '-')}", *map(str, value if isinstance(value, list) else [value])]
+        main(words)
+        return json.loads(capsys.readouterr().out)
+
+    return run

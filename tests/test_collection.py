@@ -124,3 +124,23 @@ def test_http_requests_carry_the_filters_and_refusals_their_wait():
     query = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(sent.full_url).query))
     assert query == {"timestamp": str(EPOCH), "routes": "A-B,C-D", "limit": "5"}
     assert sent.get_header("Authorization") == "Bearer made-up" and "made-up" not in repr(transport)
+
+
+def test_the_command_keeps_every_field_of_any_service_through_to_csv(command, write_file, tmp_path):
+    def transport(request):
+        record = {"flight_id": "a", "timestamp": request["snapshot_epoch"], "asked": {"for": request["route_list"]}}
+        return 200, json.dumps({"data": [record, {"flight_id": "ü"}]}, indent=2), None
+
+    settings = {"url": "https://tracking.invalid", "headers": write_file("headers.json", '{"Accept": "text/json"}')}
+    period = {"start": "2024-01-01", "end": "2024-01-01T00:59", "routes": "A-B,C-D", "batch_size": 1}
+    with mock.patch("skyledger.cli.HttpTransport", return_value=transport) as http:
+        figures = command("collect-positions", **settings, **period, id_key="flight_id", output=tmp_path / "day")
+    http.assert_called_once_with("https://tracking.invalid", {"Accept": "text/json"})
+    assert figures == {"invalid_runs": 0, "requests_sent": 2, "records": 4, "kept": 2}
+    assert sorted(written_lines(tmp_path / "day/positions")) == [
+        '{"flight_id":"a","timestamp":1704067200,"asked":{"for":"A-B"}}',
+        '{"flight_id":"ü"}',
+    ]
+    figures = command("convert-json", "--lines", source=tmp_path / "day/positions", output=tmp_path / "csv")
+    assert figures == {"rows_written": 2, "malformed": 0}
+    assert written_lines(tmp_path / "csv")[0] == "flight_id,timestamp,asked"

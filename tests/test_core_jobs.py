@@ -73,20 +73,6 @@ def files(write_file, tmp_path):
     )
 
 
-@pytest.fixture
-def command(spark, capsys):
-    """Runs the command line and returns the figures that it prints."""
-
-    def run(name, *flags, **options):
-        words = [name, *flags]
-        for option, value in options.items():
-            words += [f"--{option.replace('_', '-')}", *map(str, value if isinstance(value, list) else [value])]
-        main(words)
-        return json.loads(capsys.readouterr().out)
-
-    return run
-
-
 def written_columns(folder, *names):
     parts = sorted(Path(folder).glob("part-*"))
     records = (record for part in parts for record in csv.DictReader(part.read_text().splitlines(keepends=True)))

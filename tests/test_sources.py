@@ -8,8 +8,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.runtime import scratch
 from skyledger.runtime.files import working_folder
-from skyledger.sources import archive, csv_files, json_files, scratch
+from skyledger.sources import archive, csv_files, json_files
 from skyledger.sources.lines import read_lines
 from skyledger.sources.stored import InsertOnlyTable, MergeTable
 from skyledger.sources.tables import read_ordered
@@ -60,6 +61,19 @@ def test_lines_are_numbered_across_splits(spark, write_file, configure):
     assert rows_of(read_lines(spark, [path, path])) == [(file_id, *row) for file_id in (1, 2) for row in expected]
 
 
+def test_a_listed_folder_stands_for_its_files_by_name(spark, write_file, tmp_path):
+    first, *_ = (write_file(name, name) for name in ("z.csv", "years/2024.csv", "years/2023.csv", "years/_note"))
+    lines = read_lines(spark, [first, str(tmp_path / "years")])
+    assert rows_of(lines, "file_id", "line") == [(1, "z.csv"), (2, "years/2023.csv"), (3, "years/2024.csv")]
+
+
+def test_a_half_written_output_is_not_read(spark, write_file, tmp_path):
+    write_file("out/part-0.csv", "a", "1")
+    write_file("out/_temporary/part-1.csv", "a", "2")
+    with pytest.raises(OSError, match="still being written"):
+        csv_files.read_csv(spark, str(tmp_path / "out"))
+
+
 def test_a_large_archived_file_is_restored_in_pieces(spark, table, configure):
     configure(MANY_TASKS)
     rows = [(-3, 1, "alone"), *((8, number, f"line {number}") for number in range(1, 500))]
