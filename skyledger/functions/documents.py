@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.base import ColumnOrName, bound, column
 from skyledger.functions.text import null_if_missing
 
+# Quotes inside a field are doubled, and no other character is special.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
@@ -31,7 +34,7 @@ def strict_json(text: ColumnOrName, schema: str, accept: Callable[[Column], Colu
 def csv_fields(line: ColumnOrName, width: int) -> Column:
     """The unquoted fields of a CSV line as an array, at least its first `width`, with missing values as null."""
     names = [f"field_{place}" for place in range(width)]
-    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), CSV_QUOTING)
     unquoted = bound(parsed, lambda row: F.array(*(row[name] for name in names)))
     fields = F.when(column(line).contains('"'), unquoted).otherwise(F.split(line, ","))
     return F.transform(fields, lambda field: null_if_missing(field))

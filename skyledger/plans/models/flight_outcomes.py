@@ -30,9 +30,9 @@ _WEATHER_FEATURES = {
     "wind": "floor(least(greatest(wind_kt, 0), 50) / 5)",
     "gusty": "gust_kt IS NOT NULL",
 }
+# The airport is left out: once its weather is known, it adds more noise than signal.
 _SCHEDULE_FEATURES = {
     "carrier": "carrier",
-    "origin": "origin",
     # Delay builds up over the operating day, which begins around five.
     "hours_into_day": "pmod(hour(sched_dep) - 5, 24)",
     **_WEATHER_FEATURES,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named, quoted
+from skyledger.functions.documents import CSV_QUOTING
 from skyledger.functions.text import MISSING_TOKENS
 from skyledger.operators.columns import without_missing_tokens
 from skyledger.runtime.files import exists, require_inputs
@@ -13,6 +14,7 @@ from skyledger.sources.outputs import replace_output
 
 # Spark's reader takes quoted empty text for null unless null has another spelling. No field has this one.
 _NULL_SPELLING = "\0null\0"
+_DIALECT = {"header": True, **CSV_QUOTING}
 _NESTED = ("struct", "array", "map")
 
 
@@ -29,7 +31,7 @@ def read_csv(
     require_inputs(spark, [path])
     if exists(spark, f"{path}/_temporary"):
         raise OSError(f"{path} is still being written, or the job that wrote it stopped")
-    reader = spark.read.options(header=True, escape='"', nullValue=_NULL_SPELLING, enforceSchema=names is not None)
+    reader = spark.read.options(**_DIALECT, nullValue=_NULL_SPELLING, enforceSchema=names is not None)
     if exists(spark, f"{path}/_SUCCESS"):
         reader = reader.options(multiLine=True, lineSep="\n")
     if names is not None:
@@ -75,7 +77,7 @@ def write_csv(df: DataFrame, path: str) -> int:
 
     fields = df.selectExpr(*(as_field(quoted(name), kind) for name, kind in df.dtypes))
     return replace_output(
-        fields, path, "csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        fields, path, "csv", **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
