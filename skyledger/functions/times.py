@@ -164,6 +164,11 @@ def on_day(day: ColumnOrName, minute_of_day: ColumnOrName) -> Column:
     return midnight(day) + minutes(minute_of_day)
 
 
+def clock_on_day(day: ColumnOrName, time: ColumnOrName) -> Column:
+    """The time of day of `time`, moved to `day`."""
+    return midnight(day) + (column(time) - midnight(time))
+
+
 @reusable
 def bucket(time: ColumnOrName, width_seconds: int = BUCKET_SECONDS) -> Column:
     """The nearest multiple of the width since midnight, which may be the next midnight.

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import ColumnOrName
 from skyledger.runtime.files import size_in_bytes
+from skyledger.runtime.scratch import checkpointed_with
 
 _MAX_BROADCAST_FILES = 64
-_MAX_BROADCAST_BYTES = 4 * 1024 * 1024
+# Files are compressed, so their limit is the lower one.
+_MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
+_MAX_BROADCAST_ROW_BYTES = 64 * 1024 * 1024
 
 
 def lookup(
@@ -42,5 +45,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     files = table.inputFiles()
     if not 0 < len(files) <= _MAX_BROADCAST_FILES:
         return table
-    small = sum(size_in_bytes(table.sparkSession, unquote(file)) for file in files) <= _MAX_BROADCAST_BYTES
+    small = sum(size_in_bytes(table.sparkSession, unquote(file)) for file in files) <= _MAX_BROADCAST_FILE_BYTES
     return F.broadcast(table) if small else table
+
+
+def computed_for_lookup(table: DataFrame) -> DataFrame:
+    """Compute a table now, and mark it for broadcast if it turns out small.
+
+    Spark overestimates what is distilled from a large input, and would shuffle the other side before it found out.
+    """
+    table, size = checkpointed_with(table, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    return F.broadcast(table) if size <= _MAX_BROADCAST_ROW_BYTES else table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.functions.geo import EARTH_RADIUS_NM, distance_nm, unit_vector
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.runtime.scratch import checkpointed
 
 # A cell this many times the reach makes a point look into 1.5 cells per axis on average.
@@ -51,7 +51,7 @@ def with_nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
     # The straight line through the globe ranks places as the great circle does, without trigonometry.
     chord = " + ".join(f"(p.{axis} - _own.{axis}) * (p.{axis} - _own.{axis})" for axis in "xyz")
     nearest = F.expr(f"array_min(transform(_places, p -> struct({chord} AS chord, p AS place))).place")
-    shortlisted = lookup(points, shortlists, own_cell).withColumn("_own", F.struct(*vector))
+    shortlisted = lookup(points, computed_for_lookup(shortlists), own_cell).withColumn("_own", F.struct(*vector))
     return shortlisted.withColumn("nearest", nearest).drop("_places", "_own")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.defaults import HOME_CARRIER, LATE_MINUTES
 from skyledger.functions.base import named
-from skyledger.functions.times import bucket, midnight
+from skyledger.functions.times import bucket, clock_on_day
 from skyledger.operators.lookup import lookup
 from skyledger.plans.delays.punctuality import DEPARTURE_DELAY
 from skyledger.plans.weather.reports import payload_columns
@@ -39,9 +39,9 @@ def delay_correlations(legs: DataFrame, buckets: DataFrame) -> DataFrame:
 
     A leg takes the same bucket as weather attachment gives it: that of its departure clock, set on the flight date.
     """
-    clock_on_date = midnight("fl_date") + (F.col("actual_dep") - midnight("actual_dep"))
-    flown = legs.where("status = 'flown' AND dep_delay IS NOT NULL").withColumn("departed", clock_on_date)
-    pairs = lookup(flown, buckets, {"station": "origin", "valid": bucket("departed")}, "inner")
+    flown = legs.where("status = 'flown' AND dep_delay IS NOT NULL")
+    departed = bucket(clock_on_day("fl_date", "actual_dep"))
+    pairs = lookup(flown, buckets, {"station": "origin", "valid": departed}, "inner")
     moments = (
         pairs.unpivot(["origin", "dep_delay"], payload_columns(buckets), "measure", "value")
         .where("value IS NOT NULL")

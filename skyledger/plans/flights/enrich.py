@@ -14,7 +14,7 @@ from skyledger.functions.text import whole_number
 from skyledger.functions.times import year_and_month
 from skyledger.operators.columns import conform_columns, ensure_columns, require_columns
 from skyledger.operators.dedupe import keep_first
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.plans.flights.extracts import read_flight_inputs
 from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.aircraft import read_aircraft_list, recover_aircraft_code
@@ -44,7 +44,7 @@ def route_month_aircraft(
     period = named(flight_year=whole_number("flight_year"), month_num=whole_number("month_num"))
     typed = with_aircraft_columns(summary).select("origin", "dest", *period, "aircraft_type", "description", *order)
     first = keep_first(typed, MATCH_KEY, order).drop(*order)
-    return first if aircraft is None else recover_aircraft_code(first, aircraft)
+    return computed_for_lookup(first if aircraft is None else recover_aircraft_code(first, aircraft))
 
 
 def home_aircraft(segments: DataFrame, aircraft: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ GLUED_RECORD = r"(?sU)DIVERTED\s+([0-9]{4}/[0-9]{1,2}/[0-9]{1,2}.*)"
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    """Each file's non-empty lines after its header, numbered from 1 in `row_no`, with a glued record cut free."""
+    """Each file's lines after its header, numbered from 1 in `row_no`, with a glued record cut free."""
     heads = (
-        lines.where("line_no <= 2")
+        lines.where("filled_no <= 2")
         .groupBy("file_id")
         .agg(*named(top="max(IF(line_no = 1, line, ''))", below="max(IF(line_no = 2, line, ''))"))
         .withColumn("split", F.col("top").endswith(SPLIT_HEADER_END))
@@ -44,9 +44,10 @@ def record_lines(lines: DataFrame) -> DataFrame:
             glued=F.regexp_extract(F.concat("top", "below"), GLUED_RECORD, 1),
         ),
     )
+    # There is one short row per file, and the list of files is in memory already.
     return (
-        lookup(lines, headers, ["file_id"])
-        .where("IF(line_no = header_end, glued != '', line_no > header_end AND line != '')")
+        lookup(lines, F.broadcast(headers), ["file_id"])
+        .where("IF(line_no = header_end, glued != '', line_no > header_end)")
         .selectExpr(
             "file_id",
             "filled_no - header_filled + int(glued != '') AS row_no",

@@ -102,3 +102,8 @@ def approx_distinct_traffic(spark: SparkSession, lake: str) -> DataFrame:
 def approx_busiest_routes(spark: SparkSession, lake: str) -> DataFrame:
     """The routes that hold about half a percent of the records or more, and whether the collector asks for them."""
     return statistics.busiest_routes(*read_tables(spark, lake, "positions", "routes"))
+
+
+def route_list_audit(spark: SparkSession, lake: str) -> DataFrame:
+    """Which entries of the collector's route list waste requests, and which flown hub routes it misses."""
+    return statistics.route_list_coverage(*read_tables(spark, lake, "positions", "routes"))

@@ -63,12 +63,12 @@ def route_ends(routes: DataFrame, *keep: str) -> DataFrame:
     """The distinct `origin` and `dest` of the entries that read `ORIGIN-DEST`."""
     halves = routes.withColumn("ends", F.split("route", "-")).where("size(ends) = 2")
     ends = halves.selectExpr(*keep, "get(ends, 0) AS origin", "get(ends, 1) AS dest")
-    return broadcast_if_small(ends.withColumns(cleaned_route()).dropna().distinct())
+    return ends.withColumns(cleaned_route()).dropna().distinct()
 
 
 def filter_routes(positions: DataFrame, routes: DataFrame) -> DataFrame:
     """The positions on a listed route, in its direction."""
-    return lookup(positions, route_ends(routes), cleaned_route(), "semi")
+    return lookup(positions, broadcast_if_small(route_ends(routes)), cleaned_route(), "semi")
 
 
 def with_snapshot(positions: DataFrame) -> DataFrame:
@@ -88,6 +88,7 @@ def snapshots_by_batch(
 ) -> DataFrame:
     """What the service would have answered for every batch of routes at every step, up to its record limit."""
     batches = numbered_routes(routes).withColumn("batch_no", F.expr(f"int((route_no - 1) DIV {batch_size} + 1)"))
-    on_routes = lookup(with_snapshot(positions), route_ends(batches, "batch_no"), cleaned_route(), "inner")
+    listed = broadcast_if_small(route_ends(batches, "batch_no"))
+    on_routes = lookup(with_snapshot(positions), listed, cleaned_route(), "inner")
     on_grid = on_routes.where(epoch_seconds("snapshot_ts") % step_seconds == 0)
     return first_rows(on_grid, ["batch_no", "snapshot_ts"], ["position_id"], limit, "record_no")

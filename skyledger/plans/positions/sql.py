@@ -1,7 +1,7 @@
 """The results of the position archive jobs, in DuckDB's SQL."""
 
 from skyledger.plans.collection.sql import COLLECT_POSITIONS, position_fields
-from skyledger.plans.sql import bucket, cleaned, finite, seconds
+from skyledger.plans.sql import HUBS, bucket, cleaned, finite, seconds
 
 POSITIONS = f"(SELECT * REPLACE ({finite('lat')} AS lat, {finite('lon')} AS lon) FROM positions)"
 POSITION_COLUMNS = """track_id, ts, flight, callsign, registration, aircraft_model, operating_as, painted_as,
@@ -93,3 +93,20 @@ SELECT *, EXISTS (FROM {_ROUTE_ENDS} WHERE {_ON_ROUTE}) AS listed
 FROM (SELECT {cleaned('origin')} AS origin, {cleaned('dest')} AS dest, count(*) AS records FROM positions GROUP BY ALL)
 WHERE origin IS NOT NULL AND dest IS NOT NULL
 """
+
+ROUTE_LIST_AUDIT = f"""
+WITH mentions AS (
+    SELECT origin, dest, track_id FROM positions WHERE track_id IS NOT NULL
+    UNION ALL BY NAME
+    SELECT split_part(route, '-', 1) AS origin, split_part(route, '-', 2) AS dest, pos
+    FROM routes WHERE route NOT LIKE '%-%-%'
+),
+counted AS (
+    SELECT {cleaned('origin')} AS origin, {cleaned('dest')} AS dest,
+           count(DISTINCT track_id) AS tracks, count(pos) AS entries
+    FROM mentions GROUP BY ALL
+)
+SELECT *, CASE WHEN entries = 0 THEN 'missing' WHEN tracks = 0 THEN 'never_flown'
+               WHEN entries > 1 THEN 'repeated' ELSE 'covered' END AS verdict
+FROM counted WHERE origin || dest IS NOT NULL AND (entries > 0 OR (origin IN {HUBS} AND dest IN {HUBS}))
+"""

@@ -1,16 +1,18 @@
 """How the position feed behaves: how late its records are, and where its traffic is."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.defaults import HUBS
 from skyledger.functions.base import named
 from skyledger.functions.text import cleaned
 from skyledger.functions.times import whole_seconds_between
 from skyledger.operators.lookup import lookup
 from skyledger.operators.sequences import id_blocks, with_running
-from skyledger.plans.positions.selection import route_ends
+from skyledger.plans.positions.selection import cleaned_route, route_ends
 
 # The upper limit of each band of lateness, in seconds.
 LATENESS_BANDS = {"prompt": 60, "hour": 3600, "six_hours": 21600, "day": 86400}
@@ -70,3 +72,15 @@ def busiest_routes(positions: DataFrame, routes: DataFrame, min_share: float = 0
     )
     listed = route_ends(routes).withColumn("listed", F.lit(True))
     return lookup(busiest, listed, ["origin", "dest"]).fillna({"listed": False})
+
+
+def route_list_coverage(positions: DataFrame, routes: DataFrame, hubs: Sequence[str] = HUBS) -> DataFrame:
+    """Every route that is listed or is flown between hubs, with its `entries` in the list, its tracks and a verdict."""
+    listed = route_ends(routes, "pos").groupBy("origin", "dest").agg(*named(entries="count(*)"))
+    seen = positions.withColumns(cleaned_route()).select("origin", "dest", "track_id").dropna()
+    flown = seen.groupBy("origin", "dest").agg(*named(tracks="count(DISTINCT track_id)"))
+    between_hubs = F.col("origin").isin(*hubs) & F.col("dest").isin(*hubs)
+    verdict = """CASE WHEN entries = 0 THEN 'missing' WHEN tracks = 0 THEN 'never_flown'
+                      WHEN entries > 1 THEN 'repeated' ELSE 'covered' END"""
+    both = flown.join(listed, ["origin", "dest"], "full").fillna(0)
+    return both.where((F.col("entries") > 0) | between_hubs).withColumn("verdict", F.expr(verdict))

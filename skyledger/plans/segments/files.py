@@ -48,14 +48,14 @@ def read_segment_files(spark: SparkSession, files: Files) -> SegmentFiles:
     says which field goes to which column.
     """
     lines = read_lines(spark, files)
-    headers = sorted(lines.where("line_no = 1").select("file_id", "line").collect())
+    headers = sorted(lines.where("filled_no = 1").selectExpr("file_id", "IF(line_no = 1, line, '')").collect())
     columns = {
         file_id: conformed_names(next(csv.reader([line])), SEGMENT_ALIASES, reserved=FILE_ORDER)
         for file_id, line in headers
     }
     union = list(dict.fromkeys(name for names in columns.values() for name in names))
     if not union:
-        return SegmentFiles(lines.where("line != ''").selectExpr("file_id", "filled_no AS row_no"), columns)
+        return SegmentFiles(lines.selectExpr("file_id", "filled_no AS row_no"), columns)
 
     layouts = [
         {
@@ -66,8 +66,9 @@ def read_segment_files(spark: SparkSession, files: Files) -> SegmentFiles:
         for file_id, names in columns.items()
     ]
     fields = csv_fields("line", max(map(len, columns.values())))
-    records = lines.where("line_no > 1 AND line != ''")
-    laid_out = lookup(records, spark.createDataFrame(pa.Table.from_pylist(layouts)), ["file_id"])
+    records = lines.where("line_no > 1")
+    # The layouts, one per file, are no larger than the headers that were just collected.
+    laid_out = lookup(records, F.broadcast(spark.createDataFrame(pa.Table.from_pylist(layouts))), ["file_id"])
     in_union_order = F.expr("transform(places, place -> get(fields, int(place)))")
     rows = with_parsed(laid_out.withColumn("fields", fields), ordered=in_union_order).selectExpr(
         "file_id",

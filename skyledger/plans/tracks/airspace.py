@@ -8,7 +8,7 @@ from skyledger.functions.geo import EARTH_RADIUS_NM, distance_nm, unit_vector
 from skyledger.functions.text import cleaned
 from skyledger.functions.times import epoch_seconds
 from skyledger.operators.dedupe import first_rows, keep_first
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.operators.spatial import close_pairs, with_nearest_place
 from skyledger.plans.airports import airport_places, airport_zones, with_place
 from skyledger.plans.tracks.fixes import distance_to, with_adjacent_fixes
@@ -74,7 +74,7 @@ def _with_sites(fixes: DataFrame) -> DataFrame:
     marked = checkpointed(with_adjacent_fixes(fixes).withColumn("repeating_track", repeating).drop("previous", "next"))
     spot = ["ts", "lat", "lon", "alt", "repeating_track"]
     crowds = first_rows(marked, spot, ["position_id"], 2, "place").where("place = 2")
-    crowded = lookup(marked, crowds.selectExpr(*spot, "position_id AS crowd"), spot)
+    crowded = lookup(marked, computed_for_lookup(crowds.selectExpr(*spot, "position_id AS crowd")), spot)
     return crowded.withColumn("site", F.least("position_id", "crowd")).drop("crowd")
 
 

@@ -1,10 +1,9 @@
 """The results of the track analyses, in DuckDB's SQL."""
 
 from skyledger.plans.flights.sql import ENRICH_FLIGHTS, FLIGHT_TIMELINE, FLIGHT_TIMES_UTC, ZONED_AIRPORTS, local_time
-from skyledger.plans.sql import cleaned, distance, seconds
+from skyledger.plans.sql import ON_THE_GLOBE, cleaned, distance, seconds
 from skyledger.plans.weather.sql import REPORTS
 
-ON_THE_GLOBE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
 _ALONG_TRACK = "WINDOW track AS (PARTITION BY track_id ORDER BY ts)"
 _IDENTITY = ("flight", "registration", "aircraft_model", "origin", "dest")
 

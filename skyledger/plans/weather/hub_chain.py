@@ -24,7 +24,7 @@ def _at_stations(weather: DataFrame, airports: Sequence[str]) -> DataFrame:
 
 
 def hub_arrivals(segments: DataFrame, aircraft: DataFrame, flights: DataFrame, weather: DataFrame) -> DataFrame:
-    """The chain as a lazy table with the weather at the destination only, for analyses of arrivals."""
+    """The chain without its output and with the weather at the destination only, for analyses of arrivals."""
     enriched = assign_aircraft(tidy_records(flights), home_aircraft(segments, aircraft), HUBS)
     return flights_with_weather(enriched, _at_stations(weather, HUBS), ends=["arr"])
 

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.columns import other_columns
 from skyledger.plans.flights.extracts import FLIGHT_COLUMNS
 from skyledger.plans.inputs import read_buckets, read_legs, read_reports
-from skyledger.plans.weather import around_flights, series
+from skyledger.plans.weather import around_flights, blind_spots, series
 from skyledger.plans.weather.attach import match_coverage, run_attachment
 from skyledger.plans.weather.hub_chain import run_hub_chain
 from skyledger.plans.weather.metar import decode_metar
-from skyledger.plans.weather.reports import run_bucketing
+from skyledger.plans.weather.reports import run_bucketing, usable_rows
 from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.csv_files import write_csv
 from skyledger.sources.tables import read_table, read_tables, table_path
@@ -97,3 +97,15 @@ def daily_station_weather(spark: SparkSession, lake: str) -> DataFrame:
 def decode_report_text(spark: SparkSession, lake: str) -> DataFrame:
     """Pressure and cloud layers from the coded text of every report."""
     return decode_metar(read_table(spark, lake, "weather"))
+
+
+def substitute_stations(spark: SparkSession, lake: str) -> DataFrame:
+    """Whose weather each airport without a station could borrow, and how many departures would gain by it."""
+    weather, airports = read_tables(spark, lake, "weather", "airports")
+    return blind_spots.nearest_stations(read_legs(spark, lake), usable_rows(weather), airports)
+
+
+def overnight_weather_error(spark: SparkSession, lake: str) -> DataFrame:
+    """How far off the attached weather of overnight arrivals is, since it comes from the day before."""
+    buckets = read_buckets(spark, lake, "temp_f", "wind_kt", "visibility_mi")
+    return blind_spots.wrong_day_errors(read_legs(spark, lake, "actual_arr"), buckets)

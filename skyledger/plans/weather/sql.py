@@ -1,7 +1,19 @@
 """The results of the weather jobs, in DuckDB's SQL."""
 
 from skyledger.plans.flights.sql import BETWEEN_HUBS, ENRICH_FLIGHTS, FLIGHT_TIMELINE
-from skyledger.plans.sql import SPACE, bucket, cleaned, clock, finite, flight_time, pick, time_text, unless_missing
+from skyledger.plans.sql import (
+    ON_THE_GLOBE,
+    SPACE,
+    bucket,
+    cleaned,
+    clock,
+    distance,
+    finite,
+    flight_time,
+    pick,
+    time_text,
+    unless_missing,
+)
 
 _NUMBERS = ("temp_f", "dew_f", "wind_dir", "wind_kt", "gust_kt", "visibility_mi", "ceiling_ft", "precip_in")
 _PAYLOAD = (*_NUMBERS, "wx_codes", "metar")
@@ -192,3 +204,25 @@ SELECT report_id, list_contains(words, 'AUTO') AS automatic,
        list_transform(layers, lambda w: regexp_extract(w, '\d+')::INTEGER * 100) AS layer_bases_ft
 FROM coded
 """
+
+SUBSTITUTE_STATIONS = f"""
+WITH located AS (
+    SELECT *, code IN (SELECT station FROM ({USABLE_WEATHER})) AS reporting FROM airports WHERE {ON_THE_GLOBE}
+),
+departing AS (SELECT origin, count(*) AS departures FROM ({FLIGHT_TIMELINE}) GROUP BY origin)
+SELECT a.code AS airport, departures, s.code AS station, {distance('a', 's')} AS station_nm
+FROM located a JOIN departing ON origin = a.code LEFT JOIN located s ON s.reporting WHERE NOT a.reporting
+QUALIFY row_number() OVER (PARTITION BY a.code ORDER BY station_nm, s.code) = 1
+"""
+
+_COMPARED = ("temp_f", "wind_kt", "visibility_mi")
+
+OVERNIGHT_WEATHER_ERROR = f"""
+WITH buckets AS ({WEATHER_BUCKETS})
+SELECT dest, count(*) AS arrivals, count(a.reports + m.reports) AS compared,
+       {', '.join(f'avg(abs(a.{name} - m.{name})) AS {name}_error' for name in _COMPARED)}
+FROM ({FLIGHT_TIMELINE}) JOIN ({ATTACH_WEATHER}) USING (record_id, dest)
+LEFT JOIN buckets a ON a.station = dest AND a.bucket = arr_round
+LEFT JOIN buckets m ON m.station = dest AND m.bucket = {bucket('actual_arr')}
+WHERE status = 'flown' AND actual_arr::DATE != fl_date GROUP BY dest
+"""

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled rows compress to a few bytes but are costly to parse and write, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Iterations and stream batches repeat their plans, which have more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

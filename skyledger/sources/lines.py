@@ -8,12 +8,12 @@ import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.base import ColumnOrName
+from skyledger.functions.base import ColumnOrName, named
+from skyledger.operators.columns import union_by_name
 from skyledger.operators.lookup import lookup
-from skyledger.operators.sequences import with_running
 from skyledger.runtime.files import entries, full_uri, is_folder, require_inputs
 from skyledger.runtime.scratch import checkpointed
 
@@ -55,10 +55,10 @@ def _pieces_by_id(spark: SparkSession, files: Files) -> dict:
 
 
 def read_lines(spark: SparkSession, files: Files) -> DataFrame:
-    """Every `line` of every file, with `file_id`, `line_no` and `filled_no`, which counts only non-empty lines.
+    """Every non-empty `line`, with its `file_id`, its `line_no`, and its `filled_no` among the non-empty lines.
 
-    Large files are split among tasks. Lines are numbered within each split, then shifted by the sizes of the splits
-    before it; the scan is checkpointed so that both steps see the same splits.
+    Large files are split among tasks, and no line is shuffled: lines are counted within each split, then shifted by
+    the sizes of the splits before it. The scan is checkpointed so that both steps see the same splits.
     """
     require_inputs(spark, by_id(files).values())
     pieces = [(file_id, piece) for file_id, file in _pieces_by_id(spark, files).items() for piece in file]
@@ -68,13 +68,30 @@ def read_lines(spark: SparkSession, files: Files) -> DataFrame:
         {"uri": full_uri(spark, piece), "file_id": file_id, "piece": number}
         for number, (file_id, piece) in enumerate(pieces)
     ]
-    scan = spark.read.text(sorted({piece for _, piece in pieces})).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "value AS line",
+    scan = checkpointed(
+        spark.read.text(sorted({piece for _, piece in pieces})).selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS line_place",
+            "value AS line",
+        )
     )
-    placed = checkpointed(lookup(scan, spark.createDataFrame(pa.Table.from_pylist(listing)), ["uri"]).drop("uri"))
-    counters = {"line_no": F.lit(1), "filled_no": F.expr("IF(line = '', 0, 1)")}
-    numbered = with_running(placed, ["file_id"], ["place"], [F.struct("piece", "split")], counters)
-    return numbered.select("file_id", "line_no", "filled_no", "line")
+    filled = scan.where("line != ''").withColumn("filled_place", F.monotonically_increasing_id())
+    every_line = union_by_name([filled, scan.where("line = ''")])
+    shifts = _split_shifts(every_line, spark.createDataFrame(pa.Table.from_pylist(listing)))
+    # There is one shift per split, and Spark already holds the list of splits in memory.
+    return lookup(filled, F.broadcast(shifts), ["uri", "split"]).selectExpr(
+        "file_id", "line_place + line_shift AS line_no", "filled_place + filled_shift AS filled_no", "line"
+    )
+
+
+def _split_shifts(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Per split, what to add to a line's two running ids to get its numbers in the whole file."""
+    counters = ("line", "filled")
+    sizes = lines.groupBy("uri", "split").agg(
+        *(F.count(f"{name}_place").alias(f"{name}_count") for name in counters),
+        *(F.max(f"{name}_place").alias(f"{name}_last") for name in counters),
+    )
+    so_far = Window.partitionBy("file_id").orderBy("piece", "split")
+    shifts = {f"{name}_shift": F.sum(f"{name}_count").over(so_far) - F.col(f"{name}_last") for name in counters}
+    return sizes.join(pieces, "uri").select("file_id", "uri", "split", *named(**shifts))

@@ -29,11 +29,14 @@ def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 class ExtractEnrichment(TableJob):
-    """Appends every new on-time extract, repaired and with aircraft, to `flights`. Its input is `watch_files`."""
+    """Appends every new on-time extract, repaired and with aircraft, to `flights`. Its input is `watch_files`.
+
+    `route_months` is the result of `route_month_aircraft`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, route_months: DataFrame):
         super().__init__(spark, folder)
-        self._route_months = checkpointed(route_months)
+        self._route_months = route_months
         added = "flight_year int, month_num int, aircraft_type string, description string"
         schema = f"file string, row_no bigint, {FLIGHT_SCHEMA}, {added}"
         self._flights = InsertOnlyTable(spark, f"{folder}/flights", schema, ())

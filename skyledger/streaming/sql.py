@@ -3,8 +3,7 @@
 from skyledger.plans.collection.sql import records_of
 from skyledger.plans.flights.sql import FLIGHT_TIMELINE, LOAD_FLIGHT_FILES, MINIMAL_SUMMARY, enriched
 from skyledger.plans.positions.sql import POSITION_COLUMNS
-from skyledger.plans.sql import HUBS, cleaned, distance, pick
-from skyledger.plans.tracks.sql import ON_THE_GLOBE
+from skyledger.plans.sql import HUBS, ON_THE_GLOBE, cleaned, distance, pick
 from skyledger.plans.weather.sql import ATTACH_WEATHER, WEATHER_PAIRS
 
 STREAM_INGEST_RESPONSES = f"""

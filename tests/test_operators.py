@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import columns, dedupe, graphs, sequences, timelines
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import broadcast_if_small, computed_for_lookup, lookup
 from skyledger.operators.ranges import count_in_range
 from skyledger.operators.spatial import close_pairs, with_nearest_place
 from skyledger.operators.subtotals import with_subtotals
@@ -84,6 +84,19 @@ def test_a_lookup_into_an_aggregate_lets_spark_split_a_hot_key(spark, configure)
     assert "skew=true" in final_plan(lookup(rows, described, ["key"]).groupBy("key", "count").agg(F.max("payload")))
 
 
+@pytest.mark.parametrize(
+    ("prepare", "limit"),
+    [(broadcast_if_small, "_MAX_BROADCAST_FILE_BYTES"), (computed_for_lookup, "_MAX_BROADCAST_ROW_BYTES")],
+)
+def test_a_table_is_broadcast_only_within_its_size_limit(spark, configure, monkeypatch, tmp_path, prepare, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark.range(100).write.parquet(str(tmp_path / "a list"))
+    listed = spark.read.parquet(str(tmp_path / "a list"))
+    assert "BroadcastHashJoin" in final_plan(lookup(spark.range(9), prepare(listed), ["id"]))
+    monkeypatch.setattr(f"skyledger.operators.lookup.{limit}", 100)
+    assert "BroadcastHashJoin" not in final_plan(lookup(spark.range(9), prepare(listed), ["id"]))
+
+
 def test_running_totals_cross_blocks(table, events):
     values = {"sums": {"total": F.col("value")}, "maxima": {"top": F.col("value")}}
     blocks = [day(), F.floor(day() / 7)]

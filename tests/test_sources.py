@@ -57,7 +57,7 @@ def test_lines_are_numbered_across_splits(spark, write_file, configure):
     configure(MANY_TASKS)
     lines = ["" if number % 7 == 0 else f"line {number}" for number in range(900)]
     path = write_file("a folder/100% ü.csv", *lines)
-    expected = [(place, sum(map(bool, lines[:place])), line) for place, line in enumerate(lines, start=1)]
+    expected = [(place, sum(map(bool, lines[:place])), line) for place, line in enumerate(lines, start=1) if line]
     assert rows_of(read_lines(spark, [path, path])) == [(file_id, *row) for file_id in (1, 2) for row in expected]
 
 
