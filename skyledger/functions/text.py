@@ -41,6 +41,7 @@ def clean_value(code: str) -> str:
 
 @reusable
 def null_if_missing(text: ColumnOrName, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """The text as it is, or null where it is exactly one of the tokens."""
     text = column(text)
     return F.when(~text.isin(*tokens), text)
 

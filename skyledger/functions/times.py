@@ -66,11 +66,13 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 
 @reusable
 def epoch_minutes(time: ColumnOrName) -> Column:
+    """Minutes since 1970 on the time's own clock, rounded down."""
     return F.floor(epoch_seconds(time) / 60)
 
 
 @reusable
 def from_epoch_seconds(count: ColumnOrName) -> Column:
+    """The inverse of `epoch_seconds`."""
     return _epoch() + seconds(count)
 
 
@@ -116,6 +118,7 @@ def parse_flight_time(text: ColumnOrName, *layouts: str) -> Column:
 
 @reusable
 def flight_date(text: ColumnOrName) -> Column:
+    """The day of `parse_flight_time`."""
     return parse_flight_time(text).cast("date")
 
 

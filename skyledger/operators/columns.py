@@ -17,6 +17,7 @@ class MissingColumnsError(ValueError):
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str) -> None:
+    """Fail, naming the input as `what`, unless it has all of these columns in any case."""
     present = {name.lower() for name in df.columns}
     missing = [name for name in required if name.lower() not in present]
     if missing:

@@ -54,12 +54,14 @@ class Run:
 
 
 def runs_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
+    """Runs in the shape of the lake's `collection_runs`."""
     schema = StructType.fromDDL(_RUN_SCHEMA)
     rows = [dataclasses.asdict(run) for run in runs]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def routes_table(spark: SparkSession, routes: Sequence[str]) -> DataFrame:
+    """An ordered list of `ORIGIN-DEST` routes in the shape of the lake's `routes`."""
     positions = pa.array(range(len(routes)), pa.int64())
     return spark.createDataFrame(pa.table({"pos": positions, "route": pa.array(routes, pa.string())}))
 
@@ -71,6 +73,7 @@ def valid_runs(runs: DataFrame) -> DataFrame:
 
 
 def invalid_runs(runs: DataFrame) -> DataFrame:
+    """The runs that cannot be carried out, each with its `reason`."""
     return runs.withColumn("reason", F.expr(_FAULT)).where("reason IS NOT NULL")
 
 

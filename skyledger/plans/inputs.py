@@ -13,14 +13,17 @@ from skyledger.sources.tables import read_table
 
 
 def read_filings(spark: SparkSession, lake: str) -> DataFrame:
+    """The valid, typed segment rows without repeats."""
     return clean_filings(read_table(spark, lake, "segments"))
 
 
 def read_legs(spark: SparkSession, lake: str, *times: str) -> DataFrame:
+    """One row per leg, with these of its `LEG_TIMES`."""
     return flight_legs(read_table(spark, lake, "flights"), *times)
 
 
 def read_reports(spark: SparkSession, lake: str, *fields: str) -> DataFrame:
+    """One weather report per station and time, with these measurements."""
     return station_reports(read_table(spark, lake, "weather"), *fields)
 
 
@@ -31,10 +34,12 @@ def read_buckets(spark: SparkSession, lake: str, *fields: str) -> DataFrame:
 
 
 def read_fixes(spark: SparkSession, lake: str, *fields: str) -> DataFrame:
+    """One located position per track and time, with these further fields."""
     return position_fixes(read_table(spark, lake, "positions"), *fields)
 
 
 def read_utc_legs(spark: SparkSession, lake: str) -> DataFrame:
+    """One row per leg, with all of its times, local and in UTC."""
     return with_utc_times(read_legs(spark, lake, *LEG_TIMES), read_table(spark, lake, "airports"))
 
 

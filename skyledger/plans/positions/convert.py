@@ -19,7 +19,7 @@ MAX_COLUMNS = 20480
 
 
 def document_records(documents: DataFrame) -> DataFrame:
-    """One row per `record`, with its `source_file` and its place there, from 1, as `source_record`."""
+    """One row per `record`, with its `source_file` and its place in its document, from 1, as `source_record`."""
     records = documents.selectExpr("file AS source_file", "posexplode_outer(records) AS (place, record)")
     return records.where("place IS NOT NULL").selectExpr("source_file", "place + 1 AS source_record", "record")
 
@@ -27,7 +27,7 @@ def document_records(documents: DataFrame) -> DataFrame:
 def _keys_in_first_seen_order(records: DataFrame) -> list[str]:
     layouts = records.groupBy(F.map_keys("record").alias("keys")).agg(F.min(F.struct(*PROVENANCE)).alias("seen"))
     keys = layouts.selectExpr("seen", "posexplode(keys) AS (place, key)").groupBy("key")
-    ordered = keys.agg(*named(first="min(struct(seen, place))")).orderBy("first").limit(MAX_COLUMNS + 1)
+    ordered = keys.agg(*named(first="min(struct(seen, place))")).orderBy("first", "key").limit(MAX_COLUMNS + 1)
     found = [row["key"] for row in ordered.collect()]
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The records have more than {MAX_COLUMNS} different keys, which is too many for a CSV table")

@@ -28,4 +28,5 @@ class PositionStore:
         self._table.insert_new(delivery, first.withColumn("utc_day", F.to_date("ts")), POSITION_KEY)
 
     def read(self) -> DataFrame:
+        """Every position, with the `source` that it came from."""
         return self._table.read().select(*POSITION_TYPES, "source")

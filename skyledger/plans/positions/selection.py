@@ -56,6 +56,7 @@ def filter_attributes(positions: DataFrame, **allowed: Sequence[str] | None) ->
 
 
 def cleaned_route() -> dict[str, Column]:
+    """A row's `origin` and `dest` in comparable form."""
     return {"origin": cleaned("origin"), "dest": cleaned("dest")}
 
 

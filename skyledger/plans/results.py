@@ -17,5 +17,6 @@ class JobResult:
 
 
 def finished(job: str, table: DataFrame, **figures: float) -> JobResult:
+    """Log the figures of a job and hand them back with its table."""
     log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
     return JobResult(table, figures)

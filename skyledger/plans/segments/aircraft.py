@@ -41,6 +41,7 @@ def decode_aircraft(segments: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 
 def with_recovered_code(df: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Add `recovered_code`: the code last listed for the row's `description`, or null."""
     return lookup(df, codes_by_description(aircraft), {"description_key": description_key("description")})
 
 

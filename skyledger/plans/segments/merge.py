@@ -48,6 +48,7 @@ def hub_summary_options(carrier: str = HOME_CARRIER, hubs: Sequence[str] = HUBS)
 
 
 def filter_carrier(df: DataFrame, carrier: str) -> DataFrame:
+    """Keep one carrier's rows, whatever their case and padding."""
     return df.where(cleaned("unique_carrier") == clean_value(carrier))
 
 
@@ -59,6 +60,7 @@ def filter_endpoints(df: DataFrame, airports: Sequence[str], strip: bool = True)
 
 
 def project_minimal(df: DataFrame, *extra: str) -> DataFrame:
+    """Keep the summary key, which must be there, and the `extra` columns."""
     require_columns(df, SUMMARY_KEY, "the segments")
     return df.select(*SUMMARY_KEY, *extra)
 

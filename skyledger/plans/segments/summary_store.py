@@ -52,4 +52,5 @@ class SummaryStore:
         return rejected
 
     def read(self) -> DataFrame:
+        """The summary, with the file that added each row; null for the starting rows."""
         return self._table.read().drop("delivery")

@@ -25,6 +25,7 @@ _PIECE = r"part-[^/]*\.txt"
 
 
 def by_id(files: Files) -> dict:
+    """The given paths under their own ids, or numbered from 1."""
     if isinstance(files, str):
         return {1: files}
     return dict(files) if isinstance(files, Mapping) else dict(enumerate(files, start=1))

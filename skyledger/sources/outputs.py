@@ -25,6 +25,7 @@ def replace_output(df: DataFrame, path: str, file_format: str, **options: str |
 
 
 def write_parquet(df: DataFrame, path: str) -> int:
+    """Replace `path` with a Parquet table and return its number of rows."""
     return replace_output(df, path, "parquet")
 
 

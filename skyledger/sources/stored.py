@@ -17,7 +17,7 @@ from skyledger.runtime.scratch import checkpointed_with
 
 @dataclass(frozen=True)
 class StoredTable:
-    """`schema` is DDL that includes the partition columns."""
+    """A table at `path`. `schema` is DDL and includes the partition columns."""
 
     spark: SparkSession
     path: str
@@ -28,7 +28,7 @@ class StoredTable:
         """The whole table, or only the partitions that `touched_by` named. A new table is empty."""
         make_folder(self.spark, self.path)
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return stored if partitions is None else stored.where(F.expr(self._partition_name()).isin(*partitions))
+        return stored if partitions is None else self._within(stored, partitions)
 
     def touched_by(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, checkpointed, and the names of the partitions that they fall in."""
@@ -43,7 +43,11 @@ class StoredTable:
         return self.schema
 
     def _partition_name(self) -> str:
-        return f"concat_ws('/', {', '.join(f'string({name})' for name in self.partition_by) or 'NULL'})"
+        values = ", ".join(f"string({name})" for name in self.partition_by)
+        return f"concat_ws('/', {values})"
+
+    def _within(self, stored: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        return stored.where(F.expr(self._partition_name()).isin(*partitions))
 
 
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -65,13 +69,18 @@ class InsertOnlyTable(StoredTable):
     """A table whose rows never change. Reading it also gives the `delivery` that brought each row."""
 
     def append(self, delivery: str, rows: DataFrame) -> None:
+        """Add all of the rows. A repeat of the delivery replaces them."""
         append_delivery(rows, self.path, delivery, self.partition_by)
 
     def insert_new(self, delivery: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows, unique on `keys`, whose key no other delivery brought. The key must fix the partition."""
-        rows, partitions = self.touched_by(rows)
-        known = self.read(partitions).where(F.col("delivery") != delivery).select(*keys)
-        self.append(delivery, lookup(rows, known, keys, "anti"))
+        stored = self.read()
+        if stored.inputFiles():
+            if self.partition_by:
+                rows, partitions = self.touched_by(rows)
+                stored = self._within(stored, partitions)
+            rows = lookup(rows, stored.where(F.col("delivery") != delivery).select(*keys), keys, "anti")
+        self.append(delivery, rows)
 
     def _stored_schema(self) -> str:
         return f"{self.schema}, delivery string"
@@ -85,7 +94,7 @@ class MergeTable(StoredTable):
     """
 
     def load(self, delivery: str, rows: DataFrame) -> None:
-        """Write the first content of the table. It does not depend on stored rows, so it needs no staging."""
+        """Write, once, partitions that do not depend on the stored rows, such as the table's first content."""
         if not exists(self.spark, self._applied(delivery)):
             self.replace_partitions(rows)
             touch(self.spark, self._applied(delivery))

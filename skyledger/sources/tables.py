@@ -45,6 +45,7 @@ def spread(scan: DataFrame, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
+    """One feed of a lake, as it was delivered."""
     path = table_path(lake, name)
     table = read_parquet(spark, path)
     return spread(table, path) if name in _TEXT_FEEDS else table

@@ -14,6 +14,7 @@ Period = Literal["day", "week", "month"]
 
 
 def period_start(time: ColumnOrName, period: Period) -> Column:
+    """The first day of the period that a date or time falls in."""
     return F.to_date(time) if period == "day" else F.trunc(time, period)
 
 
@@ -36,6 +37,7 @@ class StreamJob(ABC):
         """The result so far."""
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start the job with a trigger such as `processingTime="1 minute"`."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
