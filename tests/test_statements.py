@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -30,9 +32,19 @@ def check(spark, name, lake):
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_lake, name):
-    check(spark, name, awkward_lake)
+class TestOnAwkwardData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, awkward_lake):
+        """Small jobs spend their time on planning, which takes one core, so the selected ones run side by side."""
+        selected = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        with ThreadPoolExecutor(6) as pool:
+            yield {name: pool.submit(check, spark, name, awkward_lake) for name in selected}
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_job(self, checks, name):
+        checks[name].result()
 
 
 @pytest.mark.parametrize("name", ALSO_ON_MORE_DATA)
