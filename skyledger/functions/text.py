@@ -54,7 +54,7 @@ def zero_padded(text: ColumnOrName, width: int) -> Column:
 @reusable
 def aircraft_code(text: ColumnOrName) -> Column:
     """The digits of an aircraft code, padded: `A-61` is `061`, `614.0` is `6140`, and none at all is `000`."""
-    digits = F.regexp_replace(F.coalesce(text, F.lit("")), "[^0-9]", "")
+    digits = F.regexp_replace(F.coalesce(column(text).cast("string"), F.lit("")), "[^0-9]", "")
     return zero_padded(digits, AIRCRAFT_CODE_WIDTH)
 
 

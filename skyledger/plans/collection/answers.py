@@ -27,7 +27,8 @@ def recorded_service(responses: DataFrame) -> Service:
     in_order = Window.partitionBy(*REQUEST_KEY).orderBy("response_id")
     calls = first_rows(responses, REQUEST_KEY, ["response_id"], 2, "call_no")
     made = calls.withColumn("retried", F.first("status").over(in_order) == RATE_LIMITED).where("call_no = 1 OR retried")
-    final = keep_last(made, REQUEST_KEY, ["call_no"])
+    # JSON compresses so well that Spark would take far too large a log for small enough to broadcast.
+    final = keep_last(made, REQUEST_KEY, ["call_no"]).hint("merge")
 
     def answer(requests: DataFrame) -> DataFrame:
         answered = requests.select(*REQUEST_KEY).join(final, list(REQUEST_KEY), "left")

@@ -7,8 +7,8 @@ from skyledger.functions.base import named
 from skyledger.functions.documents import csv_fields
 from skyledger.functions.text import whole_number
 from skyledger.functions.times import flight_date, padded_clock
-from skyledger.operators.columns import require_columns, without_non_finite
-from skyledger.operators.lookup import lookup
+from skyledger.operators.columns import conform_columns, require_columns, without_non_finite
+from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.sources.lines import Files, read_lines
 from skyledger.sources.tables import read_parquet, sole_table, spread
 
@@ -44,9 +44,8 @@ def record_lines(lines: DataFrame) -> DataFrame:
             glued=F.regexp_extract(F.concat("top", "below"), GLUED_RECORD, 1),
         ),
     )
-    # There is one short row per file, and the list of files is in memory already.
     return (
-        lookup(lines, F.broadcast(headers), ["file_id"])
+        lookup(lines, computed_for_lookup(headers), ["file_id"])
         .where("IF(line_no = header_end, glued != '', line_no > header_end)")
         .selectExpr(
             "file_id",
@@ -80,4 +79,4 @@ def read_flight_inputs(spark: SparkSession, inputs: Files) -> DataFrame:
     table = sole_table(inputs)
     if table is None:
         return read_flight_files(spark, inputs)
-    return tidy_records(spread(read_parquet(spark, table), table))
+    return tidy_records(conform_columns(spread(read_parquet(spark, table), table), {}))

@@ -46,4 +46,5 @@ def _seasonal_factors(history: DataFrame) -> DataFrame:
         {"ratio": F.col("passengers") / F.median("passengers").over(route), "months": F.count("*").over(route)}
     )
     seasoned = relative.where(f"months >= {SEASON_MIN_MONTHS}")
-    return seasoned.groupBy("month_num").agg(*named(season="percentile_approx(ratio, 0.5)"))
+    # Rounded and clipped ratios have few distinct values, so the exact median needs only a small histogram.
+    return seasoned.groupBy("month_num").agg(*named(season="median(greatest(0.1D, least(round(ratio, 3), 10D)))"))

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach."""
 
 import contextlib
+import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
@@ -55,14 +56,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def unused_path(parent: str, label: str) -> str:
+    """A path in `parent` that nothing else has: the label, a hyphen and a random id."""
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 @contextlib.contextmanager
-def working_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """Make a folder and remove it when the block succeeds. One that was there before is used, but stays."""
-    system, location = _locate(spark, path)
-    made_here = not system.exists(location) and system.mkdirs(location)
-    yield path
-    if made_here:
-        system.delete(location, True)
+def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder in `parent`, named by `unused_path`, and remove that folder when the block succeeds."""
+    folder = unused_path(parent, label)
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    yield folder
+    system.delete(location, True)
 
 
 def require_inputs(spark: SparkSession, paths: Iterable[str]) -> None:

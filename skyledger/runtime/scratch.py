@@ -4,14 +4,13 @@ import atexit
 import contextlib
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.runtime.files import working_folder
+from skyledger.runtime.files import unused_path, working_folder
 from skyledger.runtime.measures import measured
 
 _open_space: ContextVar[str | None] = ContextVar("scratch space", default=None)
@@ -39,13 +38,13 @@ def _single_machine_folder(master: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder. What is written there stays, unless a `scratch_space` is open."""
-    return f"{_open_space.get() or shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return unused_path(_open_space.get() or shared_folder(spark), label)
 
 
 @contextlib.contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Put the block's scratch paths in a new folder that is removed when it succeeds. Use the results inside it."""
-    with working_folder(spark, scratch_path(spark, "run")) as folder:
+    with working_folder(spark, shared_folder(spark), "run") as folder:
         opened = _open_space.set(folder)
         try:
             yield

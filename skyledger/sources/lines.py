@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import ColumnOrName, named
 from skyledger.operators.columns import union_by_name
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.runtime.files import entries, full_uri, is_folder, require_inputs
 from skyledger.runtime.scratch import checkpointed
 
@@ -80,8 +80,7 @@ def read_lines(spark: SparkSession, files: Files) -> DataFrame:
     filled = scan.where("line != ''").withColumn("filled_place", F.monotonically_increasing_id())
     every_line = union_by_name([filled, scan.where("line = ''")])
     shifts = _split_shifts(every_line, spark.createDataFrame(pa.Table.from_pylist(listing)))
-    # There is one shift per split, and Spark already holds the list of splits in memory.
-    return lookup(filled, F.broadcast(shifts), ["uri", "split"]).selectExpr(
+    return lookup(filled, computed_for_lookup(shifts), ["uri", "split"]).selectExpr(
         "file_id", "line_place + line_shift AS line_no", "filled_place + filled_shift AS filled_no", "line"
     )
 

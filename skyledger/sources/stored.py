@@ -111,22 +111,23 @@ class MergeTable(StoredTable):
         partitions = sorted({*touched, *also})
         if partitions and not exists(self.spark, self._applied(delivery)):
             merged = combine(self.read(partitions).unionByName(changes, allowMissingColumns=True))
-            with working_folder(self.spark, self._staged(delivery)) as staged:
-                merged.write.mode("overwrite").parquet(staged)
-                self._publish(delivery)
+            with working_folder(self.spark, self._staging(), delivery) as staged:
+                merged.write.parquet(f"{staged}/rows")
+                self._publish(delivery, staged)
         return partitions
 
     def _finish_stopped_merges(self) -> None:
-        make_folder(self.spark, self._staged(""))
-        for delivery in entries(self.spark, self._staged("")):
-            if exists(self.spark, f"{self._staged(delivery)}/_SUCCESS"):
-                self._publish(delivery)
+        make_folder(self.spark, self._staging())
+        for name in entries(self.spark, self._staging()):
+            staged, (delivery, _) = f"{self._staging()}/{name}", name.rsplit("-", 1)
+            if exists(self.spark, f"{staged}/rows/_SUCCESS"):
+                self._publish(delivery, staged)
 
-    def _publish(self, delivery: str) -> None:
-        self.load(delivery, self.spark.read.schema(self.schema).parquet(self._staged(delivery)))
+    def _publish(self, delivery: str, staged: str) -> None:
+        self.load(delivery, self.spark.read.schema(self.schema).parquet(f"{staged}/rows"))
 
-    def _staged(self, delivery: str) -> str:
-        return f"{self.path}/_deliveries/staged/{delivery}"
+    def _staging(self) -> str:
+        return f"{self.path}/_deliveries/staged"
 
     def _applied(self, delivery: str) -> str:
         return f"{self.path}/_deliveries/applied/{delivery}"

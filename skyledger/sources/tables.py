@@ -8,8 +8,8 @@ from skyledger.runtime.files import require_inputs, size_in_bytes
 from skyledger.sources.csv_files import read_csv, with_source_order
 from skyledger.sources.lines import Files, by_id
 
-# The feeds whose times are text.
-_TEXT_FEEDS = ("flights", "weather")
+# The feeds whose text is parsed before any shuffle.
+_TEXT_FEEDS = ("flights", "weather", "position_files")
 _SMALLEST_SHARE_BYTES = 128 * 1024
 # Spark gives a task no less than this much of a file.
 _OWN_TASK_BYTES = 4 * 1024 * 1024
@@ -31,7 +31,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def spread(scan: DataFrame, path: str) -> DataFrame:
     """Deal a small input out to idle cores by its first column; an input that can fill them is left alone.
 
-    A small file is scanned by one task, and reading its dates and clocks costs many times more than moving its rows.
+    A small file is scanned by one task, and parsing its text costs many times more than moving its rows.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism

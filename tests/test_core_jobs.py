@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ import pytest
 from skyledger.cli import main
 from skyledger.operators.columns import MissingColumnsError
 from skyledger.plans.flights.enrich import run_enrichment
+from skyledger.plans.flights.extracts import FLIGHT_SCHEMA
 from skyledger.plans.segments.merge import MergeOptions, run_merge
 from skyledger.plans.weather.attach import run_attachment
 from skyledger.plans.weather.hub_chain import run_hub_chain
@@ -197,6 +199,21 @@ def test_the_chain_takes_another_carrier_and_checks_inputs_first(spark, files, w
     assert written_lines(files.output) == before
 
 
+def test_the_chain_takes_parquet_whose_columns_are_typed_already(spark, table, files, tmp_path):
+    def parquet(name, schema, row):
+        table(schema, [row]).write.parquet(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    filing = "carrier string, origin string, dest string, year int, month int, aircraft_type int"
+    segments = parquet("s.parquet", filing, ("AA", "DFW", "LAX", 2023, 1, 7))
+    numeric_clocks = FLIGHT_SCHEMA.replace("_time string", "_time double")
+    flights = parquet("f.parquet", numeric_clocks, (date(2023, 1, 1), "AA", 1, "DFW", "LAX", 730.0, 726.0))
+    report = ("DFW", datetime(2023, 1, 1, 7, 31), 41)
+    weather = parquet("w.parquet", "station string, valid timestamp_ntz, temp int", report)
+    result = run_hub_chain(spark, [segments], files.aircraft, [flights], weather, files.output)
+    assert rows_of(result.table, "dep_time", "aircraft_type", "dep_temp") == [("0726", "007", 41)]
+
+
 def test_bucketing_counts_the_rows_it_drops(spark, files):
     assert run_bucketing(spark, files.weather, files.output).figures == {"buckets": 6, "dropped": 1}
 

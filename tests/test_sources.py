@@ -115,9 +115,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_only_a_folder_made_for_the_block_is_removed(spark, tmp_path):
-    with working_folder(spark, str(tmp_path)), working_folder(spark, str(tmp_path / "new")):
-        assert (tmp_path / "new").exists()
-    assert tmp_path.exists() and not (tmp_path / "new").exists()
+    (tmp_path / "work").mkdir()
+    with working_folder(spark, str(tmp_path), "work") as folder:
+        assert Path(folder).is_dir()
+    assert list(tmp_path.iterdir()) == [tmp_path / "work"]
 
 
 def test_an_insert_only_table_takes_each_key_once(spark, table, tmp_path):
