@@ -37,9 +37,10 @@ def page_rank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
     flows = checkpointed(flows.selectExpr("struct(source AS node) AS giver", receivers, "share", "restart"))
 
     scores = flows.groupBy("key").agg(*named(score="sum(restart)"))
-    received = F.sum(F.col("restart") * (1 - damping) + F.expr("score * share") * damping).alias("score")
+    # The pool has no score if there are no dead ends, but its links still bring every node its restart.
+    received = F.sum(F.col("restart") * (1 - damping) + F.expr("coalesce(score, 0) * share") * damping).alias("score")
     for done in range(1, iterations + 1):
-        scores = flows.join(scores.toDF("giver", "score"), "giver").groupBy("key").agg(received)
+        scores = flows.join(scores.toDF("giver", "score"), "giver", "left").groupBy("key").agg(received)
         if done % _RANK_STEPS_PER_CHECKPOINT == 0:
             scores = checkpointed(scores)
     return nodes.join(scores.select("key.node", "score"), "node").select("node", "score", "out_links")

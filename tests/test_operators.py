@@ -216,17 +216,18 @@ def test_nearest_places_anywhere_on_the_globe(table, chance):
     ]
 
 
-def test_page_rank_with_dead_ends_and_unreached_nodes(table):
-    links = [(0, 1, 5), (0, 2, 1), (1, 2, 2), (2, 1, 1), (2, 3, 4)]
+@pytest.mark.parametrize("way_out", [[], [(3, 1, 2)]], ids=["a dead end", "no dead end"])
+def test_page_rank_with_an_unreached_node(table, way_out):
+    links = [(0, 1, 5), (0, 2, 1), (1, 2, 2), (2, 1, 1), (2, 3, 4), *way_out]
     moves = np.zeros((4, 4))
     for source, target, weight in links:
         moves[source, target] = weight
-    moves[3] = 1
+    moves[moves.sum(axis=1) == 0] = 1
     scores = np.full(4, 0.25)
     for _ in range(6):
         scores = 0.15 / 4 + 0.85 * scores @ (moves / moves.sum(axis=1, keepdims=True))
     ranked = rows_of(graphs.page_rank(table("source int, target int, weight bigint", links), 0.85, 6))
-    assert ranked == [(node, pytest.approx(scores[node]), out) for node, out in enumerate([2, 1, 2, 0])]
+    assert ranked == [(node, pytest.approx(scores[node]), out) for node, out in enumerate([2, 1, 2, len(way_out)])]
 
 
 def test_a_long_chain_is_one_component(table):
