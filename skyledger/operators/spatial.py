@@ -48,8 +48,10 @@ def with_nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:
     packed = places.select(F.struct("code", "lat", "lon", *vector).alias("place"))
     candidates = _candidates(checkpointed(occupied), packed)
     shortlists = candidates.groupBy("row", "col").agg(*named(_places="collect_list(place)"))
-    # The straight line through the globe ranks places as the great circle does, without trigonometry.
-    chord = " + ".join(f"(p.{axis} - _own.{axis}) * (p.{axis} - _own.{axis})" for axis in "xyz")
+    # The straight line through the globe ranks places as the great circle does, without trigonometry. It is rounded to
+    # micrometres, so that floating-point noise does not decide between places that are equally far.
+    squares = " + ".join(f"(p.{axis} - _own.{axis}) * (p.{axis} - _own.{axis})" for axis in "xyz")
+    chord = f"rint(sqrt({squares}) * 1e12)"
     nearest = F.expr(f"array_min(transform(_places, p -> struct({chord} AS chord, p AS place))).place")
     shortlisted = lookup(points, computed_for_lookup(shortlists), own_cell).withColumn("_own", F.struct(*vector))
     return shortlisted.withColumn("nearest", nearest).drop("_places", "_own")

@@ -216,6 +216,12 @@ def test_nearest_places_anywhere_on_the_globe(table, chance):
     ]
 
 
+def test_equally_far_places_are_decided_by_code(table):
+    on_the_equator = table("code string, lat double, lon double", [(f"P{lon:03}", 0.0, lon) for lon in range(1, 180)])
+    poles = table("lat double, lon double", [(90.0, 170.0), (-90.0, -20.0)])
+    assert rows_of(with_nearest_place(poles, on_the_equator), "nearest.code") == [("P001",), ("P001",)]
+
+
 @pytest.mark.parametrize("way_out", [[], [(3, 1, 2)]], ids=["a dead end", "no dead end"])
 def test_page_rank_with_an_unreached_node(table, way_out):
     links = [(0, 1, 5), (0, 2, 1), (1, 2, 2), (2, 1, 1), (2, 3, 4), *way_out]
