@@ -50,6 +50,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = _locate(spark, path)
+    with contextlib.closing(system.create(location)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):
