@@ -1,15 +1,19 @@
 """The corpus operators over a lake's `documents`, `labels` and `embeddings`, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.llm.byte_bpe import ByteCodec
+from skyledger.llm.katz import KatzModel
+from skyledger.llm.licenses import scan_licenses
+from skyledger.llm.line_dedup import dedupe_lines
 from skyledger.llm.packing import cut_into_pieces, pack_pieces
 from skyledger.llm.simhash import near_duplicate_groups
 from skyledger.llm.token_counts import with_token_counts
 from skyledger.llm.top_k import quantized, top_k
 from skyledger.llm.vocabularies import tokenizer_file
+from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -41,6 +45,26 @@ def byte_bpe_round_trip(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, lake: str) -> DataFrame:
+    """Each document without the lines that occur earlier in the corpus, exactly or nearly, and which those were."""
+    cleaned = dedupe_lines(read_table(spark, lake, "documents").select("doc_id", "text"))
+    return cleaned.selectExpr("doc_id", "text", "n_lines", "size(removed_lines) AS n_removed", "removed_lines")
+
+
+def license_report(spark: SparkSession, lake: str) -> DataFrame:
+    """Each document's licences: those that it names outright (the base), and all whose notices it resembles."""
+    return scan_licenses(read_table(spark, lake, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_places AS n_base",
+        "first_word",
+        "last_word",
+        "array_join(verbatim_labels, ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def packed_sequences(spark: SparkSession, lake: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return sequence_layout(read_table(spark, lake, "documents"))
@@ -52,6 +76,15 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, lake: str) -> DataFrame:
+    """Each document's probability under a Katz model of word pairs, which nine tenths of the documents train."""
+    docs, held_out = read_table(spark, lake, "documents"), _held_out(one_in=10)
+    model = KatzModel.fit(docs, scratch_path(spark, "katz-model"), order=2, training=~held_out)
+    added = {"held_out": held_out, "train_tokens": F.lit(model.parameters.tokens).cast("long")}
+    scores = model.score().withColumns(added)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def simhash_groups(spark: SparkSession, lake: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among the documents that are linked to it at two bits or fewer."""
     groups = near_duplicate_groups(read_table(spark, lake, "documents"))
@@ -62,3 +95,8 @@ def nearest_vectors(spark: SparkSession, lake: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
     vectors = quantized(read_table(spark, lake, "embeddings"), scale=64)
     return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def _held_out(one_in: int) -> Column:
+    """A fixed share of the ids, kept from training so that a model can be judged on them. A null id is not among them."""
+    return F.expr(f"crc32(string(doc_id)) % {one_in} <=> 0")

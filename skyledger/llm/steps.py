@@ -46,6 +46,14 @@ def settled_with(df: DataFrame, measure: str) -> tuple[DataFrame, Any]:
         return checkpointed_with(df, measure)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table, whose rows may be megabytes each, to a new Parquet folder, free its shuffles and read it back."""
+    options = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+    with shuffles_released(df.sparkSession):
+        df.write.options(**options).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Every `node` that a (`source`, `target`) link touches, and a `component` that names one node of its group."""
     with shuffles_released(links.sparkSession):
