@@ -70,12 +70,12 @@ def lowered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class Segments:
     """Texts cut into short segments, so that work is done once per `distinct` segment and then spread over the texts.
 
-    `cuts` maps the texts' bytes to a mask of those that begin a segment.
+    `cuts` maps the texts' `flat_bytes` to a mask of the bytes that begin a segment.
     """
 
-    def __init__(self, texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]):
+    def __init__(self, texts: pa.Array, cuts: Callable[[np.ndarray, np.ndarray], np.ndarray]):
         data, offsets = flat_bytes(texts)
-        begins = np.append(cuts(data), True)
+        begins = np.append(cuts(data, offsets), True)
         begins[offsets] = True
         edges = np.flatnonzero(begins)
         encoded = from_bytes(data, edges, pa.string()).dictionary_encode()

@@ -27,11 +27,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def word_cuts(data: np.ndarray) -> np.ndarray:
-    """Places that no token spans: before the last white space of a run, and before a stop or comma after a letter."""
+def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places that no token spans: before the white space that leads a word, and before a stop or comma after a letter."""
     kinds = _BYTE_CLASS[data]
     cuts = np.zeros(len(data), bool)
     cuts[:-1] = (kinds[:-1] == _SPACE) & (kinds[1:] > _MAYBE_SPACE)
+    cuts[offsets[offsets > 0] - 1] = False
     cuts[1:] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
     return cuts
 
