@@ -12,6 +12,7 @@ from skyledger.llm.packing import cut_into_pieces, pack_pieces
 from skyledger.llm.simhash import near_duplicate_groups
 from skyledger.llm.token_counts import with_token_counts
 from skyledger.llm.top_k import quantized, top_k
+from skyledger.llm.toxicity import THRESHOLD, ToxicityModel
 from skyledger.llm.vocabularies import tokenizer_file
 from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.tables import read_table
@@ -23,6 +24,18 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
 
+def toxicity_scores(spark: SparkSession, lake: str) -> DataFrame:
+    """Each document's chance of being toxic and the cues behind it. The labels of the held-out fifth are not learnt."""
+    docs = read_table(spark, lake, "documents")
+    verdict = named(held_out=_held_out(one_in=5), score="score", predicted=f"int(score >= {THRESHOLD})")
+    return toxicity_model(docs, lake).score(docs).select("doc_id", *verdict, "cues")
+
+
+def toxicity_model(docs: DataFrame, lake: str) -> ToxicityModel:
+    """A model of the given documents, from four fifths of the lake's labels."""
+    return ToxicityModel.fit(docs, read_table(docs.sparkSession, lake, "labels").where(~_held_out(one_in=5)))
+
+
 def token_counts(spark: SparkSession, lake: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a context of 2048."""
     counted = with_token_counts(read_table(spark, lake, "documents"), tokenizer_file(WORD_TOKENIZER))
