@@ -22,6 +22,7 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+NGRAM_ORDER = 2
 
 
 def toxicity_scores(spark: SparkSession, lake: str) -> DataFrame:
@@ -92,7 +93,7 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, lake: str) -> DataFrame:
     """Each document's probability under a Katz model of word pairs, which nine tenths of the documents train."""
     docs, held_out = read_table(spark, lake, "documents"), _held_out(one_in=10)
-    model = KatzModel.fit(docs, scratch_path(spark, "katz-model"), order=2, training=~held_out)
+    model = KatzModel.fit(docs, scratch_path(spark, "katz-model"), NGRAM_ORDER, training=~held_out)
     added = {"held_out": held_out, "train_tokens": F.lit(model.parameters.tokens).cast("long")}
     scores = model.score().withColumns(added)
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
