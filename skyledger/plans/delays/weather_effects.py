@@ -52,6 +52,9 @@ def delay_correlations(legs: DataFrame, buckets: DataFrame) -> DataFrame:
                 together="covar_pop(value, dep_delay)",
                 value_spread="var_pop(value)",
                 delay_spread="var_pop(dep_delay)",
+                # The variance of a constant is not exactly 0 once partial results have been merged.
+                value_varies="min(value) < max(value)",
+                delay_varies="min(dep_delay) < max(dep_delay)",
             )
         )
     )
@@ -59,8 +62,8 @@ def delay_correlations(legs: DataFrame, buckets: DataFrame) -> DataFrame:
         "origin",
         "measure",
         "pairs",
-        "try_divide(together, sqrt(value_spread * delay_spread)) AS correlation",
-        "try_divide(together, value_spread) AS slope",
+        "IF(value_varies AND delay_varies, try_divide(together, sqrt(value_spread * delay_spread)), NULL) AS correlation",
+        "IF(value_varies, IF(delay_varies, try_divide(together, value_spread), 0), NULL) AS slope",
     )
 
 
