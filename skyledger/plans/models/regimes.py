@@ -1,8 +1,6 @@
 """Typical kinds of weather, found by k-means."""
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -17,28 +15,19 @@ MEASURES = ("temp_f", "dew_f", "wind_kt", "visibility_mi")
 SEED = 1
 # Regimes are learnt from values clipped at this many standard deviations, so that none is spent on sensor spikes.
 CLIP = 4.0
-# If that leaves more than this share of the variance unexplained, the extremes matter and are left as they are.
-MAX_UNEXPLAINED = 0.42
 
 _FEATURES = {"warmth": "temp_f", "dryness": "temp_f - dew_f", "wind": "wind_kt", "clearness": "visibility_mi"}
 
 
-class _Fit(NamedTuple):
-    unexplained: float
-    centres: list[Sequence[float]]
-
-
 def with_regimes(buckets: DataFrame, count: int) -> DataFrame:
     """The buckets that have all `MEASURES`, each with its `regime`, numbered from 1 by falling size."""
     scaled = _standardised(buckets.dropna(subset=list(MEASURES)))
     points, distinct = in_fixed_order(scaled.groupBy(*_FEATURES).agg(*named(weight="count(*)")), list(_FEATURES))
     if not distinct:
         return scaled.select(*buckets.columns, F.lit(1).alias("regime"))
-    centres = points.select(*_FEATURES).collect() if distinct <= count else _k_means(points, count, CLIP)
-    fit = _completed(points, centres, count)
-    if fit.unexplained > MAX_UNEXPLAINED:
-        fit = min(fit, _completed(points, _k_means(points, count, math.inf), count))
-    return _with_nearest(scaled, fit.centres).select(*buckets.columns, F.expr("nearest.centre + 1 AS regime"))
+    centres = points.select(*_FEATURES).collect() if distinct <= count else _k_means(points, count)
+    placed = _with_nearest(scaled, _completed(points, centres, count))
+    return placed.select(*buckets.columns, F.expr("nearest.centre + 1 AS regime"))
 
 
 def regime_means(regimes: DataFrame) -> DataFrame:
@@ -57,19 +46,17 @@ def _standardised(rows: DataFrame) -> DataFrame:
     return rows.withColumns(scaled)
 
 
-def _k_means(points: DataFrame, count: int, clip: float) -> list[Sequence[float]]:
-    clipped = F.array(*(F.greatest(F.least(name, F.lit(clip)), F.lit(-clip)) for name in _FEATURES))
+def _k_means(points: DataFrame, count: int) -> list[Sequence[float]]:
+    clipped = F.array(*(F.greatest(F.least(name, F.lit(CLIP)), F.lit(-CLIP)) for name in _FEATURES))
     vectors = points.select(array_to_vector(clipped).alias("features"), "weight")
     model = KMeans(k=count, weightCol="weight", seed=SEED, tol=0.02).fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _completed(points: DataFrame, centres: list[Sequence[float]], wanted: int) -> _Fit:
+def _completed(points: DataFrame, centres: list[Sequence[float]], wanted: int) -> list[Sequence[float]]:
     """The centres, largest group first. One that attracts no point is moved to the point that is served worst."""
     totals = named(
         size="sum(weight)",
-        within="sum(weight * nearest.squared)",
-        overall=f"sum(weight * ({' + '.join(f'pow({name}, 2)' for name in _FEATURES)}))",
         worst=f"max(struct(nearest.squared, array({', '.join(_FEATURES)}) AS point))",
     )
     while True:
@@ -77,8 +64,7 @@ def _completed(points: DataFrame, centres: list[Sequence[float]], wanted: int) -
         centres = [centres[group["centre"]] for group in sorted(groups, key=lambda g: (-g["size"], g["centre"]))]
         squared, point = max(group["worst"] for group in groups)
         if len(centres) >= wanted or not squared:
-            within, overall = (sum(group[name] for group in groups) for name in ("within", "overall"))
-            return _Fit(within / overall if overall else 0.0, centres)
+            return centres
         centres.append(point)
 
 
