@@ -58,7 +58,8 @@ def track_shapes(fixes: DataFrame, airports: DataFrame) -> DataFrame:
 def with_corridors(shapes: DataFrame) -> DataFrame:
     """Add the nearest `corridor`, numbered from the route's busiest, its `corridor_bow_nm` and `off_corridor_nm`.
 
-    They are null for a track whose airports are unknown or that was not seen between them.
+    `basis` says how the corridor was found. It is `measured`, or `assumed` to be the route's main one for a track that
+    was not seen between its airports. A track with an `unknown route` has none.
     """
     last_bin = round(1 / BIN_SHARE)
     bin_of_bow = f"greatest(-{last_bin}, least(round(bow_nm / route_nm / {BIN_SHARE}), {last_bin}))"
@@ -70,8 +71,14 @@ def with_corridors(shapes: DataFrame) -> DataFrame:
     )
     nearest = "array_min(transform(corridors, (c, i) -> struct(abs(bow_nm - c.bow) AS off, i + 1 AS corridor, c.bow)))"
     assigned = lookup(shapes, _corridors(bins), ROUTE).withColumn("own", F.expr(f"IF(bow_nm IS NULL, NULL, {nearest})"))
-    added = ("own.corridor", "own.bow AS corridor_bow_nm", "own.off AS off_corridor_nm")
-    return assigned.selectExpr(*shapes.columns, *added)
+    known = "origin IS NOT NULL AND dest IS NOT NULL"
+    return assigned.selectExpr(
+        *shapes.columns,
+        f"IF({known}, coalesce(own.corridor, 1), NULL) AS corridor",
+        "coalesce(own.bow, corridors[0].bow) AS corridor_bow_nm",
+        "own.off AS off_corridor_nm",
+        f"CASE WHEN own IS NOT NULL THEN 'measured' WHEN {known} THEN 'assumed' ELSE 'unknown route' END AS basis",
+    )
 
 
 def _corridors(bins: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def tracks(table):
     ]
     fixes[5] = (*fixes[5][:2], 20.0, *fixes[5][3:])
     fixes += [*flown("detour", 150), *flown("low", 40, top_alt=12000), *flown("slow", 40, minutes_per_fix=25)]
-    fixes += flown("lost", 40, dest=None)
+    fixes += [*flown("lost", 40, dest=None), next(flown("glimpsed", 40))]
     schema = "track_id string, ts timestamp_ntz, lat double, lon double, alt int, origin string, dest string"
     airports = table("code string, lat double, lon double", [("WEST", 0.0, 0.0), ("EAST", 0.0, 10.0)])
     return with_corridors(track_shapes(table(schema, fixes), airports))
@@ -46,8 +46,13 @@ def test_planted_corridors_are_found_in_order_of_use_despite_a_jump(tracks):
     assert found["detour"][0] == 1 and found["lost"] == (None, None)
 
 
+def test_a_track_that_was_not_seen_under_way_is_given_the_main_corridor(tracks):
+    unmeasured = rows_of(tracks.where("basis != 'measured'"), "track_id", "corridor", "off_corridor_nm", "basis")
+    assert unmeasured == [("glimpsed", 1, None, "assumed"), ("lost", None, None, "unknown route")]
+
+
 def test_only_the_planted_oddities_are_unusual(tracks):
-    unusual = score_tracks(tracks).where("unusual")
+    unusual = score_tracks(tracks.where("track_id != 'glimpsed'")).where("unusual")
     assert rows_of(unusual, "track_id", "reason") == [("detour", "path"), ("low", "height"), ("slow", "duration")]
 
 
