@@ -1,4 +1,4 @@
-"""Counting the points in a range that also reach a threshold, without joining ranges to points."""
+"""Counting the points in a range or a box, without joining ranges to points."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.operators.columns import union_by_name
+from skyledger.operators.dedupe import first_rows
 
 
 def count_in_range(ranges: DataFrame, points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
@@ -19,25 +20,8 @@ def count_in_range(ranges: DataFrame, points: DataFrame, keys: Sequence[str], wi
     in one block of each size. Within a block, one sort by `y` answers every threshold. The work is thus about
     log2(width) rows per range and point, however many points each range holds.
     """
-    levels = F.expr(f"explode(sequence(0, {width.bit_length() - 1}))")
-    filed = (
-        points.groupBy(*keys, "x", "y")
-        .agg(*named(points="count(*)"))
-        .withColumn("level", levels)
-        .selectExpr(*keys, "level", "shiftright(x, level) AS block", "y", "points")
-    )
-    # At each level the range holds the whole blocks from `low` up to `high`; only an odd one at either end lacks the
-    # sibling with which it would form a block of the next level.
-    asked = (
-        ranges.select(*keys, "start", "threshold")
-        .distinct()
-        .withColumn("level", levels)
-        .selectExpr("*", "shiftright(start - 1, level) + 1 AS low", f"shiftright(start + {width}, level) AS high")
-        .where("low < high")
-        .withColumn("block", F.expr("explode(array(IF(low & 1 = 1, low, NULL), IF(high & 1 = 1, high - 1, NULL)))"))
-        .where("block IS NOT NULL")
-        .selectExpr(*keys, "level", "block", "threshold AS y", "start")
-    )
+    filed = _in_blocks(points.groupBy(*keys, "x", "y").agg(*named(points="count(*)")), width)
+    asked = _as_blocks(ranges.selectExpr(*keys, "start", "threshold AS y").distinct(), width)
     highest_first = Window.partitionBy(*keys, "level", "block").orderBy(F.desc("y"))
     whole_block = highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -47,3 +31,53 @@ def count_in_range(ranges: DataFrame, points: DataFrame, keys: Sequence[str], wi
         .groupBy(*keys, "start", F.col("y").alias("threshold"))
         .agg(*named(in_range="coalesce(sum(inside), 0)", reaching="coalesce(sum(IF(y IS NULL, 0, above)), 0)"))
     )
+
+
+def count_in_box(boxes: DataFrame, points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """For each distinct (`start`, `limit`) of a key, the key's points (`x`, `y`, `id`) in that box, if there are any.
+
+    Those have `x` among the `width` whole numbers from `start`, and `y` at most the limit. `inside` counts them and
+    `lowest` lists their two smallest ids. The method and its cost are those of `count_in_range`.
+    """
+    place = [*keys, "x", "y"]
+    weights = points.groupBy(*place).agg(*named(points="count(*)"))
+    ids = first_rows(points.select(*place, "id"), place, ["id"], 2, "rank").drop("rank")
+    filed = _in_blocks(union_by_name([weights, ids]), width)
+    asked = _as_blocks(boxes.selectExpr(*keys, "start", "limit AS y").distinct(), width)
+    # Points have no start, so they come before a box whose limit they just meet.
+    in_turn = Window.partitionBy(*keys, "level", "block").orderBy("y", "start")
+    before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    lowest = "slice(array_compact(array_sort(flatten(collect_list(array(first, second))))), 1, 2)"
+    return (
+        union_by_name([asked, filed])
+        .withColumns({"met": F.sum("points").over(before), "first": F.min("id").over(before)})
+        .withColumn("second", F.expr("min(CASE WHEN id > first THEN id WHEN id < first THEN first END)").over(before))
+        .where("start IS NOT NULL AND met > 0")
+        .groupBy(*keys, "start", F.col("y").alias("limit"))
+        .agg(*named(inside="sum(met)", lowest=lowest))
+    )
+
+
+def _with_levels(rows: DataFrame, width: int) -> DataFrame:
+    return rows.withColumn("level", F.expr(f"explode(sequence(0, {width.bit_length() - 1}))"))
+
+
+def _in_blocks(points: DataFrame, width: int) -> DataFrame:
+    """Each point in its one `block` of every `level`."""
+    return _with_levels(points, width).withColumn("block", F.expr("shiftright(x, level)")).drop("x")
+
+
+def _as_blocks(ranges: DataFrame, width: int) -> DataFrame:
+    """Each range as the few blocks that make it up.
+
+    At each level the range holds the whole blocks from `low` up to `high`; only an odd one at either end lacks the
+    sibling with which it would form a block of the next level.
+    """
+    return (
+        _with_levels(ranges, width)
+        .selectExpr("*", "shiftright(start - 1, level) + 1 AS low", f"shiftright(start + {width}, level) AS high")
+        .where("low < high")
+        .withColumn("block", F.expr("explode(array(IF(low & 1 = 1, low, NULL), IF(high & 1 = 1, high - 1, NULL)))"))
+        .where("block IS NOT NULL")
+        .drop("low", "high")
+    )

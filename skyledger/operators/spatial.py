@@ -13,27 +13,35 @@ from skyledger.runtime.scratch import checkpointed
 
 # A cell this many times the reach makes a point look into 1.5 cells per axis on average.
 _CELL_TO_REACH = 4
+# A cell that more points look into is shared among several tasks.
+_SEARCHERS_PER_SHARE = 256
 # Cell sizes in degrees for the nearest-place search. Each divides the one before.
 _SEARCH_CELLS = (32.0, 4.0, 0.5)
 
 
-def close_pairs(points: DataFrame, reach: Mapping[str, float]) -> DataFrame:
-    """Each point with every point, as the struct `other`, that is within reach on all the given axes; itself too.
+def close_pairs(points: DataFrame, reach: Mapping[str, float], others: DataFrame | None = None) -> DataFrame:
+    """Each point with every one of the `others`, as the struct `other`, that is within reach on all the given axes.
 
-    A point is compared only with the points of the cells that its own box overlaps.
+    The others default to the points themselves. A point is compared only with those in the cells that its own box
+    overlaps. The points that look into a busy cell are dealt into shares, each of which gets a copy of the cell.
     """
     cells = {f"_cell_{axis}": axis for axis in reach}
 
     def cell(axis: str, shift: float = 0) -> str:
         return f"floor(({axis} + {float(shift)}D) / {float(reach[axis] * _CELL_TO_REACH)}D)"
 
-    others = points.selectExpr("struct(*) AS other", *(f"{cell(axis)} AS {name}" for name, axis in cells.items()))
+    homes = (f"{cell(axis)} AS {name}" for name, axis in cells.items())
+    others = (points if others is None else others).selectExpr("struct(*) AS other", *homes)
     searching = points
     for name, axis in cells.items():
         overlapped = f"sequence({cell(axis, -reach[axis])}, {cell(axis, reach[axis])})"
         searching = searching.withColumn(name, F.expr(f"explode({overlapped})"))
     in_reach = " AND ".join(f"abs({axis} - other.{axis}) <= {float(limit)}D" for axis, limit in reach.items())
-    return searching.join(others, list(cells)).where(in_reach).drop(*cells)
+    busy = searching.groupBy(*cells).agg(*named(_shares=f"int(count(*) DIV {_SEARCHERS_PER_SHARE}) + 1"))
+    busy, shares = computed_for_lookup(busy.where("_shares > 1")), F.coalesce("_shares", F.lit(1))
+    searching = lookup(searching, busy, list(cells)).withColumn("_share", F.pmod(F.hash(*points.columns), shares))
+    others = lookup(others, busy, list(cells)).withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return searching.join(others, [*cells, "_share"]).where(in_reach).drop(*cells, "_share", "_shares")
 
 
 def with_nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.base import named
 from skyledger.functions.geo import EARTH_RADIUS_NM, distance_nm, unit_vector
 from skyledger.functions.text import cleaned
-from skyledger.functions.times import epoch_seconds
-from skyledger.operators.dedupe import first_rows, keep_first
+from skyledger.functions.times import as_instant
+from skyledger.operators.columns import union_by_name
 from skyledger.operators.lookup import computed_for_lookup, lookup
+from skyledger.operators.ranges import count_in_box
 from skyledger.operators.spatial import close_pairs, with_nearest_place
 from skyledger.plans.airports import airport_places, airport_zones, with_place
 from skyledger.plans.tracks.fixes import distance_to, with_adjacent_fixes
@@ -21,6 +22,11 @@ NEARBY_MIN_FEET = 10000
 NEARBY_SECONDS = 30
 NEARBY_FEET = 2000
 NEARBY_NM = 40
+# More fixes than this on one spot in one minute are counted by ranges instead of being paired. Both ways are exact.
+CROWD_FIXES = 16
+
+_NEARBY_MICROS = NEARBY_SECONDS * 10**6
+_REACH = {**dict.fromkeys("xyz", NEARBY_NM / EARTH_RADIUS_NM), "micros": _NEARBY_MICROS}
 
 
 def traffic_density(fixes: DataFrame) -> DataFrame:
@@ -32,50 +38,74 @@ def traffic_density(fixes: DataFrame) -> DataFrame:
     return fixes.where("alt > 0").groupBy(*cell).agg(*totals)
 
 
-def close_encounters(fixes: DataFrame) -> DataFrame:
-    """The fixes at altitude that had other aircraft close by, with how many and which was the nearest."""
-    members = _with_sites(fixes.where(f"alt >= {NEARBY_MIN_FEET}"))
-    axes = unit_vector()
-    sites = keep_first(members, ["site"], ["position_id"], size="count(*)")
-    sites = checkpointed(sites.withColumns({**axes, "second": epoch_seconds("ts")}))
-    reach = {**dict.fromkeys(axes, NEARBY_NM / EARTH_RADIUS_NM), "second": NEARBY_SECONDS, "alt": NEARBY_FEET}
-    # A crowd is its own neighbour, less the member that is asking; its nearest is the fix that was left out of it.
-    around = (
-        close_pairs(sites, reach)
-        .where(f"abs(ts - other.ts) <= INTERVAL {NEARBY_SECONDS} SECONDS AND (track_id != other.track_id OR size > 1)")
-        .withColumns({"nm": distance_to("other"), "own": F.expr("site = other.site")})
-        .where(f"nm <= {NEARBY_NM}")
-        .groupBy("site", "other.repeating_track")
-        .agg(
-            *named(
-                fixes="sum(other.size - int(own))",
-                nearest="min(IF(own, NULL, struct(nm, other.position_id, other.track_id)))",
-            )
-        )
-        .groupBy("site")
-        .agg(*named(neighbours="sum(IF(repeating_track IS NULL, fixes, 1))", nearest="min(nearest)"))
-    )
-    return lookup(members, around, ["site"], "inner").selectExpr(
-        *("position_id", "track_id", "ts", "neighbours"),
-        "nearest.track_id AS nearest_track_id",
-        "nearest.nm AS nearest_nm",
+def close_encounters(fixes: DataFrame, crowd_fixes: int = CROWD_FIXES) -> DataFrame:
+    """The fixes at altitude that had other aircraft close by, with how many and which was the nearest.
+
+    Faulty receivers put crowds of aircraft on one spot, such as (0, 0), at all heights. A crowd is never paired up.
+    """
+    marked = _marked(fixes.where(f"alt >= {NEARBY_MIN_FEET}"))
+    spot = ["lat", "lon", "middle", "repeating_track"]
+    spots = marked.where("repeating_track IS NULL").groupBy(*spot).agg(*named(crowd="min(position_id)", n="count(*)"))
+    crowds = computed_for_lookup(spots.where(F.col("n") > crowd_fixes).drop("n"))
+    placed = lookup(marked, crowds, spot)
+    met = [_met_singly(marked, placed.where("crowd IS NULL")), _met_in_crowds(placed, crowds)]
+    return (
+        union_by_name(met)
+        .groupBy("position_id", "track_id", "ts", "met_track")
+        .agg(*named(fixes="sum(fixes)", nearest="min(struct(nm, nearest_id, nearest_track_id))"))
+        .groupBy("position_id", "track_id", "ts")
+        .agg(*named(neighbours="sum(IF(met_track IS NULL, fixes, 1))", nearest="min(nearest)"))
+        .selectExpr("* EXCEPT (nearest)", "nearest.nearest_track_id", "nearest.nm AS nearest_nm")
     )
 
 
-def _with_sites(fixes: DataFrame) -> DataFrame:
-    """Give each fix a `site`, which a crowd of fixes on one spot shares, so that the crowd is not paired up.
+def _marked(fixes: DataFrame) -> DataFrame:
+    """Add a fix's place on the unit sphere, its time in `micros`, and the `middle` of its minute.
 
-    Crowds are real: faulty receivers put many aircraft at (0, 0). Their members can be counted by adding up, unless a
-    track has a second fix soon enough to be met twice; such fixes name their `repeating_track` and join no crowd.
-    The first fix on a spot is a site of its own, so that every fix finds its nearest neighbour in another site.
+    Neighbours can be counted by adding up fixes, unless a track has a second fix soon enough to be met twice. Such
+    fixes name their `repeating_track` and join no crowd.
     """
     twice = f"INTERVAL {2 * NEARBY_SECONDS} SECONDS"
     repeating = F.expr(f"IF(ts - previous.ts <= {twice} OR next.ts - ts <= {twice}, track_id, NULL)")
-    marked = checkpointed(with_adjacent_fixes(fixes).withColumn("repeating_track", repeating).drop("previous", "next"))
-    spot = ["ts", "lat", "lon", "alt", "repeating_track"]
-    crowds = first_rows(marked, spot, ["position_id"], 2, "place").where("place = 2")
-    crowded = lookup(marked, computed_for_lookup(crowds.selectExpr(*spot, "position_id AS crowd")), spot)
-    return crowded.withColumn("site", F.least("position_id", "crowd")).drop("crowd")
+    added = {"repeating_track": repeating, **unit_vector(), "micros": F.unix_micros(as_instant("ts"))}
+    middle = F.expr(f"micros - pmod(micros, {2 * _NEARBY_MICROS}) + {_NEARBY_MICROS}")
+    return checkpointed(with_adjacent_fixes(fixes).withColumns(added).withColumn("middle", middle).drop("previous", "next"))
+
+
+def _met_singly(fixes: DataFrame, others: DataFrame) -> DataFrame:
+    pairs = close_pairs(fixes, {**_REACH, "alt": NEARBY_FEET}, others).withColumn("nm", distance_to("other"))
+    return pairs.where(f"track_id != other.track_id AND nm <= {NEARBY_NM}").selectExpr(
+        *("position_id", "track_id", "ts", "nm", "1L AS fixes"),
+        "other.repeating_track AS met_track",
+        "other.position_id AS nearest_id",
+        "other.track_id AS nearest_track_id",
+    )
+
+
+def _met_in_crowds(fixes: DataFrame, crowds: DataFrame) -> DataFrame:
+    """For each fix and each crowd in range, how many members are close in time and height, and the first of them.
+
+    The time around a fix is as long as a crowd's, so it takes in the crowd's start or its end. That leaves one bound in
+    time, which is an upper one if time runs in the right `direction`.
+    """
+    centres = crowds.select("crowd", "lat", "lon", *named(micros="middle", **unit_vector()))
+    near = close_pairs(fixes, {**_REACH, "micros": 2 * _NEARBY_MICROS}, centres).withColumn("nm", distance_to("other"))
+    boxes = near.where(f"nm <= {NEARBY_NM}").selectExpr(
+        *("position_id", "track_id", "ts", "nm", "other.crowd", "int(crowd <=> other.crowd) AS own"),
+        f"bigint(alt) - {NEARBY_FEET} AS start",
+        "IF(micros <= other.micros, 1, -1) AS direction",
+        f"direction * micros + {_NEARBY_MICROS} AS limit",
+    )
+    boxes, members = checkpointed(boxes), fixes.where("crowd IS NOT NULL")
+    points = members.withColumn("direction", F.expr("explode(array(1, -1))")).selectExpr(
+        "crowd", "direction", "bigint(alt) AS x", "direction * micros AS y", "position_id AS id"
+    )
+    counts = count_in_box(boxes, points, ["crowd", "direction"], 2 * NEARBY_FEET + 1)
+    met = lookup(boxes, counts, ["crowd", "direction", "start", "limit"], "inner").where("inside > own").selectExpr(
+        *("position_id", "track_id", "ts", "nm", "inside - own AS fixes"),
+        "get(array_remove(lowest, position_id), 0) AS nearest_id",
+    )
+    return lookup(met, members.selectExpr("position_id AS nearest_id", "track_id AS nearest_track_id"), ["nearest_id"])
 
 
 def airport_distances(fixes: DataFrame, airports: DataFrame) -> DataFrame:
