@@ -117,9 +117,9 @@ def parse_flight_time(text: ColumnOrName, *layouts: str) -> Column:
 
 
 @reusable
-def flight_date(text: ColumnOrName) -> Column:
+def flight_date(text: ColumnOrName, *layouts: str) -> Column:
     """The day of `parse_flight_time`."""
-    return parse_flight_time(text).cast("date")
+    return parse_flight_time(text, *layouts).cast("date")
 
 
 @reusable

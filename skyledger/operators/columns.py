@@ -51,6 +51,16 @@ def conform_columns(df: DataFrame, aliases: Aliases) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
+def with_written_names(df: DataFrame, written: Mapping[str, str]) -> DataFrame:
+    """Undo `conform_columns`, except where a name was blank or would clash with another."""
+    names = df.columns
+    for place, name in enumerate(names):
+        others = {other.lower() for other in names[:place] + names[place + 1 :]}
+        if written.get(name) and written[name].lower() not in others:
+            names[place] = written[name]
+    return df.toDF(*names)
+
+
 def ensure_columns(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     """Add the optional columns that are absent, leaving those that are present alone."""
     present = {name.lower() for name in df.columns}

@@ -2,13 +2,13 @@
 
 import functools
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.base import ColumnOrName
+from skyledger.functions.base import ColumnOrName, quoted
 from skyledger.runtime.files import size_in_bytes
 from skyledger.runtime.scratch import checkpointed_with
 
@@ -37,6 +37,17 @@ def lookup(
     return joined.drop(*hidden.values())
 
 
+def lookup_complete_keys(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    """`lookup` in a table without null keys. Rows with one find nothing, and are scattered instead of meeting."""
+
+    def salt(keys: Iterable[str], values: Iterable[str]) -> Column:
+        incomplete = functools.reduce(operator.or_, map(F.isnull, keys))
+        return F.when(incomplete, F.hash(*map(quoted, values))).otherwise(0)
+
+    salted = rows.withColumn("_salt", salt(on.values(), (name for name, kind in rows.dtypes if "map<" not in kind)))
+    return lookup(salted, table.withColumn("_salt", salt(on, on)), {**on, "_salt": "_salt"}).drop("_salt")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if the files that it is drawn from are small. It must not be larger than they are.
 

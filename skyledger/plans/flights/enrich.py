@@ -18,12 +18,12 @@ from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.plans.flights.extracts import read_flight_inputs
 from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.aircraft import read_aircraft_list, recover_aircraft_code
-from skyledger.plans.segments.files import SEGMENT_ALIASES
+from skyledger.plans.segments.files import FILE_ORDER, SEGMENT_ALIASES
 from skyledger.plans.segments.merge import SEGMENT_ORDER, filter_endpoints, hub_summary
 from skyledger.runtime.files import check_paths
 from skyledger.sources.csv_files import stored_as_csv
 from skyledger.sources.lines import Files, by_id
-from skyledger.sources.tables import read_ordered
+from skyledger.sources.tables import read_ordered, sole_table
 
 MATCH_KEY = ("origin", "dest", "flight_year", "month_num")
 
@@ -69,11 +69,27 @@ def run_enrichment(
     output: str,
     aircraft_list: str | None = None,
     hubs: Sequence[str] | None = None,
+    *,
+    time_layouts: Sequence[str] = (),
+    ordered: bool = False,
+    keep_headers: bool = False,
 ) -> JobResult:
-    """Replace `output` with the flights and their aircraft as CSV, using a summary that the merge wrote."""
+    """Replace `output` with the flights and their aircraft as CSV, using a summary that the merge wrote.
+
+    `time_layouts` are further Spark patterns for the dates. `ordered` sorts by file and row, or a table by `record_id`.
+    `keep_headers` names the columns in capitals, as the extracts and filings do, and adds no file and row numbers.
+    """
     check_paths(spark, [*by_id(flights).values(), summary, aircraft_list], output)
     aircraft = read_aircraft_list(spark, aircraft_list) if aircraft_list else None
     listed = conform_columns(read_ordered(spark, summary, "summary_order", missing=()), SEGMENT_ALIASES)
     route_months = route_month_aircraft(listed, aircraft, ["summary_order"])
-    table, rows = stored_as_csv(assign_aircraft(read_flight_inputs(spark, flights), route_months, hubs), output)
+    enriched = assign_aircraft(read_flight_inputs(spark, flights, time_layouts), route_months, hubs)
+    if ordered:
+        order = ("record_id",) if sole_table(flights) else FILE_ORDER
+        require_columns(enriched, order, "the flights to be ordered")
+        enriched = enriched.orderBy(*order)
+    if keep_headers:
+        enriched = enriched.drop(*FILE_ORDER)
+        enriched = enriched.toDF(*(SEGMENT_ALIASES.get(name, [name.upper()])[0] for name in enriched.columns))
+    table, rows = stored_as_csv(enriched, output)
     return finished("Flight enrichment", table, rows_written=rows)

@@ -1,5 +1,7 @@
 """On-time CSV extracts, whose headers are often damaged by the download."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from skyledger.functions.times import flight_date, padded_clock
 from skyledger.operators.columns import conform_columns, require_columns, without_non_finite
 from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.sources.lines import Files, read_lines
-from skyledger.sources.tables import read_parquet, sole_table, spread
+from skyledger.sources.tables import read_parquet, sole_table
 
 # The fields of an on-time record, in file order.
 FLIGHT_SCHEMA = (
@@ -55,14 +57,15 @@ def record_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def tidy_records(records: DataFrame) -> DataFrame:
+def tidy_records(records: DataFrame, time_layouts: Sequence[str] = ()) -> DataFrame:
     """Give records a real `fl_date` and clocks padded to `HHMM`."""
     require_columns(records, FLIGHT_COLUMNS, "the flights")
-    day = flight_date("fl_date") if dict(records.dtypes).get("fl_date") == "string" else F.to_date("fl_date")
+    is_text = dict(records.dtypes).get("fl_date") == "string"
+    day = flight_date("fl_date", *time_layouts) if is_text else F.to_date("fl_date")
     return without_non_finite(records).withColumns({"fl_date": day, **{name: padded_clock(name) for name in CLOCKS}})
 
 
-def read_flight_files(spark: SparkSession, files: Files) -> DataFrame:
+def read_flight_files(spark: SparkSession, files: Files, time_layouts: Sequence[str] = ()) -> DataFrame:
     """The typed records of extracts, with `file_id` and `row_no`. Fields are named by position, not by the header.
 
     Headers are repaired on the way in, clean and damaged files alike; the files themselves are left as they are.
@@ -71,12 +74,13 @@ def read_flight_files(spark: SparkSession, files: Files) -> DataFrame:
     by_position = (f"get(fields, {place}) AS {name}" for place, name in enumerate(FLIGHT_COLUMNS))
     fields = records.selectExpr("file_id", "row_no", *by_position)
     flags = {name: whole_number(name).cast("double") for name in FLAGS}
-    return tidy_records(fields).withColumns({"op_carrier_fl_num": whole_number("op_carrier_fl_num"), **flags})
+    numbers = {"op_carrier_fl_num": whole_number("op_carrier_fl_num"), **flags}
+    return tidy_records(fields, time_layouts).withColumns(numbers)
 
 
-def read_flight_inputs(spark: SparkSession, inputs: Files) -> DataFrame:
+def read_flight_inputs(spark: SparkSession, inputs: Files, time_layouts: Sequence[str] = ()) -> DataFrame:
     """Tidy records from an ordered list of CSV extracts, or from one Parquet table."""
     table = sole_table(inputs)
     if table is None:
-        return read_flight_files(spark, inputs)
-    return tidy_records(conform_columns(spread(read_parquet(spark, table), table), {}))
+        return read_flight_files(spark, inputs, time_layouts)
+    return tidy_records(conform_columns(read_parquet(spark, table), {}), time_layouts)

@@ -8,9 +8,8 @@ from skyledger.operators.columns import conformed_names, ensure_columns, without
 from skyledger.plans.positions.records import JSON_KEYS, position_columns
 from skyledger.plans.results import JobResult, finished
 from skyledger.runtime.files import check_paths
-from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.csv_files import stored_as_csv, write_csv
-from skyledger.sources.json_files import files_without_bytes, read_json_documents
+from skyledger.sources.json_files import read_json_records
 
 PROVENANCE = ("source_file", "source_record")
 
@@ -18,12 +17,6 @@ PROVENANCE = ("source_file", "source_record")
 MAX_COLUMNS = 20480
 
 
-def document_records(documents: DataFrame) -> DataFrame:
-    """One row per `record`, with its `source_file` and its place in its document, from 1, as `source_record`."""
-    records = documents.selectExpr("file AS source_file", "posexplode_outer(records) AS (place, record)")
-    return records.where("place IS NOT NULL").selectExpr("source_file", "place + 1 AS source_record", "record")
-
-
 def _keys_in_first_seen_order(records: DataFrame) -> list[str]:
     layouts = records.groupBy(F.map_keys("record").alias("keys")).agg(F.min(F.struct(*PROVENANCE)).alias("seen"))
     keys = layouts.selectExpr("seen", "posexplode(keys) AS (place, key)").groupBy("key")
@@ -49,20 +42,20 @@ def convert_json_csv(
     lines: bool = False,
     provenance: bool = False,
     rejects: str | None = None,
+    require_records: bool = True,
 ) -> JobResult:
     """Replace `destination` with the records under `source` as CSV, with a column for every key that occurs.
 
     `lines` reads JSON Lines instead of one array per file. `provenance` adds where each record came from. Malformed
-    documents give no rows; their files are listed in `rejects`, by default beside the destination.
+    documents give no rows; their files are listed in `rejects`, by default beside the destination. If they are
+    all there is, `require_records` fails the job and leaves the destination as it was.
     """
     check_paths(spark, [source], destination)
-    scan = read_json_documents(spark, source, lines)
-    documents = checkpointed(scan)
-    rejected = documents.where("records IS NULL").select("file")
-    if not lines:
-        rejected = rejected.union(files_without_bytes(scan, documents))
-    malformed = write_csv(rejected, rejects or f"{destination.rstrip('/')}-rejects")
-    records = document_records(documents)
+    records, rejected = read_json_records(spark, source, lines)
+    rejects = rejects or f"{destination.rstrip('/')}-rejects"
+    malformed = write_csv(rejected, rejects)
+    if require_records and malformed and records.isEmpty():
+        raise ValueError(f"No record could be read; see {rejects}. JSON Lines must be read as lines, and arrays not")
     keys = _keys_in_first_seen_order(records)
     columns = records_as_columns(records, keys)
     table, rows = stored_as_csv(columns if provenance or not keys else columns.drop(*PROVENANCE), destination)

@@ -14,7 +14,7 @@ from skyledger.plans.positions.records import JSON_KEYS, run_deduplication
 from skyledger.runtime.scratch import checkpointed, scratch_path
 from skyledger.sources.archive import restore_whole_files
 from skyledger.sources.csv_files import with_types
-from skyledger.sources.json_files import json_array_records, write_json
+from skyledger.sources.json_files import json_array_records, numbered_records, write_json
 from skyledger.sources.outputs import stored_as_parquet
 from skyledger.sources.service import REQUEST_KEY
 from skyledger.sources.tables import read_table, read_tables
@@ -66,7 +66,8 @@ def archive_snapshot_extract(spark: SparkSession, lake: str, step_seconds: int =
 def convert_position_files(spark: SparkSession, lake: str) -> DataFrame:
     """Convert the archived JSON files to CSV and read the records back, typed."""
     files = restore_whole_files(read_table(spark, lake, "position_files"))
-    converted = convert.convert_json_csv(spark, files.folder, scratch_path(spark, "position-csv"), provenance=True)
+    output = scratch_path(spark, "position-csv")
+    converted = convert.convert_json_csv(spark, files.folder, output, provenance=True, require_records=False)
     typed = convert.typed_positions(converted.table).withColumnRenamed("source_record", "record_no")
     return files.with_file_id(typed, "source_file")
 
@@ -78,7 +79,7 @@ def merge_position_archive(spark: SparkSession, lake: str) -> DataFrame:
     )
     collected = unnest_responses(recorded_service(responses)(request_grid(runs, routes)), REQUEST_KEY)
     documents = files.select(files["file_id"].alias("file"), json_array_records("content").alias("records"))
-    saved = convert.records_as_columns(convert.document_records(documents), list(JSON_KEYS.values()))
+    saved = convert.records_as_columns(numbered_records(documents), list(JSON_KEYS.values()))
 
     store = PositionStore(spark, scratch_path(spark, "position-store"))
     store.add("archive", positions, "archive", ["position_id"])

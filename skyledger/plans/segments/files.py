@@ -1,17 +1,18 @@
 """Segment CSV files, whose headers differ in order, case and naming from one year and download to the next."""
 
 import csv
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.base import quoted
+from skyledger.functions.base import named, quoted
 from skyledger.functions.documents import csv_fields
 from skyledger.operators.columns import conformed_names, with_parsed
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import computed_for_lookup, lookup
+from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.lines import Files, read_lines
 
 # The header names under which each standard column is published, best first.
@@ -25,54 +26,71 @@ SEGMENT_ALIASES = {
 }
 
 FILE_ORDER = ("file_id", "row_no")
+LAYOUT = "_layout"
 
 
 @dataclass(frozen=True)
 class SegmentFiles:
-    """The rows of several files under the union of their columns, and the columns that each file really has."""
+    """The `rows` of several files under the union of their columns.
+
+    Each distinct header is a layout, which maps its columns' standard names to those that were written. The rows, and
+    the `files` by `file_id`, carry the number of theirs in the column `LAYOUT`.
+    """
 
     rows: DataFrame
-    columns: dict[int, list[str]]
+    files: DataFrame
+    layouts: list[dict[str, str]]
+
+    def having(self, names: Sequence[str]) -> Column:
+        """Whether a row's file has all of these columns."""
+        return F.col(LAYOUT).isin([number for number, own in enumerate(self.layouts) if own.keys() >= set(names)])
+
+    def all_have(self, names: Sequence[str]) -> bool:
+        return all(own.keys() >= set(names) for own in self.layouts)
 
-    def lacking(self, names: Iterable[str]) -> dict[int, list[str]]:
-        """The files that lack any of these columns, with the ones they lack."""
-        names = list(names)
-        absent = {file_id: [name for name in names if name not in own] for file_id, own in self.columns.items()}
-        return {file_id: missing for file_id, missing in absent.items() if missing}
+    def lacking(self, names: Sequence[str]) -> DataFrame:
+        """The `file_id` and `missing_columns` of the files that lack any of these columns."""
+        absent = (F.array(*(F.lit(name) for name in names if name not in own)) for own in self.layouts)
+        missing = F.array(*absent).cast("array<array<string>>")[F.col(LAYOUT)]
+        return self.files.where(~self.having(names)).select("file_id", missing.alias("missing_columns"))
+
+    def written_names(self) -> dict[str, str]:
+        """Each column's name as the first file that has it spells it."""
+        return {name: written for own in reversed(self.layouts) for name, written in own.items()}
 
 
 def read_segment_files(spark: SparkSession, files: Files) -> SegmentFiles:
-    """Read any number of layouts in one scan, every column as text.
+    """Read any number of files and layouts in one scan, every column as text.
 
-    The headers, one line per file, decide the schema. Each line is then split by position, and its file's layout
-    says which field goes to which column.
+    The distinct headers, and nothing else, are collected to decide the schema. Each line is then split by position,
+    and its file's layout says which field goes to which column.
     """
     lines = read_lines(spark, files)
-    headers = sorted(lines.where("filled_no = 1").selectExpr("file_id", "IF(line_no = 1, line, '')").collect())
-    columns = {
-        file_id: conformed_names(next(csv.reader([line])), SEGMENT_ALIASES, reserved=FILE_ORDER)
-        for file_id, line in headers
-    }
-    union = list(dict.fromkeys(name for names in columns.values() for name in names))
+    headed = checkpointed(lines.where("filled_no = 1").selectExpr("file_id", "IF(line_no = 1, line, '') AS header"))
+    first_uses = headed.groupBy("header").agg(*named(first="min(file_id)")).select("first", "header").collect()
+    headers = [header for _, header in sorted(first_uses)]
+    layouts = [_layout(header) for header in headers]
+    union = list(dict.fromkeys(name for own in layouts for name in own))
     if not union:
-        return SegmentFiles(lines.selectExpr("file_id", "filled_no AS row_no"), columns)
-
-    layouts = [
-        {
-            "file_id": file_id,
-            "header_lines": int(bool(names)),
-            "places": [names.index(name) if name in names else -1 for name in union],
-        }
-        for file_id, names in columns.items()
-    ]
-    fields = csv_fields("line", max(map(len, columns.values())))
-    records = lines.where("line_no > 1")
-    # The layouts, one per file, are no larger than the headers that were just collected.
-    laid_out = lookup(records, F.broadcast(spark.createDataFrame(pa.Table.from_pylist(layouts))), ["file_id"])
+        bare = lines.selectExpr("file_id", "filled_no AS row_no", f"0 AS {LAYOUT}")
+        return SegmentFiles(bare, headed.withColumn(LAYOUT, F.lit(0)), layouts)
+
+    places = [[list(own).index(name) if name in own else -1 for name in union] for own in layouts]
+    described = spark.createDataFrame(pa.table({"header": headers, LAYOUT: range(len(headers)), "places": places}))
+    by_file = headed.join(described, "header").selectExpr("file_id", LAYOUT, "places", "int(header != '') AS headed")
+    by_file = computed_for_lookup(by_file)
+    laid_out = lookup(lines.where("line_no > 1"), by_file, ["file_id"])
+    fields = csv_fields("line", max(map(len, layouts)))
     in_union_order = F.expr("transform(places, place -> get(fields, int(place)))")
     rows = with_parsed(laid_out.withColumn("fields", fields), ordered=in_union_order).selectExpr(
         "file_id",
-        "filled_no - header_lines AS row_no",
+        "filled_no - headed AS row_no",
+        LAYOUT,
         *(f"get(ordered, {index}) AS {quoted(name)}" for index, name in enumerate(union)),
     )
-    return SegmentFiles(rows, columns)
+    return SegmentFiles(rows, by_file, layouts)
+
+
+def _layout(header: str) -> dict[str, str]:
+    written = next(csv.reader([header]))
+    return dict(zip(conformed_names(written, SEGMENT_ALIASES, reserved=(*FILE_ORDER, LAYOUT)), written))

@@ -2,17 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.defaults import HOME_CARRIER, HUBS
 from skyledger.functions.text import clean_value, cleaned
-from skyledger.operators.columns import MissingColumnsError, conform_columns, conformed_names, require_columns
+from skyledger.operators.columns import (
+    MissingColumnsError,
+    conform_columns,
+    conformed_names,
+    require_columns,
+    with_written_names,
+)
 from skyledger.operators.dedupe import keep_first
 from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.aircraft import decode_aircraft, read_aircraft_list
-from skyledger.plans.segments.files import FILE_ORDER, SEGMENT_ALIASES, SegmentFiles, read_segment_files
+from skyledger.plans.segments.files import FILE_ORDER, LAYOUT, SEGMENT_ALIASES, SegmentFiles, read_segment_files
 from skyledger.runtime.files import check_paths
 from skyledger.sources.csv_files import stored_as_csv
 from skyledger.sources.lines import Files, by_id
@@ -20,6 +27,7 @@ from skyledger.sources.tables import read_ordered, sole_table
 
 SUMMARY_KEY = ("unique_carrier", "origin", "dest", "flight_year", "month_num")
 SEGMENT_ORDER = ("segment_id",)
+_FILES_IN_A_MESSAGE = 10
 
 
 @dataclass(frozen=True)
@@ -101,22 +109,29 @@ def hub_summary(segments: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 def merge_files(files: SegmentFiles, options: MergeOptions, aircraft: DataFrame | None = None) -> DataFrame:
     """`merge_segments` in file order. Every file must have the columns that the options use."""
-    unusable = files.lacking(options.required_columns())
-    if unusable:
-        raise MissingColumnsError(f"Missing from the segment files, by file: {unusable}")
-    has_code = ~F.col("file_id").isin(*files.lacking(["aircraft_type"]))
-    return merge_segments(files.rows, options, aircraft, FILE_ORDER, has_code)
+    if not files.all_have(options.required_columns()):
+        some = files.lacking(options.required_columns()).orderBy("file_id").take(_FILES_IN_A_MESSAGE)
+        raise MissingColumnsError(f"Missing from the first unusable segment files, by file: {dict(some)}")
+    return merge_segments(files.rows, options, aircraft, FILE_ORDER, files.having(["aircraft_type"])).drop(LAYOUT)
 
 
-def merge_inputs(
-    spark: SparkSession, inputs: Files, options: MergeOptions, aircraft: DataFrame | None = None
-) -> tuple[DataFrame, Sequence[str]]:
-    """Merge an ordered list of CSV files, or one Parquet table. Returns the rows and the columns that order them."""
+class Merged(NamedTuple):
+    """Merged rows, the columns that order them, and the names that their columns had in the inputs."""
+
+    rows: DataFrame
+    order: Sequence[str]
+    written_names: dict[str, str]
+
+
+def merge_inputs(spark: SparkSession, inputs: Files, options: MergeOptions, aircraft: DataFrame | None = None) -> Merged:
+    """Merge an ordered list of CSV files, or one Parquet table."""
     table = sole_table(inputs)
     if table is None:
-        return merge_files(read_segment_files(spark, inputs), options, aircraft), FILE_ORDER
-    segments = conform_columns(read_ordered(spark, table, *SEGMENT_ORDER), SEGMENT_ALIASES)
-    return merge_segments(segments, options, aircraft), SEGMENT_ORDER
+        files = read_segment_files(spark, inputs)
+        return Merged(merge_files(files, options, aircraft), FILE_ORDER, files.written_names())
+    stored = read_ordered(spark, table, *SEGMENT_ORDER)
+    segments = conform_columns(stored, SEGMENT_ALIASES)
+    return Merged(merge_segments(segments, options, aircraft), SEGMENT_ORDER, dict(zip(segments.columns, stored.columns)))
 
 
 def run_merge(
@@ -125,11 +140,15 @@ def run_merge(
     output: str,
     options: MergeOptions = MergeOptions(),
     aircraft_list: str | None = None,
+    keep_headers: bool = False,
 ) -> JobResult:
-    """Replace `output` with the merged inputs as CSV, in source order, on which enrichment relies."""
+    """Replace `output` with the merged inputs as CSV, in source order, on which enrichment relies.
+
+    With `keep_headers`, columns are named as in the inputs, and those that number the rows are left out.
+    """
     check_paths(spark, [*by_id(inputs).values(), aircraft_list], output)
     aircraft = read_aircraft_list(spark, aircraft_list) if aircraft_list else None
-    merged, order = merge_inputs(spark, inputs, options, aircraft)
-    ordered = merged.orderBy(*order)
-    table, rows = stored_as_csv(ordered.drop(*order) if options.minimal else ordered, output)
+    merged, order, names = merge_inputs(spark, inputs, options, aircraft)
+    ordered = merged.orderBy(*order).drop(*(order if options.minimal or keep_headers else ()))
+    table, rows = stored_as_csv(with_written_names(ordered, names) if keep_headers else ordered, output)
     return finished("Segment merge", table, rows_written=rows)

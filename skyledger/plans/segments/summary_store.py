@@ -2,13 +2,12 @@
 
 import logging
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.columns import ensure_columns
-from skyledger.plans.segments.files import SegmentFiles, read_segment_files
-from skyledger.plans.segments.merge import SUMMARY_KEY, hub_summary, hub_summary_options, merge_files
+from skyledger.plans.segments.files import FILE_ORDER, read_segment_files
+from skyledger.plans.segments.merge import SUMMARY_KEY, hub_summary, hub_summary_options, merge_segments
 from skyledger.sources.lines import Files
 from skyledger.sources.stored import InsertOnlyTable, append_delivery
 
@@ -34,18 +33,16 @@ class SummaryStore:
         summary = hub_summary(segments, self._aircraft)
         self._table.append("start", summary.selectExpr(*SUMMARY_KEY, "description", "bigint(NULL) AS source_file_id"))
 
-    def add_files(self, delivery: str, files: Files) -> dict[int, list[str]]:
+    def add_files(self, delivery: str, files: Files) -> DataFrame:
         """Add the keys that are new. Returns the files rejected for their header, with the columns they lack."""
         delivered = read_segment_files(self._spark, files)
         rejected = delivered.lacking(SUMMARY_KEY)
-        if rejected:
-            log.warning("Rejected segment files, with the columns they lack: %s", rejected)
-            listing = pa.table({"file_id": list(rejected), "missing_columns": list(rejected.values())})
-            append_delivery(self._spark.createDataFrame(listing), self.rejected_path, delivery)
-        usable = {file_id: names for file_id, names in delivered.columns.items() if file_id not in rejected}
-        if usable:
-            accepted = SegmentFiles(delivered.rows.where(~F.col("file_id").isin(*rejected)), usable)
-            merged = merge_files(accepted, hub_summary_options(), self._aircraft)
+        if not delivered.all_have(SUMMARY_KEY):
+            append_delivery(rejected, self.rejected_path, delivery)
+            log.warning("Some segment files of %s lack columns; they are listed in %s", delivery, self.rejected_path)
+        if set(SUMMARY_KEY) <= set(delivered.rows.columns):
+            accepted, has_code = delivered.rows.where(delivered.having(SUMMARY_KEY)), delivered.having(["aircraft_type"])
+            merged = merge_segments(accepted, hub_summary_options(), self._aircraft, FILE_ORDER, has_code)
             described = ensure_columns(merged, {"description": F.expr("string(NULL)")})
             rows = described.selectExpr(*SUMMARY_KEY, "description", "file_id AS source_file_id")
             self._table.insert_new(delivery, rows, SUMMARY_KEY)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger.defaults import HOME_CARRIER, HUBS
 from skyledger.functions import text, times
+from skyledger.functions.base import named
 from skyledger.operators import columns
 from skyledger.operators.dedupe import keep_first
 from skyledger.operators.lookup import lookup
@@ -13,6 +14,7 @@ from skyledger.plans.collection import answers, requests
 from skyledger.plans.flights import enrich
 from skyledger.plans.flights.extracts import CLOCKS, tidy_records
 from skyledger.plans.positions import convert
+from skyledger.plans.positions.records import position_columns
 from skyledger.plans.segments import aircraft, merge
 from skyledger.plans.segments.cleaning import AMOUNTS
 from skyledger.plans.segments.files import SEGMENT_ALIASES
@@ -177,8 +179,8 @@ def sink_json(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def scan_json_records(spark: SparkSession, lake: str) -> DataFrame:
-    """The keys of every record in the archived JSON files, from which conversion takes its columns."""
+    """Every record in the archived JSON files: its position fields typed, its `keys`, `note` and `receiver`."""
     files = restore_whole_files(read_table(spark, lake, "position_files"))
-    records = convert.document_records(json_files.read_json_documents(spark, files.folder))
-    keyed = records.selectExpr("source_file", "source_record AS record_no", "map_keys(record) AS keys")
-    return files.with_file_id(keyed, "source_file")
+    records = json_files.read_json_records(spark, files.folder).records.withColumnRenamed("source_record", "record_no")
+    raw = named(keys="map_keys(record)", note="record.note", receiver="record.receiver")
+    return files.with_file_id(records.select("source_file", "record_no", *position_columns("record."), *raw), "source_file")

@@ -14,29 +14,37 @@ from skyledger.defaults import BUCKET_SECONDS
 from skyledger.functions.base import named, quoted
 from skyledger.functions.text import cleaned, whole_number
 from skyledger.functions.times import bucket, clock_minutes, on_day, parse_flight_time, seconds, year_and_month
-from skyledger.operators.columns import conform_columns, require_columns, without_non_finite
-from skyledger.operators.lookup import lookup
+from skyledger.operators.columns import conform_columns, require_columns, with_written_names, without_non_finite
+from skyledger.operators.lookup import lookup, lookup_complete_keys
 from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.files import SEGMENT_ALIASES
-from skyledger.plans.weather.reports import collapse_observations, payload_columns, read_weather, usable_rows
+from skyledger.plans.weather.reports import (
+    buckets_for_lookup,
+    collapse_observations,
+    payload_columns,
+    read_weather,
+    usable_rows,
+)
 from skyledger.runtime.files import check_paths
-from skyledger.runtime.scratch import checkpointed_with
 from skyledger.sources.csv_files import read_csv, stored_as_csv
-from skyledger.sources.tables import is_parquet, read_parquet, spread
+from skyledger.sources.tables import is_parquet, read_ordered, read_parquet
 
 # The prefix of each end of a flight, and its airport column.
 ENDS = {"dep": "origin", "arr": "dest"}
 _PERIOD = ("flight_year", "month_num")
+_PLACE = "_source_order"
 
 
-def with_flight_buckets(flights: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def with_flight_buckets(
+    flights: DataFrame, bucket_seconds: int = BUCKET_SECONDS, time_layouts: Sequence[str] = ()
+) -> DataFrame:
     """Clean the airports and add `fl_date_ts`, the year and month if absent, `dep_round` and `arr_round`.
 
     Flights that bring their own year and month fall on its first day when their date is unreadable.
     """
     require_columns(flights, ["fl_date", *ENDS.values()], "the flights")
     is_text = dict(flights.dtypes)["fl_date"] == "string"
-    date = parse_flight_time("fl_date") if is_text else F.col("fl_date").cast("timestamp_ntz")
+    date = parse_flight_time("fl_date", *time_layouts) if is_text else F.col("fl_date").cast("timestamp_ntz")
     dated = flights.withColumns({**{name: cleaned(name) for name in ENDS.values()}, "fl_date_ts": date})
     if set(_PERIOD) <= set(flights.columns):
         year, month = (whole_number(F.col(name).cast("string")) for name in _PERIOD)
@@ -67,7 +75,7 @@ def join_time_bucket(flights: DataFrame, buckets: DataFrame, ends: Sequence[str]
     joined = flights
     for end in ends:
         prefixed = buckets.withColumnsRenamed({name: f"{end}_{name}" for name in payload})
-        joined = lookup(joined, prefixed, {"station": ENDS[end], "valid": f"{end}_round"})
+        joined = lookup_complete_keys(joined, prefixed, {"station": ENDS[end], "valid": f"{end}_round"})
     return joined.selectExpr(*map(quoted, [*flights.columns, *added]))
 
 
@@ -80,16 +88,38 @@ def flights_with_weather(
 
 
 def run_attachment(
-    spark: SparkSession, flights: str, weather: str, output: str, bucket_seconds: int = BUCKET_SECONDS
+    spark: SparkSession,
+    flights: str,
+    weather: str,
+    output: str,
+    bucket_seconds: int = BUCKET_SECONDS,
+    *,
+    time_layouts: Sequence[str] = (),
+    multiline: bool = False,
+    ordered: bool = False,
+    keep_headers: bool = False,
 ) -> JobResult:
-    """Replace `output` with every flight column and the weather as CSV. The inputs may be CSV or Parquet."""
+    """Replace `output` with every flight column and the weather as CSV. The inputs may be CSV or Parquet.
+
+    `time_layouts` are further Spark patterns for the times of both inputs, and `multiline` lets their fields hold line
+    breaks. `ordered` keeps the order of the flights, and `keep_headers` their column names as written. Weather
+    rows without a station or a readable time are counted in the figures.
+    """
     check_paths(spark, [flights, weather], output)
-    records = without_non_finite(read_parquet(spark, flights)) if is_parquet(flights) else read_csv(spark, flights)
-    records = conform_columns(spread(records, flights), {name: SEGMENT_ALIASES[name] for name in _PERIOD})
-    timed = with_flight_buckets(records, bucket_seconds)
-    buckets, count = checkpointed_with(collapse_observations(read_weather(spark, weather), bucket_seconds), "count(*)")
-    table, rows = stored_as_csv(join_time_bucket(timed, buckets), output)
-    return finished("Weather attachment", table, weather_buckets=count, rows_written=rows)
+    if ordered:
+        stored = read_ordered(spark, flights, _PLACE, multiline=multiline)
+    else:
+        stored = read_parquet(spark, flights) if is_parquet(flights) else read_csv(spark, flights, multiline=multiline)
+    records = conform_columns(without_non_finite(stored), {name: SEGMENT_ALIASES[name] for name in _PERIOD})
+    timed = with_flight_buckets(records, bucket_seconds, time_layouts)
+    buckets, figures = buckets_for_lookup(read_weather(spark, weather, None, time_layouts, multiline), bucket_seconds)
+    attached = join_time_bucket(timed, buckets)
+    if ordered:
+        attached = attached.orderBy(_PLACE).drop(_PLACE)
+    if keep_headers:
+        attached = with_written_names(attached, dict(zip(records.columns, stored.columns)))
+    table, rows = stored_as_csv(attached, output)
+    return finished("Weather attachment", table, **figures, rows_written=rows)
 
 
 def match_coverage(flights: DataFrame, weather: DataFrame) -> DataFrame:

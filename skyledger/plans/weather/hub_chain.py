@@ -12,7 +12,7 @@ from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.aircraft import read_aircraft_list
 from skyledger.plans.segments.merge import hub_summary_options, merge_inputs
 from skyledger.plans.weather.attach import flights_with_weather, join_time_bucket, with_flight_buckets
-from skyledger.plans.weather.reports import collapse_observations, read_weather
+from skyledger.plans.weather.reports import buckets_for_lookup, read_weather
 from skyledger.runtime.files import check_paths
 from skyledger.runtime.scratch import checkpointed_with
 from skyledger.sources.csv_files import stored_as_csv
@@ -39,20 +39,23 @@ def run_hub_chain(
     carrier: str = HOME_CARRIER,
     hubs: Sequence[str] = HUBS,
     bucket_seconds: int = BUCKET_SECONDS,
+    *,
+    time_layouts: Sequence[str] = (),
+    multiline: bool = False,
 ) -> JobResult:
     """Replace `output` with the hub-to-hub flights, their aircraft and their weather as CSV.
 
     Every input and required column is checked before the output is touched, and nothing else is left behind, so a
-    run that stopped is simply started again.
+    run that stopped is simply started again. `time_layouts` and `multiline` are as in `run_attachment`.
     """
     check_paths(spark, [*by_id(segments).values(), aircraft_list, *by_id(flights).values(), weather], output)
     aircraft = read_aircraft_list(spark, aircraft_list)
-    summary, order = merge_inputs(spark, segments, hub_summary_options(carrier, hubs), aircraft)
-    records = read_flight_inputs(spark, flights)
-    buckets = collapse_observations(_at_stations(read_weather(spark, weather), hubs), bucket_seconds)
+    summary, order, _ = merge_inputs(spark, segments, hub_summary_options(carrier, hubs), aircraft)
+    records = read_flight_inputs(spark, flights, time_layouts)
+    reports = read_weather(spark, weather, None, time_layouts, multiline)
+    buckets, figures = buckets_for_lookup(_at_stations(reports, hubs), bucket_seconds)
 
     summary, summary_rows = checkpointed_with(summary, "count(*)")
-    buckets, bucket_rows = checkpointed_with(buckets, "count(*)")
     enriched = assign_aircraft(records, route_month_aircraft(summary, aircraft, order), hubs)
     table, rows = stored_as_csv(join_time_bucket(with_flight_buckets(enriched, bucket_seconds), buckets), output)
-    return finished("Hub chain", table, summary_rows=summary_rows, weather_buckets=bucket_rows, hub_flights=rows)
+    return finished("Hub chain", table, summary_rows=summary_rows, **figures, hub_flights=rows)

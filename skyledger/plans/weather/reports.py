@@ -1,6 +1,6 @@
 """The weather feed in its two usable forms: single reports, and one row per station and time bucket."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -10,12 +10,13 @@ from skyledger.functions.text import cleaned
 from skyledger.functions.times import bucket, epoch_seconds, parse_time
 from skyledger.operators.columns import conform_columns, other_columns, require_columns, with_parsed, without_non_finite
 from skyledger.operators.dedupe import first_value, keep_first
+from skyledger.operators.lookup import computed_for_lookup
 from skyledger.plans.results import JobResult, finished
 from skyledger.runtime.files import check_paths
 from skyledger.runtime.measures import measured
 from skyledger.sources.csv_files import infer_types, with_types
 from skyledger.sources.outputs import stored_as_parquet
-from skyledger.sources.tables import is_parquet, read_ordered, spread
+from skyledger.sources.tables import is_parquet, read_ordered
 
 BUCKET_KEY = ("valid", "station")
 IS_USABLE = "station IS NOT NULL AND valid IS NOT NULL"
@@ -26,12 +27,23 @@ def payload_columns(weather: DataFrame) -> list[str]:
     return other_columns(weather, *BUCKET_KEY, "report_id")
 
 
-def read_weather(spark: SparkSession, path: str, payload_types: Mapping[str, str] | None = None) -> DataFrame:
-    """A Parquet or CSV feed, ordered by `report_id`. The types of a CSV payload are inferred unless given."""
-    weather = conform_columns(read_ordered(spark, path, "report_id"), {})
+def read_weather(
+    spark: SparkSession,
+    path: str,
+    payload_types: Mapping[str, str] | None = None,
+    time_layouts: Sequence[str] = (),
+    multiline: bool = False,
+) -> DataFrame:
+    """A Parquet or CSV feed, ordered by `report_id`. The types of a CSV payload are inferred unless given.
+
+    Times in one of the `time_layouts`, which are Spark datetime patterns, are rewritten in the ISO layout.
+    """
+    weather = conform_columns(read_ordered(spark, path, "report_id", multiline=multiline), {})
     require_columns(weather, BUCKET_KEY, "the weather")
+    if time_layouts:
+        weather = with_parsed(weather, valid=parse_time("valid", *time_layouts).cast("string"))
     if is_parquet(path):
-        return spread(weather, path)
+        return weather
     return with_types(weather, payload_types or infer_types(weather, payload_columns(weather)))
 
 
@@ -68,6 +80,14 @@ def collapse_observations(
     return _collapse(usable_rows(weather), bucket_seconds, totals)
 
 
+def buckets_for_lookup(weather: DataFrame, bucket_seconds: int) -> tuple[DataFrame, dict[str, int]]:
+    """`collapse_observations`, computed now, with the numbers of its rows and of the reports that it had to drop."""
+    groups = _collapse(_parsed(weather), bucket_seconds, {"_reports": "count(*)"})
+    groups, counts = measured(groups, f"array(count_if({IS_USABLE}), coalesce(sum(IF({IS_USABLE}, 0, _reports)), 0))")
+    buckets = computed_for_lookup(groups.where(IS_USABLE).drop("_reports"))
+    return buckets, dict(zip(("weather_buckets", "weather_rows_dropped"), counts()))
+
+
 def run_bucketing(
     spark: SparkSession,
     feed: str,

@@ -1,10 +1,14 @@
 """Paths on any file system that Spark can reach."""
 
 import contextlib
+import functools
+import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,11 +37,28 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return _locate(spark, system.makeQualified(location).toString())[1].toUri().toString()
 
 
+def absolute_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Each path with its file system and without escapes. The JVM is asked once per folder, not once per path."""
+    folder_of = functools.cache(lambda folder: unquote(full_uri(spark, folder or ".")).rstrip("/"))
+    split = ((str(path), *posixpath.split(str(path))) for path in paths)
+    return [folder_of(path) if name in ("", ".", "..") else f"{folder_of(parent)}/{name}" for path, parent, name in split]
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark does not read either."""
     system, location = _locate(spark, folder)
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    paths = _as_texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
+    return sorted(name for name in map(posixpath.basename, paths) if not name.startswith(("_", ".")))
+
+
+def listed_file_count(scan: DataFrame) -> int:
+    """How many files a scan has listed, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
+def _as_texts(spark: SparkSession, array) -> list[str]:
+    """A JVM array in one call. Iterating over it would take one for each element."""
+    return spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0") if len(array) else []
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -78,7 +99,13 @@ def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str
 
 
 def require_inputs(spark: SparkSession, paths: Iterable[str]) -> None:
-    missing = [str(path) for path in paths if not exists(spark, path)]
+    """Fail unless all paths exist. Those that share a folder are looked for in one listing of it."""
+    by_folder, missing = defaultdict(list), []
+    for path in map(str, paths):
+        by_folder[posixpath.dirname(path) or "."].append(path)
+    for folder, wanted in by_folder.items():
+        listed = set(entries(spark, folder)) if len(wanted) > 1 and exists(spark, folder) else set()
+        missing += [path for path in wanted if posixpath.basename(path) not in listed and not exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"No such input: {', '.join(missing)}")
 
@@ -87,9 +114,9 @@ def check_paths(spark: SparkSession, inputs: Iterable[str | None], output: str)
     """Fail before a job starts if an input is missing or would be lost by replacing the output."""
     given = [path for path in inputs if path is not None]
     require_inputs(spark, given)
-    replaced = full_uri(spark, output).rstrip("/") + "/"
-    for path in given:
-        if (full_uri(spark, path) + "/").startswith(replaced):
+    replaced, *places = absolute_paths(spark, [output, *given])
+    for path, place in zip(given, places):
+        if f"{place}/".startswith(f"{replaced}/"):
             raise ValueError(f"The output {output} would replace the input {path}")
 
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.base import named, quoted
+from skyledger.functions.base import quoted
 from skyledger.functions.documents import CSV_QUOTING
+from skyledger.functions.paths import name_order, unescaped
 from skyledger.functions.text import MISSING_TOKENS
 from skyledger.operators.columns import without_missing_tokens
+from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.runtime.files import exists, require_inputs
 from skyledger.sources.outputs import replace_output
 
@@ -16,39 +18,60 @@ from skyledger.sources.outputs import replace_output
 _NULL_SPELLING = "\0null\0"
 _DIALECT = {"header": True, **CSV_QUOTING}
 _NESTED = ("struct", "array", "map")
+# Any number of whole fields, and then a quoted one that the line does not close.
+_OPEN_QUOTE = r"""^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z"""
+_WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
+# A double holds whole numbers of up to 15 digits exactly.
+_DECIMAL_NUMBER = r"(?i)^\s*[+-]?(?!\d{16,}\s*$)((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)\s*$"
 
 
 def read_csv(
-    spark: SparkSession, path: str, names: Sequence[str] | None = None, missing: tuple[str, ...] = MISSING_TOKENS
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] | None = None,
+    missing: tuple[str, ...] = MISSING_TOKENS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a file, or a folder of files with one layout, with every column as text so that leading zeros survive.
 
     `names` replaces the header by position. Empty fields and the `missing` tokens become null.
 
-    Fields may span lines only in folders written by Spark, whose parts are of task size already. Other files are
-    split at line ends, so that many tasks can share a large one.
+    With `multiline`, quoted fields may hold line breaks, and each file is read by one task. Without it, many tasks can
+    share a file, and one in which a field spans lines is refused.
     """
     require_inputs(spark, [path])
     if exists(spark, f"{path}/_temporary"):
         raise OSError(f"{path} is still being written, or the job that wrote it stopped")
-    reader = spark.read.options(**_DIALECT, nullValue=_NULL_SPELLING, enforceSchema=names is not None)
-    if exists(spark, f"{path}/_SUCCESS"):
-        reader = reader.options(multiLine=True, lineSep="\n")
+    if not multiline:
+        _require_closed_quotes(spark, path)
+    df = _scan(spark, path, names, multiLine=multiline)
+    return without_missing_tokens(df, missing) if missing else df
+
+
+def _scan(spark: SparkSession, path: str, names: Sequence[str] | None, **options: str | bool) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, **options, nullValue=_NULL_SPELLING, enforceSchema=names is not None)
     if names is not None:
         reader = reader.schema(", ".join(f"{quoted(name)} string" for name in names))
-    df = reader.csv(path)
-    return without_missing_tokens(df, missing) if missing else df
+    return reader.csv(path)
+
+
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    unclosed = spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_OPEN_QUOTE))
+    if file := unclosed.agg(F.min("_metadata.file_path")).first()[0]:
+        raise ValueError(f"A line of {file} ends inside quotes. If its fields hold line breaks, read it as multiline")
 
 
 def with_source_order(scan: DataFrame, name: str) -> DataFrame:
-    """Add a column that sorts a file scan by file name, then place in the file. Apply it before any shuffle."""
-    place = named(
-        name_length="length(_metadata.file_path)",
-        file="_metadata.file_path",
-        split="_metadata.file_block_start",
-        row="monotonically_increasing_id()",
+    """Add a column that sorts a file scan by `name_order`, then place in the file. Apply it before any shuffle."""
+    rows = scan.selectExpr(
+        "*",
+        "_metadata.file_path AS _uri",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _place",
     )
-    return scan.withColumn(name, F.struct(*place))
+    files = rows.select("_uri").distinct().withColumn("_file", name_order(unescaped("_uri")))
+    placed = lookup(rows, computed_for_lookup(files), ["_uri"]).withColumn(name, F.struct("_file", "_split", "_place"))
+    return placed.drop("_uri", "_file", "_split", "_place")
 
 
 def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -58,12 +81,13 @@ def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def infer_types(df: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """`double` for each of these text columns whose values are all numbers, else `string`. It reads every row."""
-    if not names:
-        return {}
-    checks = (f"count(try_cast({name} AS double)) = nullif(count({name}), 0)" for name in map(quoted, names))
-    numeric = df.selectExpr(*checks).first()
-    return {name: "double" if is_numeric else "string" for name, is_numeric in zip(names, numeric)}
+    """The first of `bigint`, `double` and `string` that holds all values of each text column. It reads every row."""
+
+    def kind(value: Column) -> Column:
+        whole = F.bool_and(value.rlike(_WHOLE_NUMBER)) & (F.count(value.try_cast("bigint")) == F.count(value))
+        return F.when(whole, "bigint").when(F.bool_and(value.rlike(_DECIMAL_NUMBER)), "double").otherwise("string")
+
+    return dict(zip(names, df.agg(*(kind(F.col(quoted(name))) for name in names)).first())) if names else {}
 
 
 def write_csv(df: DataFrame, path: str) -> int:
@@ -85,4 +109,5 @@ def stored_as_csv(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write a table and return it as stored, with its number of rows. Nested values come back as JSON text."""
     rows = write_csv(df, path)
     flat_types = {name: kind for name, kind in df.dtypes if not kind.startswith(_NESTED)}
-    return with_types(read_csv(df.sparkSession, path, df.columns, missing=()), flat_types), rows
+    # Naming the line end keeps the parser from changing the carriage returns inside fields.
+    return with_types(_scan(df.sparkSession, path, df.columns, multiLine=True, lineSep="\n"), flat_types), rows

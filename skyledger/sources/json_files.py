@@ -1,13 +1,18 @@
 """JSON files of records: arrays of objects, as collectors save them, and JSON Lines."""
 
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from skyledger.functions.base import ColumnOrName, bound, quoted
+from skyledger.functions.base import ColumnOrName, named, quoted
 from skyledger.functions.documents import strict_json
-from skyledger.runtime.files import require_inputs
+from skyledger.operators.lookup import computed_for_lookup, lookup
+from skyledger.runtime.files import listed_file_count, require_inputs
+from skyledger.runtime.scratch import checkpointed, checkpointed_with
+from skyledger.sources.json_arrays import BLOCK_BYTES, scan_at_braces, small_arrays
 from skyledger.sources.outputs import replace_output
 
 _RECORD = "map<string,string>"
@@ -43,25 +48,52 @@ def json_array_records(text: ColumnOrName) -> Column:
     return strict_json(text, f"array<{_RECORD}>", accept=lambda records: ~F.exists(records, F.isnull))
 
 
-def _alone(record: Column) -> Column:
-    return F.when(record.isNotNull(), F.array(record))
+class JsonRecords(NamedTuple):
+    """The `records` that were read, and the `file` of every document that was `rejected` as malformed."""
+
+    records: DataFrame
+    rejected: DataFrame
 
 
-def read_json_documents(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
-    """One row per document under `path`: its `file` and its `records`, which are null if it is malformed.
+def read_json_records(spark: SparkSession, path: str, lines: bool = False, block_bytes: int = BLOCK_BYTES) -> JsonRecords:
+    """Every `record` under `path`, with its `source_file` and its place in its document, from 1, as `source_record`.
 
-    A document is a file holding one array of objects or, with `lines`, a line holding one object.
+    A document is a file holding one array of objects or, with `lines`, a line holding one object. A malformed one gives
+    no records at all. No file is held whole, and many tasks share a large one.
     """
     require_inputs(spark, [path])
-    documents = spark.read.text(path, wholetext=not lines, recursiveFileLookup=True)
-    if lines:
-        documents, records = documents.where("trim(value) != ''"), bound(strict_json("value", _RECORD), _alone)
-    else:
-        records = json_array_records("value")
-    return documents.select(F.expr("_metadata.file_path AS file"), records.alias("records"))
-
-
-def files_without_bytes(scan: DataFrame, documents: DataFrame) -> DataFrame:
-    """The `file`s that a scan of whole files listed but gave no document for, because Spark skips empty ones."""
+    if not lines:
+        return _array_records(scan_at_braces(spark, path), block_bytes)
+    filled = spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''")
+    read = named(source_file="_metadata.file_path", source_record="1", record=strict_json("value", _RECORD))
+    parsed = checkpointed(filled.select(*read))
+    return JsonRecords(parsed.dropna(), parsed.where("record IS NULL").selectExpr("source_file AS file"))
+
+
+def numbered_records(documents: DataFrame, earlier: str = "0") -> DataFrame:
+    """A row for each of the `records` of every `file`, which follow `earlier` ones, shaped as `read_json_records`."""
+    records = documents.selectExpr("file", f"{earlier} AS earlier", "posexplode_outer(records) AS (place, record)")
+    number = "int(earlier + place + 1) AS source_record"
+    return records.where("place IS NOT NULL").selectExpr("file AS source_file", number, "record")
+
+
+def _array_records(scan: DataFrame, block_bytes: int) -> JsonRecords:
+    parts = small_arrays(scan, block_bytes).select("file", "part", json_array_records("text").alias("records"))
+    parts, files = checkpointed_with(parts, "count_if(part = 0)")
+    whole_file = Window.partitionBy("file")
+    sizes = parts.selectExpr("file", "part", "coalesce(array_size(records), -1) AS size")
+    judged = named(
+        earlier=F.sum("size").over(whole_file.orderBy("part")) - F.col("size"),
+        sound=F.min("size").over(whole_file) >= F.sign(F.max("part").over(whole_file)),
+    )
+    verdicts = computed_for_lookup(sizes.select("file", "part", *judged))
+    rejected = verdicts.where("part = 0 AND NOT sound").select("file")
+    if files < listed_file_count(scan):
+        rejected = rejected.union(_listed_files(scan).join(verdicts, "file", "anti"))
+    return JsonRecords(numbered_records(lookup(parts, verdicts, ["file", "part"]).where("sound"), "earlier"), rejected)
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """Needed only to name empty files, for which a scan gives no row."""
     listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return listed.selectExpr("replace(uri, ':///', ':/') AS file").join(documents, "file", "anti")
+    return listed.selectExpr("replace(uri, ':///', ':/') AS file")

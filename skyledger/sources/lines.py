@@ -3,8 +3,6 @@
 A file is a plain file or, when it was too large for one task to write, a folder of its consecutive pieces.
 """
 
-import itertools
-import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -12,16 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import ColumnOrName, named
+from skyledger.functions.paths import name_order, unescaped
 from skyledger.operators.columns import union_by_name
 from skyledger.operators.lookup import computed_for_lookup, lookup
-from skyledger.runtime.files import entries, full_uri, is_folder, require_inputs
-from skyledger.runtime.scratch import checkpointed
+from skyledger.runtime.files import absolute_paths, require_inputs
+from skyledger.runtime.scratch import checkpointed, checkpointed_with
 
 # Files by their own id, or in order, to be numbered from 1. In a list, a folder stands for its files by name.
 Files = Sequence[str] | Mapping[int, str] | Mapping[str, str]
 
 # How Spark's text writer names the pieces.
 _PIECE = r"part-[^/]*\.txt"
+_COUNTERS = ("line", "filled")
 
 
 def by_id(files: Files) -> dict:
@@ -36,41 +36,20 @@ def whole_file(path: ColumnOrName) -> Column:
     return F.regexp_replace(path, f"/{_PIECE}$", "")
 
 
-def _files_at(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files that a path stands for, each as the list of its pieces."""
-    if not is_folder(spark, path):
-        return [[path]]
-    names = entries(spark, path)
-    if all(re.fullmatch(_PIECE, name) for name in names):
-        return [[f"{path}/{name}" for name in sorted(names, key=len)]]
-    return [file for name in names for file in _files_at(spark, f"{path}/{name}")]
-
-
-def _pieces_by_id(spark: SparkSession, files: Files) -> dict:
-    found = {file_id: _files_at(spark, path) for file_id, path in by_id(files).items()}
-    if not isinstance(files, Mapping):
-        return dict(enumerate(itertools.chain.from_iterable(found.values()), start=1))
-    if any(len(at_path) != 1 for at_path in found.values()):
-        raise ValueError("A path with an id of its own must be one file, not a folder of files")
-    return {file_id: pieces for file_id, (pieces,) in found.items()}
-
-
 def read_lines(spark: SparkSession, files: Files) -> DataFrame:
     """Every non-empty `line`, with its `file_id`, its `line_no`, and its `filled_no` among the non-empty lines.
 
-    Large files are split among tasks, and no line is shuffled: lines are counted within each split, then shifted by
-    the sizes of the splits before it. The scan is checkpointed so that both steps see the same splits.
+    Spark lists the folders, and files get their ids in a join. Large files are split among tasks, and no line is
+    shuffled: lines are counted within each split, then shifted by the sizes of the splits before it. The scan is
+    checkpointed so that both steps see the same splits.
     """
-    require_inputs(spark, by_id(files).values())
-    pieces = [(file_id, piece) for file_id, file in _pieces_by_id(spark, files).items() for piece in file]
-    if not pieces:
+    given = by_id(files)
+    require_inputs(spark, given.values())
+    if not given:
         return spark.range(0).selectExpr("id AS file_id", "id AS line_no", "id AS filled_no", "'' AS line")
-    listing = [
-        {"uri": full_uri(spark, piece), "file_id": file_id, "piece": number}
-        for number, (file_id, piece) in enumerate(pieces)
-    ]
+    paths = absolute_paths(spark, given.values())
     scan = checkpointed(
-        spark.read.text(sorted({piece for _, piece in pieces})).selectExpr(
+        spark.read.text(_outermost(paths), recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS line_place",
@@ -78,20 +57,43 @@ def read_lines(spark: SparkSession, files: Files) -> DataFrame:
         )
     )
     filled = scan.where("line != ''").withColumn("filled_place", F.monotonically_increasing_id())
-    every_line = union_by_name([filled, scan.where("line = ''")])
-    shifts = _split_shifts(every_line, spark.createDataFrame(pa.Table.from_pylist(listing)))
-    return lookup(filled, computed_for_lookup(shifts), ["uri", "split"]).selectExpr(
+    roots = spark.createDataFrame(pa.table({"root": paths, "file_id": list(given)}))
+    splits = _splits(union_by_name([filled, scan.where("line = ''")]), roots)
+    splits = _one_file_each(splits) if isinstance(files, Mapping) else _numbered(checkpointed(splits), roots)
+    so_far = Window.partitionBy("file_id").orderBy("piece", "split")
+    shifts = {f"{name}_shift": F.sum(f"{name}_count").over(so_far) - F.col(f"{name}_last") for name in _COUNTERS}
+    shifts = computed_for_lookup(splits.select("file_id", "uri", "split", *named(**shifts)))
+    return lookup(filled, shifts, ["uri", "split"]).selectExpr(
         "file_id", "line_place + line_shift AS line_no", "filled_place + filled_shift AS filled_no", "line"
     )
 
 
-def _split_shifts(lines: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Per split, what to add to a line's two running ids to get its numbers in the whole file."""
-    counters = ("line", "filled")
+def _outermost(paths: Sequence[str]) -> list[str]:
+    """The paths that lie in none of the others, so that no file is scanned twice."""
+    distinct = set(paths)
+    return sorted(p for p in distinct if not any(p[:end] in distinct for end, sign in enumerate(p) if sign == "/"))
+
+
+def _splits(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each split's counts and last running ids, once for every given path that its `file` is or lies under."""
     sizes = lines.groupBy("uri", "split").agg(
-        *(F.count(f"{name}_place").alias(f"{name}_count") for name in counters),
-        *(F.max(f"{name}_place").alias(f"{name}_last") for name in counters),
+        *(F.count(f"{name}_place").alias(f"{name}_count") for name in _COUNTERS),
+        *(F.max(f"{name}_place").alias(f"{name}_last") for name in _COUNTERS),
     )
-    so_far = Window.partitionBy("file_id").orderBy("piece", "split")
-    shifts = {f"{name}_shift": F.sum(f"{name}_count").over(so_far) - F.col(f"{name}_last") for name in counters}
-    return sizes.join(pieces, "uri").select("file_id", "uri", "split", *named(**shifts))
+    above = "transform(split(path, '/'), (name, depth) -> substring_index(path, '/', depth + 1))"
+    placed = sizes.withColumn("path", unescaped("uri")).withColumn("root", F.expr(f"explode({above})"))
+    return placed.join(roots, "root").withColumns({"file": whole_file("path"), "piece": name_order("path")})
+
+
+def _one_file_each(splits: DataFrame) -> DataFrame:
+    splits, in_folders = checkpointed_with(splits, "count_if(root NOT IN (file, path))")
+    if in_folders:
+        raise ValueError("A path with an id of its own must be one file, not a folder of files")
+    return splits
+
+
+def _numbered(splits: DataFrame, roots: DataFrame) -> DataFrame:
+    """Number the files from 1, by their place in the list and then by name. A listed path always takes a number."""
+    every_path = roots.select("file_id").join(splits, "file_id", "left")
+    number = F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy("file_id", name_order("file")))
+    return every_path.withColumn("file_id", number.cast("long"))

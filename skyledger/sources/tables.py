@@ -2,18 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.base import quoted
 from skyledger.functions.text import MISSING_TOKENS
-from skyledger.runtime.files import require_inputs, size_in_bytes
+from skyledger.runtime.files import require_inputs
 from skyledger.sources.csv_files import read_csv, with_source_order
 from skyledger.sources.lines import Files, by_id
 
-# The feeds whose text is parsed before any shuffle.
-_TEXT_FEEDS = ("flights", "weather", "position_files")
-_SMALLEST_SHARE_BYTES = 128 * 1024
-# Spark gives a task no less than this much of a file.
-_OWN_TASK_BYTES = 4 * 1024 * 1024
-
 
 def table_path(lake: str, name: str) -> str:
     return f"{str(lake).rstrip('/')}/{name}.parquet"
@@ -28,36 +21,20 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(scan: DataFrame, path: str) -> DataFrame:
-    """Deal a small input out to idle cores by its first column; an input that can fill them is left alone.
-
-    A small file is scanned by one task, and parsing its text costs many times more than moving its rows.
-    """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * len(scan.inputFiles()) > cores:
-        return scan
-    size = size_in_bytes(spark, path)
-    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
-    if shares < 2 or 2 * size >= cores * _OWN_TASK_BYTES:
-        return scan
-    return scan.repartition(shares, quoted(scan.columns[0]))
-
-
 def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
     """One feed of a lake, as it was delivered."""
-    path = table_path(lake, name)
-    table = read_parquet(spark, path)
-    return spread(table, path) if name in _TEXT_FEEDS else table
+    return read_parquet(spark, table_path(lake, name))
 
 
 def read_tables(spark: SparkSession, lake: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, lake, name) for name in names]
 
 
-def read_ordered(spark: SparkSession, path: str, order: str, missing: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+def read_ordered(
+    spark: SparkSession, path: str, order: str, missing: tuple[str, ...] = MISSING_TOKENS, multiline: bool = False
+) -> DataFrame:
     """A Parquet or CSV input with the column `order`: its own id of that name, or else the order of its files."""
-    df = read_parquet(spark, path) if is_parquet(path) else read_csv(spark, path, missing=missing)
+    df = read_parquet(spark, path) if is_parquet(path) else read_csv(spark, path, missing=missing, multiline=multiline)
     if order in df.columns:
         return df.withColumn(order, df[order].cast("long"))
     return with_source_order(df, order)

@@ -38,7 +38,7 @@ def test_unusable_segment_files_are_listed_and_repeats_add_nothing(spark, awkwar
         write_file("timeless.csv", "CARRIER,ORIGIN,DEST", "AA,ORD,LAX"),
     ]
     for _ in range(2):
-        assert store.add_files("delivery", files) == {2: ["flight_year", "month_num"]}
+        assert rows_of(store.add_files("delivery", files)) == [(2, ["flight_year", "month_num"])]
         assert store.read().count() == starting + 1
     listed = spark.read.parquet(store.rejected_path)
     assert rows_of(listed, "file_id", "missing_columns") == [(2, ["flight_year", "month_num"])]
