@@ -30,6 +30,18 @@ from skyledger.sources.service import HttpTransport, fetch_snapshots
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
 _FILES_HELP = "CSV files or folders of them in order, or one Parquet table"
+_SHARED_OPTIONS = {
+    "--time-layout": {
+        "dest": "time_layouts",
+        "action": "append",
+        "default": [],
+        "metavar": "PATTERN",
+        "help": "a further Spark datetime pattern to accept, such as dd.MM.yyyy; may be repeated",
+    },
+    "--multiline": {"action": "store_true", "help": "let quoted CSV fields hold line breaks; a file is then one task"},
+    "--ordered": {"action": "store_true", "help": "write the rows in the order in which they came"},
+    "--keep-headers": {"action": "store_true", "help": "name columns as the inputs do, and add no row numbers"},
+}
 
 Job = Callable[[SparkSession, argparse.Namespace], JobResult]
 
@@ -38,6 +50,17 @@ def _listed(text: str) -> list[str]:
     return [item.strip() for item in text.split(",") if item.strip()]
 
 
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _add_options(parser: argparse.ArgumentParser, *flags: str) -> Callable[[argparse.Namespace], dict]:
+    """Declare some of `_SHARED_OPTIONS`. Returns a function that gives their values as keyword arguments."""
+    names = [parser.add_argument(flag, **_SHARED_OPTIONS[flag]).dest for flag in flags]
+    return lambda args: {name: getattr(args, name) for name in names}
+
+
 def _merge_segments(parser: argparse.ArgumentParser) -> Job:
     """Merge segment files into one CSV table."""
     parser.add_argument("--inputs", nargs="+", required=True, help=_FILES_HELP)
@@ -46,10 +69,11 @@ def _merge_segments(parser: argparse.ArgumentParser) -> Job:
     parser.add_argument("--dedupe-on", type=_listed, default=(), help="keep the first row per value of these columns")
     parser.add_argument("--minimal", action="store_true", help="keep only carrier, route, month and description")
     parser.add_argument("--aircraft-list", help="describe aircraft codes with this list")
+    shared = _add_options(parser, "--keep-headers")
 
     def job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
         options = MergeOptions(args.carrier, args.airports, args.dedupe_on, args.minimal)
-        return run_merge(spark, args.inputs, args.output, options, args.aircraft_list)
+        return run_merge(spark, args.inputs, args.output, options, args.aircraft_list, **shared(args))
 
     return job
 
@@ -60,8 +84,9 @@ def _enrich_flights(parser: argparse.ArgumentParser) -> Job:
     parser.add_argument("--summary", required=True, help="the output of merge-segments")
     parser.add_argument("--aircraft-list", help="recover missing aircraft codes with this list")
     parser.add_argument("--hubs", type=_listed, nargs="?", const=HUBS, help="keep flights among these, or the hubs")
+    shared = _add_options(parser, "--time-layout", "--ordered", "--keep-headers")
     return lambda spark, args: run_enrichment(
-        spark, args.flights, args.summary, args.output, args.aircraft_list, args.hubs
+        spark, args.flights, args.summary, args.output, args.aircraft_list, args.hubs, **shared(args)
     )
 
 
@@ -70,7 +95,10 @@ def _attach_weather(parser: argparse.ArgumentParser) -> Job:
     parser.add_argument("--flights", required=True, help="CSV or Parquet, such as the output of enrich-flights")
     parser.add_argument("--weather", required=True, help="CSV or Parquet with station, valid and any measurements")
     parser.add_argument("--bucket-seconds", type=int, default=BUCKET_SECONDS)
-    return lambda spark, args: run_attachment(spark, args.flights, args.weather, args.output, args.bucket_seconds)
+    shared = _add_options(parser, *_SHARED_OPTIONS)
+    return lambda spark, args: run_attachment(
+        spark, args.flights, args.weather, args.output, args.bucket_seconds, **shared(args)
+    )
 
 
 def _hub_chain(parser: argparse.ArgumentParser) -> Job:
@@ -82,10 +110,11 @@ def _hub_chain(parser: argparse.ArgumentParser) -> Job:
     parser.add_argument("--carrier", default=HOME_CARRIER)
     parser.add_argument("--hubs", type=_listed, default=HUBS)
     parser.add_argument("--bucket-seconds", type=int, default=BUCKET_SECONDS)
+    shared = _add_options(parser, "--time-layout", "--multiline")
 
     def job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
         paths = (args.segments, args.aircraft_list, args.flights, args.weather, args.output)
-        return run_hub_chain(spark, *paths, args.carrier, args.hubs, args.bucket_seconds)
+        return run_hub_chain(spark, *paths, args.carrier, args.hubs, args.bucket_seconds, **shared(args))
 
     return job
 
@@ -104,8 +133,12 @@ def _collect_positions(parser: argparse.ArgumentParser) -> Job:
     parser.add_argument("--record-limit", type=int)
     for name in ("--bounds", "--operating-as", "--painted-as", "--flights", "--callsigns", "--registrations"):
         parser.add_argument(name, help="passed on to the service")
+    parser.add_argument(
+        "--parameter", dest="parameters", type=_name_and_value, action="append", help="any other filter, as name=value"
+    )
     parser.add_argument("--parallelism", type=int, default=4, help="calls in flight at once")
     parser.add_argument("--wave-size", type=int, default=200, help="requests between two saves")
+    shared = _add_options(parser, "--ordered")
 
     def job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
         run = Run(**{field.name: getattr(args, field.name) for field in dataclasses.fields(Run) if field.name in args})
@@ -117,6 +150,7 @@ def _collect_positions(parser: argparse.ArgumentParser) -> Job:
             args.output,
             args.wave_size,
             args.id_key,
+            **shared(args),
         )
 
     return job

@@ -11,7 +11,7 @@ from skyledger.operators.columns import union_by_name
 from skyledger.operators.dedupe import first_rows, keep_first, keep_last
 from skyledger.operators.lookup import lookup
 from skyledger.operators.subtotals import with_subtotals
-from skyledger.plans.collection.requests import valid_runs
+from skyledger.plans.collection.requests import valid_runs, with_question
 from skyledger.plans.positions.records import JSON_KEYS, POSITION_KEY, POSITION_OBJECT, position_columns
 from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.service import DEFAULT_WAIT_SECONDS, OK, RATE_LIMITED, REQUEST_KEY
@@ -31,9 +31,9 @@ def recorded_service(responses: DataFrame) -> Service:
     final = keep_last(made, REQUEST_KEY, ["call_no"]).hint("merge")
 
     def answer(requests: DataFrame) -> DataFrame:
-        answered = requests.select(*REQUEST_KEY).join(final, list(REQUEST_KEY), "left")
+        answered = with_question(requests).select(*REQUEST_KEY, "question").join(final, list(REQUEST_KEY), "left")
         outcome = ("retried IS TRUE AS retried", "0 AS waited_seconds", "status", "retry_after", "body")
-        return answered.selectExpr(*REQUEST_KEY, *outcome)
+        return answered.selectExpr(*REQUEST_KEY, "question", *outcome)
 
     return answer
 
@@ -88,7 +88,7 @@ def dedupe_within_runs(records: DataFrame) -> DataFrame:
 def ingest_counts(answers: DataFrame, runs: DataFrame) -> DataFrame:
     """Requests, retries, failures, records and kept records per request, batch and run, and in total."""
     keys_only = F.transform(answer_records(), lambda record: F.struct(record["track_id"], record["timestamp"]))
-    parsed = checkpointed(with_dedupe_setting(answers, runs).withColumn("found", keys_only).drop("body"))
+    parsed = checkpointed(with_dedupe_setting(answers, runs).withColumn("found", keys_only).drop("body", "question"))
     asked = parsed.selectExpr(
         *REQUEST_KEY,
         "1 AS requests",

@@ -2,11 +2,14 @@
 
 import math
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.lookup import computed_for_lookup
 from skyledger.plans.collection.answers import (
+    RECORD_ORDER,
     Service,
     dedupe_within_runs,
     is_finished,
@@ -14,31 +17,46 @@ from skyledger.plans.collection.answers import (
     unnest_verbatim,
     with_dedupe_setting,
 )
-from skyledger.plans.collection.requests import invalid_runs, request_grid
+from skyledger.plans.collection.requests import invalid_runs, request_grid, with_question
+from skyledger.plans.positions.records import stored_as_position_objects
 from skyledger.plans.results import JobResult, finished
+from skyledger.runtime.files import entries, working_folder
 from skyledger.runtime.measures import measured
-from skyledger.runtime.scratch import checkpointed_with
-from skyledger.sources.json_files import stored_as_json
+from skyledger.runtime.scratch import checkpointed_with, shared_folder
 from skyledger.sources.outputs import stored_as_text, write_parquet
 from skyledger.sources.service import ANSWER_SCHEMA, REQUEST_KEY
 from skyledger.sources.stored import InsertOnlyTable
 
+_ASKED = [*REQUEST_KEY, "question"]
+
 
 def ask(requests: DataFrame, service: Service, path: str, wave_size: int | None = None) -> JobResult:
     """Send the requests that the answer table at `path` does not show as finished, and add their outcomes to it.
 
-    Answers are stored wave by wave, each of about `wave_size` requests, so a stop loses at most one wave of calls.
-    Without a size there is a single wave, which suits a service that costs nothing to ask again.
+    Returns the stored answers to these requests alone. An answer counts only for the routes, filters and time that it
+    was given for. Answers are stored wave by wave, each of about `wave_size` requests, so a stop loses at most one wave
+    of calls. Without a size there is a single wave, which suits a service that costs nothing to ask again.
     """
     answers = InsertOnlyTable(requests.sparkSession, path, f"{ANSWER_SCHEMA}, finished boolean", ())
-    unfinished = requests.join(answers.read().where("finished"), list(REQUEST_KEY), "anti")
-    pending, count = checkpointed_with(unfinished, "count(*)")
-    waves = math.ceil(count / wave_size) if wave_size else min(count, 1)
+    planned = computed_for_lookup(with_question(requests))
+    pending, count = checkpointed_with(planned.join(answers.read().where("finished"), _ASKED, "anti"), "count(*)")
     attempt = uuid.uuid4().hex
-    for wave in range(waves):
-        answered = service(pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), waves) == wave))
-        answers.append(f"{attempt}-{wave}", answered.withColumn("finished", is_finished()))
-    return finished("Snapshot requests", answers.read(), requests_sent=count)
+    for number, wave in enumerate(_waves(pending, math.ceil(count / wave_size) if wave_size else min(count, 1))):
+        answers.append(f"{attempt}-{number}", service(wave).withColumn("finished", is_finished()))
+    return finished("Snapshot requests", answers.read().join(planned, _ASKED, "semi"), requests_sent=count)
+
+
+def _waves(requests: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Deal requests out in one pass, so that a wave reads only its own."""
+    if count <= 1:
+        yield from [requests] * count
+        return
+    spark = requests.sparkSession
+    dealt = requests.withColumn("wave", F.pmod(F.xxhash64(*REQUEST_KEY), count)).repartition("wave")
+    with working_folder(spark, shared_folder(spark), "waves") as folder:
+        dealt.write.partitionBy("wave").mode("append").parquet(folder)
+        for name in entries(spark, folder):
+            yield spark.read.schema(requests.schema).parquet(f"{folder}/{name}")
 
 
 def run_collection(
@@ -48,19 +66,27 @@ def run_collection(
     folder: str,
     wave_size: int | None = None,
     id_key: str | None = None,
+    ordered: bool = False,
 ) -> JobResult:
     """Carry out the runs, keeping `answers`, `invalid_runs` and the `positions` as JSON Lines under the folder.
 
-    Started again on the same folder with the same runs and routes, it asks only for what is still missing. Records are
-    written as typed positions or, given the `id_key` that names their track, with whatever fields the service sent.
+    Started again on the same folder, it asks only for what is still missing, and `positions` holds only what these runs
+    and routes ask for. Records are written as typed positions or, given the `id_key` that names their track, with
+    whatever fields the service sent. Deduplicating by a key that no record has is refused. `ordered` sorts the
+    records by run, batch, time and place in their answer.
     """
     invalid = write_parquet(invalid_runs(runs), f"{folder}/invalid_runs")
     asked = ask(request_grid(runs, routes), service, f"{folder}/answers", wave_size)
     answers, keep = with_dedupe_setting(asked.table.where("finished"), runs), [*REQUEST_KEY, "dedupe"]
     records = unnest_verbatim(answers, keep, id_key) if id_key else unnest_responses(answers, keep)
-    distinct, received = measured(dedupe_within_runs(records), "coalesce(sum(copies), 0)")
+    if id_key and records.where("track_id IS NOT NULL").isEmpty() and not records.where("dedupe").isEmpty():
+        raise ValueError(f"No record has the key {id_key}, so all aircraft would count as one. The answers are kept")
+    distinct = dedupe_within_runs(records)
+    if ordered:
+        distinct = distinct.orderBy("run_id", *RECORD_ORDER)
+    distinct, received = measured(distinct, "coalesce(sum(copies), 0)")
     if id_key:
         table, kept = stored_as_text(distinct.select("record"), f"{folder}/positions")
     else:
-        table, kept = stored_as_json(distinct.drop("copies"), f"{folder}/positions")
+        table, kept = stored_as_position_objects(distinct.drop("copies"), f"{folder}/positions")
     return finished("Position collection", table, invalid_runs=invalid, **asked.figures, records=received(), kept=kept)

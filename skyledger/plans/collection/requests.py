@@ -1,7 +1,7 @@
 """From the settings of collection runs to their requests: every batch of routes at every snapshot time."""
 
-import dataclasses
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,13 +21,13 @@ DEFAULT_STEP_SECONDS = 3600
 # The most routes that the service takes in one request.
 DEFAULT_BATCH_SIZE = 15
 
-# Passed on to the service unchanged, where a run has them.
-FILTERS = ("record_limit", "bounds", "operating_as", "painted_as", "flights", "callsigns", "registrations")
+# Passed on to the service unchanged, where a run has them. `parameters` is a JSON object of any further ones.
+FILTERS = ("record_limit", "bounds", "operating_as", "painted_as", "flights", "callsigns", "registrations", "parameters")
 
 _RUN_SCHEMA = (
     "start_ts timestamp_ntz, end_ts timestamp_ntz, step_seconds int, batch_size int, dedupe boolean, "
     "record_limit int, bounds string, operating_as string, painted_as string, "
-    "flights string, callsigns string, registrations string, run_id bigint"
+    "flights string, callsigns string, registrations string, parameters string, run_id bigint"
 )
 _FAULT = """CASE WHEN start_ts > end_ts THEN 'start after end' WHEN step_seconds < 1 THEN 'step below 1'
                  WHEN batch_size < 1 THEN 'batch size below 1' END"""
@@ -36,7 +36,7 @@ _TIMES_PER_STRETCH = 1024
 
 @dataclass(frozen=True)
 class Run:
-    """The settings of one run. Times without a zone are UTC."""
+    """The settings of one run. Times without a zone are UTC. `parameters` are further filters of the service."""
 
     start_ts: datetime
     end_ts: datetime
@@ -51,12 +51,14 @@ class Run:
     callsigns: str | None = None
     registrations: str | None = None
     run_id: int = 1
+    parameters: Mapping[str, str] | None = None
 
 
 def runs_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """Runs in the shape of the lake's `collection_runs`."""
     schema = StructType.fromDDL(_RUN_SCHEMA)
-    rows = [dataclasses.asdict(run) for run in runs]
+    spelled = (json.dumps(dict(run.parameters), sort_keys=True) if run.parameters else None for run in runs)
+    rows = [vars(run) | {"parameters": parameters} for run, parameters in zip(runs, spelled)]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
@@ -123,3 +125,9 @@ def request_grid(runs: DataFrame, routes: DataFrame) -> DataFrame:
         "route_list",
         *(name for name in FILTERS if name in runs.columns),
     )
+
+
+def with_question(requests: DataFrame) -> DataFrame:
+    """Add the `question`: the routes and filters as text. Only with it does a request's key say what was asked."""
+    asked = [name for name in ("route_list", *FILTERS) if name in requests.columns]
+    return requests.withColumn("question", F.to_json(F.struct(*asked), {"ignoreNullFields": "true"}))

@@ -60,9 +60,15 @@ def position_columns(prefix: str = "", names: Iterable[str] = POSITION_TYPES) ->
     return [_position_column(prefix, name) for name in names]
 
 
+def stored_as_position_objects(records: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """`stored_as_json` under the service's own keys, so that whatever reads its records can read these."""
+    table, rows = stored_as_json(records.withColumnsRenamed(JSON_KEYS), path)
+    return table.toDF(*records.columns), rows
+
+
 def run_deduplication(positions: DataFrame, output: str) -> JobResult:
     """Write the first record per track and time as JSON, with the number of its `copies`."""
     first = keep_first(without_non_finite(positions), POSITION_KEY, ["position_id"], copies="count(*)")
     first, records = measured(first, "coalesce(sum(copies), 0)")
-    table, kept = stored_as_json(first, output)
+    table, kept = stored_as_position_objects(first, output)
     return finished("Position deduplication", table, records=records(), kept=kept)

@@ -1,6 +1,7 @@
 """Calling a flight-tracking service from the executors."""
 
 import http.client
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -19,8 +20,9 @@ RATE_LIMITED = 429
 DEFAULT_WAIT_SECONDS = 60
 
 REQUEST_KEY = ("run_id", "batch_no", "snapshot_epoch")
+# An answer repeats the key and the `question` of its request, which spells out the routes and filters.
 ANSWER_SCHEMA = (
-    "run_id bigint, batch_no int, snapshot_epoch bigint, "
+    "run_id bigint, batch_no int, snapshot_epoch bigint, question string, "
     "retried boolean, waited_seconds int, status int, retry_after int, body string"
 )
 
@@ -94,6 +96,7 @@ class HttpTransport:
 
     def __call__(self, request: dict[str, Any]) -> Reply:
         query = {name: request[key] for key, name in QUERY_PARAMETERS.items() if request.get(key) is not None}
+        query = json.loads(request.get("parameters") or "{}") | query
         message = urllib.request.Request(f"{self.url}?{urllib.parse.urlencode(query)}", headers=dict(self.headers))
         try:
             response = urllib.request.urlopen(message, timeout=self.timeout_seconds)

@@ -13,6 +13,7 @@ import pytest
 from skyledger.plans.collection.answers import owed_requests
 from skyledger.plans.collection.collector import ask, run_collection
 from skyledger.plans.collection.requests import Run, invalid_runs, request_grid, routes_table, runs_table
+from skyledger.plans.positions.convert import convert_json_csv, typed_positions
 from skyledger.sources.service import HttpTransport, Reply, fetch_snapshots
 from tests.comparison import rows_of, written_lines
 
@@ -99,6 +100,50 @@ def test_a_restart_repeats_no_finished_request(spark, tmp_path):
     assert set(rows_of(spark.read.parquet(str(folder / "answers")).where("NOT finished"), "status")) == {(500,)}
 
 
+def echo_service(requests):
+    """Answers every request with one aircraft that is named after what was asked."""
+
+    def transport(request):
+        time = datetime.fromtimestamp(request["snapshot_epoch"], timezone.utc).isoformat()
+        record = {"track_id": request["route_list"] + (request["parameters"] or ""), "timestamp": time}
+        return 200, json.dumps({"data": [record]}), None
+
+    return fetch_snapshots(requests, transport, 1)
+
+
+def test_a_used_folder_gives_exactly_what_is_asked_now(spark, tmp_path):
+    def collect(route, day, **filters):
+        settings = runs_table(spark, [Run(day, day, parameters=filters)]), routes_table(spark, [route])
+        result = run_collection(*settings, echo_service, str(tmp_path / "day"), ordered=True)
+        return result.figures["requests_sent"], rows_of(result.table, "track_id", "ts")
+
+    later = START + timedelta(days=1)
+    assert collect("JFK-LAX", START) == (1, [("JFK-LAX", START)])
+    assert collect("DFW-ORD", START) == (1, [("DFW-ORD", START)])
+    assert collect("JFK-LAX", later) == (1, [("JFK-LAX", later)])
+    assert collect("JFK-LAX", START, squawks="7700") == (1, [('JFK-LAX{"squawks": "7700"}', START)])
+    assert collect("JFK-LAX", START) == (0, [("JFK-LAX", START)])
+    converted = convert_json_csv(spark, str(tmp_path / "day/positions"), str(tmp_path / "csv"), True, provenance=True)
+    assert rows_of(typed_positions(converted.table), "ts") == [(START,)]
+
+
+def test_an_id_key_that_no_record_has_is_refused(spark, tmp_path):
+    settings = runs_table(spark, [Run(START, START)]), routes_table(spark, ["A-B"])
+    with pytest.raises(ValueError, match="No record has the key hex"):
+        run_collection(*settings, echo_service, str(tmp_path), id_key="hex")
+
+
+def test_a_wave_reads_only_its_own_requests(spark, tmp_path):
+    scanned = []
+
+    def service(wave):
+        scanned.append(spark.read.parquet(*wave.inputFiles()).count())
+        return echo_service(wave)
+
+    answers = ask(grid(spark, ["A-B"], Run(START, START + timedelta(hours=29))), service, str(tmp_path), wave_size=10)
+    assert len(scanned) == 3 and sum(scanned) == answers.table.count() == 30
+
+
 def test_the_collector_starts_from_owed_requests(spark, table, tmp_path):
     requests = grid(spark, ["A-B", "C-D"], Run(START, START, batch_size=1, bounds="1,0,0,1"))
     logged = table(
@@ -116,13 +161,14 @@ def test_the_collector_starts_from_owed_requests(spark, table, tmp_path):
 def test_http_requests_carry_the_filters_and_refusals_their_wait():
     transport = HttpTransport("https://tracking.invalid/positions", {"Authorization": "Bearer made-up"})
     request = {"snapshot_epoch": EPOCH, "route_list": "A-B,C-D", "record_limit": 5, "bounds": None, "attempt": 1}
+    request["parameters"] = '{"squawks": "7700"}'
     success = urllib.response.addinfourl(io.BytesIO("{ü}".encode()), {}, transport.url, 200)
     refusal = urllib.error.HTTPError(transport.url, 429, "", {"Retry-After": "12"}, io.BytesIO(b"slow down"))
     with mock.patch("urllib.request.urlopen", side_effect=[success, refusal]) as urlopen:
         assert [transport(request), transport(request)] == [Reply(200, "{ü}"), Reply(429, "slow down", 12)]
     sent = urlopen.call_args.args[0]
     query = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(sent.full_url).query))
-    assert query == {"timestamp": str(EPOCH), "routes": "A-B,C-D", "limit": "5"}
+    assert query == {"timestamp": str(EPOCH), "routes": "A-B,C-D", "limit": "5", "squawks": "7700"}
     assert sent.get_header("Authorization") == "Bearer made-up" and "made-up" not in repr(transport)
 
 

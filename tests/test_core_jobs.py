@@ -106,17 +106,17 @@ def test_the_three_jobs_in_turn_equal_the_chain(command, files, tmp_path):
     assert Path(files.flights).read_bytes() == damaged
 
     figures = command("attach-weather", flights=enriched, weather=files.weather, output=attached)
-    assert figures == {"weather_buckets": 6, "rows_written": 4}
+    assert figures == {"weather_buckets": 6, "weather_rows_dropped": 1, "rows_written": 4}
     assert written_columns(attached, "dep_round", "arr_round", "dep_temp", "arr_temp", "dep_wind", "arr_wind") == [
-        ("2023-01-01 07:30:00", "2023-01-01 09:00:00", "41.0", "55.0", "8.0", "4.0"),
-        ("2023-01-01 22:00:00", "2023-01-01 00:45:00", "", "70.0", "", "6.0"),
+        ("2023-01-01 07:30:00", "2023-01-01 09:00:00", "41", "55", "8", "4"),
+        ("2023-01-01 22:00:00", "2023-01-01 00:45:00", "", "70", "", "6"),
         ("", "", "", "", "", ""),
-        ("2023-01-01 00:00:00", "2023-01-01 02:15:00", "35.0", "", "3.0", ""),
+        ("2023-01-01 00:00:00", "2023-01-01 02:15:00", "35", "", "3", ""),
     ]
 
     for _ in range(2):
         figures = command("hub-chain", segments=files.segments, weather=files.weather, output=files.output, **inputs)
-        assert figures == {"summary_rows": 4, "weather_buckets": 6, "hub_flights": 3}
+        assert figures == {"summary_rows": 4, "weather_buckets": 6, "weather_rows_dropped": 1, "hub_flights": 3}
         assert written_lines(files.output) == written_lines(attached)[:-1]
 
 
@@ -180,6 +180,32 @@ def test_attachment_carries_any_columns_and_falls_back_to_the_first_of_the_month
     assert written_columns(files.output, *shown) == [("DFW", "007", "2023-03-01 08:00:00", "", "OVC", "")]
 
 
+def test_attachment_takes_other_time_layouts_and_keeps_order_headers_and_line_breaks(command, files, write_file):
+    numbers = [str(number * 37 % 101) for number in range(101)]
+    rows = (f'01.03.2023,DFW,LAX,740,2023,3,{number},"a\nb"' for number in numbers)
+    inputs = {
+        "flights": write_file("own.csv", "Fl_Date,ORIGIN,DEST,DEP_TIME,YEAR,MONTH,No.,Note", *rows),
+        "weather": write_file("zoned.csv", "station,valid,code", "DFW,2023-03-01T07:45:00Z,12D", "DFW,noon,1"),
+        "output": files.output,
+    }
+    assert command("attach-weather", "--multiline", **inputs)["weather_rows_dropped"] == 2
+    layouts = ["--time-layout=yyyy-MM-dd'T'HH:mm:ss'Z'", "--time-layout=dd.MM.yyyy"]
+    figures = command("attach-weather", "--multiline", "--ordered", "--keep-headers", *layouts, **inputs)
+    assert figures == {"weather_buckets": 1, "weather_rows_dropped": 1, "rows_written": 101}
+    assert written_lines(files.output)[0].startswith("Fl_Date,ORIGIN,DEST,DEP_TIME,YEAR,MONTH,No.,Note,fl_date_ts,")
+    shown = written_columns(files.output, "No.", "Note", "fl_date_ts", "dep_code")
+    assert shown == [(number, "a\nb", "2023-03-01 00:00:00", "12D") for number in numbers]
+
+
+def test_merge_and_enrichment_keep_headers_and_order_on_request(command, files, tmp_path):
+    command("merge-segments", "--keep-headers", inputs=files.segments, output=tmp_path / "summary")
+    assert written_lines(tmp_path / "summary")[0] == "UNIQUE_CARRIER,ORIGIN,DEST,YEAR,MONTH,AIRCRAFT_TYPE,SEATS"
+    inputs = {"flights": [files.flights] * 2, "summary": tmp_path / "summary"}
+    command("enrich-flights", "--keep-headers", "--ordered", **inputs, output=files.output)
+    assert written_lines(files.output)[0].startswith("FL_DATE,")
+    assert written_columns(files.output, "OP_CARRIER_FL_NUM", "YEAR") == [(number, "2023") for number in "12341234"]
+
+
 def test_attachment_refuses_weather_without_stations_or_with_clashing_names(spark, files, write_file):
     flights = write_file("own.csv", "FL_DATE,ORIGIN,DEST,DEP_TIME")
     with pytest.raises(MissingColumnsError, match="station"):
@@ -192,7 +218,7 @@ def test_attachment_refuses_weather_without_stations_or_with_clashing_names(spar
 def test_the_chain_takes_another_carrier_and_checks_inputs_first(spark, files, write_file):
     inputs = (files.segments, files.aircraft, [files.flights])
     figures = run_hub_chain(spark, *inputs, files.weather, files.output, "DL", ["JFK", "LAX", "DFW"], 86400).figures
-    assert figures == {"summary_rows": 1, "weather_buckets": 3, "hub_flights": 1}
+    assert figures == {"summary_rows": 1, "weather_buckets": 3, "weather_rows_dropped": 0, "hub_flights": 1}
     before = written_lines(files.output)
     with pytest.raises(MissingColumnsError, match="valid"):
         run_hub_chain(spark, *inputs, write_file("timeless.csv", "station,temp"), files.output)
@@ -234,6 +260,13 @@ def test_conversion_keeps_every_key_and_sets_malformed_files_aside(command, file
     assert rejected == ["cut.json", "empty.json"]
 
 
+def test_a_conversion_that_can_read_nothing_leaves_the_old_output(command, files, write_file):
+    write_file("output/part-0.csv", "old")
+    with pytest.raises(SystemExit):
+        command("convert-json", source=write_file("lines.json", '{"a": 1}', '{"a": 2}'), output=files.output)
+    assert written_lines(files.output) == ["old"]
+
+
 def test_any_listed_job_runs_from_the_command_line(command, lake, files, capsys):
     main(["list"])
     assert "positions_on_routes" in capsys.readouterr().out
