@@ -4,6 +4,7 @@ They are plain folders that any Parquet reader can open. A delivery reads and wr
 touches. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,10 +15,14 @@ from skyledger.operators.lookup import lookup
 from skyledger.runtime.files import entries, exists, make_folder, touch, working_folder
 from skyledger.runtime.scratch import checkpointed_with
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# In the names of Spark's parts, the id that the files of one write share.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at `path`. `schema` is DDL and includes the partition columns."""
+    """A table at `path`. `schema` is DDL and includes the partition columns, which are dates or whole numbers."""
 
     spark: SparkSession
     path: str
@@ -27,8 +32,11 @@ class StoredTable:
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or only the partitions that `touched_by` named. A new table is empty."""
         make_folder(self.spark, self.path)
-        stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return stored if partitions is None else self._within(stored, partitions)
+        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
+        if partitions is None:
+            return reader.parquet(self.path)
+        # Naming the folders spares a listing of the whole table.
+        return reader.parquet(*(folder for folder in map(self._folder, set(partitions)) if exists(self.spark, folder)))
 
     def touched_by(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, checkpointed, and the names of the partitions that they fall in."""
@@ -43,11 +51,11 @@ class StoredTable:
         return self.schema
 
     def _partition_name(self) -> str:
-        values = ", ".join(f"string({name})" for name in self.partition_by)
+        values = ", ".join(f"coalesce(string({name}), '{_NULL_PARTITION}')" for name in self.partition_by)
         return f"concat_ws('/', {values})"
 
-    def _within(self, stored: DataFrame, partitions: Sequence[str]) -> DataFrame:
-        return stored.where(F.expr(self._partition_name()).isin(*partitions))
+    def _folder(self, partition: str) -> str:
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, partition.split("/")))])
 
 
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -74,12 +82,10 @@ class InsertOnlyTable(StoredTable):
 
     def insert_new(self, delivery: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows, unique on `keys`, whose key no other delivery brought. The key must fix the partition."""
-        stored = self.read()
-        if stored.inputFiles():
-            if self.partition_by:
-                rows, partitions = self.touched_by(rows)
-                stored = self._within(stored, partitions)
-            rows = lookup(rows, stored.where(F.col("delivery") != delivery).select(*keys), keys, "anti")
+        if exists(self.spark, self.path) and entries(self.spark, self.path):
+            rows, partitions = self.touched_by(rows) if self.partition_by else (rows, None)
+            earlier = self.read(partitions).where(F.col("delivery") != delivery)
+            rows = lookup(rows, earlier.select(*keys), keys, "anti")
         self.append(delivery, rows)
 
     def _stored_schema(self) -> str:
@@ -131,3 +137,33 @@ class MergeTable(StoredTable):
 
     def _applied(self, delivery: str) -> str:
         return f"{self.path}/_deliveries/applied/{delivery}"
+
+
+@dataclass(frozen=True)
+class VersionedTable(MergeTable):
+    """A table that is revised by appending new versions of its rows, so that a change costs what it changes.
+
+    `current` reduces any versions to one row per key. It must give the same rows however often a version occurs, and
+    when applied to its own result; a repeated delivery is then harmless. Once a partition holds the files of
+    `compact_after` deliveries, it is replaced by its current rows.
+    """
+
+    current: Callable[[DataFrame], DataFrame]
+    compact_after: int = 32
+
+    def add(self, delivery: str, versions: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Append versions. Returns them, checkpointed, and the partitions that they fall in."""
+        self._finish_stopped_merges()
+        versions, touched = self.touched_by(versions)
+        if touched:
+            _clustered(versions, self.partition_by).write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
+        if due := [partition for partition in touched if self._writes(partition) >= self.compact_after]:
+            self.merge(delivery, versions.limit(0), self.current, also=due)
+        return versions, touched
+
+    def read_current(self) -> DataFrame:
+        """One row per key. `read` gives all versions."""
+        return self.current(self.read())
+
+    def _writes(self, partition: str) -> int:
+        return len(set(_WRITE_ID.findall(" ".join(entries(self.spark, self._folder(partition))))))

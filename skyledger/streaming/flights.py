@@ -1,6 +1,6 @@
 """Streaming jobs over on-time records."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +10,27 @@ from skyledger.functions.base import named, quoted
 from skyledger.functions.times import bucket, seconds
 from skyledger.operators.columns import union_by_name
 from skyledger.operators.dedupe import keep_last
+from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.plans.delays.punctuality import DEPARTURE_DELAY
 from skyledger.plans.flights.enrich import assign_aircraft
 from skyledger.plans.flights.extracts import FLIGHT_SCHEMA, read_flight_files
 from skyledger.plans.flights.legs import LEG_KEY, LEG_KEY_SCHEMA, flight_legs
-from skyledger.plans.weather.attach import join_time_bucket, weather_columns, with_flight_buckets
+from skyledger.plans.weather.attach import ENDS, join_time_bucket, weather_columns, with_flight_buckets
 from skyledger.plans.weather.reports import BUCKET_KEY, usable_rows
 from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.lines import whole_file
-from skyledger.sources.stored import InsertOnlyTable, MergeTable, StoredTable
-from skyledger.streaming.job import Period, TableJob, period_start
+from skyledger.sources.stored import InsertOnlyTable, VersionedTable
+from skyledger.streaming.job import Period, TableJob, batch_number, period_start, periods_of
 
 
-def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of the `path` of each file that appears in a folder. Files must be moved in whole."""
+def watch_files(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the `path` of each file that appears in a folder. Files must be moved in whole.
+
+    A backlog is taken in batches of `files_per_batch`.
+    """
     listing = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.readStream.format("binaryFile").schema(listing).load(inbox, recursiveFileLookup=True).select("path")
+    reader = spark.readStream.format("binaryFile").schema(listing)
+    return reader.load(inbox, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).select("path")
 
 
 class ExtractEnrichment(TableJob):
@@ -42,7 +47,8 @@ class ExtractEnrichment(TableJob):
         self._flights = InsertOnlyTable(spark, f"{folder}/flights", schema, ())
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select(whole_file("path").alias("file"))
+        # The pieces of one file may fall in different batches.
+        return arrivals.select(whole_file("path").alias("file")).dropDuplicates()
 
     def store(self, batch: DataFrame, delivery: str) -> None:
         # A header is repaired from a file's first lines, so the stream only announces files, which are then read whole.
@@ -55,12 +61,17 @@ class ExtractEnrichment(TableJob):
         return self._flights.read().drop("delivery")
 
 
+def _last_by(keys: Sequence[str], order: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda versions: keep_last(versions, keys, [order])
+
+
 class FlightBoard(TableJob):
     """Keeps the last record of every leg in `legs`, and from it the daily counts per origin in `board`.
 
-    A day that a batch touches is counted again from its legs, which takes back whatever a revised record had added.
+    Each origin and day in a batch is counted again from its legs, which takes back whatever a revised record had added.
     """
 
+    _DAY = ("origin", "fl_date")
     _COUNTS = {
         "legs": "count(*)",
         "cancellations": "count_if(status = 'cancelled')",
@@ -73,9 +84,10 @@ class FlightBoard(TableJob):
         super().__init__(spark, folder)
         self._period = period
         legs = f"{LEG_KEY_SCHEMA}, record_id bigint, status string, dep_delay int, period date"
-        board = f"origin string, fl_date date, {', '.join(f'{name} bigint' for name in self._COUNTS)}, period date"
-        self._legs = MergeTable(spark, f"{folder}/legs", legs, ("period",))
-        self._board = StoredTable(spark, f"{folder}/board", board, ("period",))
+        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        board = f"origin string, fl_date date, {counts}, batch bigint, period date"
+        self._legs = VersionedTable(spark, f"{folder}/legs", legs, ("period",), _last_by(LEG_KEY, "record_id"))
+        self._board = VersionedTable(spark, f"{folder}/board", board, ("period",), _last_by(self._DAY, "batch"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records
@@ -83,18 +95,20 @@ class FlightBoard(TableJob):
     def store(self, batch: DataFrame, delivery: str) -> None:
         period = period_start("fl_date", self._period).alias("period")
         legs = flight_legs(batch, "dep_delay").select(*LEG_KEY, "record_id", "status", "dep_delay", period)
-        touched = self._legs.merge(delivery, legs, lambda rows: keep_last(rows, LEG_KEY, ["record_id"]))
-        days = self._legs.read(touched).groupBy("origin", "fl_date", "period")
-        self._board.replace_partitions(days.agg(*named(**self._COUNTS)))
+        legs, touched = self._legs.add(delivery, legs)
+        changed = computed_for_lookup(legs.select(*self._DAY).distinct())
+        current = self._legs.current(lookup(self._legs.read(touched), changed, self._DAY, "semi"))
+        counted = current.groupBy(*self._DAY, "period").agg(*named(**self._COUNTS))
+        self._board.add(delivery, counted.withColumn("batch", batch_number(delivery)))
 
     def read(self) -> DataFrame:
-        return self._board.read().drop("period")
+        return self._board.read_current().drop("batch", "period")
 
 
 class FlightWeather(TableJob):
     """Keeps the weather `buckets`, and the `flights` with their weather, from a stream of each.
 
-    Either may run ahead: weather that comes late is attached to the flights that are already stored. Both streams
+    Either may run ahead: weather that comes late gives new versions of the stored flights in its buckets. Both streams
     feed one query, so that the tables have a single writer. `payload` gives the type of each measurement.
     """
 
@@ -114,12 +128,14 @@ class FlightWeather(TableJob):
         self._sources = {name: f"{name}_report_id" for name in payload}
         attached = {column: payload[name] for column, name in weather_columns(payload).items()}
         place = {"station": "string", "valid": "timestamp_ntz", "period": "date"}
-        self._flights = self._table("flights", {**self._FLIGHT, **attached})
-        self._buckets = self._table("buckets", {**place, **payload, **dict.fromkeys(self._sources.values(), "bigint")})
+        flights = {**self._FLIGHT, **attached, "batch": "bigint"}
+        buckets = {**place, **payload, **dict.fromkeys(self._sources.values(), "bigint")}
+        self._flights = self._table("flights", flights, _last_by(["record_id"], "batch"))
+        self._buckets = self._table("buckets", buckets, self._first_values)
 
-    def _table(self, name: str, types: Mapping[str, str]) -> MergeTable:
+    def _table(self, name: str, types: Mapping[str, str], current: Callable[[DataFrame], DataFrame]) -> VersionedTable:
         schema = ", ".join(f"{quoted(column)} {kind}" for column, kind in types.items())
-        return MergeTable(self.spark, f"{self.folder}/{name}", schema, ("period",))
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, ("period",), current)
 
     def prepare(self, flights: DataFrame, weather: DataFrame) -> DataFrame:
         timed = with_flight_buckets(flights).withColumn("period", period_start("fl_date_ts", self._period))
@@ -133,23 +149,30 @@ class FlightWeather(TableJob):
         flights, reports = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("flight", "report"))
         sources = {source: F.expr(f"IF({quoted(n)} IS NULL, NULL, report_id)") for n, source in self._sources.items()}
         reports = reports.withColumns({**sources, "period": period_start("valid", self._period)})
-        self._buckets.merge(delivery, self._first_values(reports), self._first_values)
-
-        # A flight late on a period's last day falls in the first bucket of the next period.
-        period_before = reports.select(period_start(F.col("valid") - seconds(1), self._period).alias("period"))
-        periods = union_by_name([flights.select("period"), reports.select("period"), period_before])
-        _, affected = self._flights.touched_by(periods.distinct())
-        self._flights.merge(delivery, flights, lambda rows: self._attach(rows, affected), also=affected)
+        buckets, _ = self._buckets.add(delivery, self._first_values(reports))
+        revised = checkpointed(flights.unionByName(self._stored_flights_in(buckets)).distinct())
+        self._flights.add(delivery, self._attach(revised).withColumn("batch", batch_number(delivery)))
 
     def _first_values(self, rows: DataFrame) -> DataFrame:
         values = {name: f"min_by({quoted(name)}, {quoted(source)})" for name, source in self._sources.items()}
         sources = {source: f"min({quoted(source)})" for source in self._sources.values()}
         return rows.groupBy(*BUCKET_KEY, "period").agg(*named(**values, **sources))
 
-    def _attach(self, flights: DataFrame, periods: list[str]) -> DataFrame:
-        own, before = F.col("period"), period_start(F.date_sub("period", 1), self._period)
-        in_reach = self._buckets.read().where(own.cast("string").isin(periods) | before.cast("string").isin(periods))
-        return join_time_bucket(flights.select(*self._FLIGHT), in_reach.drop("period", *self._sources.values()))
+    def _stored_flights_in(self, buckets: DataFrame) -> DataFrame:
+        changed = computed_for_lookup(buckets.select(*BUCKET_KEY))
+        # A flight late on a period's last day falls in the first bucket of the next period.
+        stored = self._flights.read(periods_of(changed, self._period, "valid", F.col("valid") - seconds(1)))
+        return lookup(self._by_end(stored), changed, BUCKET_KEY, "semi").select(*self._FLIGHT)
+
+    def _attach(self, flights: DataFrame) -> DataFrame:
+        wanted = computed_for_lookup(self._by_end(flights).select(*BUCKET_KEY).distinct())
+        versions = lookup(self._buckets.read(periods_of(wanted, self._period, "valid")), wanted, BUCKET_KEY, "semi")
+        return join_time_bucket(flights, self._first_values(versions).drop("period", *self._sources.values()))
+
+    def _by_end(self, flights: DataFrame) -> DataFrame:
+        """Each flight once for each end that has a bucket, with that bucket's key."""
+        ends = ", ".join(f"{end}_round, {airport}" for end, airport in ENDS.items())
+        return flights.selectExpr(*self._FLIGHT, f"stack(2, {ends}) AS (valid, station)").dropna(subset=BUCKET_KEY)
 
     def read(self) -> DataFrame:
-        return self._flights.read().drop("period")
+        return self._flights.read_current().drop("batch", "period")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.functions.base import ColumnOrName
 
-# How much time a stored partition holds. Choose about the span of one batch: a batch rewrites what it touches.
+# How much time a stored partition holds. Choose about the span of one batch: a batch looks into what it touches.
 Period = Literal["day", "week", "month"]
 
 
@@ -18,12 +18,20 @@ def period_start(time: ColumnOrName, period: Period) -> Column:
     return F.to_date(time) if period == "day" else F.trunc(time, period)
 
 
+def periods_of(rows: DataFrame, period: Period, *times: ColumnOrName) -> list[str]:
+    """The names of the partitions that these times of the rows fall in."""
+    starts = F.explode(F.array(*(period_start(time, period).cast("string") for time in times)))
+    return [start for (start,) in rows.select(starts).distinct().collect()]
+
+
+def batch_number(delivery: str) -> Column:
+    """The number of the batch that a `TableJob` stores as this delivery. It rises, so it orders versions."""
+    return F.lit(int(delivery.removeprefix("batch-"))).cast("long")
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under one folder. Started again on it, it goes on where it was."""
 
-    # Whether Spark keeps state for the job, in one store per shuffle partition of its first run.
-    stateful = False
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -1,30 +1,26 @@
 """Streaming jobs over service answers and positions."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.defaults import HUBS
 from skyledger.functions.base import named
 from skyledger.functions.geo import distance_nm, on_the_globe
 from skyledger.functions.text import cleaned
 from skyledger.functions.times import as_instant, epoch_seconds, from_epoch_seconds, seconds
-from skyledger.operators.columns import without_non_finite
+from skyledger.operators.columns import union_by_name, without_non_finite
 from skyledger.operators.dedupe import keep_first, keep_last
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.plans.airports import airport_places
 from skyledger.plans.collection.answers import is_finished, unnest_responses
 from skyledger.plans.positions.records import HAS_POSITION_KEY, POSITION_KEY, POSITION_SCHEMA
 from skyledger.plans.positions.selection import cleaned_route
 from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.service import OK
-from skyledger.sources.stored import InsertOnlyTable, MergeTable, StoredTable, append_delivery
-from skyledger.streaming.job import Period, StreamJob, TableJob, period_start
-
-log = logging.getLogger(__name__)
+from skyledger.sources.stored import InsertOnlyTable, MergeTable, VersionedTable, append_delivery
+from skyledger.streaming.job import Period, TableJob, period_start, periods_of
 
 
 class ResponseIngest(TableJob):
@@ -55,23 +51,22 @@ class ResponseIngest(TableJob):
         return self._positions.read().drop("period", "delivery")
 
 
-class RecentDeduplication(StreamJob):
+class RecentDeduplication(TableJob):
     """Appends each track and time once to `positions`, remembering only as far back as `memory`.
 
-    A record older than that is dropped, since it can no longer be told from a repeat. Streaming deduplication does
-    not combine before its shuffle, so a first pass shares each key's copies among `salts` tasks.
+    A record that is that much older than the newest of an earlier batch is dropped, since it can no longer be told from
+    a repeat. Each batch stores how many it dropped in `batches`. Streaming deduplication does not combine before its
+    shuffle, so a first pass shares each key's copies among `salts` tasks.
     """
 
-    stateful = True
-
     def __init__(self, spark: SparkSession, folder: str, memory: str = "2 hours", salts: int = 64):
         super().__init__(spark, folder)
         self._salts = salts
         self._memory = memory
-        self._positions = StoredTable(spark, f"{folder}/positions", f"position_id bigint, {POSITION_SCHEMA}", ())
-        self.dropped_as_late = 0
+        self._positions = InsertOnlyTable(spark, f"{folder}/positions", f"position_id bigint, {POSITION_SCHEMA}", ())
+        self._batches = InsertOnlyTable(spark, f"{folder}/batches", "horizon_micros bigint, late bigint", ())
 
-    def writer(self, positions: DataFrame) -> DataStreamWriter:
+    def prepare(self, positions: DataFrame) -> DataFrame:
         timed = without_non_finite(positions.where(HAS_POSITION_KEY)).withColumn("instant", as_instant("ts"))
         distinct = (
             timed.withColumn("salt", F.pmod(F.hash("position_id"), self._salts))
@@ -80,23 +75,33 @@ class RecentDeduplication(StreamJob):
             .dropDuplicates(["track_id", "instant"])
             .drop("instant", "salt")
         )
-        return distinct.writeStream.format("parquet").option("path", self._positions.path)
+        # Every record's time also bypasses the watermark, so that those which it drops can be counted.
+        return union_by_name([distinct, timed.selectExpr("instant AS arrived")])
 
-    def catch_up(self, *streams: DataFrame) -> StreamingQuery:
-        query = super().catch_up(*streams)
-        late = sum(state.numRowsDroppedByWatermark for step in query.recentProgress for state in step.stateOperators)
-        log.info("Dropped %d position records as late", late)
-        self.dropped_as_late += late
-        return query
+    def store(self, batch: DataFrame, delivery: str) -> None:
+        batch, earlier = checkpointed(batch), self._batches.read().where(F.col("delivery") != delivery)
+        horizon = F.timestamp_micros(F.lit(earlier.agg(F.max("horizon_micros")).first()[0]))
+        punctual = horizon.isNull() | (as_instant("ts") > horizon)
+        self._positions.append(delivery, batch.where(F.isnull("arrived") & punctual).drop("arrived"))
+        next_horizon = f"unix_micros(max(arrived) - INTERVAL '{self._memory}')"
+        late = F.count_if(F.col("arrived") <= horizon)
+        self._batches.append(delivery, batch.agg(*named(horizon_micros=next_horizon, late=late)))
+
+    @property
+    def dropped_as_late(self) -> int:
+        """How many records all runs on this folder have dropped."""
+        return self._batches.read().selectExpr("coalesce(sum(late), 0)").first()[0]
 
     def read(self) -> DataFrame:
-        return self._positions.read()
+        return self._positions.read().drop("delivery")
 
 
 class LatestPositions(TableJob):
-    """Keeps each aircraft's newest position in `latest`. The streaming state is one row per aircraft."""
+    """Keeps each aircraft's newest position in `latest`, to which a batch appends only the aircraft that it saw.
+
+    The streaming state is one row per aircraft.
+    """
 
-    stateful = True
     output_mode = "update"
 
     _FIELDS = {
@@ -115,7 +120,7 @@ class LatestPositions(TableJob):
         self._shards = shards
         fields = ", ".join(f"{name} {kind}" for name, kind in self._FIELDS.items())
         schema = f"registration string, {fields}, records_seen bigint, shard int"
-        self._latest = MergeTable(spark, f"{folder}/latest", schema, ("shard",))
+        self._latest = VersionedTable(spark, f"{folder}/latest", schema, ("shard",), self._newest)
 
     def prepare(self, positions: DataFrame) -> DataFrame:
         newest = f"max_by(struct({', '.join(self._FIELDS)}), struct(ts, ~position_id))"
@@ -129,57 +134,65 @@ class LatestPositions(TableJob):
         )
 
     def store(self, batch: DataFrame, delivery: str) -> None:
-        self._latest.merge(delivery, batch, lambda rows: keep_last(rows, ["registration"], ["records_seen"]))
+        self._latest.add(delivery, batch)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return keep_last(versions, ["registration"], ["records_seen"])
 
     def read(self) -> DataFrame:
-        return self._latest.read().drop("shard")
+        return self._latest.read_current().drop("shard")
 
 
 class RouteTraffic(TableJob):
     """Counts the aircraft in the air on each route, per hour-long window starting every half hour, in `traffic`.
 
     Exact distinct counts that accept any lateness need every sighting. They are kept in `sightings`, not in streaming
-    state, and only the periods that a batch touches are counted again.
+    state, and only the routes and windows that a batch touches are counted again.
     """
 
     _SLIDE_SECONDS = 1800
-    _GROUP = ("period", "window_start", "origin", "dest")
+    _GROUP = ("window_start", "origin", "dest")
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = "day"):
         super().__init__(spark, folder)
         self._period = period
-        group = "period date, window_start timestamp_ntz, origin string, dest string"
-        sightings = f"{group}, track_id string, ts timestamp_ntz, alt int"
-        traffic = f"{group}, tracks bigint, fixes bigint, max_alt int"
+        route = "origin string, dest string"
+        sightings = f"{route}, track_id string, ts timestamp_ntz, alt int, period date"
+        traffic = f"window_start timestamp_ntz, {route}, tracks bigint, fixes bigint, max_alt int, period date"
         self._sightings = InsertOnlyTable(spark, f"{folder}/sightings", sightings, ("period",))
-        self._traffic = StoredTable(spark, f"{folder}/traffic", traffic, ("period",))
+        self._traffic = VersionedTable(spark, f"{folder}/traffic", traffic, ("period",), self._highest)
 
     def prepare(self, positions: DataFrame) -> DataFrame:
-        latest_start = F.floor(epoch_seconds("ts") / self._SLIDE_SECONDS) * self._SLIDE_SECONDS
-        starts = F.array(*(from_epoch_seconds(latest_start - back) for back in (0, self._SLIDE_SECONDS)))
         airborne = positions.where("alt > 0").withColumns(cleaned_route())
-        return (
-            airborne.select("origin", "dest", *POSITION_KEY, "alt")
-            .dropna()
-            .withColumn("window_start", F.explode(starts))
-            .withColumn("period", period_start("window_start", self._period))
-        )
+        return airborne.select("origin", "dest", *POSITION_KEY, "alt").dropna()
 
     def store(self, batch: DataFrame, delivery: str) -> None:
-        distinct = batch.groupBy(*self._GROUP, *POSITION_KEY).agg(*named(alt="max(alt)"))
-        sightings, touched = self._sightings.touched_by(distinct)
-        self._sightings.append(delivery, sightings)
+        sightings = checkpointed(batch.groupBy("origin", "dest", *POSITION_KEY).agg(*named(alt="max(alt)")))
+        self._sightings.append(delivery, sightings.withColumn("period", period_start("ts", self._period)))
+        changed = computed_for_lookup(self._in_windows(sightings).select(*self._GROUP).distinct())
+        halves = (F.col("window_start") + seconds(later) for later in (0, self._SLIDE_SECONDS))
+        in_reach = self._sightings.read(periods_of(changed, self._period, *halves))
         counted = (
-            self._sightings.read(touched)
+            lookup(self._in_windows(in_reach), changed, self._GROUP, "semi")
             .groupBy(*self._GROUP, "track_id")
             .agg(*named(fixes="count(DISTINCT ts)", alt="max(alt)"))
             .groupBy(*self._GROUP)
             .agg(*named(tracks="count(*)", fixes="sum(fixes)", max_alt="max(alt)"))
         )
-        self._traffic.replace_partitions(counted)
+        self._traffic.add(delivery, counted.withColumn("period", period_start("window_start", self._period)))
+
+    def _in_windows(self, sightings: DataFrame) -> DataFrame:
+        latest_start = F.floor(epoch_seconds("ts") / self._SLIDE_SECONDS) * self._SLIDE_SECONDS
+        starts = F.array(*(from_epoch_seconds(latest_start - back) for back in (0, self._SLIDE_SECONDS)))
+        return sightings.withColumn("window_start", F.explode(starts))
+
+    def _highest(self, versions: DataFrame) -> DataFrame:
+        """Sightings are never taken back, so every figure only rises."""
+        figures = named(tracks="max(tracks)", fixes="max(fixes)", max_alt="max(max_alt)")
+        return versions.groupBy(*self._GROUP, "period").agg(*figures)
 
     def read(self) -> DataFrame:
-        return self._traffic.read().drop("period")
+        return self._traffic.read_current().drop("period")
 
 
 class CoverageSessions(TableJob):
@@ -258,7 +271,7 @@ class HubApproaches(TableJob):
             "track_id string, hub string, position_id bigint, entered_ts timestamp_ntz, "
             "distance_nm double, alt int, eta timestamp_ntz, period date"
         )
-        self._approaches = MergeTable(spark, f"{folder}/approaches", schema, ("period",))
+        self._approaches = VersionedTable(spark, f"{folder}/approaches", schema, ("period",), self._earliest)
 
     def prepare(self, positions: DataFrame) -> DataFrame:
         airborne = positions.where(F.expr(f"{HAS_POSITION_KEY} AND alt > 0") & on_the_globe())
@@ -271,13 +284,12 @@ class HubApproaches(TableJob):
         )
 
     def store(self, batch: DataFrame, delivery: str) -> None:
-        # An approach stays in the period where it was first stored, even if a late record moves it to an earlier one.
-        entries = lookup(self._earliest(batch), self._approaches.read().select(*self._KEY, "period"), self._KEY)
-        filed = entries.withColumn("period", F.coalesce("period", period_start("entered_ts", self._period)))
-        self._approaches.merge(delivery, filed, self._earliest)
+        # Nothing stored is read. Of a track's versions, in whatever periods, the earliest is the current one.
+        entries = self._earliest(batch).withColumn("period", period_start("entered_ts", self._period))
+        self._approaches.add(delivery, entries)
 
     def _earliest(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self._KEY, ["entered_ts", "position_id"])
 
     def read(self) -> DataFrame:
-        return self._approaches.read().drop("period")
+        return self._approaches.read_current().drop("period")

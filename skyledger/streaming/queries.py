@@ -3,6 +3,8 @@
 A delivery of a backfill spans weeks or months, so these lay their tables out in longer periods than a live job would.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.flights.enrich import home_aircraft
@@ -13,6 +15,8 @@ from skyledger.sources.tables import read_table, read_tables
 from skyledger.streaming import flights, positions
 from skyledger.streaming.replay import replay_files, replay_tables
 
+log = logging.getLogger(__name__)
+
 
 def stream_ingest_responses(spark: SparkSession, lake: str) -> DataFrame:
     """The position table that the service's answers add up to, without repeats."""
@@ -23,7 +27,9 @@ def stream_ingest_responses(spark: SparkSession, lake: str) -> DataFrame:
 def stream_dedupe_positions(spark: SparkSession, lake: str) -> DataFrame:
     """The position feed without repeats, found with a memory of two hours."""
     job = positions.RecentDeduplication(spark, scratch_path(spark, "recent-deduplication"))
-    return replay_tables(job, position_id=read_table(spark, lake, "positions"))
+    kept = replay_tables(job, position_id=read_table(spark, lake, "positions"))
+    log.info("Dropped %d position records as late", job.dropped_as_late)
+    return kept
 
 
 def stream_latest_positions(spark: SparkSession, lake: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.runtime.files import exists, make_folder, move
@@ -17,11 +17,11 @@ DELIVERIES = 3
 def replay_tables(job: StreamJob, deliveries: int = DELIVERIES, **feeds: DataFrame) -> DataFrame:
     """Run a job over tables, each given under the name of the id that orders it, and return its result."""
     spark, folder = job.spark, scratch_path(job.spark, "replay")
-    session, streams = _session_for(job), []
+    streams = []
     for order, feed in feeds.items():
         _stage(feed, order, deliveries, f"{folder}/staged/{order}")
         make_folder(spark, f"{folder}/inbox/{order}")
-        reader = session.readStream.schema(feed.schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True)
         streams.append(reader.parquet(f"{folder}/inbox/{order}"))
     for number in range(deliveries):
         for order in feeds:
@@ -32,15 +32,6 @@ def replay_tables(job: StreamJob, deliveries: int = DELIVERIES, **feeds: DataFra
     return job.read()
 
 
-def _session_for(job: StreamJob) -> SparkSession:
-    """Every batch commits every state store, and nothing merges small ones, so there is at most one per core."""
-    if not job.stateful:
-        return job.spark
-    session, setting = job.spark.newSession(), "spark.sql.shuffle.partitions"
-    session.conf.set(setting, min(int(job.spark.conf.get(setting)), session.sparkContext.defaultParallelism))
-    return session
-
-
 def _stage(feed: DataFrame, order: str, deliveries: int, folder: str) -> None:
     """Cut a table into consecutive id ranges of about equal size."""
     cuts = feed.approxQuantile(order, [part / deliveries for part in range(1, deliveries)], 0.01)

@@ -1,6 +1,7 @@
 """Files, scratch space and stored tables. The damaged text and the failures are made up for the tests."""
 
 import json
+import random
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
@@ -8,13 +9,14 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.plans.segments.files import read_segment_files
 from skyledger.runtime import scratch
 from skyledger.runtime.files import working_folder
-from skyledger.sources import archive, csv_files, json_files
+from skyledger.sources import archive, csv_files, json_arrays, json_files
 from skyledger.sources.lines import read_lines
-from skyledger.sources.stored import InsertOnlyTable, MergeTable
-from skyledger.sources.tables import read_ordered
-from tests.comparison import rows_of, written_lines
+from skyledger.sources.stored import InsertOnlyTable, MergeTable, VersionedTable
+from skyledger.sources.tables import read_ordered, read_table
+from tests.comparison import final_plan, rows_of, written_lines
 
 HARD_TEXT = ["", " padded ", "NA", 'a,"b"', "back\\slash\\", "one\ntwo\r\nthree\r", "über ✈ 北", "#", None]
 MANY_TASKS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -46,6 +48,76 @@ def test_foreign_csv_is_all_text_with_missing_tokens_as_null(spark, write_file):
     assert rows_of(csv_files.read_csv(spark, path)) == [(None, 'a "b", c'), ("007", None)]
 
 
+@pytest.mark.parametrize("beside", ["_SUCCESS", "_other"])
+def test_a_quoted_line_break_is_refused_or_read_on_request(spark, write_file, tmp_path, beside):
+    write_file("in/a.csv", "id,note,size", '1,"a ""b"",\nc",5', '2,6" pipe,"x"', end="\r\n")
+    write_file(f"in/{beside}")
+    with pytest.raises(ValueError, match="a.csv ends inside quotes"):
+        csv_files.read_csv(spark, str(tmp_path / "in"))
+    rows = rows_of(csv_files.read_csv(spark, str(tmp_path / "in"), multiline=True))
+    assert rows == [("1", 'a "b",\nc', "5"), ("2", '6" pipe', "x")]
+    assert rows_of(csv_files.read_csv(spark, write_file("inches.csv", "id,note", '2,6" pipe'))) == [("2", '6" pipe')]
+
+
+def test_outputs_read_back_without_success_markers(table, tmp_path, configure, spark):
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    stored, _ = csv_files.stored_as_csv(table("n int, note string", [(1, "a\nb")]), str(tmp_path / "out"))
+    assert rows_of(stored) == [(1, "a\nb")] and not (tmp_path / "out/_SUCCESS").exists()
+
+
+def test_inferred_types_lose_nothing(spark, write_file):
+    lines = ["code,id,huge,mixed,amount,blank", "12D,9007199254740993,1,0.5,1e3,", f"3f,-1,{10**19},{2**53 + 1},-.5,"]
+    text = csv_files.read_csv(spark, write_file("in.csv", *lines))
+    types = csv_files.infer_types(text, text.columns)
+    assert list(types.values()) == ["string", "bigint", "string", "string", "double", "string"]
+    assert rows_of(csv_files.with_types(text, types))[0] == ("12D", 2**53 + 1, "1", "0.5", 1000.0, None)
+
+
+def test_both_readers_order_files_by_name_and_parts_by_number(spark, write_file, tmp_path):
+    names = ["2023-01-01-first.csv", "2023-01-02.csv", "a b.csv", "a!.csv", "part-99999-x.csv", "part-100000-x.csv"]
+    for name in names:
+        write_file(name, "name", name)
+    assert [row.name for row in read_ordered(spark, str(tmp_path), "place").orderBy("place").collect()] == names
+    assert rows_of(read_lines(spark, [str(tmp_path)]).where("line_no = 2"), "file_id", "line") == [*enumerate(names, 1)]
+
+
+def test_reading_a_table_never_shuffles(spark, lake):
+    assert "Exchange" not in final_plan(read_table(spark, lake.replace("sf0.01", "sf0.1"), "position_files"))
+
+
+def test_two_thousand_files_cost_no_more_calls_than_four(spark, write_file, tmp_path):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    for count in (4, 2000):
+        for number in range(count):
+            write_file(f"{count}/{number:04}.csv", *(("SEATS,YEAR", f"{number},1"), ("year,seats", f"1,{number}"))[number % 2])
+        with mock.patch.object(client, "send_command", wraps=client.send_command) as send:
+            files = read_segment_files(spark, [str(tmp_path / str(count))])
+        calls.append(sum(call.args[0].startswith("c\n") for call in send.call_args_list))
+        assert rows_of(files.rows, "file_id", "seats") == [(number + 1, str(number)) for number in range(count)]
+    assert len(files.layouts) == 2 and calls[1] <= calls[0]
+
+
+def test_a_large_json_array_is_read_in_small_parts_and_judged_whole(spark, write_file, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    chance = random.Random(1)
+    notes = ("".join(chance.choices(['"', "\\", "},{", "]", "[", "ü", " "], k=9)) for _ in range(150))
+    records = [{"n": n, "note": note, "inner": [{"a": {}}, {"b": [n]}]} for n, note in enumerate(notes)]
+    whole = json.dumps(records, ensure_ascii=False)
+    sound = {"plain": whole, "indented": json.dumps(records, indent=1), "marked": "\ufeff" + whole}
+    broken = {"cut": whole[:-1], "comma": whole[:-1] + ",]", "brace": whole + "}", "twice": f"{whole},{whole}"}
+    broken |= {"gap": whole.replace(', {"n": 70', ',, {"n": 70'), "number": whole.replace('{"n": 70', '7, {"n": 70')}
+    for name, content in (sound | broken | {"none": "[]"}).items():
+        write_file(name, content, end="")
+
+    read = json_files.read_json_records(spark, str(tmp_path), block_bytes=60)
+    found = read.records.selectExpr("substring_index(source_file, '/', -1)", "source_record", "record.note")
+    assert rows_of(found) == [(name, row["n"] + 1, row["note"]) for name in sorted(sound) for row in records]
+    assert [Path(file).name for (file,) in rows_of(read.rejected)] == sorted(broken)
+    parts = json_arrays.small_arrays(json_arrays.scan_at_braces(spark, str(tmp_path / "plain")), block_bytes=300)
+    assert parts.selectExpr("max(length(text))").first()[0] < 500
+
+
 def test_source_order_survives_splitting(spark, write_file, configure):
     configure(MANY_TASKS)
     numbers = [str(number) for number in range(2000)]
@@ -85,8 +157,8 @@ def test_a_large_archived_file_is_restored_in_pieces(spark, table, configure):
 def test_restored_whole_files_keep_their_ids(spark, table):
     contents = table("file_id bigint, content string", [(7 * n, json.dumps([{"id": 7 * n}])) for n in range(30)])
     files = archive.restore_whole_files(contents)
-    documents = files.with_file_id(json_files.read_json_documents(spark, files.folder), "file")
-    assert rows_of(documents.selectExpr("file_id", "int(records[0]['id'])")) == [(7 * n, 7 * n) for n in range(30)]
+    records = files.with_file_id(json_files.read_json_records(spark, files.folder).records, "source_file")
+    assert rows_of(records.selectExpr("file_id", "int(record['id'])")) == [(7 * n, 7 * n) for n in range(30)]
 
 
 def test_only_earlier_outputs_are_replaced(spark, write_file, tmp_path):
@@ -133,6 +205,19 @@ def test_an_insert_only_table_takes_each_key_once(spark, table, tmp_path):
     assert rows_of(stored.read(), "key", "value") == [(None, "first"), (1, "first"), (2, "new")]
 
 
+def test_a_versioned_table_appends_until_a_partition_is_due_for_compaction(spark, table, tmp_path):
+    def highest(versions):
+        return versions.groupBy("key", "part").agg(F.max("value").alias("value"))
+
+    schema = "key int, value int, part int"
+    stored, sizes = VersionedTable(spark, str(tmp_path), schema, ("part",), highest, compact_after=3), []
+    stored.add("other", table(schema, [(2, 0, None)]))
+    for value in (1, 3, 3, 2):
+        stored.add(f"value-{value}", table(schema, [(1, value, 7)]))
+        sizes.append(stored.read(["7"]).count())
+    assert sizes == [1, 2, 1, 2] and rows_of(stored.read_current(), "key", "value") == [(1, 3), (2, 0)]
+
+
 class TestMergeTable:
     SCHEMA = "amount bigint, part int"
 

@@ -10,9 +10,15 @@ from pyspark.errors import StreamingQueryException
 from skyledger.catalog import QUERIES
 from skyledger.operators.columns import without_non_finite
 from skyledger.sources.tables import read_table
-from skyledger.streaming.flights import FlightWeather
+from skyledger.streaming.flights import FlightBoard, FlightWeather
 from skyledger.streaming.job import StreamJob, TableJob
-from skyledger.streaming.positions import CoverageSessions, HubApproaches, RecentDeduplication
+from skyledger.streaming.positions import (
+    CoverageSessions,
+    HubApproaches,
+    LatestPositions,
+    RecentDeduplication,
+    RouteTraffic,
+)
 from skyledger.streaming.sql import PUNCTUAL_POSITION_KEYS
 from tests.comparison import assert_same_rows, rows_of, run_sql, statement_for
 
@@ -39,9 +45,11 @@ def feed(spark, table, tmp_path):
     return open_feed
 
 
-@pytest.mark.parametrize("name", ["stream_ingest_responses", "stream_latest_positions", "stream_coverage_sessions"])
+@pytest.mark.parametrize(
+    "name", ["stream_ingest_responses", "stream_latest_positions", "stream_coverage_sessions", "stream_flight_board"]
+)
 def test_a_stop_between_storing_and_committing_doubles_nothing(spark, awkward_lake, name):
-    """One job of each kind: inserting, updating from streaming state, and adding to stored counts."""
+    """One job of each kind: inserting, updating from streaming state, adding to stored counts, and counting again."""
     attempts = []
 
     def catch_up_after_a_stop(job, *streams):
@@ -102,14 +110,71 @@ def test_a_late_record_moves_an_approach_to_the_day_before(spark, table, feed, t
     assert rows_of(job.read(), "track_id", "position_id", "entered_ts") == [("t", 1, at(-5))]
 
 
-def test_records_beyond_the_memory_are_counted_as_late(spark, feed, tmp_path):
+@contextlib.contextmanager
+def untouched(folder, unrelated):
+    """No stored file may go while the block runs, and the `unrelated` ones are unreadable, so that a scan would fail."""
+    stored = set(folder.rglob("*.parquet"))
+    contents = {file: file.read_bytes() for file in stored if unrelated in str(file)}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    assert stored < set(folder.rglob("*.parquet"))
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+@pytest.mark.parametrize(
+    ("kind", "unrelated", "column", "values"),
+    [
+        (LatestPositions, "shard", "records_seen", [1, 2]),
+        (HubApproaches, "period", "position_id", [2, 3]),
+        (RouteTraffic, "2024-02-11", "fixes", [1, 1, 2, 2]),
+    ],
+)
+def test_a_late_position_leaves_unrelated_files_alone(spark, table, feed, tmp_path, kind, unrelated, column, values):
+    names = "position_id long, track_id string, registration string, ts timestamp_ntz, origin string, dest string"
+    positions, send = feed("positions", f"{names}, lat double, lon double, alt int, speed int, flight string, eta timestamp_ntz")
+    airports = [table("code string, lat double, lon double", [("DFW", 33.0, -97.0)])] if kind is HubApproaches else []
+    job, inbound = kind(spark, str(tmp_path / "job"), *airports), ("LAX", "DFW", 33.5, -97.0, 9000)
+    send((1, "a", "N1", at(70), *inbound), (2, "b", "N2", at(14470), *inbound))
+    job.catch_up(positions)
+    with untouched(tmp_path / "job", unrelated):
+        send((3, "a", "N1", at(65), *inbound))
+        job.catch_up(positions)
+    assert rows_of(job.read(), column) == [(value,) for value in values]
+
+
+def test_a_late_record_or_report_revises_only_its_own_rows(spark, feed, awkward_lake, tmp_path):
+    flights, send_flight = feed("flights", read_table(spark, awkward_lake, "flights").schema.toDDL())
+    weather, send_report = feed("weather", "report_id bigint, station string, valid string, temp double")
+    board = FlightBoard(spark, str(tmp_path / "jobs/board"))
+    attached = FlightWeather(spark, str(tmp_path / "jobs/attached"), {"temp": "double"})
+    legs = [("2024-02-01", "DFW"), ("2024-02-01", "ORD"), ("2024-02-11", "DFW")]
+    records = [(n, day, "AA", n, origin, "LAX", *["1200"] * 6, 0.0, 0.0) for n, (day, origin) in enumerate(legs)]
+    send_flight(*records)
+    send_report((1, "DFW", "2024-02-11 12:00", 11.0))
+    board.catch_up(flights)
+    attached.catch_up(flights, weather)
+    with untouched(tmp_path / "jobs", "2024-02-11"):
+        send_report((2, "DFW", "2024-02-01 12:00", 1.0))
+        attached.catch_up(flights, weather)
+        send_flight((9, *records[0][1:-2], 1.0, 0.0))
+        board.catch_up(flights)
+    assert rows_of(attached.read(), "record_id", "dep_temp") == [(0, 1.0), (1, None), (2, 11.0)]
+    assert rows_of(board.read(), "origin", "legs", "cancellations") == [("DFW", 1, 0), ("DFW", 1, 1), ("ORD", 1, 0)]
+    assert [spark.read.parquet(f"{tmp_path}/jobs/{name}").count() for name in ("board/board", "attached/flights")] == [4, 4]
+
+
+def test_records_beyond_the_memory_are_counted_as_late_across_restarts(spark, feed, tmp_path, configure):
+    configure({"spark.sql.streaming.numRecentProgressUpdates": "1"})
     positions, send = feed("positions", "position_id bigint, track_id string, ts timestamp_ntz")
+    first = [(1, "a", at(0)), (2, "a", at(180))]
+    for rows in (first, [(3, "a", at(180)), (4, "a", at(0)), (5, "b", at(61)), (6, None, at(200))], [(7, "c", at(60))]):
+        send(*rows)
+        RecentDeduplication(spark, str(tmp_path / "job")).start(positions, availableNow=True).awaitTermination()
     job = RecentDeduplication(spark, str(tmp_path / "job"))
-    send((1, "a", at(0)), (2, "a", at(180)))
-    job.catch_up(positions)
-    send((3, "a", at(180)), (4, "a", at(0)), (5, "b", at(61)), (6, None, at(200)))
-    job.catch_up(positions)
-    assert (rows_of(job.read(), "position_id"), job.dropped_as_late) == ([(1,), (2,), (5,)], 1)
+    assert (rows_of(job.read(), "position_id"), job.dropped_as_late) == ([(1,), (2,), (5,)], 2)
 
 
 def test_deduplication_keeps_one_whole_row_of_every_punctual_key(spark, awkward_lake):
