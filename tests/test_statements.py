@@ -1,6 +1,7 @@
 """Every job whose result can be stated in SQL returns exactly that."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -22,14 +23,38 @@ ALSO_ON_MORE_DATA = [
 ]
 
 
+def assert_plan_scales(df):
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    return df
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_plans(spark):
+    """What a job returns is often a mere scan, so every table that it writes or checkpoints is inspected too."""
+    frame = type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    with mock.patch.multiple(
+        frame,
+        write=property(lambda df: write(assert_plan_scales(df))),
+        checkpoint=lambda df: checkpoint(assert_plan_scales(df)),
+    ):
+        yield
+
+
+def test_the_plan_check_sees_what_is_written_or_checkpointed(spark):
+    for use in (lambda df: df.write, lambda df: df.checkpoint()):
+        with pytest.raises(AssertionError):
+            use(spark.range(2).crossJoin(spark.range(2)))
+
+
 def check(spark, name, lake):
     expected = run_sql(statement_for(name), lake)
     assert expected.num_rows, "the comparison would prove nothing"
     with scratch_space(spark):
         result = QUERIES[name](spark, lake)
         assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert_plan_scales(result)
 
 
 class TestOnAwkwardData:
