@@ -22,7 +22,8 @@ def linked_groups(links: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     adaptive execution splits the joins of a node with very many links.
     """
     spark = links.sparkSession
-    mirrored = links.where("source != target").selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    links = links.where("source != target")
+    mirrored = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     rows = mirrored.selectExpr("stack(2, true, source, target, false, source, source) AS (is_link, source, target)")
     with working_folder(spark, shared_folder(spark), "components") as folder:
         for step in itertools.count():

@@ -5,7 +5,6 @@ and Viterbi decoding finds the reading that is likeliest under a character model
 """
 
 import functools
-import itertools
 import re
 from collections.abc import Iterator
 from string import ascii_lowercase
@@ -26,9 +25,11 @@ LOOK_ALIKES = {
 }
 SEPARATORS = " .-_*"
 
-# The channel, in nats: a look-alike, a separator between letters, a stretched letter, and a sign that is meant as such.
+# The channel, in nats: a look-alike, a separator between single letters or longer parts of a word, a letter written
+# three times or more or just twice, and a sign inside a word that is meant as such.
 _LOOK_ALIKE_COST = 2.0
 _SEPARATOR_COST = 0.5
+_BROKEN_WORD_COST = 8.0
 _STRETCH_COST = 3.0
 _DOUBLING_COST = 8.0
 _LITERAL_COST = 5.0
@@ -72,7 +73,7 @@ class CharacterModel:
         return with_text_columns(docs, "restored_text string", lambda texts: [self.restore(texts)])
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """In a task: the likeliest reading of each whole text. Words that show no sign of disguise are taken as read."""
+        """In a task: the likeliest reading of each whole text. Words with no sign of disguise stay as written."""
         segments = Segments(texts, _cuts)
         words = segments.distinct
         doubtful = pc.or_(pc.match_substring_regex(words, _DISGUISED), self._oddly_doubled(words))
@@ -104,8 +105,8 @@ def lattice(segment: str) -> list[list[tuple[str, float]]]:
         readings = [(written, _LITERAL_COST if within and letters else 0.0)]
         readings += [(letter, _LOOK_ALIKE_COST if within else _EDGE_COST) for letter in letters]
         if within and written in SEPARATORS:
-            beside_single = not (segment[max(place - 2, 0) : place - 1].isalnum() or segment[place + 2 : place + 3].isalnum())
-            readings.append(("", _SEPARATOR_COST if beside_single else _DOUBLING_COST))
+            beyond = segment[max(place - 2, 0) : place - 1] + segment[place + 2 : place + 3]
+            readings.append(("", _BROKEN_WORD_COST if any(map(str.isalnum, beyond)) else _SEPARATOR_COST))
         slots.append(readings)
     return slots
 

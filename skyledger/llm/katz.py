@@ -24,9 +24,11 @@ from skyledger.runtime.shipping import ship_library
 # Higher counts are taken as reliable, as Katz proposes.
 LARGEST_DISCOUNTED = 5
 BASE_SMOOTHING = 0.1
+_LOW_COUNTS = range(LARGEST_DISCOUNTED + 2)
 # Counts and probabilities are summed as whole multiples of these, so that sums do not depend on their order.
 _COUNT_UNIT = 2.0**-24
 _PROBABILITY_UNIT = 2.0**-62
+_SHARDS = "part string, shard long, block binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -42,7 +44,7 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
         taken = {r: (r - (r + 1) * spectrum[r + 1] / spectrum[r]) / (1 - reliable) for r in range(1, largest + 1)}
         taken = {r: round(discount / _COUNT_UNIT) * _COUNT_UNIT for r, discount in taken.items()}
         if all(0 < discount < r for r, discount in taken.items()):
-            return [taken.get(r, 0.0) for r in range(LARGEST_DISCOUNTED + 2)]
+            return [taken.get(r, 0.0) for r in _LOW_COUNTS]
     return [0.0, *[0.5] * LARGEST_DISCOUNTED, 0.0]
 
 
@@ -128,12 +130,13 @@ class KatzModel:
         corpus = index_corpus(docs, f"{path}/vocabulary", F.lit(True) if training is None else training)
         by_count = spark.read.parquet(f"{path}/vocabulary").groupBy(F.col("count").alias("seen")).count()
         word_counts = sorted(map(list, by_count.collect()), reverse=True)
-        spectrum = [dict(word_counts).get(count, 0) for count in range(LARGEST_DISCOUNTED + 2)]
+        spectrum = [dict(word_counts).get(count, 0) for count in _LOW_COUNTS]
         unigrams = Parameters(word_counts, [good_turing_discounts(spectrum)], 1, fan_out)
         model = cls(spark, path, replace(unigrams, shards=unigrams.tokens // tokens_per_shard + 1), corpus)
         for _ in range(1, order):
             model._add_order()
-        written(spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model.parameters))).alias("json")), f"{path}/parameters")
+        spelled = F.lit(json.dumps(asdict(model.parameters))).alias("json")
+        written(spark.range(1, numPartitions=1).select(spelled), f"{path}/parameters")
         return model
 
     @classmethod
@@ -177,11 +180,11 @@ class KatzModel:
         return self.parameters.sharding.looked_up(askers, count, grams_of, tables, keys, finish, schema)
 
     def _add_order(self) -> None:
-        order = self.parameters.order + 1
-        ngrams = written(_ngram_counts(self._corpus, order, self.parameters.sharding), f"{self._path}/tables/ngrams-{order}")
-        spectrum = ngrams.selectExpr(*(f"coalesce(sum(spectrum[{r}]), 0)" for r in range(LARGEST_DISCOUNTED + 2))).first()
+        order, tables = self.parameters.order + 1, f"{self._path}/tables"
+        ngrams = written(_ngram_counts(self._corpus, order, self.parameters.sharding), f"{tables}/ngrams-{order}")
+        spectrum = ngrams.selectExpr(*(f"coalesce(sum(spectrum[{count}]), 0)" for count in _LOW_COUNTS)).first()
         extended = replace(self.parameters, discounts=[*self.parameters.discounts, good_turing_discounts(spectrum)])
-        written(self._backoff_weights(ngrams, extended), f"{self._path}/tables/contexts-{order}")
+        written(self._backoff_weights(ngrams, extended), f"{tables}/contexts-{order}")
         self.parameters = extended
 
     def _backoff_weights(self, ngrams: DataFrame, extended: Parameters) -> DataFrame:
@@ -202,8 +205,8 @@ class KatzModel:
             return _shard_row(parcels, contexts, total, (freed / total / uncovered).view(np.int64))
 
         shards = ngrams.selectExpr("shard AS asker", "block")
-        sent = self._consult(shards, sharding.shards, lambda shard: unpacked(shard["block"][0])[:-1], partial_sums, PARCELS)
-        return sharding.route.delivered(sent).groupBy("to").applyInArrow(weights, "part string, shard long, block binary")
+        sent = self._consult(shards, sharding.shards, _stored_grams, partial_sums, PARCELS)
+        return sharding.route.delivered(sent).groupBy("to").applyInArrow(weights, _SHARDS)
 
 
 def _ngram_counts(corpus: Corpus, order: int, sharding: Sharding) -> DataFrame:
@@ -212,16 +215,21 @@ def _ngram_counts(corpus: Corpus, order: int, sharding: Sharding) -> DataFrame:
     def count(chunk: pa.Table) -> Iterator[pa.Table]:
         learnt = np.repeat(per_document(chunk, "training"), per_document(chunk, "lengths"))
         grams = windows(chunk, order).compress(learnt, axis=1)
-        yield sharding.send(f"ngrams-{order}", chunk["chunk"][0].as_py(), *summed(grams, np.ones(grams.shape[1], np.int64)))
+        counted = summed(grams, np.ones(grams.shape[1], np.int64))
+        yield sharding.send(f"ngrams-{order}", chunk["chunk"][0].as_py(), *counted)
 
     def merge(parcels: pa.Table) -> pa.Table:
         partial = received(parcels)
         grams, counts = summed(partial[:-1], partial[-1])
-        spectrum = np.bincount(counts[counts <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)
+        spectrum = np.bincount(counts[counts < len(_LOW_COUNTS)], minlength=len(_LOW_COUNTS))
         return _shard_row(parcels, grams, counts).append_column("spectrum", [[spectrum]])
 
     parcels = sharding.route.delivered(each_row(corpus.chunks, count, PARCELS))
-    return parcels.groupBy("to").applyInArrow(merge, "part string, shard long, block binary, spectrum array<long>")
+    return parcels.groupBy("to").applyInArrow(merge, f"{_SHARDS}, spectrum array<long>")
+
+
+def _stored_grams(shard: pa.Table) -> np.ndarray:
+    return unpacked(shard["block"][0])[:-1]
 
 
 def _shard_row(parcels: pa.Table, *fields: np.ndarray) -> pa.Table:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.llm.steps import document_key, whole_text
+from skyledger.operators.columns import with_parsed
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -62,7 +63,7 @@ TEMPLATES = (
     Template("lgpl", "GNU Lesser General Public License", 1),
     Template("agpl", "GNU Affero General Public License", 1),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
     Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
     Template("cc-by-nc", "Licensed under CC BY-NC", 1),
@@ -117,15 +118,17 @@ def matching_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES)
     worded = docs.select(*named(document=document_key(), words=_words()))
     order = _rare_to_common(worded, sorted({word for template in templates for word in template.words}))
     # The index has a few rows for each template, whatever the size of the corpus.
-    index = docs.sparkSession.range(1).select(F.inline(_literal(_prefix_index(templates, order), f"array<{_INDEX_ROW}>")))
+    prefixes = _literal(_prefix_index(templates, order), f"array<{_INDEX_ROW}>")
+    index = F.broadcast(docs.sparkSession.range(1, numPartitions=1).select(F.inline(prefixes)))
 
-    hits = worded.selectExpr("*", "posexplode(words) AS (position, word)").join(F.broadcast(index), "word")
+    hits = _each_word(worded).join(index, "word")
     own = "position - position % size(wording)"
     around = hits.selectExpr("*", f"explode(array({own}, {own} - size(wording))) AS first").where("first >= 0")
     blocks = around.withColumn("block", F.expr("slice(words, first + 1, 2 * size(wording))")).drop("words")
-    ordered = blocks.withColumn("held", F.explode(F.array(F.array_intersect(_literal(order, "array<string>"), "block"))))
+    ordered = with_parsed(blocks, held=F.array_intersect(_literal(order, "array<string>"), "block"))
     long_enough = ordered.where("size(held) >= needed")
-    within_reach = long_enough.where("least(size(tokens) - place, size(held) - array_position(held, word) + 1) >= needed")
+    still_possible = "least(size(tokens) - place, size(held) - array_position(held, word) + 1)"
+    within_reach = long_enough.where(f"{still_possible} >= needed")
 
     overlap = "size(array_intersect(tokens, held))"
     standing = "slice(block, start - first + 1, size(wording)) = wording"
@@ -145,9 +148,14 @@ def _words() -> Column:
     return F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
 
 
+def _each_word(worded: DataFrame) -> DataFrame:
+    """An inner generator would have every text parsed once more, only to see whether it has words."""
+    return worded.selectExpr("*", "posexplode_outer(words) AS (position, word)")
+
+
 def _rare_to_common(worded: DataFrame, vocabulary: list[str]) -> list[str]:
     """The templates' words by their frequency in all documents. Other words cannot add to an overlap."""
-    words = worded.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary))
+    words = _each_word(worded).where(F.col("word").isin(vocabulary))
     frequency = dict(words.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: frequency.get(word, 0))
 

@@ -112,5 +112,5 @@ def nearest_vectors(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def _held_out(one_in: int) -> Column:
-    """A fixed share of the ids, kept from training so that a model can be judged on them. A null id is not among them."""
+    """A fixed share of the ids, never null, that is kept from training so that a model can be judged on it."""
     return F.expr(f"crc32(string(doc_id)) % {one_in} <=> 0")

@@ -19,7 +19,7 @@ Postings = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def quantized(vectors: DataFrame, scale: int, column: str = "embedding") -> DataFrame:
-    """`vec_id` and whole `weights`, floor(scale * x). Null vectors and those with a null or non-finite part are left out."""
+    """`vec_id` and whole `weights`, floor(scale * x), of the vectors whose components are all present and finite."""
     usable = F.forall(column, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     weights = F.transform(column, lambda x: F.floor(x.cast("double") * scale))
     return vectors.where(usable).select("vec_id", weights.alias("weights"))

@@ -69,7 +69,8 @@ class ToxicityModel:
             found = _cues_in(characters.restore(texts), cues)
             text = pc.list_parent_indices(found).to_numpy()
             clean = np.bincount(text, harmless[found.values.to_numpy()], len(texts))
-            return [pa.array(1 - (1 - leak) * np.exp(clean)), pa.ListArray.from_arrays(found.offsets, cues.take(found.values))]
+            spelled = pa.ListArray.from_arrays(found.offsets, cues.take(found.values))
+            return [pa.array(1 - (1 - leak) * np.exp(clean)), spelled]
 
         return with_text_columns(docs, "score double, cues array<string>", compute)
 

@@ -28,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places that no token spans: before the white space that leads a word, and before a stop or comma after a letter."""
+    """Places that no token spans: before the space that leads a word, and before a stop or comma after a letter."""
     kinds = _BYTE_CLASS[data]
     cuts = np.zeros(len(data), bool)
     cuts[:-1] = (kinds[:-1] == _SPACE) & (kinds[1:] > _MAYBE_SPACE)

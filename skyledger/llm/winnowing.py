@@ -13,7 +13,7 @@ from skyledger.functions.base import ColumnOrName, bound, column
 GRAM_WORDS = 5
 WINDOW = 4
 # Thai, kana and ideographs are written without spaces, so each of their characters is a word.
-_WORD = r"(?U)[฀-๿぀-ヿ㐀-鿿]|\w+"
+_WORD = r"(?U)[\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]|\w+"
 # Appending to an array copies it, so the hash is rolled in short runs.
 _RUN = 16
 
@@ -74,7 +74,8 @@ def window_minima(hashes: Column, window: int) -> Column:
 def resemblance(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The Jaccard similarity of two fingerprints' hashes. Two empty fingerprints are alike: 1."""
     own, other = column(first)["hashes"], column(second)["hashes"]
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(own, other)), F.size(F.array_union(own, other))), F.lit(1.0))
+    shared, either = F.size(F.array_intersect(own, other)), F.size(F.array_union(own, other))
+    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
 def shared_positions(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -92,7 +93,8 @@ def shared_positions(first: ColumnOrName, second: ColumnOrName) -> Column:
 def as_text(fingerprint: ColumnOrName) -> Column:
     """A fingerprint as `position:hash` entries between spaces, with hashes in hexadecimal."""
     positions, hashes = column(fingerprint)["positions"], column(fingerprint)["hashes"]
-    return F.concat_ws(" ", F.zip_with(positions, hashes, lambda place, value: F.concat(place, F.lit(":"), F.hex(value))))
+    entries = F.zip_with(positions, hashes, lambda place, value: F.concat(place, F.lit(":"), F.hex(value)))
+    return F.concat_ws(" ", entries)
 
 
 def _rotated(value: Column, bits: int) -> Column:

@@ -49,7 +49,8 @@ def index_corpus(docs: DataFrame, vocabulary_path: str, training: Column | None
     texts = docs.select(*named(doc_id="bigint(doc_id)", text=whole_text(), training=role))
     chunks = texts.mapInArrow(_chunks, f"{_DOCUMENTS}, words array<string>, counts array<long>")
     with working_folder(spark, shared_folder(spark), "chunks") as folder:
-        chunks = _counted_up(written(chunks.withColumn("chunk", F.monotonically_increasing_id()), f"{folder}/rows"), "chunk")
+        stored = written(chunks.withColumn("chunk", F.monotonically_increasing_id()), f"{folder}/rows")
+        chunks = _counted_up(stored, "chunk")
         if training is not None:
             written(_vocabulary(chunks), vocabulary_path)
         words = chunks.selectExpr("chunk", "posexplode(words) AS (code, word)")
@@ -88,7 +89,8 @@ def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
     lengths = np.diff(bounds) + 1
     learnt = np.repeat(docs["training"].to_numpy(zero_copy_only=False), lengths)
     counts = np.bincount(codes[learnt], minlength=len(distinct))
-    lists = {"doc_ids": docs["doc_id"], "lengths": lengths, "training": docs["training"], "words": distinct, "counts": counts}
+    lists = {"doc_ids": docs["doc_id"], "lengths": lengths, "training": docs["training"]}
+    lists |= {"words": distinct, "counts": counts}
     row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
     return pa.record_batch(row | {"tokens": [packed(codes[None])]}).select([*_DOCUMENT_COLUMNS, "words", "counts"])
 

@@ -10,9 +10,9 @@ HARD_TEXTS = [
     "x",
     "It's  the DOG's\n\n\nbone, isn't it?  \n\n",
     "Starts at once. Ends in spaces   ",
-    "nul\0byte \x1c\x1f \x85 \xa0   　end  ﻿",
-    "ΟΔΥΣΣΕΥΣ İstanbul K ﬁ é ́ straße",
-    "日本語のテキスト、한국어 😀👨‍👩‍👧 مرحبا",
+    "nul\0byte \x1c\x1f \x85 \xa0 \u2003 \u3000end\u2028 \ufeff",
+    "ΟΔΥΣΣΕΥΣ İstanbul \u212a ﬁ e\u0301 \u0301 straße",
+    "日本語のテキスト、한국어 😀👨\u200d👩\u200d👧 مرحبا",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "1234567 3.14, e.g., a.b.c ...,,, 'll 'S </w>",
     "a" * 3000 + " " + "ab" * 2000,

@@ -29,7 +29,8 @@ class PlainKatz:
                 self.following[gram[start:-1]][gram[-1]] += 1
         self.words, self.discounts = self.following[()], []
         for length in range(order):
-            spectrum = Counter(n for context, row in self.following.items() if len(context) == length for n in row.values())
+            rows = (row for context, row in self.following.items() if len(context) == length)
+            spectrum = Counter(count for row in rows for count in row.values())
             self.discounts.append(good_turing_discounts([spectrum[count] for count in range(7)]))
         self.seen, self.weight = functools.cache(self.seen), functools.cache(self.weight)
 
@@ -81,7 +82,8 @@ def test_discounts_follow_the_formula_and_fall_back_when_it_fails():
 
 @pytest.mark.parametrize("order, fan_out", [(1, 1024), (2, 2), (3, 1024), (4, 1024)])
 def test_scores_equal_the_definition_in_many_shards_and_over_relays(documents, tmp_path, order, fan_out):
-    rows = [*mixed_rows(3000), *((n, prose(n % 50, n, vocabulary=300)) for n in range(100, 400)), *[(2, "so it is")] * 9]
+    rows = [*mixed_rows(3000), *((n, prose(n % 50, n, vocabulary=300)) for n in range(100, 400))]
+    rows += [(2, "so it is")] * 9
     training = F.expr("doc_id % 4 != 1")
     model = KatzModel.fit(documents(rows), str(tmp_path), order, training, tokens_per_shard=1200, fan_out=fan_out)
     learnt = [text for doc_id, text in rows if doc_id is not None and (doc_id < 0 or doc_id % 4 != 1)]

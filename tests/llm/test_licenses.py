@@ -59,7 +59,8 @@ def test_names_count_wherever_their_words_stand_consecutively(documents):
         *(f"{'x ' * shift}general public license" for shift in range(7)),
         f"{prose(20_000, 1)} apache license {prose(5, 2)}",
     ]
-    rows = [*enumerate(texts, 500), (500, "MIT License"), (500, "apache license"), (None, "mit license"), *mixed_rows(9)]
+    rows = [*enumerate(texts, 500), (500, "MIT License"), (500, "apache license"), (None, "mit license")]
+    rows += mixed_rows(9)
     result = scan_licenses(documents(rows))
     assert rows_of(result, *result.columns[:6]) == in_order(named_outright(*row) for row in rows)
 

@@ -17,7 +17,7 @@ from skyledger.sources.tables import read_table
 from tests.comparison import rows_of
 from tests.llm.corpus import in_order, mixed_rows
 
-PIECES = [*" \n\t\r.,'", "  ", "\n\n", "a", "s", "Z", "é", "7", "\xa0", " ", "　", "\x85", "́", "語", "😀", "Σ"]
+PIECES = [*" \n\t\r.,'", "  ", "\n\n", *"asZé7\xa0\u2003\u3000\x85\u0301語😀Σ"]
 
 
 def random_rows():
@@ -77,7 +77,8 @@ def test_offsets_equal_the_librarys_even_inside_characters(documents, codec):
 def test_cut_characters_and_unknown_ids_decode_as_replacements(table, codec):
     smile = tiktoken_encoding(queries.BYTE_RANKS).encode_ordinary("a😀")
     encoded = table("n int, ids array<bigint>", [(1, smile), (2, smile[:-1]), (3, [None, -1, 10**6]), (4, None)])
-    assert rows_of(codec.decode(encoded), "n", "decoded_text") == [(1, "a😀"), (2, "a�"), (3, "�" * 3), (4, "")]
+    decoded = rows_of(codec.decode(encoded), "n", "decoded_text")
+    assert decoded == [(1, "a😀"), (2, "a\ufffd"), (3, "\ufffd" * 3), (4, "")]
 
 
 def test_empty_tables(documents, codec):
@@ -87,7 +88,8 @@ def test_empty_tables(documents, codec):
 
 def test_the_queries(spark, lake):
     texts = rows_of(read_table(spark, lake, "documents"), "doc_id", "text")
-    tokenizer, encoding = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER)), tiktoken_encoding(queries.BYTE_RANKS)
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    encoding = tiktoken_encoding(queries.BYTE_RANKS)
     counts, digests = [], []
     for doc_id, text in texts:
         count, ids = len(tokenizer.encode(text)), encoding.encode_ordinary(text)

@@ -82,5 +82,6 @@ def test_without_toxic_examples_nothing_is_toxic(documents, table, rows, labels)
 def test_the_query_is_accurate_on_held_out_labels(spark, lake):
     lake = lake.replace("sf0.01", "sf0.1")
     judged = queries.toxicity_scores(spark, lake).where("held_out").join(read_table(spark, lake, "labels"), "doc_id")
-    precision, recall = judged.selectExpr(*(f"sum(predicted * toxic) / sum({n})" for n in ("predicted", "toxic"))).first()
+    hits = "sum(predicted * toxic)"
+    precision, recall = judged.selectExpr(f"{hits} / sum(predicted)", f"{hits} / sum(toxic)").first()
     assert precision > 0.9 and recall > 0.9

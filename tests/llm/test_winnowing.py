@@ -40,10 +40,8 @@ def test_the_published_example(spark):
 
 
 def test_eight_shared_words_are_always_found_where_they_are(table):
-    rows = [
-        (n, f"{prose(n % 13, n)} {prose(8, 1000 + n)} {prose(9, 2000 + n)}", f"{prose(20, 3000 + n)} {prose(8, 1000 + n)}")
-        for n in range(200)
-    ]
+    shared = {n: prose(8, 1000 + n) for n in range(200)}
+    rows = [(n, f"{prose(n % 13, n)} {run} {prose(9, 7)}", f"{prose(20, 300 + n)} {run}") for n, run in shared.items()]
     printed = table("n int, one string, other string", rows).withColumns({c: winnowed(c) for c in ("one", "other")})
     for n, matches in printed.select("n", shared_positions("one", "other")).collect():
         assert matches and all(second - first == 20 - n % 13 for first, second in matches)
