@@ -22,7 +22,9 @@ DEFAULT_STEP_SECONDS = 3600
 DEFAULT_BATCH_SIZE = 15
 
 # Passed on to the service unchanged, where a run has them. `parameters` is a JSON object of any further ones.
-FILTERS = ("record_limit", "bounds", "operating_as", "painted_as", "flights", "callsigns", "registrations", "parameters")
+FILTERS = (
+    "record_limit", "bounds", "operating_as", "painted_as", "flights", "callsigns", "registrations", "parameters"
+)
 
 _RUN_SCHEMA = (
     "start_ts timestamp_ntz, end_ts timestamp_ntz, step_seconds int, batch_size int, dedupe boolean, "

@@ -58,11 +58,12 @@ def delay_correlations(legs: DataFrame, buckets: DataFrame) -> DataFrame:
             )
         )
     )
+    correlation = "try_divide(together, sqrt(value_spread * delay_spread))"
     return moments.where(f"pairs >= {MIN_PAIRS}").selectExpr(
         "origin",
         "measure",
         "pairs",
-        "IF(value_varies AND delay_varies, try_divide(together, sqrt(value_spread * delay_spread)), NULL) AS correlation",
+        f"IF(value_varies AND delay_varies, {correlation}, NULL) AS correlation",
         "IF(value_varies, IF(delay_varies, try_divide(together, value_spread), 0), NULL) AS slope",
     )
 

@@ -123,7 +123,9 @@ class Merged(NamedTuple):
     written_names: dict[str, str]
 
 
-def merge_inputs(spark: SparkSession, inputs: Files, options: MergeOptions, aircraft: DataFrame | None = None) -> Merged:
+def merge_inputs(
+    spark: SparkSession, inputs: Files, options: MergeOptions, aircraft: DataFrame | None = None
+) -> Merged:
     """Merge an ordered list of CSV files, or one Parquet table."""
     table = sole_table(inputs)
     if table is None:
@@ -131,7 +133,8 @@ def merge_inputs(spark: SparkSession, inputs: Files, options: MergeOptions, airc
         return Merged(merge_files(files, options, aircraft), FILE_ORDER, files.written_names())
     stored = read_ordered(spark, table, *SEGMENT_ORDER)
     segments = conform_columns(stored, SEGMENT_ALIASES)
-    return Merged(merge_segments(segments, options, aircraft), SEGMENT_ORDER, dict(zip(segments.columns, stored.columns)))
+    written_names = dict(zip(segments.columns, stored.columns))
+    return Merged(merge_segments(segments, options, aircraft), SEGMENT_ORDER, written_names)
 
 
 def run_merge(

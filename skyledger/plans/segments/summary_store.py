@@ -41,7 +41,8 @@ class SummaryStore:
             append_delivery(rejected, self.rejected_path, delivery)
             log.warning("Some segment files of %s lack columns; they are listed in %s", delivery, self.rejected_path)
         if set(SUMMARY_KEY) <= set(delivered.rows.columns):
-            accepted, has_code = delivered.rows.where(delivered.having(SUMMARY_KEY)), delivered.having(["aircraft_type"])
+            accepted = delivered.rows.where(delivered.having(SUMMARY_KEY))
+            has_code = delivered.having(["aircraft_type"])
             merged = merge_segments(accepted, hub_summary_options(), self._aircraft, FILE_ORDER, has_code)
             described = ensure_columns(merged, {"description": F.expr("string(NULL)")})
             rows = described.selectExpr(*SUMMARY_KEY, "description", "file_id AS source_file_id")

@@ -13,7 +13,6 @@ from skyledger.operators.lookup import lookup
 from skyledger.plans.collection import answers, requests
 from skyledger.plans.flights import enrich
 from skyledger.plans.flights.extracts import CLOCKS, tidy_records
-from skyledger.plans.positions import convert
 from skyledger.plans.positions.records import position_columns
 from skyledger.plans.segments import aircraft, merge
 from skyledger.plans.segments.cleaning import AMOUNTS
@@ -183,4 +182,5 @@ def scan_json_records(spark: SparkSession, lake: str) -> DataFrame:
     files = restore_whole_files(read_table(spark, lake, "position_files"))
     records = json_files.read_json_records(spark, files.folder).records.withColumnRenamed("source_record", "record_no")
     raw = named(keys="map_keys(record)", note="record.note", receiver="record.receiver")
-    return files.with_file_id(records.select("source_file", "record_no", *position_columns("record."), *raw), "source_file")
+    typed = records.select("source_file", "record_no", *position_columns("record."), *raw)
+    return files.with_file_id(typed, "source_file")

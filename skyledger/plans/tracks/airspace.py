@@ -69,7 +69,8 @@ def _marked(fixes: DataFrame) -> DataFrame:
     repeating = F.expr(f"IF(ts - previous.ts <= {twice} OR next.ts - ts <= {twice}, track_id, NULL)")
     added = {"repeating_track": repeating, **unit_vector(), "micros": F.unix_micros(as_instant("ts"))}
     middle = F.expr(f"micros - pmod(micros, {2 * _NEARBY_MICROS}) + {_NEARBY_MICROS}")
-    return checkpointed(with_adjacent_fixes(fixes).withColumns(added).withColumn("middle", middle).drop("previous", "next"))
+    marked = with_adjacent_fixes(fixes).withColumns(added).drop("previous", "next")
+    return checkpointed(marked.withColumn("middle", middle))
 
 
 def _met_singly(fixes: DataFrame, others: DataFrame) -> DataFrame:

@@ -40,8 +40,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
 def absolute_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """Each path with its file system and without escapes. The JVM is asked once per folder, not once per path."""
     folder_of = functools.cache(lambda folder: unquote(full_uri(spark, folder or ".")).rstrip("/"))
-    split = ((str(path), *posixpath.split(str(path))) for path in paths)
-    return [folder_of(path) if name in ("", ".", "..") else f"{folder_of(parent)}/{name}" for path, parent, name in split]
+
+    def absolute(path: str) -> str:
+        parent, name = posixpath.split(path)
+        return folder_of(path) if name in ("", ".", "..") or parent.endswith(":") else f"{folder_of(parent)}/{name}"
+
+    return [absolute(str(path)) for path in paths]
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:

@@ -45,7 +45,8 @@ def small_arrays(scan: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     ship_library(scan.sparkSession)
     origin = ("_metadata.file_path AS file", "_metadata.file_size AS size", "_metadata.file_block_start AS split")
     fragments = scan.selectExpr(*origin, "binary(value) AS text")
-    blocks = checkpointed(fragments.mapInArrow(lambda batches: _blocks(batches, block_bytes), from_arrow_schema(_BLOCKS)))
+    summed_up = fragments.mapInArrow(lambda batches: _blocks(batches, block_bytes), from_arrow_schema(_BLOCKS))
+    blocks = checkpointed(summed_up)
     before, after = "substr(text, 1, cut) || binary(']')", "binary('[') || substr(text, cut + 2)"
     halves = f"""IF(cut IS NULL, array(struct(part, text || ending AS text)),
                  array(struct(part - 1 AS part, {before} AS text), struct(part, {after} || ending AS text)))"""

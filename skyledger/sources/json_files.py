@@ -55,7 +55,9 @@ class JsonRecords(NamedTuple):
     rejected: DataFrame
 
 
-def read_json_records(spark: SparkSession, path: str, lines: bool = False, block_bytes: int = BLOCK_BYTES) -> JsonRecords:
+def read_json_records(
+    spark: SparkSession, path: str, lines: bool = False, block_bytes: int = BLOCK_BYTES
+) -> JsonRecords:
     """Every `record` under `path`, with its `source_file` and its place in its document, from 1, as `source_record`.
 
     A document is a file holding one array of objects or, with `lines`, a line holding one object. A malformed one gives

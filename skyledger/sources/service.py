@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.runtime.shipping import ship_library
+
 OK = 200
 RATE_LIMITED = 429
 DEFAULT_WAIT_SECONDS = 60
@@ -60,6 +62,7 @@ def fetch_snapshots(
     A rate-limited request waits as long as it is told to and is sent once more. Failures stay as rows. Every action
     on the result calls the service again, so write it once and read what was written.
     """
+    ship_library(requests.sparkSession)
     schema = StructType.fromDDL(ANSWER_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 

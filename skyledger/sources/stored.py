@@ -55,7 +55,8 @@ class StoredTable:
         return f"concat_ws('/', {values})"
 
     def _folder(self, partition: str) -> str:
-        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, partition.split("/")))])
+        levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition.split("/")))
+        return "/".join([self.path, *levels])
 
 
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -156,7 +157,7 @@ class VersionedTable(MergeTable):
         self._finish_stopped_merges()
         versions, touched = self.touched_by(versions)
         if touched:
-            _clustered(versions, self.partition_by).write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
+            _clustered(versions, self.partition_by).write.parquet(self.path, "append", list(self.partition_by))
         if due := [partition for partition in touched if self._writes(partition) >= self.compact_after]:
             self.merge(delivery, versions.limit(0), self.current, also=due)
         return versions, touched

@@ -108,7 +108,11 @@ CASES = {
         "track_id phase_no phase fixes",
         [("a", 1, "ground", 1), ("a", 2, "climb", 1), ("a", 3, "level", 2), ("b", 1, "descent", 1)],
     ),
-    "resample_tracks": ("interpolated", "minute(grid_ts) lon alt", [(5, 0.5, 5000), (15, 5.5, 20000), (25, 6.5, 30000)]),
+    "resample_tracks": (
+        "interpolated",
+        "minute(grid_ts) lon alt",
+        [(5, 0.5, 5000), (15, 5.5, 20000), (25, 6.5, 30000)],
+    ),
     "aircraft_turnarounds": (
         "true",
         "leg_no previous_track_id ground_seconds continuous",
@@ -154,11 +158,13 @@ def test_report(spark, small_lake, name):
 def test_constants_have_no_correlation(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"})
     times = spark.range(616, numPartitions=partitions).selectExpr(
-        "id", "IF(id % 2 = 0, 'VARYING', 'STEADY') AS place", "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 HOUR * id AS time"
+        "id",
+        "IF(id % 2 = 0, 'VARYING', 'STEADY') AS origin",
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 HOUR * id AS time",
     )
-    delay = "IF(place = 'STEADY', 7, id) AS dep_delay"
-    legs = times.selectExpr("place AS origin", "'flown' AS status", "date(time) AS fl_date", "time AS actual_dep", delay)
-    buckets = times.selectExpr("place AS station", "time AS valid", "10.1D AS constant", "id / 2 AS rising")
+    delay = "IF(origin = 'STEADY', 7, id) AS dep_delay"
+    legs = times.selectExpr("origin", "'flown' AS status", "date(time) AS fl_date", "time AS actual_dep", delay)
+    buckets = times.selectExpr("origin AS station", "time AS valid", "10.1D AS constant", "id / 2 AS rising")
     assert rows_of(delay_correlations(legs, buckets)) == roughly(
         [
             ("STEADY", "constant", 308, None, None),
@@ -175,7 +181,8 @@ def test_encounters_in_and_around_crowds_equal_those_of_all_pairs(table, crowd_f
     for position_id in range(500):
         track, second = f"t{chance.randrange(1500)}", chance.choice([*range(0, 150, 5), 29.5, 59.999999])
         lon, alt = chance.choice([0.0, 0.0, 0.0, 0.5, chance.uniform(-1, 1)]), chance.randrange(10000, 40000, 500)
-        fixes[track, second] = (position_id, track, at(0) + timedelta(seconds=second), 0.0, lon, alt + chance.randrange(2))
+        alt += chance.randrange(2)
+        fixes[track, second] = (position_id, track, at(0) + timedelta(seconds=second), 0.0, lon, alt)
     expected = []
     for position_id, track, time, _, lon, alt in fixes.values():
         near = [

@@ -90,7 +90,8 @@ def test_two_thousand_files_cost_no_more_calls_than_four(spark, write_file, tmp_
     client, calls = spark.sparkContext._gateway._gateway_client, []
     for count in (4, 2000):
         for number in range(count):
-            write_file(f"{count}/{number:04}.csv", *(("SEATS,YEAR", f"{number},1"), ("year,seats", f"1,{number}"))[number % 2])
+            lines = ("SEATS,YEAR", f"{number},1") if number % 2 else ("year,seats", f"1,{number}")
+            write_file(f"{count}/{number:04}.csv", *lines)
         with mock.patch.object(client, "send_command", wraps=client.send_command) as send:
             files = read_segment_files(spark, [str(tmp_path / str(count))])
         calls.append(sum(call.args[0].startswith("c\n") for call in send.call_args_list))

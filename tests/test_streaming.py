@@ -112,7 +112,7 @@ def test_a_late_record_moves_an_approach_to_the_day_before(spark, table, feed, t
 
 @contextlib.contextmanager
 def untouched(folder, unrelated):
-    """No stored file may go while the block runs, and the `unrelated` ones are unreadable, so that a scan would fail."""
+    """No stored file may go while the block runs, and the `unrelated` ones are spoilt so that a scan would fail."""
     stored = set(folder.rglob("*.parquet"))
     contents = {file: file.read_bytes() for file in stored if unrelated in str(file)}
     assert contents
@@ -134,7 +134,8 @@ def untouched(folder, unrelated):
 )
 def test_a_late_position_leaves_unrelated_files_alone(spark, table, feed, tmp_path, kind, unrelated, column, values):
     names = "position_id long, track_id string, registration string, ts timestamp_ntz, origin string, dest string"
-    positions, send = feed("positions", f"{names}, lat double, lon double, alt int, speed int, flight string, eta timestamp_ntz")
+    values = "lat double, lon double, alt int, speed int, flight string, eta timestamp_ntz"
+    positions, send = feed("positions", f"{names}, {values}")
     airports = [table("code string, lat double, lon double", [("DFW", 33.0, -97.0)])] if kind is HubApproaches else []
     job, inbound = kind(spark, str(tmp_path / "job"), *airports), ("LAX", "DFW", 33.5, -97.0, 9000)
     send((1, "a", "N1", at(70), *inbound), (2, "b", "N2", at(14470), *inbound))
@@ -163,7 +164,8 @@ def test_a_late_record_or_report_revises_only_its_own_rows(spark, feed, awkward_
         board.catch_up(flights)
     assert rows_of(attached.read(), "record_id", "dep_temp") == [(0, 1.0), (1, None), (2, 11.0)]
     assert rows_of(board.read(), "origin", "legs", "cancellations") == [("DFW", 1, 0), ("DFW", 1, 1), ("ORD", 1, 0)]
-    assert [spark.read.parquet(f"{tmp_path}/jobs/{name}").count() for name in ("board/board", "attached/flights")] == [4, 4]
+    for name in ("board/board", "attached/flights"):
+        assert spark.read.parquet(f"{tmp_path}/jobs/{name}").count() == 3 + 1
 
 
 def test_records_beyond_the_memory_are_counted_as_late_across_restarts(spark, feed, tmp_path, configure):
