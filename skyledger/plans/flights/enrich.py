@@ -71,17 +71,19 @@ def run_enrichment(
     hubs: Sequence[str] | None = None,
     *,
     time_layouts: Sequence[str] = (),
+    multiline: bool = False,
     ordered: bool = False,
     keep_headers: bool = False,
 ) -> JobResult:
     """Replace `output` with the flights and their aircraft as CSV, using a summary that the merge wrote.
 
-    `time_layouts` are further Spark patterns for the dates. `ordered` sorts by file and row, or a table by `record_id`.
-    `keep_headers` names the columns in capitals, as the extracts and filings do, and adds no file and row numbers.
+    `time_layouts` are further Spark patterns for the dates, and `multiline` lets the summary's fields hold line breaks.
+    `ordered` sorts by file and row, or a table by `record_id`. `keep_headers` names the columns in capitals, as the
+    extracts and filings do, and adds no file and row numbers.
     """
     check_paths(spark, [*by_id(flights).values(), summary, aircraft_list], output)
     aircraft = read_aircraft_list(spark, aircraft_list) if aircraft_list else None
-    listed = conform_columns(read_ordered(spark, summary, "summary_order", missing=()), SEGMENT_ALIASES)
+    listed = conform_columns(read_ordered(spark, summary, "summary_order", (), multiline), SEGMENT_ALIASES)
     route_months = route_month_aircraft(listed, aircraft, ["summary_order"])
     enriched = assign_aircraft(read_flight_inputs(spark, flights, time_layouts), route_months, hubs)
     if ordered:

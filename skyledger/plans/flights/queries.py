@@ -37,7 +37,8 @@ def enrich_flight_files(spark: SparkSession, lake: str) -> DataFrame:
     aircraft, summary = table_path(lake, "aircraft_types"), scratch_path(spark, "full-summary")
     run_merge(spark, [table_path(lake, "segments")], summary, MergeOptions(HOME_CARRIER, HUBS), aircraft)
     files = restore_line_files(read_table(spark, lake, "flight_lines"))
-    return run_enrichment(spark, files, summary, scratch_path(spark, "enriched-extracts"), aircraft, HUBS).table
+    output = scratch_path(spark, "enriched-extracts")
+    return run_enrichment(spark, files, summary, output, aircraft, HUBS, multiline=True).table
 
 
 def upsert_flight_files(spark: SparkSession, lake: str) -> DataFrame:

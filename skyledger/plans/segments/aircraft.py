@@ -13,7 +13,7 @@ from skyledger.sources.tables import read_ordered
 
 def read_aircraft_list(spark: SparkSession, path: str) -> DataFrame:
     """`line_no`, `code` and `description`: the columns of those names, or else the first and the second."""
-    listed = read_ordered(spark, path, "line_no")
+    listed = read_ordered(spark, path, "line_no", multiline=True)
     by_name = {name.lower(): quoted(name) for name in other_columns(listed, "line_no")}
     first, second, *_ = [*by_name.values(), "CAST(NULL AS string)"]
     code, description = by_name.get("code", first), by_name.get("description", second)

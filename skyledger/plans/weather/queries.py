@@ -19,7 +19,8 @@ def weather_buckets(spark: SparkSession, lake: str) -> DataFrame:
     """Restore the weather feed as CSV and write it as one row per station and quarter hour."""
     weather, feed = read_table(spark, lake, "weather"), scratch_path(spark, "weather-feed")
     write_csv(weather, feed)
-    return run_bucketing(spark, feed, scratch_path(spark, "weather-buckets"), dict(weather.dtypes)).table
+    output = scratch_path(spark, "weather-buckets")
+    return run_bucketing(spark, feed, output, dict(weather.dtypes), multiline=True).table
 
 
 def attach_weather(spark: SparkSession, lake: str) -> DataFrame:

@@ -94,10 +94,14 @@ def run_bucketing(
     output: str,
     payload_types: Mapping[str, str] | None = None,
     bucket_seconds: int = BUCKET_SECONDS,
+    *,
+    time_layouts: Sequence[str] = (),
+    multiline: bool = False,
 ) -> JobResult:
     """Replace `output` with the bucket table of a feed, counting the rows that name no station or time."""
     check_paths(spark, [feed], output)
-    groups = _collapse(_parsed(read_weather(spark, feed, payload_types)), bucket_seconds, {"reports": "count(*)"})
+    weather = read_weather(spark, feed, payload_types, time_layouts, multiline)
+    groups = _collapse(_parsed(weather), bucket_seconds, {"reports": "count(*)"})
     groups, dropped = measured(groups, f"coalesce(sum(IF({IS_USABLE}, 0, reports)), 0)")
     table, buckets = stored_as_parquet(groups.where(IS_USABLE).withColumnRenamed("valid", "bucket"), output)
     return finished("Weather buckets", table, buckets=buckets, dropped=dropped())
