@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import ColumnOrName
 
+# What precedes the task's number and the file's number in a name such as `part-00007-<uuid>-c000.csv`.
+_BEFORE_COUNTER = r"(/part-|-\p{XDigit}{12}[-.]c)"
+
 
 def unescaped(uri: ColumnOrName) -> Column:
     """The plain path of a file as a scan reports it."""
@@ -13,5 +16,6 @@ def unescaped(uri: ColumnOrName) -> Column:
 
 def name_order(path: ColumnOrName) -> Column:
     """Sorts paths by name, folder by folder. The counters in the names of Spark's parts compare as numbers."""
-    padded = F.regexp_replace(path, r"(/part-|-\p{XDigit}{12}[-.]c)(?=\d)", "$1\x010000000000")
-    return F.replace(F.regexp_replace(padded, "\x010*(\\d{10})", "$1"), F.lit("/"), F.lit("\0"))
+    padded = F.regexp_replace(path, rf"{_BEFORE_COUNTER}(?=\d)", r"$1\0000000000")
+    evened = F.regexp_replace(padded, rf"{_BEFORE_COUNTER}0*(\d{{10}})", "$1$2")
+    return F.replace(evened, F.lit("/"), F.lit("\0"))

@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.base import quoted
+from skyledger.functions.base import named, quoted
 from skyledger.functions.documents import CSV_QUOTING
 from skyledger.functions.paths import name_order, unescaped
 from skyledger.functions.text import MISSING_TOKENS
 from skyledger.operators.columns import without_missing_tokens
-from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.runtime.files import exists, require_inputs
 from skyledger.sources.outputs import replace_output
 
@@ -63,15 +62,12 @@ def _require_closed_quotes(spark: SparkSession, path: str) -> None:
 
 def with_source_order(scan: DataFrame, name: str) -> DataFrame:
     """Add a column that sorts a file scan by `name_order`, then place in the file. Apply it before any shuffle."""
-    rows = scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _uri",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _place",
+    place = named(
+        file=name_order(unescaped("_metadata.file_path")),
+        split="_metadata.file_block_start",
+        row="monotonically_increasing_id()",
     )
-    files = rows.select("_uri").distinct().withColumn("_file", name_order(unescaped("_uri")))
-    placed = lookup(rows, computed_for_lookup(files), ["_uri"]).withColumn(name, F.struct("_file", "_split", "_place"))
-    return placed.drop("_uri", "_file", "_split", "_place")
+    return scan.withColumn(name, F.struct(*place))
 
 
 def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
