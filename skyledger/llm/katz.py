@@ -172,6 +172,23 @@ class KatzModel:
         chunks = corpus.chunks.withColumnRenamed("chunk", "asker")
         return self._consult(chunks, corpus.count, lambda chunk: windows(chunk, parameters.order), per_text, _SCORES)
 
+    def ngrams(self, order: int) -> DataFrame:
+        """The stored n-grams of an order from 2, a row each: their `ids` in the vocabulary table, and their `count`."""
+        return self._unpacked(f"ngrams-{order}", order, {"count": "long"})
+
+    def contexts(self, order: int) -> DataFrame:
+        """The contexts of those n-grams: `ids`, the `total` that divides their counts, and the backoff `weight`."""
+        return self._unpacked(f"contexts-{order}", order - 1, {"total": "long", "weight": "double"})
+
+    def _unpacked(self, part: str, width: int, values: dict[str, str]) -> DataFrame:
+        def rows(shard: pa.Table) -> Iterator[pa.Table]:
+            ids, fields = np.split(unpacked(shard["block"][0]), [width])
+            lists = pa.ListArray.from_arrays(np.arange(0, ids.size + 1, width, np.int32), ids.T.ravel())
+            yield pa.table({"ids": lists} | {name: field.view(values[name]) for name, field in zip(values, fields)})
+
+        schema = ", ".join(["ids array<long>", *map(" ".join, values.items())])
+        return each_row(self._spark.read.parquet(f"{self._path}/tables/{part}"), rows, schema)
+
     def _consult(self, askers: DataFrame, count: int, grams_of: Callable, finish: Callable, schema: str) -> DataFrame:
         """`Sharding.looked_up` for the ends of the askers' n-grams, in the tables of all orders so far."""
         orders = range(2, self.parameters.order + 1)

@@ -100,6 +100,13 @@ def test_a_stored_models_probabilities_of_all_texts_sum_to_one(spark, documents,
     assert scores.selectExpr("sum(pow(10, score))").first()[0] == pytest.approx(1, abs=1e-8)
 
 
+def test_the_tables_of_a_hand_worked_model(documents, tmp_path):
+    """The start has id 0, `a` 2 and the end 3. Counts lose a half, which leaves `a` 5/10 alone and the end 3/10."""
+    model = KatzModel.fit(documents([(1, "a A"), (2, "a")]), str(tmp_path))
+    assert rows_of(model.ngrams(2)) == [([0, 2], 2), ([2, 2], 1), ([2, 3], 2)]
+    assert rows_of(model.contexts(2)) == [([0], 2, pytest.approx(0.25 / 0.5)), ([2], 3, pytest.approx(1 / 3 / 0.2))]
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(documents, tmp_path):
     model = KatzModel.fit(documents([]), str(tmp_path))
     assert model.score().collect() == []
