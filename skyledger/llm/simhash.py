@@ -19,8 +19,10 @@ from xxhash import xxh64_intdigest
 
 from skyledger.functions.base import named, quoted
 from skyledger.llm.batches import flat_bytes, lowered_words, running_total, with_text_columns
-from skyledger.llm.steps import document_key, linked_groups, settled, with_group
+from skyledger.llm.components import linked_groups, with_group
+from skyledger.llm.steps import document_key, settled
 from skyledger.operators.dedupe import first_rows
+from skyledger.operators.lookup import lookup
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -47,7 +49,7 @@ def near_duplicate_groups(
     rows each get their result. A null id never names a group, unless the group has no other.
     """
     members, leaders = _grouped(docs, shingle_words, max_distance)
-    led = members.join(leaders, "component")
+    led = lookup(members, leaders, ["component"])
     return led.selectExpr("document.doc_id AS doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
@@ -67,7 +69,7 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
         raise ValueError(f"The distance must be from 0 to 3 bits, not {max_distance}")
     cells = fingerprints.select("fingerprint").distinct().select("fingerprint", F.inline(_cells(max_distance)))
     shared = cells.groupBy("cell", "anchor").agg(*named(members="count(*)")).where("members > 1")
-    cells = settled(cells.join(shared, ["cell", "anchor"]))
+    cells = settled(lookup(cells, shared, ["cell", "anchor"], "inner"))
     by_tally = _links_by_tally(cells.where(F.col("members") <= crowded), max_distance)
     crowd = cells.where(F.col("members") > crowded).select("fingerprint").distinct()
     return by_tally.unionByName(_links_by_probing(crowd, max_distance))

@@ -1,4 +1,4 @@
-"""What the corpus operators share on the DataFrame side: document identity, durable steps and linked groups."""
+"""What the corpus operators share on the DataFrame side: document identity and durable steps."""
 
 import contextlib
 from collections.abc import Iterator
@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.graphs import connected_components
 from skyledger.runtime.scratch import checkpointed, checkpointed_with
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -52,15 +51,3 @@ def written(df: DataFrame, path: str) -> DataFrame:
     with shuffles_released(df.sparkSession):
         df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def linked_groups(links: DataFrame) -> DataFrame:
-    """Every `node` that a (`source`, `target`) link touches, and a `component` that names one node of its group."""
-    with shuffles_released(links.sparkSession):
-        return checkpointed(connected_components(links, keys=[]))
-
-
-def with_group(rows: DataFrame, groups: DataFrame, node: str) -> DataFrame:
-    """Set `component` to the group of the column `node`. A node without links is its own group."""
-    joined = rows.join(groups.selectExpr(f"node AS {node}", "component AS _linked"), node, "left")
-    return joined.withColumn("component", F.coalesce("_linked", node)).drop("_linked")
