@@ -25,14 +25,15 @@ def linked_groups(links: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     links = links.where("source != target")
     mirrored = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     rows = mirrored.selectExpr("stack(2, true, source, target, false, source, source) AS (is_link, source, target)")
+    rows = rows.distinct()
     with working_folder(spark, shared_folder(spark), "components") as folder:
         for step in itertools.count():
-            rows, counts = measured(rows.distinct(), "array(count(*), count_if(is_link))")
+            rows, counts = measured(rows, "array(count(*), count_if(is_link))")
             rows, (total, remaining) = written(rows, f"{folder}/{step}"), counts()
-            rows = rows.coalesce(total // rows_per_task + 1)
+            tasks = total // rows_per_task + 1
             if not remaining:
                 return settled(rows.selectExpr("source AS node", "target AS component"))
-            rows = _contracted(rows, step)
+            rows = _contracted(rows.coalesce(tasks), step).distinct().coalesce(tasks)
 
 
 def with_group(rows: DataFrame, groups: DataFrame, node: str) -> DataFrame:
