@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.defaults import BUCKET_SECONDS, HOME_CARRIER, HUBS
 from skyledger.functions.text import clean_value, cleaned
+from skyledger.operators.lookup import computed_for_lookup
 from skyledger.plans.flights.enrich import assign_aircraft, home_aircraft, route_month_aircraft
 from skyledger.plans.flights.extracts import read_flight_inputs, tidy_records
 from skyledger.plans.results import JobResult, finished
@@ -53,7 +54,7 @@ def run_hub_chain(
     summary, order, _ = merge_inputs(spark, segments, hub_summary_options(carrier, hubs), aircraft)
     records = read_flight_inputs(spark, flights, time_layouts)
     reports = read_weather(spark, weather, None, time_layouts, multiline)
-    buckets, figures = buckets_for_lookup(_at_stations(reports, hubs), bucket_seconds)
+    buckets, figures = buckets_for_lookup(_at_stations(reports, hubs), bucket_seconds, computed_for_lookup)
 
     summary, summary_rows = checkpointed_with(summary, "count(*)")
     enriched = assign_aircraft(records, route_month_aircraft(summary, aircraft, order), hubs)

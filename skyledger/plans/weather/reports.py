@@ -1,6 +1,6 @@
 """The weather feed in its two usable forms: single reports, and one row per station and time bucket."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -10,10 +10,10 @@ from skyledger.functions.text import cleaned
 from skyledger.functions.times import bucket, epoch_seconds, parse_time
 from skyledger.operators.columns import conform_columns, other_columns, require_columns, with_parsed, without_non_finite
 from skyledger.operators.dedupe import first_value, keep_first
-from skyledger.operators.lookup import computed_for_lookup
 from skyledger.plans.results import JobResult, finished
 from skyledger.runtime.files import check_paths
 from skyledger.runtime.measures import measured
+from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.csv_files import infer_types, with_types
 from skyledger.sources.outputs import stored_as_parquet
 from skyledger.sources.tables import is_parquet, read_ordered
@@ -80,11 +80,13 @@ def collapse_observations(
     return _collapse(usable_rows(weather), bucket_seconds, totals)
 
 
-def buckets_for_lookup(weather: DataFrame, bucket_seconds: int) -> tuple[DataFrame, dict[str, int]]:
+def buckets_for_lookup(
+    weather: DataFrame, bucket_seconds: int, compute: Callable[[DataFrame], DataFrame] = checkpointed
+) -> tuple[DataFrame, dict[str, int]]:
     """`collapse_observations`, computed now, with the numbers of its rows and of the reports that it had to drop."""
     groups = _collapse(_parsed(weather), bucket_seconds, {"_reports": "count(*)"})
     groups, counts = measured(groups, f"array(count_if({IS_USABLE}), coalesce(sum(IF({IS_USABLE}, 0, _reports)), 0))")
-    buckets = computed_for_lookup(groups.where(IS_USABLE).drop("_reports"))
+    buckets = compute(groups.where(IS_USABLE).drop("_reports"))
     return buckets, dict(zip(("weather_buckets", "weather_rows_dropped"), counts()))
 
 
