@@ -10,7 +10,6 @@ shared one (the positional filter). None of the filters can lose a match.
 
 import json
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -20,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
-from skyledger.llm.steps import document_key, whole_text
+from skyledger.llm.steps import document_key, settled, whole_text
 from skyledger.operators.columns import with_parsed
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters and digits and of everything beyond ASCII. Any other character is read as a space.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_WRITTEN, _READ = ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS)
 _INDEX_ROW = (
     "struct<word string, place int, template int, label string, verbatim boolean, needed int,"
     " wording array<string>, tokens array<string>>"
@@ -49,7 +49,7 @@ class Template:
 
     @property
     def words(self) -> list[str]:
-        return re.findall(_WORD, self.text.encode().lower().decode())
+        return [word for word in self.text.translate(str.maketrans(_WRITTEN, _READ)).split(" ") if word]
 
 
 # The names of common licences, and a telling sentence from the standard notice of each.
@@ -82,8 +82,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     Without a match, as in a null or empty text, the lists are empty, the figures 0 and the starts null. Rows with a
     repeated or null id each get the result of their own text.
     """
+    sizes, order = _census(docs, templates)
     found = (
-        matching_blocks(docs, templates)
+        _joined(docs, templates, order)
         .groupBy("document")
         .agg(
             *named(
@@ -96,8 +97,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
             )
         )
     )
-    sized = docs.select(*named(document=document_key(), n_words=F.regexp_count(whole_text(), F.lit(_WORD))))
-    return sized.join(found, "document", "left").selectExpr(
+    return sizes.join(found, "document", "left").selectExpr(
         "document.doc_id AS doc_id",
         "bigint(n_words) AS n_words",
         "coalesce(n_places, 0) AS n_places",
@@ -115,13 +115,34 @@ def matching_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES)
     `document` (with its `doc_id`), the `template`'s number, `label` and `verbatim`, the block's `first` word and its
     words as `block`, the `containment`, and the `starts` of a verbatim template in the block's first half.
     """
-    worded = docs.select(*named(document=document_key(), words=_words()))
-    order = _rare_to_common(worded, sorted({word for template in templates for word in template.words}))
+    _, order = _census(docs, templates)
+    return _joined(docs, templates, order)
+
+
+def _census(docs: DataFrame, templates: Sequence[Template]) -> tuple[DataFrame, list[str]]:
+    """In one pass: each row's `document` and `n_words`, and the templates' words from rare to common in all rows.
+
+    Other words cannot add to an overlap, so they need no place in the order.
+    """
+    vocabulary = sorted({word for template in templates for word in template.words})
+    marked = _each_word(docs, row=F.monotonically_increasing_id()).select(
+        *named(
+            opens="IF(coalesce(position, 0) = 0, struct(row, document, size(words) AS n_words), NULL)",
+            word=F.when(F.col("word").isin(vocabulary), F.col("word")),
+        )
+    )
+    tally = settled(marked.dropna(how="all").groupBy("opens", "word").count())
+    frequency = dict(tally.groupBy("word").sum("count").collect())
+    sizes = tally.where("opens IS NOT NULL").select("opens.document", "opens.n_words")
+    return sizes, sorted(vocabulary, key=lambda word: frequency.get(word, 0))
+
+
+def _joined(docs: DataFrame, templates: Sequence[Template], order: list[str]) -> DataFrame:
     # The index has a few rows for each template, whatever the size of the corpus.
     prefixes = _literal(_prefix_index(templates, order), f"array<{_INDEX_ROW}>")
     index = F.broadcast(docs.sparkSession.range(1, numPartitions=1).select(F.inline(prefixes)))
 
-    hits = _each_word(worded).join(index, "word")
+    hits = _each_word(docs).join(index, "word")
     own = "position - position % size(wording)"
     around = hits.selectExpr("*", f"explode(array({own}, {own} - size(wording))) AS first").where("first >= 0")
     blocks = around.withColumn("block", F.expr("slice(words, first + 1, 2 * size(wording))")).drop("words")
@@ -144,22 +165,17 @@ def matching_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES)
     return once.where("NOT verbatim OR size(starts) > 0")
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
-
+def _each_word(docs: DataFrame, **carried: Column) -> DataFrame:
+    """A row per `word` and `position`, with its `document` and all its `words`. A text without any gives one of nulls.
 
-def _each_word(worded: DataFrame) -> DataFrame:
-    """An inner generator would have every text parsed once more, only to see whether it has words."""
+    Splitting at one plain character is much cheaper than matching a pattern. An inner generator would have every text
+    split once more, only to see whether it has words.
+    """
+    words = F.array_remove(F.split(F.translate(whole_text(), _WRITTEN, _READ), " "), "")
+    worded = docs.select(*named(document=document_key(), words=words, **carried))
     return worded.selectExpr("*", "posexplode_outer(words) AS (position, word)")
 
 
-def _rare_to_common(worded: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The templates' words by their frequency in all documents. Other words cannot add to an overlap."""
-    words = _each_word(worded).where(F.col("word").isin(vocabulary))
-    frequency = dict(words.groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: frequency.get(word, 0))
-
-
 def _prefix_index(templates: Sequence[Template], order: list[str]) -> list[dict]:
     """A row for each of a template's rarest words: one more of them than a matching block may lack."""
     rank = {word: place for place, word in enumerate(order)}

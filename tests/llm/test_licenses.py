@@ -65,6 +65,12 @@ def test_names_count_wherever_their_words_stand_consecutively(documents):
     assert rows_of(result, *result.columns[:6]) == in_order(named_outright(*row) for row in rows)
 
 
+def test_exactly_the_ascii_signs_divide_words(documents):
+    rows = [(code, f"{chr(code)}MIT{chr(code) * 2}License{chr(code)}") for code in [*range(256), 0x2003, 0x1F600]]
+    result = scan_licenses(documents(rows))
+    assert rows_of(result, *result.columns[:6]) == [named_outright(*row) for row in rows]
+
+
 def test_a_reworded_notice_is_found_and_scattered_words_are_not(documents):
     notice = "Permission is hereby given, free of charge, to every person obtaining a copy of this software"
     rows = [(1, f"{prose(33, 1)} {notice}"), (2, f" {prose(20, 2)} ".join(notice.split())), (3, None)]
