@@ -134,8 +134,8 @@ def untouched(folder, unrelated):
 )
 def test_a_late_position_leaves_unrelated_files_alone(spark, table, feed, tmp_path, kind, unrelated, column, values):
     names = "position_id long, track_id string, registration string, ts timestamp_ntz, origin string, dest string"
-    values = "lat double, lon double, alt int, speed int, flight string, eta timestamp_ntz"
-    positions, send = feed("positions", f"{names}, {values}")
+    readings = "lat double, lon double, alt int, speed int, flight string, eta timestamp_ntz"
+    positions, send = feed("positions", f"{names}, {readings}")
     airports = [table("code string, lat double, lon double", [("DFW", 33.0, -97.0)])] if kind is HubApproaches else []
     job, inbound = kind(spark, str(tmp_path / "job"), *airports), ("LAX", "DFW", 33.5, -97.0, 9000)
     send((1, "a", "N1", at(70), *inbound), (2, "b", "N2", at(14470), *inbound))
