@@ -131,21 +131,57 @@ CASES = {
     "eta_accuracy": ("true", "*", [("LAX", 210, 2, -2, 6, 0.5)]),
 }
 
+# One aircraft's day of one-hour legs: route, scheduled hour, minutes late at either end, and the model that was seen.
+ROTATION = (
+    ("DFW", "LAX", 6, 40, 35, "B738"),
+    ("LAX", "DFW", 8, 30, 15, "B738"),
+    ("DFW", "LAX", 10, 15, 14, "B738"),
+    ("LAX", "DFW", 12, 20, 20, "B738"),
+    ("DFW", "LAX", 17, 25, 25, "A321"),
+    ("DFW", "LAX", 19, 16, 16, None),
+    ("LAX", "DFW", 21, 14, 14, "B738"),
+)
+
 
 def roughly(rows):
     return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in rows]
 
 
 @pytest.fixture(scope="module", params=[1, 3], ids=["one partition", "three partitions"])
-def small_lake(request, lake, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("small-lake")
-    for name, (columns, *rows) in TABLES.items():
-        schema = pq.read_schema(f"{lake}/{name}.parquet")
-        (folder / f"{name}.parquet").mkdir()
-        for part in range(request.param):
-            records = [dict(zip(columns.split(), row, strict=True)) for row in rows[part :: request.param]]
-            pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet/{part}.parquet")
-    return str(folder)
+def write_lake(request, lake, tmp_path_factory):
+    def write(tables):
+        folder = tmp_path_factory.mktemp("small-lake")
+        for name, (columns, *rows) in tables.items():
+            schema = pq.read_schema(f"{lake}/{name}.parquet")
+            (folder / f"{name}.parquet").mkdir()
+            for part in range(request.param):
+                records = [dict(zip(columns.split(), row, strict=True)) for row in rows[part :: request.param]]
+                pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet/{part}.parquet")
+        return str(folder)
+
+    return write
+
+
+@pytest.fixture(scope="module")
+def small_lake(write_lake):
+    return write_lake(TABLES)
+
+
+@pytest.fixture(scope="module")
+def rotation_lake(write_lake):
+    flights, fixes = [], []
+    for n, (origin, dest, hour, left, arrived, model) in enumerate(ROTATION, 1):
+        out, back = datetime(2024, 1, 1, hour, left), datetime(2024, 1, 1, hour + 1, arrived)
+        clocks = (time.strftime(layout) for time in (out, back) for layout in ("%H00", "%H%M", "%H%M"))
+        flights.append((n, "2024-01-01", "AA", n, origin, dest, *clocks, 0, 0))
+        for time in (out, back):
+            fixes.append((len(fixes), f"t{n}", time, f"AA{n}", "N1", model, origin, dest, 1, 1))
+    day = {
+        "flights": (TABLES["flights"][0], *flights),
+        "positions": ("position_id track_id ts flight registration aircraft_model origin dest lat lon", *fixes),
+        "airports": ("code time_zone", ("DFW", "Europe/London"), ("LAX", "Europe/London")),
+    }
+    return write_lake(TABLES | day)
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -154,6 +190,26 @@ def test_report(spark, small_lake, name):
     assert rows_of(QUERIES[name](spark, small_lake).where(condition).selectExpr(*columns.split())) == roughly(expected)
 
 
+def test_a_punctual_arrival_a_long_stay_or_a_gap_in_the_route_ends_a_chain(spark, rotation_lake):
+    chains = QUERIES["knock_on_delay_chains"](spark, rotation_lake)
+    assert rows_of(chains, "record_id", "dep_delay", "root_track_id", "root_dep_delay", "depth") == [
+        (1, 40, "t1", 40, 0),
+        (2, 30, "t1", 40, 1),
+        (3, 15, "t1", 40, 2),
+        (4, 20, "t4", 20, 0),
+        (5, 25, "t5", 25, 0),
+        (6, 16, "t6", 16, 0),
+    ]
+
+
+def test_tracked_models_share_out_a_description_and_undescribed_legs_take_no_part(spark, rotation_lake):
+    assert rows_of(QUERIES["assigned_vs_tracked_aircraft"](spark, rotation_lake)) == [
+        ("Test Jet", None, 1, 0.25),
+        ("Test Jet", "A321", 1, 0.25),
+        ("Test Jet", "B738", 2, 0.5),
+    ]
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 7])
 def test_constants_have_no_correlation(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"})
