@@ -2,9 +2,9 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
-import xxhash
 
 from skyledger.llm import queries
 from skyledger.llm.line_dedup import dedupe_lines
@@ -17,12 +17,6 @@ def words_of(line):
     return tuple(re.findall(r"\w+", line.lower()))
 
 
-def simhash_blocks(words, blocks):
-    hashes = [xxhash.xxh64_intdigest(word, 42) for word in set(words)]
-    bits = [2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in range(64)]
-    return [bits[64 * block // blocks : 64 * (block + 1) // blocks] for block in range(blocks)]
-
-
 def word_edits(first, second):
     row = list(range(len(second) + 1))
     for place, word in enumerate(first, 1):
@@ -32,16 +26,18 @@ def word_edits(first, second):
     return row[-1]
 
 
-def deduplicated(rows, blocks=4, max_distance=2):
+def deduplicated(rows, percent=80):
     first = {}
     for doc_id, text in sorted(rows):
         for line_no, line in enumerate(text.split("\n")):
             first.setdefault(words_of(line), (doc_id, line_no))
-    printed = {words: simhash_blocks(words, blocks) for words in first}
+    bags = {words: {(word, n) for word, count in Counter(words).items() for n in range(count)} for words in first}
 
     def linked(one, other):
-        differing = sum(a != b for a, b in zip(printed[one], printed[other]))
-        return differing <= max_distance and 5 * word_edits(one, other) <= max(len(one), len(other))
+        longer = max(len(one), len(other))
+        allowed = longer * (100 - percent) // 100
+        # Each word that the other line lacks takes an edit, which settles most pairs cheaply.
+        return longer - len(bags[one] & bags[other]) <= allowed and word_edits(one, other) <= allowed
 
     kept = {min(map(first.get, group)) for group in groups_of(filter(None, first), linked).values()}
     for doc_id, text in rows:
@@ -51,7 +47,7 @@ def deduplicated(rows, blocks=4, max_distance=2):
 
 
 def drifting_lines(seed):
-    """Each line is an earlier one with a few words swapped, replaced or dropped. Swaps leave the SimHash as it is."""
+    """Each line is an earlier one with a few words swapped, replaced or dropped."""
     generator, lines = random.Random(seed), [made_up_words(30, seed)]
     for step in range(60):
         words = list(generator.choice(lines))
@@ -64,13 +60,28 @@ def drifting_lines(seed):
     return [" ".join(words) for words in lines]
 
 
-@pytest.mark.parametrize("blocks, max_distance", [(4, 2), (5, 4)])
-def test_groups_equal_those_of_all_pairs(documents, blocks, max_distance):
+@pytest.mark.parametrize("percent", [80, 60, 40])
+def test_groups_equal_those_of_all_pairs(documents, percent):
     lines = [*drifting_lines(1), *drifting_lines(2), *(prose(n % 9, n) for n in range(60)), *["Read more!"] * 90]
     random.Random(0).shuffle(lines)
     rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
-    result = dedupe_lines(documents(rows), blocks=blocks, max_distance=max_distance)
-    assert rows_of(result, "doc_id", "text", "removed_lines") == list(deduplicated(rows, blocks, max_distance))
+    result = dedupe_lines(documents(rows), percent / 100)
+    assert rows_of(result, "doc_id", "text", "removed_lines") == list(deduplicated(rows, percent))
+
+
+def test_every_line_at_the_limit_of_similarity_goes_and_none_beyond_it(documents):
+    rows, expected = [], []
+    for length in [*range(5, 31), 60, 120, 250]:
+        for kind in ("replaced", "dropped", "repetitive", "too far"):
+            n = len(rows)
+            words = [f"w{n}x{place % 2 if kind == 'repetitive' else place}" for place in range(length)]
+            edited = list(words)
+            # Edits that lie apart break the most grams.
+            for place in [*range(2, length // 5 * 5, 5), *[0] * (kind == "too far")]:
+                edited[place] = "" if kind == "dropped" else f"new{n}x{place}"
+            rows.append((n, f"{' '.join(words)}\n{' '.join(edited)}"))
+            expected.append((n, [] if kind == "too far" else [1]))
+    assert rows_of(dedupe_lines(documents(rows)), "doc_id", "removed_lines") == expected
 
 
 def test_a_hand_worked_corpus(documents):
