@@ -7,7 +7,7 @@ and Viterbi decoding finds the reading that is likeliest under a character model
 import functools
 import re
 from collections.abc import Iterator
-from string import ascii_lowercase
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ LOOK_ALIKES = {
     "!": "il", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il",
 }
 SEPARATORS = " .-_*"
+# The look-alikes that also stand beside words as punctuation.
+_PUNCTUATION = "!(*+|"
 
 # The channel, in nats: a look-alike, a separator between single letters or longer parts of a word, a letter written
 # three times or more or just twice, and a sign inside a word that is meant as such.
@@ -45,11 +47,15 @@ _SYMBOL[0xC3:] = _OTHER_LETTER
 _SYMBOL[0xE2] = _EDGE
 _SYMBOL[ord("a") : ord("z") + 1] = _SYMBOL[ord("A") : ord("Z") + 1] = range(1, 27)
 _IN_WORD = _SYMBOL > 0
-_IN_WORD[list(b"0123456789@$")] = True
+_IN_WORD[list(map(ord, [*digits, *LOOK_ALIKES]))] = True
+_SURELY_IN_WORD = _IN_WORD.copy()
+_SURELY_IN_WORD[list(_PUNCTUATION.encode())] = False
 
 _STRETCHED = "|".join(letter * 3 for letter in ascii_lowercase)
-_DISGUISED = rf"(?i)\pL[0-9$@+]|[0-9$@+(]\pL|\pL[!|.*_-]+[\pL0-9]|[\pL0-9][!|.*_-]+\pL|\S \S \S|{_STRETCHED}"
-_RUNS = re.compile(r"([^\W\d_])\1*|.", re.DOTALL | re.IGNORECASE)
+_SIGN = f"[{re.escape(''.join(LOOK_ALIKES))}{digits}]"
+_JOINT = f"[{re.escape(SEPARATORS.strip())}]"
+_DISGUISED = rf"(?i)\pL{_JOINT}*{_SIGN}|{_SIGN}{_JOINT}*\pL|\pL{_JOINT}+\pL|\S +\S +\S|{_STRETCHED}"
+_RUNS = re.compile(r"([^\W\d_]| )\1*|.", re.DOTALL | re.IGNORECASE)
 
 
 class CharacterModel:
@@ -90,10 +96,15 @@ class CharacterModel:
 
 def lattice(segment: str) -> list[list[tuple[str, float]]]:
     """For each sign or run of a letter in a word, or in a row of spaced-out letters: its readings and their costs."""
-    inside = [place for place, character in enumerate(segment) if character.isalnum() or character in "@$"]
+    readable = [place for place, character in enumerate(segment) if character.isalnum() or character in LOOK_ALIKES]
+    inside = [place for place in readable if segment[place] not in _PUNCTUATION]
     if not any(map(str.isalpha, segment)):
         return [[(segment, 0.0)]]
-    slots = []
+    # As punctuation, an exclamation mark does not open a word, and a bar does so only to enclose it.
+    before, after = segment[: inside[0]], segment[inside[-1] :]
+    if before.endswith("!") or (before.endswith("|") and "|" not in after):
+        inside.insert(0, inside[0] - 1)
+    slots, spacing = [], min(map(len, re.findall(" +", segment.strip())), default=1)
     for run in _RUNS.finditer(segment):
         written, place = run[0], run.start()
         within = inside[0] <= place <= inside[-1]
@@ -104,9 +115,11 @@ def lattice(segment: str) -> list[list[tuple[str, float]]]:
         letters = LOOK_ALIKES.get(written, "")
         readings = [(written, _LITERAL_COST if within and letters else 0.0)]
         readings += [(letter, _LOOK_ALIKE_COST if within else _EDGE_COST) for letter in letters]
-        if within and written in SEPARATORS:
-            beyond = segment[max(place - 2, 0) : place - 1] + segment[place + 2 : place + 3]
-            readings.append(("", _BROKEN_WORD_COST if any(map(str.isalnum, beyond)) else _SEPARATOR_COST))
+        if readable[0] < place < readable[-1] and written[0] in SEPARATORS:
+            beyond = segment[max(place - 2, 0) : place - 1] + segment[run.end() + 1 : run.end() + 2]
+            # Among spaced-out letters, a wider gap usually lies between two words.
+            broken = len(written) > spacing or any(map(str.isalnum, beyond))
+            readings.append(("", _BROKEN_WORD_COST if broken else _SEPARATOR_COST))
         slots.append(readings)
     return slots
 
@@ -146,15 +159,21 @@ def _decoder(table: bytes) -> Memo:
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut before white space, except for a space between two characters that each stand alone."""
+    """Cut before white space, except for the spaces between two characters that each stand alone."""
     characters = np.flatnonzero(data & 0xC0 != 0x80)
     first_bytes = data[characters]
-    in_word = _IN_WORD[first_bytes]
-    joined = np.concatenate([[False], in_word[:-1] & in_word[1:], [False]])[: len(characters) + 1]
-    joined[np.searchsorted(characters, offsets)] = False
-    alone = in_word & ~joined[:-1] & ~joined[1:]
-    blank = first_bytes <= ord(" ")
-    blank[1:-1] &= ~(alone[:-2] & alone[2:] & (first_bytes[1:-1] == ord(" ")))
+    text_starts = np.searchsorted(characters, offsets)
+
+    def single(in_word: np.ndarray) -> np.ndarray:
+        joined = np.concatenate([[False], in_word[:-1] & in_word[1:], [False]])[: len(characters) + 1]
+        joined[text_starts] = False
+        return in_word & ~joined[:-1] & ~joined[1:]
+
+    # A letter still stands alone if what touches it may be punctuation.
+    alone = np.pad(single(_IN_WORD[first_bytes]) | single(_SURELY_IN_WORD[first_bytes]), 1)
+    blank, space = first_bytes <= ord(" "), first_bytes == ord(" ")
+    starts, stops = np.flatnonzero(np.diff(space, prepend=False, append=False)).reshape(-1, 2).T
+    blank[space] = np.repeat(~(alone[starts] & alone[1:][stops]), stops - starts)
     cuts = np.zeros(len(data), bool)
     cuts[characters[blank]] = True
     return cuts

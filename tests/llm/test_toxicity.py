@@ -25,6 +25,13 @@ DISGUISES = {
     "iddiot": "idiot",
     "m*ron": "moron",
     "1 d 1 0 t": "idiot",
+    "you !diot": "you idiot",
+    "|oser": "loser",
+    "s t u p ! d": "stupid",
+    "| o s e r": "loser",
+    "the  l  o  s  e  r  left": "the  loser  left",
+    "m   o   r   o   n!": "moron!",
+    "s t u p i d  l o s e r !": "stupid  loser !",
 }
 
 
@@ -39,6 +46,7 @@ def model(spark):
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(model, documents):
     plain = [prose(300, 5), "Dial 555-0100 in 2024 (or not)!", "", " \n", "日本語 é 😀"]
+    plain += [layout.format(word) for word in prose(30, 7).split() for layout in ("{}!", "({})", "|{}|", "*{}*")]
     texts = [*DISGUISES, *plain]
     assert model.characters.restore(pa.array(texts)).to_pylist() == [*DISGUISES.values(), *plain]
     restored = model.characters.with_restored_text(documents([(1, "l0$3r"), (2, None)]))
