@@ -34,7 +34,8 @@ class ByteCodec:
     """A `tokenizers` BPE model built from a rank file: lines of a base64 token and its id.
 
     Each match of the split pattern is encoded on its own, and there are no special tokens. All methods work row by row
-    in the task that scans the row, so repeated rows stay and nothing is shuffled. A null or empty text has no ids.
+    in the task that scans the row, so repeated rows stay and nothing is shuffled. A null or empty text has no ids,
+    and an empty table stays empty.
     """
 
     def __init__(self, ranks_path: str, pattern: str = SPLIT_PATTERN):

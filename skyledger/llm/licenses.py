@@ -80,7 +80,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     `doc_id`, `n_words`, the sorted `labels` of all matches, the best containment as `score`, and for the verbatim
     templates `n_places`, the words `first_word` and `last_word` at which the outermost start, and `verbatim_labels`.
     Without a match, as in a null or empty text, the lists are empty, the figures 0 and the starts null. Rows with a
-    repeated or null id each get the result of their own text.
+    repeated or null id each get the result of their own text. An empty table gives no rows.
     """
     sizes, order = _census(docs, templates)
     found = (

@@ -21,7 +21,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     A row per piece: `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
     (little-endian 32-bit integers). A null or empty text is one piece that holds the end alone. Every row is a document
-    of its own, whether its id is null, repeated or neither.
+    of its own, whether its id is null, repeated or neither. An empty table gives no pieces.
     """
     ship_library(docs.sparkSession)
     definition = wordwise_definition(Tokenizer.from_file(tokenizer_path))
@@ -43,7 +43,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_task: int = 20_000)
     Full pieces are sequences already. The others are dealt at random into lots of about `pieces_per_task`, so that no
     source, length or repeated row can crowd one, and each lot is packed by `bin_search.pack`. Dealing costs about half
     a sequence per lot. Equal lengths are taken in the order of `doc_id` and `piece`. All other columns are carried
-    along; leave out `ids` if only the layout is wanted. A `length` outside 1 to `capacity` is an error.
+    along; leave out `ids` if only the layout is wanted. A `length` outside 1 to `capacity` is an error. Without
+    pieces there are no sequences.
     """
     ship_library(pieces.sparkSession)
     numbered = pieces.drop("sequence_id", "offset").withColumns(

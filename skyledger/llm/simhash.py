@@ -46,7 +46,8 @@ def near_duplicate_groups(
     """For each row `doc_id`, `fingerprint` and `component_id`: the smallest id that links lead to, its own included.
 
     Fingerprints link if they differ in at most `max_distance` bits. Texts without words link like any other. Repeated
-    rows each get their result. A null id never names a group, unless the group has no other.
+    rows each get their result. A null id never names a group, unless the group has no other. An empty table gives no
+    rows.
     """
     members, leaders = _grouped(docs, shingle_words, max_distance)
     led = lookup(members, leaders, ["component"])

@@ -21,6 +21,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Nothing is added, truncated or padded, and a special string inside a text counts as one token. Null and empty texts
     have 0. Every row is counted on its own, in the task that scans it, so repeated rows stay and nothing is shuffled.
+    An empty table stays empty.
     """
     definition = wordwise_definition(Tokenizer.from_file(tokenizer_path))
     _require_plain_bpe(json.loads(definition))

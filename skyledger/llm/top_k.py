@@ -35,7 +35,8 @@ def top_k(
 
     Ties go to the smaller id, and a query never finds its own id. Rows with a null id or vector take no part. Null and
     missing components are 0. A repeated candidate takes as many ranks as it has rows. A repeated query is answered once
-    for each of its distinct vectors. Scores beyond 64 bits stop at the largest that fits.
+    for each of its distinct vectors. Scores beyond 64 bits stop at the largest that fits. An empty table on either side
+    gives no rows.
     """
     ship_library(queries.sparkSession)
     queries, query_blocks = _in_blocks(queries, query_block, "query_block")
