@@ -1,4 +1,4 @@
-"""The corpus operators over a lake's `documents`, `labels` and `embeddings`, with the settings used in production."""
+"""The corpus operators over a lake's `documents`, `labels`, `embeddings` and `benchmark`, as set for production."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.base import named
 from skyledger.llm.byte_bpe import ByteCodec
 from skyledger.llm.katz import KatzModel
+from skyledger.llm.lexical_search import ranked_search
 from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.line_dedup import dedupe_lines
 from skyledger.llm.packing import cut_into_pieces, pack_pieces
+from skyledger.llm.sentence_pieces import PieceCodec
 from skyledger.llm.simhash import near_duplicate_groups
 from skyledger.llm.token_counts import with_token_counts
 from skyledger.llm.top_k import quantized, top_k
@@ -19,6 +21,7 @@ from skyledger.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -111,6 +114,24 @@ def nearest_vectors(spark: SparkSession, lake: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def sentence_piece_round_trip(spark: SparkSession, lake: str) -> DataFrame:
+    """Each document encoded as pieces and decoded again, with digests of its ids and of the text that came back."""
+    encoded = PieceCodec(tokenizer_file(PIECE_MODEL)).encode(read_table(spark, lake, "documents"), decoded=True)
+    return encoded.select(
+        "doc_id",
+        *named(
+            n_tokens="bigint(size(ids))",
+            ids_sha256="sha2(array_join(CAST(ids AS array<string>), ','), 256)",
+            decoded_sha256="sha2(decoded_text, 256)",
+        ),
+    )
+
+
+def best_matching_documents(spark: SparkSession, lake: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best: where it may have leaked into training."""
+    return ranked_search(read_table(spark, lake, "benchmark"), read_table(spark, lake, "documents"), k=10)
+
+
 def _held_out(one_in: int) -> Column:
     """A fixed share of the ids, never null, that is kept from training so that a model can be judged on it."""
     return F.expr(f"crc32(string(doc_id)) % {one_in} <=> 0")
