@@ -1,4 +1,4 @@
-"""What the corpus operators share on the DataFrame side: document identity and durable steps."""
+"""What the corpus operators share on the DataFrame side: words, document identity and durable steps."""
 
 import contextlib
 from collections.abc import Iterator
@@ -7,9 +7,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.base import ColumnOrName, column
 from skyledger.runtime.scratch import checkpointed, checkpointed_with
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Thai, kana and ideographs are written without spaces, so each of their characters is a word.
+_UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+# Naming a-z spares the commonest letters the lookup of their category.
+WORD = rf"(?U)[a-z[\w&&[^{_UNSPACED}]]]+|[{_UNSPACED}]"
 
 
 def whole_text() -> Column:
@@ -17,6 +22,11 @@ def whole_text() -> Column:
     return F.expr("make_valid_utf8(coalesce(text, ''))")
 
 
+def words_of(text: ColumnOrName) -> Column:
+    """The lower-cased words of a text in any script. Null has none."""
+    return F.regexp_extract_all(F.lower(F.coalesce(column(text), F.lit(""))), F.lit(WORD), 0)
+
+
 def document_key() -> Column:
     """Tells documents apart even if ids repeat or are null. Keys sort by id, with null ids last."""
     return F.expr("named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'digest', xxhash64(text))")
@@ -24,7 +34,11 @@ def document_key() -> Column:
 
 @contextlib.contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each job's shuffle files as it ends. For jobs whose results go to the shared folder."""
+    """Have Spark free each job's shuffle files as it ends. For jobs whose results go to the shared folder.
+
+    The setting belongs to the session, so a job that another thread starts meanwhile loses its shuffle files as well,
+    and computes them again if its result is used twice. Give such a job its own `spark.newSession()`.
+    """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENTS
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = ["a.b", "component", "document", "fingerprint", "ids", "line", "n_tokens", "row", "score", "word", "words"]
+CLASHING = [
+    *("a.b", "component", "copy", "cues", "document", "fingerprint", "ids", "kept", "leader", "line", "lines", "n"),
+    *("n_lines", "n_tokens", "rank", "removed", "removed_lines", "rest", "row", "score", "term", "word", "words"),
+]
 
 
 @pytest.fixture

@@ -2,16 +2,21 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from skyledger.llm import queries
 from skyledger.llm.line_dedup import dedupe_lines
+from skyledger.llm.line_sketches import LineSketch
 from skyledger.sources.tables import read_table
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_ROWS, groups_of, in_order, made_up_words, prose
 
+# So many blocks of one feature each that lines with anything in common meet.
+THOROUGH = {"sketch": LineSketch(blocks=24, votes=(1,)), "crowd": 1000}
+
 
 def words_of(line):
     return tuple(re.findall(r"\w+", line.lower()))
@@ -65,7 +70,7 @@ def test_groups_equal_those_of_all_pairs(documents, percent):
     lines = [*drifting_lines(1), *drifting_lines(2), *(prose(n % 9, n) for n in range(60)), *["Read more!"] * 90]
     random.Random(0).shuffle(lines)
     rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
-    result = dedupe_lines(documents(rows), percent / 100)
+    result = dedupe_lines(documents(rows), percent / 100, **THOROUGH)
     assert rows_of(result, "doc_id", "text", "removed_lines") == list(deduplicated(rows, percent))
 
 
@@ -81,7 +86,47 @@ def test_every_line_at_the_limit_of_similarity_goes_and_none_beyond_it(documents
                 edited[place] = "" if kind == "dropped" else f"new{n}x{place}"
             rows.append((n, f"{' '.join(words)}\n{' '.join(edited)}"))
             expected.append((n, [] if kind == "too far" else [1]))
-    assert rows_of(dedupe_lines(documents(rows)), "doc_id", "removed_lines") == expected
+    assert rows_of(dedupe_lines(documents(rows), **THOROUGH), "doc_id", "removed_lines") == expected
+
+
+def plain_buckets(words, sketch):
+    def hashed(*parts):
+        value = 42
+        for part in parts:
+            value = xxhash.xxh64_intdigest(part.encode(), value)
+        return value
+
+    features = {hashed(*words[n : n + 1 + (len(word.encode()) <= 3)]) for n, word in enumerate(words)}
+    ring = sorted(features, key=lambda feature: feature ^ 2**63)
+    for block in range(sketch.blocks):
+        seed = sum(feature ^ 2**63 < 2**64 * block // sketch.blocks for feature in ring)
+        voters = [ring[(seed + n % max(3, int(len(ring) * 0.6))) % len(ring)] for n in range(len(sketch.votes))]
+        weights = [sum(vote * (voter >> bit & 1) for vote, voter in zip(sketch.votes, voters)) for bit in range(32)]
+        yield voters[0] ^ sum(1 << bit for bit in range(32) if 2 * weights[bit] > sum(sketch.votes))
+
+
+@pytest.mark.parametrize("sketch", [LineSketch(), LineSketch(blocks=3, votes=(2, 4, 1, 3))])
+def test_buckets_are_the_blocks_of_weighted_votes(table, sketch):
+    lines = [(n, [word[: 2 + len(word) * (n % 3)] for word in made_up_words(n, n)]) for n in range(1, 40)]
+    found = rows_of(sketch.with_buckets(table("n int, words array<string>", lines)))
+    assert [{bucket % 2**64 for bucket in buckets} for _, buckets in found] == [
+        set(plain_buckets(words, sketch)) for _, words in lines
+    ]
+
+
+def test_a_crowd_of_variants_keeps_one_and_a_shared_template_hides_no_pair(documents):
+    line, template = made_up_words(40, seed=1), prose(60, seed=2)
+    variants = [" ".join([*line[: n % 40], f"variant{n}", *line[n % 40 + 1 :]]) for n in range(3000)]
+    filled = [f"{template} {' '.join(f'field{n}x{place}' for place in range(20))}" for n in range(3000)]
+    texts = [*variants, *filled, *(f"{text} again" for text in filled[:100])]
+    removed = rows_of(dedupe_lines(documents(list(enumerate(texts)))).where("text = ''"), "doc_id")
+    assert removed == [(n,) for n in [*range(1, 3000), *range(6000, 6100)]]
+
+
+def test_each_character_of_an_unspaced_script_is_a_word(documents):
+    line = "2024年の春から東京と大阪を結ぶ新しい夜行列車が毎日運行されることになりました"
+    result = dedupe_lines(documents([(1, line), (2, line.replace("春", "秋")), (3, "low: 5\nlow: -5")]))
+    assert rows_of(result, "doc_id", "removed_lines") == [(1, []), (2, [0]), (3, [1])]
 
 
 def test_a_hand_worked_corpus(documents):
@@ -101,8 +146,8 @@ def test_a_hand_worked_corpus(documents):
 
 
 def test_odd_rows_and_extra_columns_come_through_unchanged(documents):
-    docs = documents(ODD_ROWS)
-    assert rows_of(dedupe_lines(docs).drop("n_lines", "removed_lines")) == rows_of(docs)
+    docs, added = documents(ODD_ROWS), ("n_lines", "removed_lines")
+    assert rows_of(dedupe_lines(docs).drop(*added)) == rows_of(docs.drop(*added))
     assert dedupe_lines(documents([])).collect() == []
 
 
@@ -113,3 +158,29 @@ def test_the_query_keeps_each_line_once_and_loses_no_text_of_its_own(spark, lake
     after = [words for _, text in result for line in text.split("\n") if (words := words_of(line))]
     assert [doc_id for doc_id, _ in result] == list(texts)
     assert len(after) == len(set(after)) and set(after) < before and len(after) > 0.95 * len(before)
+
+
+def similar_pairs(lines):
+    """All pairs at a similarity of 0.8. An edit takes one word away, so they share one of a line's rarest few."""
+    uses, holders = Counter(word for line in lines for word in set(line)), defaultdict(list)
+    for line in lines:
+        for word in set(line):
+            holders[word].append(line)
+    for line in lines:
+        allowed, own = len(line) // 5, set(line)
+        for other in {other for word in sorted(own, key=uses.get)[: allowed + 1] for other in holders[word]}:
+            if (len(line) - allowed, ()) < (len(other), other) < (len(line), line):
+                if len(own.difference(other)) <= allowed and word_edits(line, other) <= allowed:
+                    yield line, other
+
+
+def test_the_query_finds_nine_in_ten_similar_pairs_and_removes_nothing_else(spark, lake):
+    def lines_of(docs):
+        return {words_of(line) for (text,) in docs.select("text").collect() for line in text.split("\n")} - {()}
+
+    before, after = lines_of(read_table(spark, lake, "documents")), lines_of(queries.deduplicated_lines(spark, lake))
+    pairs = set(similar_pairs(before))
+    groups = groups_of({line for pair in pairs for line in pair}, lambda *pair: pair in pairs or pair[::-1] in pairs)
+    assert len(pairs) > 100 and before - after <= groups.keys() and all(group & after for group in groups.values())
+    # A pair counts as found only if its whole group is down to one line.
+    assert sum(len(groups[line] & after) == 1 for line, _ in pairs) >= 0.9 * len(pairs)
