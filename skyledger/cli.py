@@ -16,7 +16,7 @@ from skyledger.defaults import BUCKET_SECONDS, HOME_CARRIER, HUBS
 from skyledger.plans.collection.collector import run_collection
 from skyledger.plans.collection.requests import DEFAULT_BATCH_SIZE, DEFAULT_STEP_SECONDS, Run, routes_table, runs_table
 from skyledger.plans.flights.enrich import run_enrichment
-from skyledger.plans.positions.convert import convert_json_csv
+from skyledger.plans.positions.convert import convert_json_csv, load_json_table
 from skyledger.plans.results import JobResult
 from skyledger.plans.segments.merge import MergeOptions, run_merge
 from skyledger.plans.weather.attach import run_attachment
@@ -25,6 +25,7 @@ from skyledger.runtime.scratch import scratch_space
 from skyledger.runtime.session import build_session
 from skyledger.sources.csv_files import write_csv
 from skyledger.sources.json_files import write_json
+from skyledger.sources.json_types import TIME_KEYS
 from skyledger.sources.outputs import write_parquet
 from skyledger.sources.service import HttpTransport, fetch_snapshots
 
@@ -38,7 +39,10 @@ _SHARED_OPTIONS = {
         "metavar": "PATTERN",
         "help": "a further Spark datetime pattern to accept, such as dd.MM.yyyy; may be repeated",
     },
-    "--multiline": {"action": "store_true", "help": "let quoted CSV fields hold line breaks; a file is then one task"},
+    "--multiline": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether a CSV record goes on after a line that ends inside quotes; unsaid, such a file is refused",
+    },
     "--ordered": {"action": "store_true", "help": "write the rows in the order in which they came"},
     "--keep-headers": {"action": "store_true", "help": "name columns as the inputs do, and add no row numbers"},
 }
@@ -69,7 +73,7 @@ def _merge_segments(parser: argparse.ArgumentParser) -> Job:
     parser.add_argument("--dedupe-on", type=_listed, default=(), help="keep the first row per value of these columns")
     parser.add_argument("--minimal", action="store_true", help="keep only carrier, route, month and description")
     parser.add_argument("--aircraft-list", help="describe aircraft codes with this list")
-    shared = _add_options(parser, "--keep-headers")
+    shared = _add_options(parser, "--keep-headers", "--multiline")
 
     def job(spark: SparkSession, args: argparse.Namespace) -> JobResult:
         options = MergeOptions(args.carrier, args.airports, args.dedupe_on, args.minimal)
@@ -163,6 +167,14 @@ def _convert_json(parser: argparse.ArgumentParser) -> Job:
     return lambda spark, args: convert_json_csv(spark, args.source, args.output, args.lines)
 
 
+def _load_json(parser: argparse.ArgumentParser) -> Job:
+    """Store JSON records as a typed Parquet table, with a profile of their fields."""
+    parser.add_argument("--source", required=True, help="a file, or a folder of files")
+    parser.add_argument("--lines", action="store_true", help="JSON Lines, as collect-positions writes, not arrays")
+    parser.add_argument("--time-keys", type=_listed, default=TIME_KEYS, help="the keys that may hold UTC times")
+    return lambda spark, args: load_json_table(spark, args.source, args.output, args.lines, args.time_keys)
+
+
 def _run(parser: argparse.ArgumentParser) -> Job:
     """Run any job that `list` shows over a lake, and write its result."""
     parser.add_argument("name", choices=QUERIES, metavar="name")
@@ -183,6 +195,7 @@ _COMMANDS = {
     "hub-chain": _hub_chain,
     "collect-positions": _collect_positions,
     "convert-json": _convert_json,
+    "load-json": _load_json,
     "run": _run,
 }
 

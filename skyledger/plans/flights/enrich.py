@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.defaults import HOME_CARRIER, HUBS
 from skyledger.functions.base import named
 from skyledger.functions.text import whole_number
 from skyledger.functions.times import year_and_month
@@ -19,11 +20,14 @@ from skyledger.plans.flights.extracts import read_flight_inputs
 from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.aircraft import read_aircraft_list, recover_aircraft_code
 from skyledger.plans.segments.files import FILE_ORDER, SEGMENT_ALIASES
-from skyledger.plans.segments.merge import SEGMENT_ORDER, filter_endpoints, hub_summary
+from skyledger.plans.segments.merge import SEGMENT_ORDER, MergeOptions, filter_endpoints, hub_summary, run_merge
 from skyledger.runtime.files import check_paths
+from skyledger.runtime.scratch import scratch_path
+from skyledger.sources.archive import restore_line_files
 from skyledger.sources.csv_files import stored_as_csv
+from skyledger.sources.csv_records import Multiline
 from skyledger.sources.lines import Files, by_id
-from skyledger.sources.tables import read_ordered, sole_table
+from skyledger.sources.tables import read_ordered, read_table, sole_table, table_path
 
 MATCH_KEY = ("origin", "dest", "flight_year", "month_num")
 
@@ -71,21 +75,21 @@ def run_enrichment(
     hubs: Sequence[str] | None = None,
     *,
     time_layouts: Sequence[str] = (),
-    multiline: bool = False,
+    multiline: Multiline = None,
     ordered: bool = False,
     keep_headers: bool = False,
 ) -> JobResult:
     """Replace `output` with the flights and their aircraft as CSV, using a summary that the merge wrote.
 
-    `time_layouts` are further Spark patterns for the dates, and `multiline` lets the summary's fields hold line breaks.
+    `time_layouts` are further Spark patterns for the dates, and `multiline` is for the extracts as in `run_merge`.
     `ordered` sorts by file and row, or a table by `record_id`. `keep_headers` names the columns in capitals, as the
     extracts and filings do, and adds no file and row numbers.
     """
     check_paths(spark, [*by_id(flights).values(), summary, aircraft_list], output)
     aircraft = read_aircraft_list(spark, aircraft_list) if aircraft_list else None
-    listed = conform_columns(read_ordered(spark, summary, "summary_order", (), multiline), SEGMENT_ALIASES)
+    listed = conform_columns(read_ordered(spark, summary, "summary_order", (), multiline=True), SEGMENT_ALIASES)
     route_months = route_month_aircraft(listed, aircraft, ["summary_order"])
-    enriched = assign_aircraft(read_flight_inputs(spark, flights, time_layouts), route_months, hubs)
+    enriched = assign_aircraft(read_flight_inputs(spark, flights, time_layouts, multiline), route_months, hubs)
     if ordered:
         order = ("record_id",) if sole_table(flights) else FILE_ORDER
         require_columns(enriched, order, "the flights to be ordered")
@@ -95,3 +99,14 @@ def run_enrichment(
         enriched = enriched.toDF(*(SEGMENT_ALIASES.get(name, [name.upper()])[0] for name in enriched.columns))
     table, rows = stored_as_csv(enriched, output)
     return finished("Flight enrichment", table, rows_written=rows)
+
+
+def enrich_archived_extracts(spark: SparkSession, lake: str, output: str, **layout: bool) -> JobResult:
+    """`run_enrichment` of a lake's archived extracts between hubs, from a written summary that keeps its codes.
+
+    The archive holds a record per line. `layout` may ask for `ordered` and `keep_headers`.
+    """
+    aircraft, summary = table_path(lake, "aircraft_types"), scratch_path(spark, "full-summary")
+    run_merge(spark, [table_path(lake, "segments")], summary, MergeOptions(HOME_CARRIER, HUBS), aircraft)
+    files = restore_line_files(read_table(spark, lake, "flight_lines"))
+    return run_enrichment(spark, files, summary, output, aircraft, HUBS, multiline=False, **layout)

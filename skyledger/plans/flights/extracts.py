@@ -11,7 +11,8 @@ from skyledger.functions.text import whole_number
 from skyledger.functions.times import flight_date, padded_clock
 from skyledger.operators.columns import conform_columns, require_columns, without_non_finite
 from skyledger.operators.lookup import computed_for_lookup, lookup
-from skyledger.sources.lines import Files, read_lines
+from skyledger.sources.csv_records import Multiline, read_records
+from skyledger.sources.lines import Files
 from skyledger.sources.tables import read_parquet, sole_table
 
 # The fields of an on-time record, in file order.
@@ -65,12 +66,16 @@ def tidy_records(records: DataFrame, time_layouts: Sequence[str] = ()) -> DataFr
     return without_non_finite(records).withColumns({"fl_date": day, **{name: padded_clock(name) for name in CLOCKS}})
 
 
-def read_flight_files(spark: SparkSession, files: Files, time_layouts: Sequence[str] = ()) -> DataFrame:
+def read_flight_files(
+    spark: SparkSession, files: Files, time_layouts: Sequence[str] = (), multiline: Multiline = None
+) -> DataFrame:
     """The typed records of extracts, with `file_id` and `row_no`. Fields are named by position, not by the header.
 
     Headers are repaired on the way in, clean and damaged files alike; the files themselves are left as they are.
+    `multiline` is as in `read_records`.
     """
-    records = record_lines(read_lines(spark, files)).withColumn("fields", csv_fields("line", len(FLIGHT_COLUMNS)))
+    lines = record_lines(read_records(spark, files, multiline))
+    records = lines.withColumn("fields", csv_fields("line", len(FLIGHT_COLUMNS)))
     by_position = (f"get(fields, {place}) AS {name}" for place, name in enumerate(FLIGHT_COLUMNS))
     fields = records.selectExpr("file_id", "row_no", *by_position)
     flags = {name: whole_number(name).cast("double") for name in FLAGS}
@@ -78,9 +83,11 @@ def read_flight_files(spark: SparkSession, files: Files, time_layouts: Sequence[
     return tidy_records(fields, time_layouts).withColumns(numbers)
 
 
-def read_flight_inputs(spark: SparkSession, inputs: Files, time_layouts: Sequence[str] = ()) -> DataFrame:
+def read_flight_inputs(
+    spark: SparkSession, inputs: Files, time_layouts: Sequence[str] = (), multiline: Multiline = None
+) -> DataFrame:
     """Tidy records from an ordered list of CSV extracts, or from one Parquet table."""
     table = sole_table(inputs)
     if table is None:
-        return read_flight_files(spark, inputs, time_layouts)
+        return read_flight_files(spark, inputs, time_layouts, multiline)
     return tidy_records(conform_columns(read_parquet(spark, table), {}), time_layouts)

@@ -11,6 +11,7 @@ from skyledger.operators.dedupe import keep_last
 from skyledger.plans.flights.extracts import CLOCKS, FLAGS, read_flight_files, tidy_records
 from skyledger.plans.flights.legs import HAS_FULL_KEY, LEG_KEY, LEG_KEY_SCHEMA, unkeyed_records, with_leg_key
 from skyledger.runtime.scratch import checkpointed
+from skyledger.sources.csv_records import Multiline
 from skyledger.sources.stored import MergeTable, append_delivery
 
 VALUES = (*CLOCKS, *FLAGS)
@@ -39,9 +40,9 @@ class FlightStore:
         rows = self._admit("start", tidy.withColumn("file_id", F.expr("bigint(NULL)")))
         self._table.load("start", _latest_per_leg(rows))
 
-    def add_files(self, delivery: str, files: Mapping[int, str]) -> None:
+    def add_files(self, delivery: str, files: Mapping[int, str], multiline: Multiline = None) -> None:
         """Insert the extracts' new legs and replace those they revise. Newer files must have higher ids."""
-        rows = self._admit(delivery, checkpointed(read_flight_files(self._spark, files)))
+        rows = self._admit(delivery, checkpointed(read_flight_files(self._spark, files, multiline=multiline)))
         self._table.merge(delivery, rows, _latest_per_leg)
 
     def read(self) -> DataFrame:

@@ -2,25 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.defaults import HOME_CARRIER, HUBS
-from skyledger.plans.flights.enrich import assign_aircraft, home_aircraft, run_enrichment
+from skyledger.plans.flights.enrich import assign_aircraft, enrich_archived_extracts, home_aircraft
 from skyledger.plans.flights.extracts import read_flight_files, tidy_records
 from skyledger.plans.flights.flight_store import FlightStore
 from skyledger.plans.flights.legs import record_faults, run_timeline, schedule_versions
 from skyledger.plans.inputs import read_filings, read_legs, read_utc_legs
-from skyledger.plans.segments.merge import MergeOptions, run_merge
 from skyledger.plans.segments.traffic import reconcile_departures
 from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.archive import in_deliveries, restore_line_files
 from skyledger.sources.csv_files import stored_as_csv
 from skyledger.sources.outputs import stored_as_parquet
-from skyledger.sources.tables import read_table, read_tables, table_path
+from skyledger.sources.tables import read_table, read_tables
 
 
 def load_flight_files(spark: SparkSession, lake: str) -> DataFrame:
     """Load the archived on-time extracts, repairing their headers, and write the typed table."""
     files = restore_line_files(read_table(spark, lake, "flight_lines"))
-    table, _ = stored_as_parquet(read_flight_files(spark, files), scratch_path(spark, "loaded-flights"))
+    records = read_flight_files(spark, files, multiline=False)
+    table, _ = stored_as_parquet(records, scratch_path(spark, "loaded-flights"))
     return table
 
 
@@ -34,11 +33,7 @@ def enrich_flights(spark: SparkSession, lake: str) -> DataFrame:
 
 def enrich_flight_files(spark: SparkSession, lake: str) -> DataFrame:
     """Enrich the hub-to-hub flights of the archived extracts from a written summary that keeps its aircraft codes."""
-    aircraft, summary = table_path(lake, "aircraft_types"), scratch_path(spark, "full-summary")
-    run_merge(spark, [table_path(lake, "segments")], summary, MergeOptions(HOME_CARRIER, HUBS), aircraft)
-    files = restore_line_files(read_table(spark, lake, "flight_lines"))
-    output = scratch_path(spark, "enriched-extracts")
-    return run_enrichment(spark, files, summary, output, aircraft, HUBS, multiline=True).table
+    return enrich_archived_extracts(spark, lake, scratch_path(spark, "enriched-extracts")).table
 
 
 def upsert_flight_files(spark: SparkSession, lake: str) -> DataFrame:
@@ -46,7 +41,7 @@ def upsert_flight_files(spark: SparkSession, lake: str) -> DataFrame:
     store = FlightStore(spark, scratch_path(spark, "flight-store"))
     store.start(read_table(spark, lake, "flights"))
     for delivery, files in in_deliveries(restore_line_files(read_table(spark, lake, "flight_lines")), 2):
-        store.add_files(delivery, files)
+        store.add_files(delivery, files, multiline=False)
     return store.read()
 
 

@@ -1,40 +1,40 @@
-"""Converting JSON records to CSV without a schema, so that no key is lost and nested values stay whole."""
+"""Converting JSON records to CSV or a typed table without a schema. No key is lost, and nested values stay whole."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
-from skyledger.operators.columns import conformed_names, ensure_columns, without_missing_tokens
+from skyledger.operators.columns import ensure_columns, without_missing_tokens
 from skyledger.plans.positions.records import JSON_KEYS, position_columns
 from skyledger.plans.results import JobResult, finished
 from skyledger.runtime.files import check_paths
 from skyledger.sources.csv_files import stored_as_csv, write_csv
-from skyledger.sources.json_files import read_json_records
-
-PROVENANCE = ("source_file", "source_record")
-
-# The most columns that Spark's CSV reader takes by default.
-MAX_COLUMNS = 20480
+from skyledger.sources.json_files import PROVENANCE, column_names, in_first_seen_order, read_json_records
+from skyledger.sources.json_types import TIME_KEYS, read_json_table
+from skyledger.sources.outputs import stored_as_parquet, write_parquet
 
 
 def _keys_in_first_seen_order(records: DataFrame) -> list[str]:
     layouts = records.groupBy(F.map_keys("record").alias("keys")).agg(F.min(F.struct(*PROVENANCE)).alias("seen"))
     keys = layouts.selectExpr("seen", "posexplode(keys) AS (place, key)").groupBy("key")
-    ordered = keys.agg(*named(first="min(struct(seen, place))")).orderBy("first", "key").limit(MAX_COLUMNS + 1)
-    found = [row["key"] for row in ordered.collect()]
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} different keys, which is too many for a CSV table")
-    return found
+    return [row["key"] for row in in_first_seen_order(keys.agg(*named(first_seen="min(struct(seen, place))")))]
 
 
 def records_as_columns(records: DataFrame, keys: list[str]) -> DataFrame:
-    """A text column per key, named as the key is unless another column differs from it only in case."""
-    unique = conformed_names(keys, {}, reserved=PROVENANCE)
-    record = F.col("record")
-    values = (record[key].alias(key if name == key.lower() else name) for key, name in zip(keys, unique))
+    """A text column per key, named by `column_names`."""
+    values = (F.col("record")[key].alias(name) for key, name in zip(keys, column_names(keys)))
     return records.select(*PROVENANCE, *values)
 
 
+def _report_rejects(rejected: DataFrame, path: str, records: DataFrame, require_records: bool) -> int:
+    malformed = write_csv(rejected, path)
+    if require_records and malformed and records.isEmpty():
+        raise ValueError(f"No record could be read; see {path}. JSON Lines must be read as lines, and arrays not")
+    return malformed
+
+
 def convert_json_csv(
     spark: SparkSession,
     source: str,
@@ -52,16 +52,34 @@ def convert_json_csv(
     """
     check_paths(spark, [source], destination)
     records, rejected = read_json_records(spark, source, lines)
-    rejects = rejects or f"{destination.rstrip('/')}-rejects"
-    malformed = write_csv(rejected, rejects)
-    if require_records and malformed and records.isEmpty():
-        raise ValueError(f"No record could be read; see {rejects}. JSON Lines must be read as lines, and arrays not")
+    malformed = _report_rejects(rejected, rejects or f"{destination.rstrip('/')}-rejects", records, require_records)
     keys = _keys_in_first_seen_order(records)
     columns = records_as_columns(records, keys)
     table, rows = stored_as_csv(columns if provenance or not keys else columns.drop(*PROVENANCE), destination)
     return finished("JSON conversion", table, rows_written=rows, malformed=malformed)
 
 
+def load_json_table(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    lines: bool = False,
+    time_keys: Sequence[str] = TIME_KEYS,
+    require_records: bool = True,
+) -> JobResult:
+    """Write the records under `source` to `folder` as the typed Parquet table `records`, and return their `profile`.
+
+    The profile, also written there, has each field's type, completeness and range. Malformed documents are listed in
+    `rejects`; `lines` and `require_records` are as in `convert_json_csv`.
+    """
+    check_paths(spark, [source], folder)
+    table, profile, rejected = read_json_table(spark, source, lines, time_keys)
+    malformed = _report_rejects(rejected, f"{folder}/rejects", table, require_records)
+    rows = write_parquet(table, f"{folder}/records")
+    profile, fields = stored_as_parquet(profile, f"{folder}/profile")
+    return finished("JSON load", profile, rows_written=rows, fields=fields, malformed=malformed)
+
+
 def typed_positions(converted: DataFrame) -> DataFrame:
     """Converted position records with their types, `note` and `receiver`. Empty text is null, as it is in CSV."""
     absent = dict.fromkeys([*JSON_KEYS.values(), "note", "receiver"], F.expr("string(NULL)"))

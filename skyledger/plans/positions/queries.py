@@ -14,7 +14,7 @@ from skyledger.plans.positions.records import JSON_KEYS, run_deduplication
 from skyledger.runtime.scratch import checkpointed, scratch_path
 from skyledger.sources.archive import restore_whole_files
 from skyledger.sources.csv_files import with_types
-from skyledger.sources.json_files import json_array_records, numbered_records, write_json
+from skyledger.sources.json_files import PROVENANCE, json_array_records, numbered_records, write_json
 from skyledger.sources.outputs import stored_as_parquet
 from skyledger.sources.service import REQUEST_KEY
 from skyledger.sources.tables import read_table, read_tables
@@ -72,6 +72,12 @@ def convert_position_files(spark: SparkSession, lake: str) -> DataFrame:
     return files.with_file_id(typed, "source_file")
 
 
+def profile_position_files(spark: SparkSession, lake: str) -> DataFrame:
+    """Store the archived JSON files as a typed table, and report each field's type, completeness and range."""
+    files, output = restore_whole_files(read_table(spark, lake, "position_files")), scratch_path(spark, "typed-files")
+    return convert.load_json_table(spark, files.folder, output, require_records=False).table
+
+
 def merge_position_archive(spark: SparkSession, lake: str) -> DataFrame:
     """Store the archive without repeats, then add what is new in the collector's answers and the saved files."""
     positions, runs, routes, responses, files = read_tables(
@@ -84,7 +90,7 @@ def merge_position_archive(spark: SparkSession, lake: str) -> DataFrame:
     store = PositionStore(spark, scratch_path(spark, "position-store"))
     store.add("archive", positions, "archive", ["position_id"])
     store.add("collector", checkpointed(collected), "collector", ["run_id", *RECORD_ORDER])
-    store.add("files", checkpointed(convert.typed_positions(saved)), "file", convert.PROVENANCE)
+    store.add("files", checkpointed(convert.typed_positions(saved)), "file", PROVENANCE)
     return store.read()
 
 

@@ -59,6 +59,32 @@ SELECT file_id, record_no, {position_fields('record', "''")}, nullif(record->>'n
 FROM ({FILE_RECORDS})
 """
 
+PROFILE_POSITION_FILES = rf"""
+WITH records AS MATERIALIZED ({FILE_RECORDS}),
+entries AS (
+    SELECT DISTINCT ON (file_id, record_no, key) key AS field, nullif(type, 'NULL') AS kind, value->>'$' AS text
+    FROM records, json_each(record) ORDER BY id
+),
+fields AS (
+    SELECT field, count(kind) AS filled, count(*) AS present,
+           min(try_cast(text AS DOUBLE)) AS low, max(try_cast(text AS DOUBLE)) AS high, min(text) AS early,
+           max(text) AS late,
+           CASE WHEN filled = 0 THEN 'empty'
+                WHEN bool_and(kind LIKE '%BIGINT') AND count(try_cast(text AS BIGINT)) = filled THEN 'bigint'
+                WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+                WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
+                WHEN field = 'timestamp' AND bool_and(regexp_full_match(text, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ'))
+                     AND count(try_strptime(text, '%Y-%m-%dT%H:%M:%SZ')) = filled THEN 'timestamp'
+                WHEN bool_and(kind IN ('OBJECT', 'ARRAY')) THEN 'nested' ELSE 'string' END AS column_type,
+           column_type IN ('bigint', 'double') AS is_number, column_type = 'timestamp' AS is_time
+    FROM entries GROUP BY field
+)
+SELECT field, column_type, filled, present - filled AS nulls, (SELECT count(*) FROM records) - present AS absent,
+       IF(is_number, low, NULL) AS min_number, IF(is_number, high, NULL) AS max_number,
+       IF(is_time, early, NULL)::TIMESTAMP AS first_ts, IF(is_time, late, NULL)::TIMESTAMP AS last_ts
+FROM fields
+"""
+
 MERGE_POSITION_ARCHIVE = f"""
 SELECT {POSITION_COLUMNS}, source FROM (
     SELECT *, 'archive' AS source FROM {POSITIONS}

@@ -13,7 +13,8 @@ from skyledger.functions.documents import csv_fields
 from skyledger.operators.columns import conformed_names, with_parsed
 from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.runtime.scratch import checkpointed
-from skyledger.sources.lines import Files, read_lines
+from skyledger.sources.csv_records import Multiline, read_records
+from skyledger.sources.lines import Files
 
 # The header names under which each standard column is published, best first.
 SEGMENT_ALIASES = {
@@ -59,13 +60,13 @@ class SegmentFiles:
         return {name: written for own in reversed(self.layouts) for name, written in own.items()}
 
 
-def read_segment_files(spark: SparkSession, files: Files) -> SegmentFiles:
+def read_segment_files(spark: SparkSession, files: Files, multiline: Multiline = None) -> SegmentFiles:
     """Read any number of files and layouts in one scan, every column as text.
 
-    The distinct headers, and nothing else, are collected to decide the schema. Each line is then split by position,
-    and its file's layout says which field goes to which column.
+    The distinct headers, and nothing else, are collected to decide the schema. Each record is then split by position,
+    and its file's layout says which field goes to which column. `multiline` is as in `read_records`.
     """
-    lines = read_lines(spark, files)
+    lines = read_records(spark, files, multiline)
     headed = checkpointed(lines.where("filled_no = 1").selectExpr("file_id", "IF(line_no = 1, line, '') AS header"))
     first_uses = headed.groupBy("header").agg(*named(first="min(file_id)")).select("first", "header").collect()
     headers = [header for _, header in sorted(first_uses)]

@@ -22,6 +22,7 @@ from skyledger.plans.segments.aircraft import decode_aircraft, read_aircraft_lis
 from skyledger.plans.segments.files import FILE_ORDER, LAYOUT, SEGMENT_ALIASES, SegmentFiles, read_segment_files
 from skyledger.runtime.files import check_paths
 from skyledger.sources.csv_files import stored_as_csv
+from skyledger.sources.csv_records import Multiline
 from skyledger.sources.lines import Files, by_id
 from skyledger.sources.tables import read_ordered, sole_table
 
@@ -124,12 +125,16 @@ class Merged(NamedTuple):
 
 
 def merge_inputs(
-    spark: SparkSession, inputs: Files, options: MergeOptions, aircraft: DataFrame | None = None
+    spark: SparkSession,
+    inputs: Files,
+    options: MergeOptions,
+    aircraft: DataFrame | None = None,
+    multiline: Multiline = None,
 ) -> Merged:
     """Merge an ordered list of CSV files, or one Parquet table."""
     table = sole_table(inputs)
     if table is None:
-        files = read_segment_files(spark, inputs)
+        files = read_segment_files(spark, inputs, multiline)
         return Merged(merge_files(files, options, aircraft), FILE_ORDER, files.written_names())
     stored = read_ordered(spark, table, *SEGMENT_ORDER)
     segments = conform_columns(stored, SEGMENT_ALIASES)
@@ -144,14 +149,16 @@ def run_merge(
     options: MergeOptions = MergeOptions(),
     aircraft_list: str | None = None,
     keep_headers: bool = False,
+    multiline: Multiline = None,
 ) -> JobResult:
     """Replace `output` with the merged inputs as CSV, in source order, on which enrichment relies.
 
-    With `keep_headers`, columns are named as in the inputs, and those that number the rows are left out.
+    With `keep_headers`, columns are named as in the inputs, and those that number the rows are left out. A file in
+    which a line ends inside quotes is refused, unless `multiline` says whether the record goes on in the next line.
     """
     check_paths(spark, [*by_id(inputs).values(), aircraft_list], output)
     aircraft = read_aircraft_list(spark, aircraft_list) if aircraft_list else None
-    merged, order, names = merge_inputs(spark, inputs, options, aircraft)
+    merged, order, names = merge_inputs(spark, inputs, options, aircraft, multiline)
     ordered = merged.orderBy(*order).drop(*(order if options.minimal or keep_headers else ()))
     table, rows = stored_as_csv(with_written_names(ordered, names) if keep_headers else ordered, output)
     return finished("Segment merge", table, rows_written=rows)

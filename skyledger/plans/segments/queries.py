@@ -26,7 +26,7 @@ def merge_segment_files(spark: SparkSession, lake: str) -> DataFrame:
     """Unite the archived segment files by column name, decode their aircraft and write one CSV table."""
     files = restore_line_files(read_table(spark, lake, "segment_lines"))
     output = scratch_path(spark, "merged-segments")
-    merged = run_merge(spark, files, output, aircraft_list=table_path(lake, "aircraft_types")).table
+    merged = run_merge(spark, files, output, aircraft_list=table_path(lake, "aircraft_types"), multiline=False).table
     shown = [
         *SUMMARY_KEY, "aircraft_type", "departures_performed", "seats", "passengers", "origin_city_name", "description"
     ]
@@ -39,7 +39,7 @@ def append_segment_files(spark: SparkSession, lake: str) -> DataFrame:
     store = SummaryStore(spark, scratch_path(spark, "summary-store"), aircraft)
     store.start(segments)
     for delivery, files in in_deliveries(restore_line_files(lines), 2):
-        store.add_files(delivery, files)
+        store.add_files(delivery, files, multiline=False)
     return store.read()
 
 

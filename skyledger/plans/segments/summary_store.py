@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.columns import ensure_columns
 from skyledger.plans.segments.files import FILE_ORDER, read_segment_files
 from skyledger.plans.segments.merge import SUMMARY_KEY, hub_summary, hub_summary_options, merge_segments
+from skyledger.sources.csv_records import Multiline
 from skyledger.sources.lines import Files
 from skyledger.sources.stored import InsertOnlyTable, append_delivery
 
@@ -33,9 +34,9 @@ class SummaryStore:
         summary = hub_summary(segments, self._aircraft)
         self._table.append("start", summary.selectExpr(*SUMMARY_KEY, "description", "bigint(NULL) AS source_file_id"))
 
-    def add_files(self, delivery: str, files: Files) -> DataFrame:
+    def add_files(self, delivery: str, files: Files, multiline: Multiline = None) -> DataFrame:
         """Add the keys that are new. Returns the files rejected for their header, with the columns they lack."""
-        delivered = read_segment_files(self._spark, files)
+        delivered = read_segment_files(self._spark, files, multiline=multiline)
         rejected = delivered.lacking(SUMMARY_KEY)
         if not delivered.all_have(SUMMARY_KEY):
             append_delivery(rejected, self.rejected_path, delivery)

@@ -6,20 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger.defaults import HOME_CARRIER, HUBS
 from skyledger.functions import text, times
-from skyledger.functions.base import named
 from skyledger.operators import columns
 from skyledger.operators.dedupe import keep_first
 from skyledger.operators.lookup import lookup
 from skyledger.plans.collection import answers, requests
 from skyledger.plans.flights import enrich
 from skyledger.plans.flights.extracts import CLOCKS, tidy_records
-from skyledger.plans.positions.records import position_columns
 from skyledger.plans.segments import aircraft, merge
 from skyledger.plans.segments.cleaning import AMOUNTS
 from skyledger.plans.segments.files import SEGMENT_ALIASES
 from skyledger.plans.weather import reports
 from skyledger.runtime.scratch import scratch_path
-from skyledger.sources import csv_files, json_files
+from skyledger.sources import csv_files, json_files, json_types
 from skyledger.sources.archive import restore_whole_files
 from skyledger.sources.tables import read_table, read_tables
 
@@ -178,9 +176,7 @@ def sink_json(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def scan_json_records(spark: SparkSession, lake: str) -> DataFrame:
-    """Every record in the archived JSON files: its position fields typed, its `keys`, `note` and `receiver`."""
+    """Every record in the archived JSON files, with a column of the discovered type for every key that occurs."""
     files = restore_whole_files(read_table(spark, lake, "position_files"))
-    records = json_files.read_json_records(spark, files.folder).records.withColumnRenamed("source_record", "record_no")
-    raw = named(keys="map_keys(record)", note="record.note", receiver="record.receiver")
-    typed = records.select("source_file", "record_no", *position_columns("record."), *raw)
-    return files.with_file_id(typed, "source_file")
+    typed = json_types.read_json_table(spark, files.folder, time_keys=("timestamp", "eta")).table
+    return files.with_file_id(json_types.with_nested_as_text(typed), "source_file", name="source_file")

@@ -3,9 +3,9 @@
 from collections.abc import Callable
 
 from skyledger.plans import sql
-from skyledger.plans.collection.sql import RUN_BATCHES, RUN_TIMES, position_fields, records_of
+from skyledger.plans.collection.sql import RUN_BATCHES, RUN_TIMES, records_of
 from skyledger.plans.flights.sql import CLOCKS, TIDY_FLIGHTS, with_listed_aircraft
-from skyledger.plans.positions.sql import FILE_RECORDS, POSITIONS
+from skyledger.plans.positions.sql import POSITIONS
 from skyledger.plans.segments import sql as segments
 from skyledger.plans.weather.sql import FINITE_NUMBERS, USABLE_WEATHER
 
@@ -64,8 +64,3 @@ UNNEST_RESPONSES = records_of("FROM responses", "response_id")
 
 SINK_CSV = f"SELECT * REPLACE ({FINITE_NUMBERS}) FROM weather"
 SINK_JSON = f"SELECT * FROM {POSITIONS}"
-SCAN_JSON_RECORDS = sql.pick(
-    f"""file_id, record_no, {position_fields('record')},
-        json_keys(record) AS keys, record->>'note' AS note, record->>'receiver' AS receiver""",
-    FILE_RECORDS,
-)

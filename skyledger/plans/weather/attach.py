@@ -5,7 +5,7 @@ the flight date and no zone is converted, so an overnight arrival gets the weath
 nearest report see `around_flights`.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,12 @@ from skyledger.plans.weather.reports import (
     buckets_for_lookup,
     collapse_observations,
     payload_columns,
-    read_weather,
+    read_weather_feed,
     usable_rows,
 )
 from skyledger.runtime.files import check_paths
 from skyledger.sources.csv_files import read_csv, stored_as_csv
+from skyledger.sources.csv_records import Multiline
 from skyledger.sources.tables import is_parquet, read_ordered, read_parquet
 
 # The prefix of each end of a flight, and its airport column.
@@ -65,6 +66,17 @@ def weather_columns(payload: Iterable[str], ends: Sequence[str] = tuple(ENDS)) -
     return {f"{end}_{name}": name for name in payload for end in ends}
 
 
+def added_headers(payload: Mapping[str, str]) -> dict[str, str]:
+    """The header of each column that a flight may gain, in the capitals of the on-time extracts.
+
+    `payload` maps each measurement to its name in the feed, which follows `DEP_` and `ARR_` as it is spelled there.
+    """
+    times = {name: name.upper() for name in ("fl_date_ts", *(f"{end}_round" for end in ENDS))}
+    period = {name: SEGMENT_ALIASES[name][0] for name in _PERIOD}
+    measurements = {f"{end}_{name}": f"{end.upper()}_{written}" for name, written in payload.items() for end in ENDS}
+    return times | period | measurements
+
+
 def join_time_bucket(flights: DataFrame, buckets: DataFrame, ends: Sequence[str] = tuple(ENDS)) -> DataFrame:
     """Add a `dep_` and an `arr_` column for each measurement of the bucket table. Every flight stays."""
     payload = payload_columns(buckets)
@@ -95,15 +107,17 @@ def run_attachment(
     bucket_seconds: int = BUCKET_SECONDS,
     *,
     time_layouts: Sequence[str] = (),
-    multiline: bool = False,
+    payload_types: Mapping[str, str] | None = None,
+    multiline: Multiline = None,
     ordered: bool = False,
     keep_headers: bool = False,
 ) -> JobResult:
     """Replace `output` with every flight column and the weather as CSV. The inputs may be CSV or Parquet.
 
     `time_layouts` are further Spark patterns for the times of both inputs, and `multiline` lets their fields hold line
-    breaks. `ordered` keeps the order of the flights, and `keep_headers` their column names as written. Weather
-    rows without a station or a readable time are counted in the figures.
+    breaks. `payload_types`, by lower-case name, spare a CSV feed the scan that infers them. `ordered` keeps the order
+    of the flights. `keep_headers` keeps their column names as written, and spells the new ones as `added_headers` does.
+    Weather rows without a station or a readable time are counted in the figures.
     """
     check_paths(spark, [flights, weather], output)
     if ordered:
@@ -112,12 +126,14 @@ def run_attachment(
         stored = read_parquet(spark, flights) if is_parquet(flights) else read_csv(spark, flights, multiline=multiline)
     records = conform_columns(without_non_finite(stored), {name: SEGMENT_ALIASES[name] for name in _PERIOD})
     timed = with_flight_buckets(records, bucket_seconds, time_layouts)
-    buckets, figures = buckets_for_lookup(read_weather(spark, weather, None, time_layouts, multiline), bucket_seconds)
+    feed = read_weather_feed(spark, weather, payload_types, time_layouts, multiline)
+    buckets, figures = buckets_for_lookup(feed.reports, bucket_seconds)
     attached = join_time_bucket(timed, buckets)
     if ordered:
         attached = attached.orderBy(_PLACE).drop(_PLACE)
     if keep_headers:
-        attached = with_written_names(attached, dict(zip(records.columns, stored.columns)))
+        added = added_headers({name: feed.written_names[name] for name in payload_columns(buckets)})
+        attached = with_written_names(attached, added | dict(zip(records.columns, stored.columns)))
     table, rows = stored_as_csv(attached, output)
     return finished("Weather attachment", table, **figures, rows_written=rows)
 

@@ -17,6 +17,7 @@ from skyledger.plans.weather.reports import buckets_for_lookup, read_weather
 from skyledger.runtime.files import check_paths
 from skyledger.runtime.scratch import checkpointed_with
 from skyledger.sources.csv_files import stored_as_csv
+from skyledger.sources.csv_records import Multiline
 from skyledger.sources.lines import Files, by_id
 
 
@@ -42,7 +43,7 @@ def run_hub_chain(
     bucket_seconds: int = BUCKET_SECONDS,
     *,
     time_layouts: Sequence[str] = (),
-    multiline: bool = False,
+    multiline: Multiline = None,
 ) -> JobResult:
     """Replace `output` with the hub-to-hub flights, their aircraft and their weather as CSV.
 
@@ -51,8 +52,8 @@ def run_hub_chain(
     """
     check_paths(spark, [*by_id(segments).values(), aircraft_list, *by_id(flights).values(), weather], output)
     aircraft = read_aircraft_list(spark, aircraft_list)
-    summary, order, _ = merge_inputs(spark, segments, hub_summary_options(carrier, hubs), aircraft)
-    records = read_flight_inputs(spark, flights, time_layouts)
+    summary, order, _ = merge_inputs(spark, segments, hub_summary_options(carrier, hubs), aircraft, multiline)
+    records = read_flight_inputs(spark, flights, time_layouts, multiline)
     reports = read_weather(spark, weather, None, time_layouts, multiline)
     buckets, figures = buckets_for_lookup(_at_stations(reports, hubs), bucket_seconds, computed_for_lookup)
 

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.columns import other_columns
+from skyledger.operators.columns import conform_columns, other_columns
+from skyledger.plans.flights.enrich import enrich_archived_extracts
 from skyledger.plans.flights.extracts import FLIGHT_COLUMNS
 from skyledger.plans.inputs import read_buckets, read_legs, read_reports
+from skyledger.plans.segments.files import SEGMENT_ALIASES
 from skyledger.plans.weather import around_flights, blind_spots, series
 from skyledger.plans.weather.attach import match_coverage, run_attachment
 from skyledger.plans.weather.hub_chain import run_hub_chain
 from skyledger.plans.weather.metar import decode_metar
 from skyledger.plans.weather.reports import run_bucketing, usable_rows
 from skyledger.runtime.scratch import scratch_path
-from skyledger.sources.csv_files import write_csv
+from skyledger.sources.csv_files import read_placed_csv, with_types, write_csv
 from skyledger.sources.tables import read_table, read_tables, table_path
 
 
@@ -30,6 +32,20 @@ def attach_weather(spark: SparkSession, lake: str) -> DataFrame:
     return written.select("record_id", "origin", "dest", *other_columns(written, "record_id", *FLIGHT_COLUMNS))
 
 
+def attach_weather_files(spark: SparkSession, lake: str) -> DataFrame:
+    """Hand the enriched extracts back as CSV with weather added, in their own row order and under their own headers."""
+    folder = scratch_path(spark, "weather-files")
+    flights, feed, output = (f"{folder}/{name}" for name in ("flights", "weather", "attached"))
+    enriched = enrich_archived_extracts(spark, lake, flights, ordered=True, keep_headers=True).table
+    weather = read_table(spark, lake, "weather").orderBy("report_id").drop("report_id")
+    write_csv(weather, feed)
+    as_given = {"multiline": True, "ordered": True, "keep_headers": True}
+    attached = run_attachment(spark, flights, feed, output, payload_types=dict(weather.dtypes), **as_given).table
+    written = with_types(read_placed_csv(spark, output, "place"), dict(attached.dtypes + enriched.dtypes))
+    period = {name: SEGMENT_ALIASES[name] for name in ("flight_year", "month_num")}
+    return conform_columns(written.selectExpr("place.row_no AS out_row", "* EXCEPT (place)"), period)
+
+
 def hub_flights_with_weather(spark: SparkSession, lake: str) -> DataFrame:
     """Write the hub-to-hub flights with their likely aircraft and the weather at both ends."""
     result = run_hub_chain(

@@ -1,6 +1,7 @@
 """The weather feed in its two usable forms: single reports, and one row per station and time bucket."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from skyledger.runtime.files import check_paths
 from skyledger.runtime.measures import measured
 from skyledger.runtime.scratch import checkpointed
 from skyledger.sources.csv_files import infer_types, with_types
+from skyledger.sources.csv_records import Multiline
 from skyledger.sources.outputs import stored_as_parquet
 from skyledger.sources.tables import is_parquet, read_ordered
 
@@ -32,19 +34,38 @@ def read_weather(
     path: str,
     payload_types: Mapping[str, str] | None = None,
     time_layouts: Sequence[str] = (),
-    multiline: bool = False,
+    multiline: Multiline = None,
 ) -> DataFrame:
     """A Parquet or CSV feed, ordered by `report_id`. The types of a CSV payload are inferred unless given.
 
     Times in one of the `time_layouts`, which are Spark datetime patterns, are rewritten in the ISO layout.
     """
-    weather = conform_columns(read_ordered(spark, path, "report_id", multiline=multiline), {})
+    return read_weather_feed(spark, path, payload_types, time_layouts, multiline).reports
+
+
+class WeatherFeed(NamedTuple):
+    """The `reports` under lower-case names, and the `written_names` that their columns have in the feed."""
+
+    reports: DataFrame
+    written_names: dict[str, str]
+
+
+def read_weather_feed(
+    spark: SparkSession,
+    path: str,
+    payload_types: Mapping[str, str] | None,
+    time_layouts: Sequence[str],
+    multiline: Multiline,
+) -> WeatherFeed:
+    """`read_weather`, for a job that names its output after the feed's own columns."""
+    stored = read_ordered(spark, path, "report_id", multiline=multiline)
+    weather = conform_columns(stored, {})
     require_columns(weather, BUCKET_KEY, "the weather")
     if time_layouts:
         weather = with_parsed(weather, valid=parse_time("valid", *time_layouts).cast("string"))
-    if is_parquet(path):
-        return weather
-    return with_types(weather, payload_types or infer_types(weather, payload_columns(weather)))
+    if not is_parquet(path):
+        weather = with_types(weather, payload_types or infer_types(weather, payload_columns(weather)))
+    return WeatherFeed(weather, dict(zip(weather.columns, stored.columns)))
 
 
 def _parsed(weather: DataFrame) -> DataFrame:
@@ -98,7 +119,7 @@ def run_bucketing(
     bucket_seconds: int = BUCKET_SECONDS,
     *,
     time_layouts: Sequence[str] = (),
-    multiline: bool = False,
+    multiline: Multiline = None,
 ) -> JobResult:
     """Replace `output` with the bucket table of a feed, counting the rows that name no station or time."""
     check_paths(spark, [feed], output)

@@ -1,6 +1,6 @@
 """The results of the weather jobs, in DuckDB's SQL."""
 
-from skyledger.plans.flights.sql import BETWEEN_HUBS, ENRICH_FLIGHTS, FLIGHT_TIMELINE
+from skyledger.plans.flights.sql import BETWEEN_HUBS, ENRICH_FLIGHT_FILES, ENRICH_FLIGHTS, FLIGHT_TIMELINE
 from skyledger.plans.sql import (
     ON_THE_GLOBE,
     SPACE,
@@ -45,10 +45,10 @@ STATION_BUCKETS = _buckets(USABLE_WEATHER)
 WEATHER_BUCKETS = _buckets(_usable(CSV_WEATHER))
 
 
-def _attached(dated_flights: str) -> str:
+def _attached(dated_flights: str, buckets: str = STATION_BUCKETS) -> str:
     rounded = {end: bucket(f"fl_date_ts::DATE + to_minutes({clock(f'{end}_time')})") for end in ("dep", "arr")}
     return f"""
-    WITH buckets AS ({STATION_BUCKETS}),
+    WITH buckets AS ({buckets}),
     timed AS (
         SELECT * REPLACE ({cleaned('origin')} AS origin, {cleaned('dest')} AS dest),
                {rounded['dep']} AS dep_round, {rounded['arr']} AS arr_round
@@ -70,6 +70,16 @@ HUB_FLIGHTS_WITH_WEATHER = pick(
     "* EXCLUDE (fl_date_ts)", _attached(f"SELECT *, fl_date AS fl_date_ts FROM ({ENRICH_FLIGHTS}) WHERE {BETWEEN_HUBS}")
 )
 
+_FLIGHT_FILE = f"""
+SELECT row_number() OVER (ORDER BY file_id, row_no) AS out_row,
+       * EXCLUDE (file_id, row_no)
+         REPLACE ({unless_missing('aircraft_type')} AS aircraft_type, {unless_missing('description')} AS description),
+       fl_date::TIMESTAMP AS fl_date_ts
+FROM ({ENRICH_FLIGHT_FILES})
+"""
+
+ATTACH_WEATHER_FILES = _attached(_FLIGHT_FILE, WEATHER_BUCKETS)
+
 WEATHER_MATCH_COVERAGE = f"""
 WITH attached AS ({ATTACH_WEATHER}), buckets AS ({STATION_BUCKETS}),
 ends AS (

@@ -55,9 +55,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in map(posixpath.basename, paths) if not name.startswith(("_", ".")))
 
 
-def listed_file_count(scan: DataFrame) -> int:
-    """How many files a scan has listed, without fetching their names."""
-    return len(scan._jdf.inputFiles())
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Every `file` that a scan has listed, even the empty ones for which it gives no row. The names stay in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return listed.selectExpr("replace(value, ':///', ':/') AS file")
 
 
 def _as_texts(spark: SparkSession, array) -> list[str]:

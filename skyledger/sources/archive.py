@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.base import ColumnOrName
+from skyledger.functions.base import ColumnOrName, quoted
 from skyledger.operators.columns import other_columns
 from skyledger.operators.lookup import lookup
 from skyledger.runtime.files import entries
@@ -36,11 +36,12 @@ class RestoredFiles:
     folder: str
     ids: DataFrame
 
-    def with_file_id(self, df: DataFrame, path: str) -> DataFrame:
-        """Put `file_id` in front of rows, in place of their column that holds the path of a restored file."""
-        name = F.substring_index(path, "/", -1)
-        task, place = (F.regexp_extract(name, r"^part-(\d+)-.*c(\d+)\.txt$", part).cast("long") for part in (1, 2))
-        return lookup(df, self.ids, {"task": task, "place": place}).select("file_id", *other_columns(df, path))
+    def with_file_id(self, df: DataFrame, path: str, name: str = "file_id") -> DataFrame:
+        """Put the id, as `name`, in front of rows, in place of their column that holds the path of a restored file."""
+        file = F.substring_index(f"row.{quoted(path)}", "/", -1)
+        task, place = (F.regexp_extract(file, r"^part-(\d+)-.*c(\d+)\.txt$", part).cast("long") for part in (1, 2))
+        found = lookup(df.selectExpr("struct(*) AS row"), self.ids, {"task": task, "place": place})
+        return found.selectExpr(f"file_id AS {quoted(name)}", *(f"row.{quoted(n)}" for n in other_columns(df, path)))
 
 
 def restore_whole_files(contents: DataFrame) -> RestoredFiles:

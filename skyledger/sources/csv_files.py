@@ -1,5 +1,7 @@
 """Headed CSV files."""
 
+import csv
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +11,18 @@ from skyledger.functions.base import named, quoted
 from skyledger.functions.documents import CSV_QUOTING
 from skyledger.functions.paths import name_order, unescaped
 from skyledger.functions.text import MISSING_TOKENS
-from skyledger.operators.columns import without_missing_tokens
+from skyledger.operators.columns import with_parsed, without_missing_tokens
+from skyledger.operators.lookup import computed_for_lookup, lookup
+from skyledger.operators.sequences import id_blocks, with_running
 from skyledger.runtime.files import exists, require_inputs
+from skyledger.runtime.scratch import checkpointed
+from skyledger.sources.csv_records import Multiline, ends_inside_quotes, read_records, refusal
 from skyledger.sources.outputs import replace_output
 
 # Spark's reader takes quoted empty text for null unless null has another spelling. No field has this one.
 _NULL_SPELLING = "\0null\0"
 _DIALECT = {"header": True, **CSV_QUOTING}
 _NESTED = ("struct", "array", "map")
-# Any number of whole fields, and then a quoted one that the line does not close.
-_OPEN_QUOTE = r"""^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z"""
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 # A double holds whole numbers of up to 15 digits exactly.
 _DECIMAL_NUMBER = r"(?i)^\s*[+-]?(?!\d{16,}\s*$)((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)\s*$"
@@ -29,35 +33,81 @@ def read_csv(
     path: str,
     names: Sequence[str] | None = None,
     missing: tuple[str, ...] = MISSING_TOKENS,
-    multiline: bool = False,
+    multiline: Multiline = None,
+    order: str | None = None,
 ) -> DataFrame:
     """Read a file, or a folder of files with one layout, with every column as text so that leading zeros survive.
 
-    `names` replaces the header by position. Empty fields and the `missing` tokens become null.
+    `names` replaces the header by position. Empty fields and the `missing` tokens become null. `order` names a further
+    column that sorts the rows as they stand in the files.
 
-    With `multiline`, quoted fields may hold line breaks, and each file is read by one task. Without it, many tasks can
-    share a file, and one in which a field spans lines is refused.
+    Many tasks share a large file. One in which a line ends inside quotes is refused, unless `multiline` says whether
+    the record goes on in the next line. Saying that it does not also saves the scan that looks for such lines.
     """
-    require_inputs(spark, [path])
-    if exists(spark, f"{path}/_temporary"):
-        raise OSError(f"{path} is still being written, or the job that wrote it stopped")
-    if not multiline:
-        _require_closed_quotes(spark, path)
-    df = _scan(spark, path, names, multiLine=multiline)
-    return without_missing_tokens(df, missing) if missing else df
+    _require_finished(spark, path)
+    if multiline is not False and (file := _file_with_open_quotes(spark, path)):
+        if not multiline:
+            raise refusal(f"A line of {file}")
+        placed = read_placed_csv(spark, path, order or "_place", names, missing)
+        return placed if order else placed.drop("_place")
+    scan = _scan(spark, path, names)
+    return without_missing_tokens(with_source_order(scan, order) if order else scan, missing)
+
+
+def read_placed_csv(
+    spark: SparkSession,
+    path: str,
+    place: str,
+    names: Sequence[str] | None = None,
+    missing: tuple[str, ...] = MISSING_TOKENS,
+) -> DataFrame:
+    """`read_csv` of files whose fields may hold line breaks, with a struct named `place` for where each row stood.
+
+    Its `row_no` counts the records from 1 through all files by name. `file_id` counts those files, and `first_line` is
+    the line of that file in which the record starts.
+    """
+    _require_finished(spark, path)
+    records = checkpointed(read_records(spark, [path], multiline=True))
+    names = _header_names(records, path) if names is None else names
+    sizes = records.groupBy("file_id").agg(*named(rows="count(*) - 1"))
+    ends = with_running(sizes, [], ["file_id"], id_blocks("file_id")[:1], {"through": F.col("rows")})
+    placed = lookup(records.where("filled_no > 1"), computed_for_lookup(ends), ["file_id"])
+    fields = F.from_csv("line", _text_schema(names or ["_none"]), {**CSV_QUOTING, "nullValue": _NULL_SPELLING})
+    stood = f"struct(through - rows + filled_no - 1 AS row_no, file_id, line_no AS first_line) AS {quoted(place)}"
+    parsed = with_parsed(placed, fields=fields).selectExpr(*(f"fields.{quoted(name)}" for name in names), stood)
+    return without_missing_tokens(parsed, missing)
 
 
 def _scan(spark: SparkSession, path: str, names: Sequence[str] | None, **options: str | bool) -> DataFrame:
     reader = spark.read.options(**_DIALECT, **options, nullValue=_NULL_SPELLING, enforceSchema=names is not None)
     if names is not None:
-        reader = reader.schema(", ".join(f"{quoted(name)} string" for name in names))
+        reader = reader.schema(_text_schema(names))
     return reader.csv(path)
 
 
-def _require_closed_quotes(spark: SparkSession, path: str) -> None:
-    unclosed = spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_OPEN_QUOTE))
-    if file := unclosed.agg(F.min("_metadata.file_path")).first()[0]:
-        raise ValueError(f"A line of {file} ends inside quotes. If its fields hold line breaks, read it as multiline")
+def _header_names(records: DataFrame, path: str) -> list[str]:
+    """The names in the files' one header. Empty and repeated ones get their place added, as Spark's own reader does."""
+    headers = records.where("filled_no = 1").groupBy(F.lower(F.regexp_replace("line", '"', "")))
+    found = headers.agg(*named(line="min_by(line, file_id)")).take(2)
+    if len(found) > 1:
+        raise ValueError(f"The files in {path} have different headers")
+    names = next(csv.reader(header["line"] for header in found), [])
+    uses = Counter(name.lower() for name in names if name)
+    return [name if uses[name.lower()] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(names)]
+
+
+def _text_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
+def _require_finished(spark: SparkSession, path: str) -> None:
+    require_inputs(spark, [path])
+    if exists(spark, f"{path}/_temporary"):
+        raise OSError(f"{path} is still being written, or the job that wrote it stopped")
+
+
+def _file_with_open_quotes(spark: SparkSession, path: str) -> str | None:
+    return spark.read.text(path).where(ends_inside_quotes("value")).agg(F.min("_metadata.file_path")).first()[0]
 
 
 def with_source_order(scan: DataFrame, name: str) -> DataFrame:

@@ -3,9 +3,13 @@
 A file is read in blocks that begin at closing braces. Whether a comma separates two elements depends on all that comes
 before it, so each block is summed up twice: as if it began outside a string, and as if it began inside one. Running
 totals over these summaries then tell which is true, and how deep the block begins.
+
+The same totals show that a file cannot be one array, before any of its text is moved. Such a file could not be cut,
+and would otherwise end up in one row.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,63 +19,116 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.functions.base import named
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import computed_for_lookup, lookup
+from skyledger.runtime.files import listed_files
 from skyledger.runtime.scratch import checkpointed
 from skyledger.runtime.shipping import ship_library
 
 BLOCK_BYTES = 1 << 20
+# The most that Spark holds in one variant value.
+MAX_RECORD_BYTES = 128 << 20
 
 _BLOCK_KEY = ["file", "split", "block_no"]
-_READING = pa.struct(dict.fromkeys(("rise", "comma", "comma_depth"), pa.int64()))
-_COUNTS = dict.fromkeys(("size", "split", "block_no", "quotes"), pa.int64())
+_MEASURES = ("rise", "lowest", "first_comma", "last_comma", "comma_depth", "stray_quotes")
+_READING = pa.struct(dict.fromkeys(_MEASURES, pa.int64()))
+_COUNTS = dict.fromkeys(("size", "split", "block_no", "quotes", "opening"), pa.int64())
 _BLOCKS = pa.schema({"file": pa.string(), "text": pa.binary(), "readings": pa.list_(_READING), **_COUNTS})
-_NO_COMMA_DEPTH = 2**60
+_UNREACHED_DEPTH = 2**60
 _RISE = np.zeros(256, np.int64)
 _RISE[list(b"[{")], _RISE[list(b"]}")] = 1, -1
 _IS_MARK = np.isin(np.arange(256), list(b'[{]},"'))
+_MAY_FOLLOW_STRING = np.isin(np.arange(256), list(b":,]} \t\r\n"))
+
 
+class SmallArrays(NamedTuple):
+    """The `parts` of the files that may be arrays, and the `file` and `reason` of those that were `set_aside`.
 
-def scan_at_braces(spark: SparkSession, path: str) -> DataFrame:
-    """The text between the closing braces of all files under a path. Spark can split such a scan anywhere."""
-    return spark.read.text(path, lineSep="}", recursiveFileLookup=True)
+    A part is the `text` of an array. It is about a block long, or one element if that is longer, and `part` ascends
+    from 0 along its `file`. A file is a well-formed array exactly if all of its parts are and, where it has several,
+    none is empty.
+    """
 
+    parts: DataFrame
+    set_aside: DataFrame
 
-def small_arrays(scan: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each `file` of `scan_at_braces` as the `text` of consecutive arrays, numbered from 0 in `part`.
 
-    Each is about a block long, or one element if that is longer. A file is a well-formed array exactly if all of its
-    parts are and, where it has several, none is empty.
+def small_arrays(
+    spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+) -> SmallArrays:
+    """Cut all files under a path. Only the elements that cross the edge of a block are shuffled.
+
+    A file with an element of about `max_record_bytes` or more is set aside, so that is the bound on any row.
     """
-    ship_library(scan.sparkSession)
+    ship_library(spark)
+    # Spark can split a scan between closing braces anywhere. It skips what is too long, and those bytes are missed.
+    bounded = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", max_record_bytes)
+    scan = bounded.text(path, lineSep="}", recursiveFileLookup=True)
     origin = ("_metadata.file_path AS file", "_metadata.file_size AS size", "_metadata.file_block_start AS split")
     fragments = scan.selectExpr(*origin, "binary(value) AS text")
     summed_up = fragments.mapInArrow(lambda batches: _blocks(batches, block_bytes), from_arrow_schema(_BLOCKS))
     blocks = checkpointed(summed_up)
-    before, after = "substr(text, 1, cut) || binary(']')", "binary('[') || substr(text, cut + 2)"
-    halves = f"""IF(cut IS NULL, array(struct(part, text || ending AS text)),
-                 array(struct(part - 1 AS part, {before} AS text), struct(part, {after} || ending AS text)))"""
-    joined = "aggregate(array_sort(collect_list(struct(split, block_no, text))).text, X'', (all, next) -> all || next)"
-    pieces = lookup(blocks, _cuts(blocks), _BLOCK_KEY).selectExpr(*_BLOCK_KEY, f"inline({halves})")
-    return pieces.groupBy("file", "part").agg(*named(text=f"string({joined})"))
+    plan = computed_for_lookup(_judged(_with_cuts(blocks), max_record_bytes))
+
+    verdicts = plan.where("is_first").select("file", "is_first", "reason")
+    unread = "IF(is_first, reason, 'empty, or without any record of a readable length') AS reason"
+    set_aside = listed_files(scan).join(verdicts, "file", "left").selectExpr("file", unread).dropna()
+    return SmallArrays(_parts(lookup(blocks, plan, _BLOCK_KEY, "inner").where("reason IS NULL")), set_aside)
 
 
-def _cuts(blocks: DataFrame) -> DataFrame:
-    """Per block, where to `cut` it between two elements if anywhere, and the `part` in which it ends."""
-    so_far = Window.partitionBy("file").orderBy("split", "block_no")
+def _with_cuts(blocks: DataFrame) -> DataFrame:
+    """Per block its true `reading` and `depth`, whether it `is_cut` between elements, and its last `part`."""
+    so_far, whole_file = Window.partitionBy("file").orderBy("split", "block_no"), Window.partitionBy("file")
     reading = F.col("readings")[((F.sum("quotes").over(so_far) - F.col("quotes")) % 2).cast("int")]
-    depth = F.sum("reading.rise").over(so_far) - F.col("reading.rise") + F.col("reading.comma_depth")
-    # The scan drops a byte order mark, and also a brace that ends the file, which must come back to spoil it.
-    unread = F.col("size") - F.sum("bytes").over(Window.partitionBy("file"))
+    placed = {
+        "depth": F.sum("reading.rise").over(so_far) - F.col("reading.rise"),
+        "is_first": F.row_number().over(so_far) == 1,
+        "is_last": F.lead("split").over(so_far).isNull(),
+        "unread": F.col("size") - F.sum("bytes").over(whole_file),
+    }
     return (
         blocks.withColumn("bytes", F.length("text"))
         .drop("text")
         .withColumn("reading", reading)
-        .withColumn("cut", F.when((depth == 1) & (F.row_number().over(so_far) > 1), F.col("reading.comma").cast("int")))
-        .withColumn("ending", F.when(unread.isin(1, 4), F.lit(b"}")).otherwise(F.lit(b"")))
-        .select(*_BLOCK_KEY, "cut", "ending", F.count("cut").over(so_far).alias("part"))
+        .withColumns(placed)
+        .withColumn("is_cut", F.expr("depth + reading.comma_depth = 1 AND NOT (is_first AND is_last)"))
+        .withColumn("part", 2 * F.count_if("is_cut").over(so_far))
     )
 
 
+def _judged(blocks: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Where to cut each block, and the `reason` why its file is not an array of records, if the summaries show one."""
+    so_far = "OVER (PARTITION BY file ORDER BY split, block_no)"
+    since_cut = f"reached - coalesce(max(IF(is_cut, reached, NULL)) {so_far}, 0)"
+    faults = {
+        "not an array": f"is_first AND opening != {ord('[')}",
+        "a record is too long": f"greatest(unread, {since_cut}) >= {max_record_bytes}",
+        "unbalanced quotes": f"reading.stray_quotes > 0 OR is_last AND sum(quotes) {so_far} % 2 = 1",
+        "unbalanced brackets": "is_last AND depth + reading.rise != 0",
+        # The scan drops a byte order mark, and also a brace that ends the file.
+        "text after the array": "depth + reading.lowest < 1 OR NOT is_first AND depth < 1 OR unread IN (1, 4)",
+    }
+    flags = {f"fault_{number}": test for number, test in enumerate(faults.values())}
+    found = " ".join(f"WHEN bool_or({flag}) OVER (PARTITION BY file) THEN '{why}'" for flag, why in zip(flags, faults))
+    flagged = blocks.selectExpr("*", f"sum(bytes) {so_far} AS reached").select("*", *named(**flags))
+    cuts = named(first_cut="IF(is_cut, int(reading.first_comma), NULL)", last_cut="int(reading.last_comma)")
+    return flagged.select(*_BLOCK_KEY, "is_first", "is_last", "part", *cuts, *named(reason=f"CASE {found} END"))
+
+
+def _parts(blocks: DataFrame) -> DataFrame:
+    """The elements between a block's first and last cut are a part. Its two ends join those of its neighbours."""
+    middle = "binary('[') || substr(text, first_cut + 2, last_cut - first_cut - 1) || binary(']')"
+    pieces = f"""stack(4,
+        part, IF(first_cut IS NULL, text, NULL), is_first AND is_last,
+        part - 2, substr(text, 1, first_cut) || binary(']'), false,
+        part - 1, IF(first_cut < last_cut, {middle}, NULL), true,
+        part, IF(first_cut IS NULL, NULL, binary('[') || substr(text, last_cut + 2)), false
+    ) AS (part, text, is_whole)"""
+    cut = blocks.selectExpr(*_BLOCK_KEY, pieces).where("text IS NOT NULL").withColumn("text", F.expr("string(text)"))
+    joined = "concat_ws('', array_sort(collect_list(struct(split, block_no, text))).text)"
+    across_edges = cut.where("NOT is_whole").groupBy("file", "part").agg(*named(text=joined))
+    return cut.where("is_whole").select("file", "part", "text").union(across_edges)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     origin, block_no = None, 0
     for batch in batches:
@@ -94,16 +151,23 @@ def _runs(batch: pa.RecordBatch, block_bytes: int) -> Iterator[tuple[int, int]]:
 
 
 def _summary(text: bytes) -> dict:
-    """The number of quotes, and for either beginning how far the depth rises and the first of the shallowest commas."""
-    data = np.frombuffer(text.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
+    """The number of quotes and the opening byte, and a reading for either beginning.
+
+    A reading has how far the depth rises, its lowest before the last mark, the first and last of the shallowest commas,
+    and how many closing quotes are followed by what cannot follow a string.
+    """
+    data = np.frombuffer(text.replace(b"\\\\", b"__").replace(b'\\"', b"__") + b" ", np.uint8)
     places = np.flatnonzero(_IS_MARK[data])
     marks = data[places]
     quotes, readings = marks == ord('"'), []
+    parity, followed_badly = np.cumsum(quotes) % 2, quotes & ~_MAY_FOLLOW_STRING[data[places + 1]]
     for begins_in_string in (0, 1):
-        outside = np.cumsum(quotes) % 2 == begins_in_string
-        rises = _RISE[marks] * outside
+        outside = parity == begins_in_string
+        depths = np.cumsum(_RISE[marks] * outside)
         commas = np.flatnonzero(outside & (marks == ord(",")))
-        depths = np.append(np.cumsum(rises)[commas], _NO_COMMA_DEPTH)
-        comma = np.append(places[commas], 0)[depths.argmin()]
-        readings.append({"rise": int(rises.sum()), "comma": int(comma), "comma_depth": int(depths.min())})
-    return {"quotes": int(quotes.sum()), "readings": readings}
+        comma_depth = depths[commas].min(initial=_UNREACHED_DEPTH)
+        shallowest = places[commas[depths[commas] == comma_depth]].tolist() or [0]
+        lowest, stray_quotes = depths[:-1].min(initial=_UNREACHED_DEPTH), (followed_badly & outside).sum()
+        measures = (depths[-1:].sum(), lowest, shallowest[0], shallowest[-1], comma_depth, stray_quotes)
+        readings.append(dict(zip(_MEASURES, map(int, measures))))
+    return {"quotes": int(quotes.sum()), "opening": ord(text.lstrip()[:1] or b" "), "readings": readings}

@@ -1,21 +1,30 @@
 """JSON files of records: arrays of objects, as collectors save them, and JSON Lines."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Literal, NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.functions.base import ColumnOrName, named, quoted
 from skyledger.functions.documents import strict_json
+from skyledger.operators.columns import conformed_names
 from skyledger.operators.lookup import computed_for_lookup, lookup
-from skyledger.runtime.files import listed_file_count, require_inputs
-from skyledger.runtime.scratch import checkpointed, checkpointed_with
-from skyledger.sources.json_arrays import BLOCK_BYTES, scan_at_braces, small_arrays
+from skyledger.runtime.files import require_inputs
+from skyledger.runtime.scratch import checkpointed
+from skyledger.runtime.session import session_setting
+from skyledger.sources.json_arrays import BLOCK_BYTES, SmallArrays, small_arrays
 from skyledger.sources.outputs import replace_output
 
-_RECORD = "map<string,string>"
+PROVENANCE = ("source_file", "source_record")
+# The most columns that Spark's CSV reader takes by default.
+MAX_COLUMNS = 20480
+
+# How a record holds its values: as text, nested ones as compact JSON, or as variants, which keep their JSON kind.
+Values = Literal["string", "variant"]
+
+_NOT_RECORDS = "'malformed, or not made of objects' AS reason"
 
 
 def _time_columns(df: DataFrame) -> list[str]:
@@ -40,36 +49,38 @@ def stored_as_json(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     return written.withColumns({name: F.expr(f"CAST({quoted(name)} AS timestamp_ntz)") for name in times}), rows
 
 
-def json_array_records(text: ColumnOrName) -> Column:
+def json_array_records(text: ColumnOrName, values: Values = "string") -> Column:
     """The records of text that is one whole JSON array of objects; otherwise null.
 
-    A record maps each key to its value as text, nested values as compact JSON, so it needs no schema.
+    A record maps each key to its value, so it needs no schema.
     """
-    return strict_json(text, f"array<{_RECORD}>", accept=lambda records: ~F.exists(records, F.isnull))
+    return strict_json(text, f"array<map<string,{values}>>", accept=lambda records: ~F.exists(records, F.isnull))
 
 
 class JsonRecords(NamedTuple):
-    """The `records` that were read, and the `file` of every document that was `rejected` as malformed."""
+    """The `records` that were read, and the `file` and `reason` of every document that was `rejected`."""
 
     records: DataFrame
     rejected: DataFrame
 
 
 def read_json_records(
-    spark: SparkSession, path: str, lines: bool = False, block_bytes: int = BLOCK_BYTES
+    spark: SparkSession, path: str, lines: bool = False, block_bytes: int = BLOCK_BYTES, values: Values = "string"
 ) -> JsonRecords:
     """Every `record` under `path`, with its `source_file` and its place in its document, from 1, as `source_record`.
 
     A document is a file holding one array of objects or, with `lines`, a line holding one object. A malformed one gives
-    no records at all. No file is held whole, and many tasks share a large one.
+    no records at all. No file is held whole, sound or not, and many tasks share a large one.
     """
     require_inputs(spark, [path])
-    if not lines:
-        return _array_records(scan_at_braces(spark, path), block_bytes)
-    filled = spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''")
-    read = named(source_file="_metadata.file_path", source_record="1", record=strict_json("value", _RECORD))
-    parsed = checkpointed(filled.select(*read))
-    return JsonRecords(parsed.dropna(), parsed.where("record IS NULL").selectExpr("source_file AS file"))
+    # JSON lets an object repeat a key, but a variant refuses that by default. All parsing is done inside the block.
+    with session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        if not lines:
+            return _array_records(small_arrays(spark, path, block_bytes), values)
+        filled = spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''")
+        record = strict_json("value", f"map<string,{values}>").alias("record")
+        parsed = checkpointed(filled.select(*named(source_file="_metadata.file_path", source_record="1"), record))
+    return JsonRecords(parsed.dropna(), parsed.where("record IS NULL").selectExpr("source_file AS file", _NOT_RECORDS))
 
 
 def numbered_records(documents: DataFrame, earlier: str = "0") -> DataFrame:
@@ -79,9 +90,22 @@ def numbered_records(documents: DataFrame, earlier: str = "0") -> DataFrame:
     return records.where("place IS NOT NULL").selectExpr("file AS source_file", number, "record")
 
 
-def _array_records(scan: DataFrame, block_bytes: int) -> JsonRecords:
-    parts = small_arrays(scan, block_bytes).select("file", "part", json_array_records("text").alias("records"))
-    parts, files = checkpointed_with(parts, "count_if(part = 0)")
+def in_first_seen_order(keys: DataFrame) -> list[Row]:
+    """The rows about each distinct `key`, by `first_seen`. There must be few enough of them to be columns."""
+    found = keys.orderBy("first_seen", "key").limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The records have more than {MAX_COLUMNS} different keys, which is too many for a table")
+    return found
+
+
+def column_names(keys: Sequence[str]) -> list[str]:
+    """Each key as it is, unless it is empty or another column differs from it only in case."""
+    unique = conformed_names(keys, {}, reserved=PROVENANCE)
+    return [key if name == key.lower() else name for key, name in zip(keys, unique)]
+
+
+def _array_records(arrays: SmallArrays, values: Values) -> JsonRecords:
+    parts = checkpointed(arrays.parts.select("file", "part", json_array_records("text", values).alias("records")))
     whole_file = Window.partitionBy("file")
     sizes = parts.selectExpr("file", "part", "coalesce(array_size(records), -1) AS size")
     judged = named(
@@ -89,13 +113,5 @@ def _array_records(scan: DataFrame, block_bytes: int) -> JsonRecords:
         sound=F.min("size").over(whole_file) >= F.sign(F.max("part").over(whole_file)),
     )
     verdicts = computed_for_lookup(sizes.select("file", "part", *judged))
-    rejected = verdicts.where("part = 0 AND NOT sound").select("file")
-    if files < listed_file_count(scan):
-        rejected = rejected.union(_listed_files(scan).join(verdicts, "file", "anti"))
+    rejected = arrays.set_aside.union(verdicts.where("part = 0 AND NOT sound").selectExpr("file", _NOT_RECORDS))
     return JsonRecords(numbered_records(lookup(parts, verdicts, ["file", "part"]).where("sound"), "earlier"), rejected)
-
-
-def _listed_files(scan: DataFrame) -> DataFrame:
-    """Needed only to name empty files, for which a scan gives no row."""
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return listed.selectExpr("replace(uri, ':///', ':/') AS file")

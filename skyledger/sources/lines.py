@@ -36,12 +36,12 @@ def whole_file(path: ColumnOrName) -> Column:
     return F.regexp_replace(path, f"/{_PIECE}$", "")
 
 
-def read_lines(spark: SparkSession, files: Files) -> DataFrame:
+def read_lines(spark: SparkSession, files: Files, line_end: str | None = None) -> DataFrame:
     """Every non-empty `line`, with its `file_id`, its `line_no`, and its `filled_no` among the non-empty lines.
 
     Spark lists the folders, and files get their ids in a join. Large files are split among tasks, and no line is
     shuffled: lines are counted within each split, then shifted by the sizes of the splits before it. The scan is
-    checkpointed so that both steps see the same splits.
+    checkpointed so that both steps see the same splits. Without a `line_end`, a return, a line feed or both end a line.
     """
     given = by_id(files)
     require_inputs(spark, given.values())
@@ -49,7 +49,7 @@ def read_lines(spark: SparkSession, files: Files) -> DataFrame:
         return spark.range(0).selectExpr("id AS file_id", "id AS line_no", "id AS filled_no", "'' AS line")
     paths = absolute_paths(spark, given.values())
     scan = checkpointed(
-        spark.read.text(_outermost(paths), recursiveFileLookup=True).selectExpr(
+        spark.read.text(_outermost(paths), lineSep=line_end, recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS line_place",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.text import MISSING_TOKENS
 from skyledger.runtime.files import require_inputs
 from skyledger.sources.csv_files import read_csv, with_source_order
+from skyledger.sources.csv_records import Multiline
 from skyledger.sources.lines import Files, by_id
 
 
@@ -31,13 +32,17 @@ def read_tables(spark: SparkSession, lake: str, *names: str) -> list[DataFrame]:
 
 
 def read_ordered(
-    spark: SparkSession, path: str, order: str, missing: tuple[str, ...] = MISSING_TOKENS, multiline: bool = False
+    spark: SparkSession, path: str, order: str, missing: tuple[str, ...] = MISSING_TOKENS, multiline: Multiline = None
 ) -> DataFrame:
     """A Parquet or CSV input with the column `order`: its own id of that name, or else the order of its files."""
-    df = read_parquet(spark, path) if is_parquet(path) else read_csv(spark, path, missing=missing, multiline=multiline)
+    if is_parquet(path):
+        df = read_parquet(spark, path)
+        df = df if order in df.columns else with_source_order(df, "_stood")
+    else:
+        df = read_csv(spark, path, missing=missing, multiline=multiline, order="_stood")
     if order in df.columns:
-        return df.withColumn(order, df[order].cast("long"))
-    return with_source_order(df, order)
+        return df.drop("_stood").withColumn(order, df[order].cast("long"))
+    return df.withColumnRenamed("_stood", order)
 
 
 def sole_table(inputs: Files) -> str | None:

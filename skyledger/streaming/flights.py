@@ -54,7 +54,7 @@ class ExtractEnrichment(TableJob):
         # A header is repaired from a file's first lines, so the stream only announces files, which are then read whole.
         files = {row["file"]: row["file"] for row in batch.collect()}
         if files:
-            records = read_flight_files(self.spark, files).withColumnRenamed("file_id", "file")
+            records = read_flight_files(self.spark, files, multiline=False).withColumnRenamed("file_id", "file")
             self._flights.append(delivery, assign_aircraft(records, self._route_months))
 
     def read(self) -> DataFrame:

@@ -192,11 +192,46 @@ def test_attachment_takes_other_time_layouts_and_keeps_order_headers_and_line_br
     layouts = ["--time-layout=yyyy-MM-dd'T'HH:mm:ss'Z'", "--time-layout=dd.MM.yyyy"]
     figures = command("attach-weather", "--multiline", "--ordered", "--keep-headers", *layouts, **inputs)
     assert figures == {"weather_buckets": 1, "weather_rows_dropped": 1, "rows_written": 101}
-    assert written_lines(files.output)[0].startswith("Fl_Date,ORIGIN,DEST,DEP_TIME,YEAR,MONTH,No.,Note,fl_date_ts,")
-    shown = written_columns(files.output, "No.", "Note", "fl_date_ts", "dep_code")
+    assert written_lines(files.output)[0].startswith("Fl_Date,ORIGIN,DEST,DEP_TIME,YEAR,MONTH,No.,Note,FL_DATE_TS,")
+    shown = written_columns(files.output, "No.", "Note", "FL_DATE_TS", "DEP_code")
     assert shown == [(number, "a\nb", "2023-03-01 00:00:00", "12D") for number in numbers]
 
 
+def test_added_headers_are_capitals_before_the_feeds_own_spelling_in_every_part(spark, files, write_file, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbers = [f"{number * 37 % 401:04}" for number in range(401)]
+    flights = write_file("own.csv", "no,Origin,dest,FL_DATE,ARR_TIME", *(f"{n}, dfw,LAX,2023/3/1,740" for n in numbers))
+    weather = write_file("feed.csv", "TempF,Station,valid,sky.Cover", "41.5,LAX,2023-03-01 07:45,OVC")
+    run_attachment(spark, flights, weather, files.output, ordered=True, keep_headers=True)
+    header, *_ = lines = written_lines(files.output)
+    assert header.split(",") == [
+        *("no", "Origin", "dest", "FL_DATE", "ARR_TIME", "FL_DATE_TS", "YEAR", "MONTH", "DEP_ROUND", "ARR_ROUND"),
+        *("DEP_TempF", "ARR_TempF", "DEP_sky.Cover", "ARR_sky.Cover"),
+    ]
+    row = "DFW,LAX,2023/3/1,740,2023-03-01 00:00:00,2023,3,,2023-03-01 07:45:00,,41.5,,OVC"
+    assert lines.count(header) > 1 and [line for line in lines if line != header] == [f"{n},{row}" for n in numbers]
+
+
+def test_the_merge_refuses_a_quoted_line_break_or_reads_it_on_request(spark, command, files, write_file):
+    header, record = "CARRIER,NOTE,ORIGIN,DEST,YEAR,MONTH", 'AA,"a\nb",JFK,LAX,2023,1'
+    noted = write_file("noted.csv", header, record, "DL,c,JFK,LAX,2023,1", end="\r\n")
+    with pytest.raises(ValueError, match="Line 2 of file 1 ends inside quotes"):
+        run_merge(spark, [noted], files.output)
+    command("merge-segments", "--multiline", "--keep-headers", inputs=noted, carrier="AA", output=files.output)
+    assert written_lines(files.output) == [header, *record.split("\n")]
+
+
+def test_enrichment_refuses_a_quoted_line_break_or_reads_it_under_a_damaged_header(spark, files, write_file):
+    noted = write_file("noted.csv", Path(files.flights).read_text().replace(",AA,", ',"A\n\n""A""",'))
+    summary = write_file("summary.csv", "ORIGIN,DEST,YEAR,MONTH,DESCRIPTION", 'JFK,MIA,2023,1,"Test\nProp"')
+    with pytest.raises(ValueError, match="ends inside quotes"):
+        run_enrichment(spark, [noted], summary, files.output)
+    enriched = run_enrichment(spark, [noted], summary, files.output, multiline=True).table
+    assert rows_of(enriched, "row_no", "op_carrier_fl_num", "mkt_unique_carrier", "description") == [
+        (number, number, 'A\n\n"A"', "Test\nProp" if number == 2 else None) for number in (1, 2, 3, 4)
+    ]
+
+
 def test_merge_and_enrichment_keep_headers_and_order_on_request(command, files, tmp_path):
     command("merge-segments", "--keep-headers", inputs=files.segments, output=tmp_path / "summary")
     assert written_lines(tmp_path / "summary")[0] == "UNIQUE_CARRIER,ORIGIN,DEST,YEAR,MONTH,AIRCRAFT_TYPE,SEATS"

@@ -114,8 +114,8 @@ def test_a_large_json_array_is_read_in_small_parts_and_judged_whole(spark, write
     read = json_files.read_json_records(spark, str(tmp_path), block_bytes=60)
     found = read.records.selectExpr("substring_index(source_file, '/', -1)", "source_record", "record.note")
     assert rows_of(found) == [(name, row["n"] + 1, row["note"]) for name in sorted(sound) for row in records]
-    assert [Path(file).name for (file,) in rows_of(read.rejected)] == sorted(broken)
-    parts = json_arrays.small_arrays(json_arrays.scan_at_braces(spark, str(tmp_path / "plain")), block_bytes=300)
+    assert [Path(file).name for (file,) in rows_of(read.rejected, "file")] == sorted(broken)
+    parts = json_arrays.small_arrays(spark, str(tmp_path / "plain"), block_bytes=300).parts
     assert parts.selectExpr("max(length(text))").first()[0] < 500
 
 
