@@ -87,3 +87,21 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         edges, remaining = both_ways(edges)
         moved = lookup(members, merges, {**same_key, "old": "component"})
         members = moved.selectExpr(*keys, "node", "coalesce(merged, component) AS component")
+
+
+def chain_places(links: DataFrame) -> DataFrame:
+    """For each `node` with its `previous` one, or null: the `head` of its chain, and how many `steps` lie between.
+
+    There must be no loop. Each iteration doubles the distance that a node has looked back, so a chain of a million
+    nodes takes twenty, and no chain is ever in one task.
+    """
+    one_back = named(head="coalesce(previous, node)", steps="bigint(previous IS NOT NULL)", placed="previous IS NULL")
+    places = links.select("node", *one_back)
+    while True:
+        places, remaining = checkpointed_with(places, "count_if(NOT placed)")
+        if not remaining:
+            return places.drop("placed")
+        known = places.selectExpr("node", "struct(head, steps, placed) AS further")
+        jumped = lookup(places.where("NOT placed"), known, {"node": "head"}, "inner")
+        moved = jumped.selectExpr("node", "further.head", "steps + further.steps AS steps", "further.placed")
+        places = places.where("placed").union(moved)

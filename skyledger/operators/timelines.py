@@ -57,6 +57,17 @@ def nearest_events(moments: DataFrame, events: DataFrame, keys: Sequence[str], w
     return answered.where(f"abs(at - event.at) <= {within}")
 
 
+def following_events(moments: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `latest_events`, but the earliest event at or after each moment, however much later.
+
+    Time runs backwards here, and each day hands only its earliest event on to the days before it.
+    """
+    timeline = _timeline(moments, _packed(events, keys), keys, 0, 0).withColumn("_back", -F.col("at"))
+    soonest = {"_soonest": F.expr("IF(_asked, NULL, struct(_back, event))")}
+    answered = with_running(timeline, keys, ["_back", "_asked"], [-F.col("_day")], maxima=soonest)
+    return answered.where("_asked AND _soonest IS NOT NULL").select(*keys, "at", "_soonest.event")
+
+
 def trailing_totals(
     moments: DataFrame, events: DataFrame, keys: Sequence[str], length: int, totals: Mapping[str, Column]
 ) -> DataFrame:

@@ -5,8 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.collection.answers import ingest_counts, owed_requests, recorded_service
+from skyledger.plans.collection.backfill import backfill_requests, missing_sightings
 from skyledger.plans.collection.collector import run_collection
 from skyledger.plans.collection.requests import invalid_runs, request_grid
+from skyledger.plans.inputs import read_utc_legs
 from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.outputs import stored_as_parquet, write_parquet
 from skyledger.sources.service import REQUEST_KEY
@@ -42,3 +44,10 @@ def resume_collection(spark: SparkSession, lake: str) -> DataFrame:
     runs, routes, responses = read_tables(spark, lake, "collection_runs", "routes", "responses")
     owed, _ = stored_as_parquet(owed_requests(request_grid(runs, routes), responses), scratch_path(spark, "owed"))
     return owed.select(*REQUEST_KEY, "route_list", "calls", "reason", "wait_seconds")
+
+
+def plan_backfill_requests(spark: SparkSession, lake: str) -> DataFrame:
+    """Write the requests that would fetch the home carrier's flights which the position archive lacks."""
+    missing = missing_sightings(read_utc_legs(spark, lake), *read_tables(spark, lake, "positions", "routes"))
+    requests, _ = stored_as_parquet(backfill_requests(missing), scratch_path(spark, "backfill"))
+    return requests.drop("run_id")

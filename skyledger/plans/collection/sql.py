@@ -1,6 +1,7 @@
 """The results of the collection jobs, in DuckDB's SQL."""
 
-from skyledger.plans.sql import pick
+from skyledger.plans.flights.sql import FLIGHT_TIMELINE, FLIGHT_TIMES_UTC
+from skyledger.plans.sql import bucket, cleaned, pick
 
 REQUEST = "run_id, batch_no, snapshot_epoch"
 
@@ -98,3 +99,28 @@ SELECT {REQUEST}, route_list, calls,
        IF(reason = 'rate_limited', coalesce(last_wait, 60), 0) AS wait_seconds
 FROM tried WHERE finished IS NOT TRUE
 """
+
+PLAN_BACKFILL_REQUESTS = f"""
+WITH listed AS (
+    SELECT {cleaned('ends[1]')} AS origin, {cleaned('ends[2]')} AS dest, min(pos) AS pos
+    FROM (SELECT pos, string_split(route, '-') AS ends FROM routes) WHERE len(ends) = 2 GROUP BY ALL
+),
+due AS (
+    SELECT *, unnest(generate_series(date_trunc('hour', dep_utc), arr_utc, INTERVAL 30 MINUTES)) AS snapshot
+    FROM ({FLIGHT_TIMES_UTC}) JOIN listed USING (origin, dest)
+    WHERE carrier = 'AA' AND block_minutes > 0
+      AND record_id IN (SELECT record_id FROM ({FLIGHT_TIMELINE}) WHERE status != 'cancelled')
+),
+seen AS (
+    SELECT {bucket('ts')} AS snapshot, {cleaned('origin')} AS origin, {cleaned('flight')} AS flight FROM positions
+),
+lacking AS (
+    SELECT snapshot, pos, origin || '-' || dest AS route, count(*) AS legs,
+           (row_number() OVER (PARTITION BY snapshot ORDER BY pos) + 14) // 15 AS batch
+    FROM (SELECT *, carrier || fl_num AS flight FROM due) ANTI JOIN seen USING (snapshot, origin, flight)
+    WHERE snapshot >= dep_utc GROUP BY snapshot, pos, origin, dest
+)
+SELECT epoch(snapshot)::BIGINT AS snapshot_epoch, batch::INTEGER AS batch_no,
+       string_agg(route, ',' ORDER BY pos) AS route_list, sum(legs)::BIGINT AS missing_legs
+FROM lacking GROUP BY snapshot, batch
+"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.delays import operations, punctuality, weather_effects
-from skyledger.plans.inputs import read_legs, read_reports
+from skyledger.plans.delays import causes, episodes, operations, punctuality, weather_effects
+from skyledger.plans.inputs import read_filings, read_legs, read_reports, read_utc_legs
 from skyledger.plans.weather.around_flights import CATEGORY_FIELDS, with_origin_weather
 from skyledger.plans.weather.hub_chain import hub_arrivals
 from skyledger.plans.weather.reports import BUCKET_KEY, collapse_observations
@@ -68,3 +68,19 @@ def taxi_queue(spark: SparkSession, lake: str) -> DataFrame:
 def hub_connections(spark: SparkSession, lake: str) -> DataFrame:
     """The onward connections that each arrival at a hub offered, and those that it kept."""
     return operations.onward_connections(read_legs(spark, lake, "sched_dep", "sched_arr", "actual_dep", "actual_arr"))
+
+
+def arrival_delay_breakdown(spark: SparkSession, lake: str) -> DataFrame:
+    """Each flown leg's arrival delay as time lost at the gate, taxiing and in the air, less the schedule's padding."""
+    return causes.delay_breakdown(read_utc_legs(spark, lake))
+
+
+def passenger_delays(spark: SparkSession, lake: str) -> DataFrame:
+    """The passenger minutes lost on each leg, by arriving late or by waiting for the next flight."""
+    legs = read_legs(spark, lake, "sched_dep", "sched_arr", "actual_dep", "actual_arr", "arr_delay")
+    return causes.lost_passenger_time(legs, read_filings(spark, lake))
+
+
+def disruption_episodes(spark: SparkSession, lake: str) -> DataFrame:
+    """The episodes in which delays and cancellations persisted and spread between airports."""
+    return episodes.disruption_episodes(read_utc_legs(spark, lake), read_reports(spark, lake, *CATEGORY_FIELDS))

@@ -1,6 +1,7 @@
 """The results of the punctuality and operations reports, in DuckDB's SQL."""
 
-from skyledger.plans.flights.sql import FLIGHT_TIMELINE
+from skyledger.plans.flights.sql import FLIGHT_TIMELINE, FLIGHT_TIMES_UTC
+from skyledger.plans.segments.sql import CLEAN_SEGMENTS
 from skyledger.plans.sql import HUBS, bucket
 from skyledger.plans.weather.sql import ATTACH_WEATHER, HUB_FLIGHTS_WITH_WEATHER, WEATHER_AT_SCHEDULE
 
@@ -121,3 +122,69 @@ FROM legs a LEFT JOIN legs b ON b.carrier = a.carrier AND b.origin = a.dest AND
  AND b.sched_dep BETWEEN a.sched_arr + INTERVAL 45 MINUTES AND a.sched_arr + INTERVAL 180 MINUTES
 WHERE a.dest IN {HUBS} AND a.sched_arr IS NOT NULL GROUP BY ALL
 """
+
+_UTC_LEGS = f"legs NATURAL JOIN ({FLIGHT_TIMES_UTC})"
+
+ARRIVAL_DELAY_BREAKDOWN = f"""
+{_LEGS},
+compared AS (
+    SELECT *, quantile_disc(taxi_out, 0.5) OVER (PARTITION BY origin) AS usual_out,
+           quantile_disc(air_minutes, 0.5) OVER (PARTITION BY origin, dest) AS usual_air,
+           quantile_disc(taxi_in, 0.5) OVER (PARTITION BY dest) AS usual_in
+    FROM {_UTC_LEGS} WHERE status = 'flown' AND air_minutes > 0 AND taxi_out >= 0 AND taxi_in >= 0
+)
+SELECT record_id, carrier, origin, dest, date_sub('minute', sched_arr_utc, arr_utc)::INTEGER AS total_delay,
+       date_sub('minute', sched_dep_utc, dep_utc)::INTEGER AS gate_delay, taxi_out - usual_out AS taxi_out_excess,
+       air_minutes - usual_air AS air_excess, taxi_in - usual_in AS taxi_in_excess,
+       date_sub('minute', sched_dep_utc, sched_arr_utc)::INTEGER - usual_out - usual_air - usual_in AS padding
+FROM compared
+"""
+
+PASSENGER_DELAYS = f"""
+{_LEGS},
+loads AS (
+    SELECT carrier, origin, dest, flight_year, month_num, sum(passengers) / sum(departures_performed) AS est_passengers
+    FROM ({CLEAN_SEGMENTS}) WHERE service_class = 'F' AND passengers IS NOT NULL AND departures_performed > 0
+    GROUP BY ALL
+),
+replacements AS (
+    SELECT lost.record_id, taken.record_id AS replacement_id, taken.actual_arr AS replacement_arr
+    FROM legs lost JOIN legs taken USING (carrier, origin, dest)
+    WHERE lost.status = 'cancelled' AND taken.status = 'flown' AND taken.actual_arr IS NOT NULL
+      AND taken.actual_dep >= lost.sched_dep
+    QUALIFY row_number() OVER (PARTITION BY lost.record_id ORDER BY taken.actual_dep, taken.record_id) = 1
+)
+SELECT record_id, fl_date, carrier, origin, dest, status, est_passengers, replacement_id,
+       IF(late < 0, 0, late) AS lost_minutes, est_passengers * lost_minutes AS passenger_minutes
+FROM (
+    SELECT *, coalesce(came_late, date_diff('minute', sched_arr, replacement_arr)) AS late
+    FROM legs LEFT JOIN replacements USING (record_id)
+)
+LEFT JOIN loads USING (carrier, origin, dest, flight_year, month_num)
+"""
+
+DISRUPTION_EPISODES = f"""
+{_LEGS.replace('WITH', 'WITH RECURSIVE', 1)},
+troubled AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY hour, origin) AS node FROM (
+        SELECT origin, dest, status, dep_delay, sched_arr_utc, category, date_trunc('hour', sched_dep_utc) AS hour,
+               status = 'cancelled' OR dep_delay >= 15 AS bad
+        FROM {_UTC_LEGS} JOIN ({WEATHER_AT_SCHEDULE}) USING (record_id) WHERE sched_dep_utc IS NOT NULL
+        WINDOW same AS (PARTITION BY origin, hour)
+        QUALIFY bad AND count_if(bad) OVER same >= greatest(2, count(*) OVER same / 2)
+    )
+),
+links AS MATERIALIZED (
+    SELECT DISTINCT unnest([leg.node, other.node]) AS a, unnest([other.node, leg.node]) AS b
+    FROM troubled leg, (SELECT DISTINCT node, origin, hour FROM troubled) other
+    WHERE other.origin = leg.origin AND other.hour = leg.hour + INTERVAL 1 HOUR
+       OR other.origin = leg.dest AND date_diff('hour', leg.sched_arr_utc, other.hour) IN (0, 1)
+),
+joined AS (SELECT node, node AS a FROM troubled UNION SELECT node, b FROM joined JOIN links USING (a))
+SELECT arg_min(origin, node) AS first_airport, min(hour) AS start_utc, max(hour) + INTERVAL 1 HOUR AS end_utc,
+       count(DISTINCT origin) AS airports, count(DISTINCT node) AS airport_hours, count(*) AS troubled_legs,
+       count(*) FILTER (status = 'cancelled') AS cancellations,
+       coalesce(sum(dep_delay) FILTER (status != 'cancelled'), 0)::BIGINT AS delay_minutes,
+       avg((category IN ('IFR', 'LIFR'))::INTEGER) AS poor_weather_share
+FROM troubled JOIN (SELECT node, min(a) AS episode FROM joined GROUP BY node) USING (node) GROUP BY episode
+"""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.inputs import read_filings, read_legs
-from skyledger.plans.network import reach
+from skyledger.plans.inputs import read_filings, read_legs, read_utc_legs
+from skyledger.plans.network import reach, rotations
+from skyledger.runtime.scratch import scratch_path
 
 
 def airport_rank(spark: SparkSession, lake: str) -> DataFrame:
@@ -24,3 +25,8 @@ def carrier_networks(spark: SparkSession, lake: str) -> DataFrame:
 def earliest_arrivals(spark: SparkSession, lake: str) -> DataFrame:
     """How early a traveller from each hub could really have reached every airport on each day."""
     return reach.earliest_journeys(read_legs(spark, lake, "actual_dep", "actual_arr"))
+
+
+def schedule_rotations(spark: SparkSession, lake: str) -> DataFrame:
+    """Chain each carrier's scheduled legs into the fewest aircraft rotations. Also writes the fleet that each needs."""
+    return rotations.run_rotations(read_utc_legs(spark, lake), scratch_path(spark, "rotations")).table

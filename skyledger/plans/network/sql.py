@@ -1,6 +1,6 @@
 """The results of the network analyses, in DuckDB's SQL."""
 
-from skyledger.plans.flights.sql import FLIGHT_TIMELINE
+from skyledger.plans.flights.sql import FLIGHT_TIMELINE, FLIGHT_TIMES_UTC
 from skyledger.plans.segments.sql import CLEAN_SEGMENTS
 from skyledger.plans.sql import HUBS
 
@@ -74,3 +74,9 @@ journeys AS (
 SELECT fl_date, hub, airport, min(arrived) AS earliest_arr, min(arrived) FILTER (nonstop) AS nonstop_arr
 FROM journeys WHERE airport != hub GROUP BY ALL
 """
+
+# The legs that rotations must cover. Which of the smallest covers is chosen, SQL leaves open.
+ROTATION_LEGS = f"""
+SELECT record_id, carrier, origin, dest, sched_dep_utc, sched_arr_utc
+FROM ({FLIGHT_TIMES_UTC}) WHERE sched_arr_utc > sched_dep_utc
+"""
