@@ -1,6 +1,9 @@
 """Typical kinds of weather, found by k-means."""
 
 from collections.abc import Sequence
+from itertools import combinations
+from math import dist
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,20 +16,37 @@ from skyledger.runtime.scratch import checkpointed_with
 
 MEASURES = ("temp_f", "dew_f", "wind_kt", "visibility_mi")
 SEED = 1
-# Regimes are learnt from values clipped at this many standard deviations, so that none is spent on sensor spikes.
+# The search starts from values clipped at this many standard deviations, so that sensor spikes do not draw its seeds.
 CLIP = 4.0
+# A regime is given up for the point that is served worst only if that takes this share off the squared distances.
+WORTH_A_MOVE = 0.1
+_WORTH_A_STEP = 0.01
 
 _FEATURES = {"warmth": "temp_f", "dryness": "temp_f - dew_f", "wind": "wind_kt", "clearness": "visibility_mi"}
 
 
+class _Group(NamedTuple):
+    """The points nearest to a `centre`: their `cost` in squared distances to their `mean`, and the `worst` served."""
+
+    centre: Sequence[float]
+    size: int
+    mean: Sequence[float]
+    cost: float
+    worst: tuple[float, Sequence[float]]
+
+
 def with_regimes(buckets: DataFrame, count: int) -> DataFrame:
-    """The buckets that have all `MEASURES`, each with its `regime`, numbered from 1 by falling size."""
+    """The buckets that have all `MEASURES`, each with its `regime`, numbered from 1 by falling size.
+
+    Regimes are judged by the squared distances of the unclipped values, so a reading wild enough to outweigh a whole
+    kind of weather gets a regime to itself.
+    """
     scaled = _standardised(buckets.dropna(subset=list(MEASURES)))
     points, distinct = in_fixed_order(scaled.groupBy(*_FEATURES).agg(*named(weight="count(*)")), list(_FEATURES))
     if not distinct:
         return scaled.select(*buckets.columns, F.lit(1).alias("regime"))
     centres = points.select(*_FEATURES).collect() if distinct <= count else _k_means(points, count)
-    placed = _with_nearest(scaled, _completed(points, centres, count))
+    placed = _with_nearest(scaled, [group.centre for group in _improved(points, centres, count)])
     return placed.select(*buckets.columns, F.expr("nearest.centre + 1 AS regime"))
 
 
@@ -53,19 +73,52 @@ def _k_means(points: DataFrame, count: int) -> list[Sequence[float]]:
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _completed(points: DataFrame, centres: list[Sequence[float]], wanted: int) -> list[Sequence[float]]:
-    """The centres, largest group first. One that attracts no point is moved to the point that is served worst."""
+def _improved(points: DataFrame, centres: list[Sequence[float]], wanted: int) -> list[_Group]:
+    """Merge the two regimes that it costs least to merge and start a new one, for as long as that is worth it."""
+    best = _refined(points, centres, wanted)
+    while len(best) > 1:
+        one, other = min(combinations(best, 2), key=lambda pair: _merging_cost(*pair))
+        merged = [(a * one.size + b * other.size) / (one.size + other.size) for a, b in zip(one.mean, other.mean)]
+        trial = _refined(points, [merged, *(group.mean for group in best if group not in (one, other))], wanted)
+        if _cost(trial) >= (1 - WORTH_A_MOVE) * _cost(best):
+            break
+        best = trial
+    return best
+
+
+def _refined(points: DataFrame, centres: list[Sequence[float]], wanted: int) -> list[_Group]:
+    """Move the centres to their groups' means until that gains next to nothing."""
+    groups = _completed(points, centres, wanted)
+    while True:
+        before, groups = groups, _completed(points, [group.mean for group in groups], wanted)
+        if _cost(groups) >= (1 - _WORTH_A_STEP) * _cost(before):
+            return groups
+
+
+def _completed(points: DataFrame, centres: list[Sequence[float]], wanted: int) -> list[_Group]:
+    """The centres' groups, largest first. While there are too few, the point that is served worst starts another."""
+    squares = " + ".join(f"sum(weight * {x} * {x}) - pow(sum(weight * {x}), 2) / sum(weight)" for x in _FEATURES)
     totals = named(
         size="sum(weight)",
+        mean=f"array({', '.join(f'float(sum(weight * {name}) / sum(weight))' for name in _FEATURES)})",
+        cost=f"float(greatest({squares}, 0))",
         worst=f"max(struct(nearest.squared, array({', '.join(_FEATURES)}) AS point))",
     )
     while True:
-        groups = _with_nearest(points, centres).groupBy("nearest.centre").agg(*totals).collect()
-        centres = [centres[group["centre"]] for group in sorted(groups, key=lambda g: (-g["size"], g["centre"]))]
-        squared, point = max(group["worst"] for group in groups)
-        if len(centres) >= wanted or not squared:
-            return centres
-        centres.append(point)
+        found = sorted(_with_nearest(points, centres).groupBy("nearest.centre").agg(*totals).collect())
+        groups = sorted((_Group(centres[index], *rest) for index, *rest in found), key=lambda group: -group.size)
+        squared, point = max(group.worst for group in groups)
+        if len(groups) >= wanted or not squared:
+            return groups
+        centres = [*(group.centre for group in groups), point]
+
+
+def _cost(groups: list[_Group]) -> float:
+    return sum(group.cost for group in groups)
+
+
+def _merging_cost(one: _Group, other: _Group) -> float:
+    return dist(one.mean, other.mean) ** 2 * one.size * other.size / (one.size + other.size)
 
 
 def _with_nearest(rows: DataFrame, centres: list[Sequence[float]]) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from skyledger.plans.inputs import read_filings, read_legs, read_reports
+from skyledger.plans.inputs import read_buckets
 from skyledger.plans.models import flight_outcomes, queries, sql
 from skyledger.plans.models.demand import forecast_passengers
 from skyledger.plans.models.learning import learn_duration, learn_probability
-from skyledger.plans.models.regimes import regime_means, with_regimes
+from skyledger.plans.models.regimes import MEASURES, regime_means, with_regimes
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 BUCKETS = "temp_f double, dew_f double, wind_kt double, visibility_mi double"
@@ -101,6 +102,18 @@ def test_regimes_are_tight_and_numbered_by_size(spark, lake):
     assert sizes.min() >= 0.01 * len(both), "a regime was spent on faulty readings"
 
 
+@pytest.mark.parametrize("faults", [{"temp_f": 9999}, {"temp_f": 700}, {"dew_f": -9999, "wind_kt": 9999}])
+def test_regimes_stay_tight_beside_wild_readings(spark, lake, faults):
+    buckets = read_buckets(spark, lake, *MEASURES).dropna().orderBy("station", "valid").select(*MEASURES).toPandas()
+    for row, (measure, reading) in enumerate(faults.items()):
+        buckets.loc[row, measure] = reading
+    found = with_regimes(spark.createDataFrame(buckets), 6).toPandas()
+    features = found[list(MEASURES)].assign(dew_f=found.temp_f - found.dew_f)
+    scaled = (features - features.mean()) / features.std()
+    remaining = ((scaled - scaled.groupby(found.regime).transform("mean")) ** 2).to_numpy().sum()
+    assert found.regime.nunique() == 6 and remaining <= 0.45 * (scaled**2).to_numpy().sum()
+
+
 @pytest.mark.parametrize("kinds", [1, 6])
 def test_every_regime_is_used_when_there_are_just_enough_kinds_of_weather(table, kinds):
     rows = [(10.0**kind, 0.0, 5.0, 10.0) for kind in range(kinds) for _ in range(kinds - kind)]
