@@ -1,4 +1,4 @@
-"""Counting the points in a range or a box, without joining ranges to points."""
+"""Counting the points in a range, or the ranges over a point, without joining ranges to points."""
 
 from collections.abc import Sequence
 
@@ -33,28 +33,49 @@ def count_in_range(ranges: DataFrame, points: DataFrame, keys: Sequence[str], wi
     )
 
 
-def count_in_box(boxes: DataFrame, points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """For each distinct (`start`, `limit`) of a key, the key's points (`x`, `y`, `id`) in that box, if there are any.
+def first_in_box(boxes: DataFrame, points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """For each distinct (`start`, `limit`) of a key, the first of its points (`x`, `y`, `id`, `owner`) in that box.
 
-    Those have `x` among the `width` whole numbers from `start`, and `y` at most the limit. `inside` counts them and
-    `lowest` lists their two smallest ids. The method and its cost are those of `count_in_range`.
+    Those have `x` among the `width` whole numbers from `start`, and `y` at most the limit. `lowest` lists the id and
+    owner of the one with the smallest id, and then of the smallest that has another owner. An empty box gives no row.
+    The method and its cost are those of `count_in_range`.
     """
     place = [*keys, "x", "y"]
-    weights = points.groupBy(*place).agg(*named(points="count(*)"))
-    ids = first_rows(points.select(*place, "id"), place, ["id"], 2, "rank").drop("rank")
-    filed = _in_blocks(union_by_name([weights, ids]), width)
+    owned = points.groupBy(*place, "owner").agg(*named(id="min(id)"))
+    leading = first_rows(owned, place, ["id"], 2, "rank").select(*place, *named(point="struct(id, owner)"))
     asked = _as_blocks(boxes.selectExpr(*keys, "start", "limit AS y").distinct(), width)
     # Points have no start, so they come before a box whose limit they just meet.
     in_turn = Window.partitionBy(*keys, "level", "block").orderBy("y", "start")
     before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
-    lowest = "slice(array_compact(array_sort(flatten(collect_list(array(first, second))))), 1, 2)"
+    # The runner-up is the best point that ever lost to one of another owner.
+    loser = F.expr("IF(point.owner != first.owner, greatest(point, first), NULL)")
+    lowest = "slice(filter(ranked, (point, place) -> place = 0 OR point.owner != ranked[0].owner), 1, 2) AS lowest"
     return (
-        union_by_name([asked, filed])
-        .withColumns({"met": F.sum("points").over(before), "first": F.min("id").over(before)})
-        .withColumn("second", F.expr("min(CASE WHEN id > first THEN id WHEN id < first THEN first END)").over(before))
-        .where("start IS NOT NULL AND met > 0")
+        union_by_name([asked, _in_blocks(leading, width)])
+        .withColumn("first", F.min("point").over(before))
+        .withColumn("second", F.min(loser).over(before))
+        .where("start IS NOT NULL AND first IS NOT NULL")
         .groupBy(*keys, "start", F.col("y").alias("limit"))
-        .agg(*named(inside="sum(met)", lowest=lowest))
+        .agg(*named(ranked="sort_array(array_compact(flatten(collect_list(array(first, second)))))"))
+        .selectExpr("* EXCEPT (ranked)", lowest)
+    )
+
+
+def count_covering(points: DataFrame, changes: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """For each distinct point (`x`, `y`) of a key, how many of the key's ranges are `covering` it.
+
+    A range is the whole numbers from `start` up to `stop`, at most `width` of them. It comes into being at a `y` with a
+    `change` of 1, and ends with one of -1. The method and its cost are those of `count_in_range`.
+    """
+    summed = changes.groupBy(*keys, "start", "stop", "y").agg(*named(change="sum(change)"))
+    filed = _as_blocks(summed, width, "stop").groupBy(*keys, "level", "block", "y").agg(*named(change="sum(change)"))
+    asked = _in_blocks(points.select(*keys, "x", "y").distinct().withColumn("asked", F.col("x")), width)
+    return (
+        union_by_name([asked, filed])
+        .withColumn("open", F.sum("change").over(Window.partitionBy(*keys, "level", "block").orderBy("y")))
+        .where("asked IS NOT NULL")
+        .groupBy(*keys, F.col("asked").alias("x"), "y")
+        .agg(*named(covering="coalesce(sum(open), 0)"))
     )
 
 
@@ -67,15 +88,16 @@ def _in_blocks(points: DataFrame, width: int) -> DataFrame:
     return _with_levels(points, width).withColumn("block", F.expr("shiftright(x, level)")).drop("x")
 
 
-def _as_blocks(ranges: DataFrame, width: int) -> DataFrame:
-    """Each range as the few blocks that make it up.
+def _as_blocks(ranges: DataFrame, width: int, stop: str | None = None) -> DataFrame:
+    """Each range as the few blocks that make it up. It is `width` long, unless a column says where to `stop` sooner.
 
     At each level the range holds the whole blocks from `low` up to `high`; only an odd one at either end lacks the
     sibling with which it would form a block of the next level.
     """
+    stop = stop or f"start + {width}"
     return (
         _with_levels(ranges, width)
-        .selectExpr("*", "shiftright(start - 1, level) + 1 AS low", f"shiftright(start + {width}, level) AS high")
+        .selectExpr("*", "shiftright(start - 1, level) + 1 AS low", f"shiftright({stop}, level) AS high")
         .where("low < high")
         .withColumn("block", F.expr("explode(array(IF(low & 1 = 1, low, NULL), IF(high & 1 = 1, high - 1, NULL)))"))
         .where("block IS NOT NULL")

@@ -1,6 +1,6 @@
 """Fixes in their surroundings: other traffic, airports and the weather ahead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
@@ -9,7 +9,7 @@ from skyledger.functions.text import cleaned
 from skyledger.functions.times import as_instant
 from skyledger.operators.columns import union_by_name
 from skyledger.operators.lookup import computed_for_lookup, lookup
-from skyledger.operators.ranges import count_in_box
+from skyledger.operators.ranges import count_covering, first_in_box
 from skyledger.operators.spatial import close_pairs, with_nearest_place
 from skyledger.plans.airports import airport_places, airport_zones, with_place
 from skyledger.plans.tracks.fixes import distance_to, with_adjacent_fixes
@@ -22,10 +22,13 @@ NEARBY_MIN_FEET = 10000
 NEARBY_SECONDS = 30
 NEARBY_FEET = 2000
 NEARBY_NM = 40
-# More fixes than this on one spot in one minute are counted by ranges instead of being paired. Both ways are exact.
+# A spot that ever has more fixes than this in a minute is counted by ranges instead of paired. Both ways are exact.
 CROWD_FIXES = 16
 
 _NEARBY_MICROS = NEARBY_SECONDS * 10**6
+_MINUTE_MICROS = 2 * _NEARBY_MICROS
+_HEIGHTS_IN_REACH = 2 * NEARBY_FEET + 1
+_CROWD = ["spot", "middle"]
 _REACH = {**dict.fromkeys("xyz", NEARBY_NM / EARTH_RADIUS_NM), "micros": _NEARBY_MICROS}
 
 
@@ -41,14 +44,11 @@ def traffic_density(fixes: DataFrame) -> DataFrame:
 def close_encounters(fixes: DataFrame, crowd_fixes: int = CROWD_FIXES) -> DataFrame:
     """The fixes at altitude that had other aircraft close by, with how many and which was the nearest.
 
-    Faulty receivers put crowds of aircraft on one spot, such as (0, 0), at all heights. A crowd is never paired up.
+    Faulty receivers put crowds of aircraft on one spot, such as (0, 0), at all heights. A crowd is not paired up,
+    however often its tracks report.
     """
-    marked = _marked(fixes.where(f"alt >= {NEARBY_MIN_FEET}"))
-    spot = ["lat", "lon", "middle", "repeating_track"]
-    spots = marked.where("repeating_track IS NULL").groupBy(*spot).agg(*named(crowd="min(position_id)", n="count(*)"))
-    crowds = computed_for_lookup(spots.where(F.col("n") > crowd_fixes).drop("n"))
-    placed = lookup(marked, crowds, spot)
-    met = [_met_singly(marked, placed.where("crowd IS NULL")), _met_in_crowds(placed, crowds)]
+    placed = _with_spots(_marked(fixes.where(f"alt >= {NEARBY_MIN_FEET}")), crowd_fixes)
+    met = [_met_singly(placed, placed.where("spot IS NULL")), _met_in_crowds(placed, placed.where("spot IS NOT NULL"))]
     return (
         union_by_name(met)
         .groupBy("position_id", "track_id", "ts", "met_track")
@@ -63,16 +63,39 @@ def _marked(fixes: DataFrame) -> DataFrame:
     """Add a fix's place on the unit sphere, its time in `micros`, and the `middle` of its minute.
 
     Neighbours can be counted by adding up fixes, unless a track has a second fix soon enough to be met twice. Such
-    fixes name their `repeating_track` and join no crowd.
+    fixes name their `repeating_track`.
     """
     twice = f"INTERVAL {2 * NEARBY_SECONDS} SECONDS"
     repeating = F.expr(f"IF(ts - previous.ts <= {twice} OR next.ts - ts <= {twice}, track_id, NULL)")
     added = {"repeating_track": repeating, **unit_vector(), "micros": F.unix_micros(as_instant("ts"))}
-    middle = F.expr(f"micros - pmod(micros, {2 * _NEARBY_MICROS}) + {_NEARBY_MICROS}")
+    middle = F.expr(_middle_of("micros"))
     marked = with_adjacent_fixes(fixes).withColumns(added).drop("previous", "next")
     return checkpointed(marked.withColumn("middle", middle))
 
 
+def _middle_of(micros: str) -> str:
+    return f"{micros} - pmod({micros}, {_MINUTE_MICROS}) + {_NEARBY_MICROS}"
+
+
+def _with_spots(fixes: DataFrame, crowd_fixes: int) -> DataFrame:
+    """Add the crowded `spot` on which a fix is counted, if any.
+
+    A track that is also close beside a spot within a minute could be met both there and here, so it is not counted on
+    that spot but met fix by fix.
+    """
+    place = ["lat", "lon"]
+    busy = fixes.groupBy(*place, "middle").agg(*named(spot="min(position_id)", n="count(*)"))
+    spots = computed_for_lookup(busy.where(F.col("n") > crowd_fixes).groupBy(*place).agg(*named(spot="min(spot)")))
+    spotted = lookup(fixes, spots, place)
+    minutes = F.expr(f"explode(sequence(middle - {_MINUTE_MICROS}, middle + {_MINUTE_MICROS}, {_MINUTE_MICROS}))")
+    visits = spotted.where("spot IS NOT NULL").select("track_id", "middle", *named(visit="struct(spot, lat, lon)"))
+    around = lookup(spotted, visits.withColumn("middle", minutes).distinct(), ["track_id", "middle"], "inner")
+    beside = around.where("NOT spot <=> visit.spot").where(distance_to("visit") <= 2 * NEARBY_NM + 1)
+    straying = computed_for_lookup(beside.selectExpr("track_id", "visit.spot", "true AS strays").distinct())
+    judged = lookup(spotted, straying, ["track_id", "spot"])
+    return judged.withColumn("spot", F.expr("IF(strays, NULL, spot)")).drop("strays")
+
+
 def _met_singly(fixes: DataFrame, others: DataFrame) -> DataFrame:
     pairs = close_pairs(fixes, {**_REACH, "alt": NEARBY_FEET}, others).withColumn("nm", distance_to("other"))
     return pairs.where(f"track_id != other.track_id AND nm <= {NEARBY_NM}").selectExpr(
@@ -83,30 +106,58 @@ def _met_singly(fixes: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
-def _met_in_crowds(fixes: DataFrame, crowds: DataFrame) -> DataFrame:
-    """For each fix and each crowd in range, how many members are close in time and height, and the first of them.
+def _met_in_crowds(fixes: DataFrame, members: DataFrame) -> DataFrame:
+    """For each fix and each crowded spot in range, how many tracks there are close in time and height, and the first.
 
-    The time around a fix is as long as a crowd's, so it takes in the crowd's start or its end. That leaves one bound in
-    time, which is an upper one if time runs in the right `direction`.
+    A crowd is a spot's members in one minute. The time around a fix is as long, so it takes in a crowd's start or its
+    end. That leaves one bound in time, which is an upper one if time runs in the right `direction`.
     """
-    centres = crowds.select("crowd", "lat", "lon", *named(micros="middle", **unit_vector()))
-    near = close_pairs(fixes, {**_REACH, "micros": 2 * _NEARBY_MICROS}, centres).withColumn("nm", distance_to("other"))
+    centres = members.select("spot", "lat", "lon", "x", "y", "z", *named(micros="middle")).distinct()
+    near = close_pairs(fixes, {**_REACH, "micros": _MINUTE_MICROS}, centres).withColumn("nm", distance_to("other"))
     boxes = near.where(f"nm <= {NEARBY_NM}").selectExpr(
-        *("position_id", "track_id", "ts", "nm", "other.crowd", "int(crowd <=> other.crowd) AS own"),
+        "struct(position_id, track_id, ts, nm, middle, bigint(alt) AS x, micros AS y) AS fix",
+        *("other.spot", "other.micros AS middle", "int(spot <=> other.spot) AS own"),
         f"bigint(alt) - {NEARBY_FEET} AS start",
         "IF(micros <= other.micros, 1, -1) AS direction",
         f"direction * micros + {_NEARBY_MICROS} AS limit",
     )
-    boxes, members = checkpointed(boxes), fixes.where("crowd IS NOT NULL")
+    boxes = checkpointed(boxes)
     points = members.withColumn("direction", F.expr("explode(array(1, -1))")).selectExpr(
-        "crowd", "direction", "bigint(alt) AS x", "direction * micros AS y", "position_id AS id"
+        *_CROWD, "direction", "bigint(alt) AS x", "direction * micros AS y", "position_id AS id", "track_id AS owner"
     )
-    counts = count_in_box(boxes, points, ["crowd", "direction"], 2 * NEARBY_FEET + 1)
-    met = lookup(boxes, counts, ["crowd", "direction", "start", "limit"], "inner").where("inside > own").selectExpr(
-        *("position_id", "track_id", "ts", "nm", "inside - own AS fixes"),
-        "get(array_remove(lowest, position_id), 0) AS nearest_id",
+    firsts = first_in_box(boxes, points, [*_CROWD, "direction"], _HEIGHTS_IN_REACH)
+    stranger = "get(filter(lowest, point -> point.owner != fix.track_id), 0)"
+    answered = lookup(boxes, firsts, [*_CROWD, "direction", "start", "limit"], "inner")
+    met = answered.groupBy("fix", "spot", "own").agg(*named(first=f"min({stranger})")).where("first IS NOT NULL")
+    met = checkpointed(met.select("fix.*", "spot", "own", "first"))
+    tracks = count_covering(met, _reach_changes(members), _CROWD, _HEIGHTS_IN_REACH)
+    return lookup(met, tracks, [*_CROWD, "x", "y"]).selectExpr(
+        *("position_id", "track_id", "ts", "nm", "covering - own AS fixes"),
+        *("first.id AS nearest_id", "first.owner AS nearest_track_id"),
+    )
+
+
+def _reach_changes(members: DataFrame) -> DataFrame:
+    """The heights and times from which each track on a spot is met, as boxes that do not overlap within the track.
+
+    In any minute a fix is met from its beginning `until` some time, or `since` some time to its end. Between two edges
+    of height the same fixes of a track are in reach, so the latest `until` and the earliest `since` say it all.
+    """
+    reach, track = _NEARBY_MICROS, [*_CROWD, "track_id"]
+    sides = f"stack(2, {_middle_of('early')}, NULL, early, {_middle_of('late')}, late, NULL) AS (middle, until, since)"
+    timed = members.selectExpr("spot", "track_id", "alt", f"micros - {reach} AS early", f"micros + {reach} AS late")
+    extremes = named(until="max(until)", since="min(since)")
+    heights = timed.selectExpr("*", sides).groupBy(*track, F.expr("bigint(alt) AS alt")).agg(*extremes)
+    edges = f"stack(2, alt - {NEARBY_FEET}, until, since, alt + {NEARBY_FEET + 1}, NULL, NULL) AS (start, until, since)"
+    upwards = Window.partitionBy(*track).orderBy("start")
+    in_reach = upwards.rangeBetween(1 - _HEIGHTS_IN_REACH, 0)
+    bands = heights.selectExpr(*track, edges).select(
+        *(*_CROWD, "start", F.lead("start").over(upwards).alias("stop")),
+        *named(until=F.max("until").over(in_reach), since=F.min("since").over(in_reach)),
     )
-    return lookup(met, members.selectExpr("position_id AS nearest_id", "track_id AS nearest_track_id"), ["nearest_id"])
+    changes = f"""stack(3, IF(until IS NULL, NULL, middle - {reach}), 1, until + 1, -1,
+                           IF(since <= until, until + 1, since), 1) AS (y, change)"""
+    return bands.where("start < stop").selectExpr(*_CROWD, "start", "stop", changes).where("y IS NOT NULL")
 
 
 def airport_distances(fixes: DataFrame, airports: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The delay, traffic and track reports on a few made-up rows, with results that were worked out by hand."""
 
+import itertools
 import math
 import random
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ from skyledger.catalog import QUERIES
 from skyledger.functions.geo import EARTH_RADIUS_NM
 from skyledger.plans.delays.weather_effects import delay_correlations
 from skyledger.plans.flights.extracts import FLIGHT_COLUMNS
+from skyledger.plans.tracks import airspace
 from skyledger.plans.tracks.airspace import close_encounters
 from tests.comparison import rows_of
 
@@ -234,6 +237,11 @@ def test_constants_have_no_correlation(spark, configure, partitions):
 @pytest.mark.parametrize("crowd_fixes", [0, 16, 10**6])
 def test_encounters_in_and_around_crowds_equal_those_of_all_pairs(table, crowd_fixes):
     chance, fixes = random.Random(1), {}
+    # Tracks that report every ten seconds. Most stick to one spot, some jump far from it, and some stray beside it.
+    for track, place in itertools.product(range(60), range(12)):
+        second, alt = track % 7 + 10 * place, 12000 + 400 * track + chance.choice([0, 0, 1, 500, 4000, 4001, 9000])
+        lon = chance.choice([0.0, 0.0, (0.0, 0.0, 0.0, 50.0, 0.5)[track % 5]])
+        fixes[track, second] = (5000 - len(fixes), f"dense{track}", at(0) + timedelta(seconds=second), 0.0, lon, alt)
     for position_id in range(500):
         track, second = f"t{chance.randrange(1500)}", chance.choice([*range(0, 150, 5), 29.5, 59.999999])
         lon, alt = chance.choice([0.0, 0.0, 0.0, 0.5, chance.uniform(-1, 1)]), chance.randrange(10000, 40000, 500)
@@ -258,3 +266,13 @@ def test_forty_thousand_fixes_on_one_spot_are_all_each_others_neighbours(spark):
     fixes = spark.range(40_000).selectExpr("id AS position_id", "string(id) AS track_id", time, *place)
     met = close_encounters(fixes).groupBy("neighbours", "nearest_track_id").agg(F.count("*"))
     assert rows_of(met) == [(39_999, "0", 39_999), (39_999, "1", 1)]
+
+
+def test_a_crowd_that_reports_every_ten_seconds_is_never_paired(spark):
+    time = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 10 SECONDS * (id DIV 4000) AS ts"
+    place = ("0D AS lat", "0D AS lon", "int(30000 + id % 79 * 25) AS alt")
+    fixes = spark.range(40_000).selectExpr("id AS position_id", "string(id % 4000) AS track_id", time, *place)
+    with mock.patch.object(airspace, "close_pairs", wraps=airspace.close_pairs) as pairing:
+        assert rows_of(close_encounters(fixes).groupBy("neighbours").count()) == [(3999, 40_000)]
+    # A fix is set against no other fix, only against the spot in each of its two minutes.
+    assert [call.args[2].count() for call in pairing.call_args_list] == [0, 2]
