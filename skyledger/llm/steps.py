@@ -1,7 +1,6 @@
 """What the corpus operators share on the DataFrame side: words, document identity and durable steps."""
 
-import contextlib
-from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import ColumnOrName, column
 from skyledger.runtime.scratch import checkpointed, checkpointed_with
+from skyledger.runtime.session import session_setting
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Thai, kana and ideographs are written without spaces, so each of their characters is a word.
@@ -32,19 +32,13 @@ def document_key() -> Column:
     return F.expr("named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'digest', xxhash64(text))")
 
 
-@contextlib.contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each job's shuffle files as it ends. For jobs whose results go to the shared folder.
 
     The setting belongs to the session, so a job that another thread starts meanwhile loses its shuffle files as well,
     and computes them again if its result is used twice. Give such a job its own `spark.newSession()`.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def settled(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.comparison import rows_of
 from tests.llm.corpus import ODD_ROWS, groups_of, in_order, made_up_words, prose
 
 # So many blocks of one feature each that lines with anything in common meet.
-THOROUGH = {"sketch": LineSketch(blocks=24, votes=(1,)), "crowd": 1000}
+THOROUGH = {"sketch": LineSketch(blocks=256, votes=(1,)), "crowd": 1000}
 
 
 def words_of(line):
