@@ -7,7 +7,7 @@ and Viterbi decoding finds the reading that is likeliest under a character model
 import functools
 import re
 from collections.abc import Iterator
-from string import ascii_lowercase, digits
+from string import digits
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +51,10 @@ _IN_WORD[list(map(ord, [*digits, *LOOK_ALIKES]))] = True
 _SURELY_IN_WORD = _IN_WORD.copy()
 _SURELY_IN_WORD[list(_PUNCTUATION.encode())] = False
 
-_STRETCHED = "|".join(letter * 3 for letter in ascii_lowercase)
-_SIGN = f"[{re.escape(''.join(LOOK_ALIKES))}{digits}]"
-_JOINT = f"[{re.escape(SEPARATORS.strip())}]"
-_DISGUISED = rf"(?i)\pL{_JOINT}*{_SIGN}|{_SIGN}{_JOINT}*\pL|\pL{_JOINT}+\pL|\S +\S +\S|{_STRETCHED}"
+_SIGN = f"[{re.escape(''.join(LOOK_ALIKES))}]"
+_READABLE = rf"(?:[\pL\pN]|{_SIGN})"
+# Apart from repeated letters, a lattice branches only at a look-alike, and at a separator inside its segment.
+_BRANCHING = rf"(?s)\pL.*{_SIGN}|{_SIGN}.*\pL|{_READABLE}.*[{re.escape(SEPARATORS)}].*{_READABLE}"
 _RUNS = re.compile(r"([^\W\d_]| )\1*|.", re.DOTALL | re.IGNORECASE)
 
 
@@ -79,18 +79,30 @@ class CharacterModel:
         return with_text_columns(docs, "restored_text string", lambda texts: [self.restore(texts)])
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """In a task: the likeliest reading of each whole text. Words with no sign of disguise stay as written."""
-        segments = Segments(texts, _cuts)
+        """In a task: each whole text's likeliest reading. Only words that no path can beat skip the lattice."""
+        segments = Segments(texts, word_cuts)
         words = segments.distinct
-        doubtful = pc.or_(pc.match_substring_regex(words, _DISGUISED), self._oddly_doubled(words))
-        return segments.joined(pc.replace_with_mask(words, doubtful, _decoder(self._table)(words.filter(doubtful))))
+        doubtful = pc.or_(pc.match_substring_regex(words, _BRANCHING), self._may_shorten(words))
+        return segments.joined(pc.replace_with_mask(words, doubtful, self.decode(words.filter(doubtful))))
 
-    def _oddly_doubled(self, words: pa.Array) -> pa.Array:
-        """Whether a doubled letter, or what follows it, is unlikely enough to be worth the cost of undoing it."""
+    def decode(self, segments: pa.Array) -> pa.Array:
+        """The cheapest path through each segment's lattice."""
+        return _decoder(self._table)(segments)
+
+    def _may_shorten(self, words: pa.Array) -> pa.Array:
+        """Whether a letter of any script is tripled, or doubled at a cost above that of undoing it.
+
+        Undoing it can save at most what the second letter costs, and the symbols whose history holds that letter.
+        """
         cells, bounds = _cells(words)
-        newest, middle, oldest = cells % _SYMBOLS, cells // _SYMBOLS % _SYMBOLS, cells // _SYMBOLS**2 % _SYMBOLS
-        doubled = (middle != _EDGE) & ((middle == newest) | (middle == oldest))
-        odd = doubled & (np.frombuffer(self._table, np.float32)[cells] > _DOUBLING_COST / 2)
+        lowered = pc.binary_join_element_wise(pc.utf8_lower(words), "", " ")
+        characters = np.frombuffer(flat_bytes(lowered)[0].tobytes().decode().encode("utf-32-le"), np.int32)
+        doubled = np.diff(characters, prepend=-1) == 0
+        own = at_stake = np.frombuffer(self._table, np.float32)[cells] * (cells > 0)
+        for _ in range(_ORDER - 1):
+            at_stake = own + np.roll(at_stake, -1) * (cells % _SYMBOLS != _EDGE)
+        # The margin covers the rounding of single precision.
+        odd = doubled & (np.roll(doubled, 1) | (at_stake > _DOUBLING_COST - 1e-3))
         return pa.array(np.diff(running_total(odd)[bounds]) > 0)
 
 
@@ -158,7 +170,7 @@ def _decoder(table: bytes) -> Memo:
     return Memo(lambda words: [viterbi(lattice(word), costs) for word in words], pa.string(), capacity=300_000)
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut before white space, except for the spaces between two characters that each stand alone."""
     characters = np.flatnonzero(data & 0xC0 != 0x80)
     first_bytes = data[characters]

@@ -5,6 +5,7 @@ chance of making it toxic. One insult therefore counts as much in a long text as
 learnt from labelled texts alone; no word list is built in.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,9 +42,7 @@ class ToxicityModel:
     leak: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 2000
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityModel":
         """Learn the characters of all `docs`, and the cues of at most `max_examples` of those that have a label.
 
         `labels` has `doc_id` and `toxic`. Rows with a null in either are ignored, an id is toxic if any of its labels
@@ -55,12 +54,13 @@ class ToxicityModel:
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(max_examples)), "doc_id")
         restored = characters.with_restored_text(first_rows(texts, ["doc_id"], [document_key()], 1, "copy"))
         examples = settled(restored.selectExpr("restored_text AS text", "toxic"))
-        return cls(characters, *_noisy_or(examples, _telling_cues(examples, max_cues)))
+        return cls(characters, *_noisy_or(examples, _telling_cues(examples)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the chance from 0 to 1 that the whole text is toxic, and the `cues` found in its restored form.
 
-        Only the text is read. A null or empty one scores the leak, and repeated rows score alike.
+        Only the text is read. A null or empty one scores the leak, repeated rows score alike, and an empty table stays
+        empty.
         """
         characters, cues = self.characters, pa.array(list(self.chances), pa.string())
         harmless, leak = np.log1p(-np.array(list(self.chances.values()))), self.leak
@@ -75,7 +75,7 @@ class ToxicityModel:
         return with_text_columns(docs, "score double, cues array<string>", compute)
 
 
-def _telling_cues(examples: DataFrame, limit: int) -> dict[str, float]:
+def _telling_cues(examples: DataFrame) -> dict[str, float]:
     """The cues that lean to toxic texts by more than chance or their length explains, with their evidence."""
     partial = examples.mapInArrow(_count_cues, "cue string, toxic long, seen long")
     counts = partial.groupBy("cue").agg(*named(toxic="sum(toxic)", seen="sum(seen)"))
@@ -85,14 +85,14 @@ def _telling_cues(examples: DataFrame, limit: int) -> dict[str, float]:
         f" + coalesce((seen - toxic) * ln((1 - toxic / seen) / (1 - {expected}D)), 0)"
     )
     leaning = counts.where(f"toxic > seen * {max(expected, 0.5)}D").withColumn("evidence", F.expr(evidence))
-    best = leaning.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue").limit(limit).collect()
-
-    def adds_nothing(stem: str, toxic: int) -> bool:
-        """A stem that stands almost only for one longer cue would just flag that cue's harmless relatives."""
-        longer = (row.toxic for row in best if row.cue != stem and row.cue.startswith(stem[:-1]))
-        return max(longer, default=0) >= 0.9 * toxic
-
-    return {row.cue: row.evidence for row in best if not (row.cue.endswith("*") and adds_nothing(row.cue, row.toxic))}
+    best = leaning.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue").collect()
+
+    # A stem that stands almost only for one longer cue would just flag that cue's harmless relatives.
+    under_stem = defaultdict(int)
+    for row in best:
+        for stem in {f"{row.cue[:length]}*" for length in STEM_LENGTHS} - {row.cue}:
+            under_stem[stem] = max(under_stem[stem], row.toxic)
+    return {row.cue: row.evidence for row in best if under_stem[row.cue] < 0.9 * row.toxic}
 
 
 def _noisy_or(examples: DataFrame, evidence: dict[str, float]) -> tuple[dict[str, float], float]:

@@ -1,13 +1,17 @@
 """Deobfuscation and toxicity scores. The insults, their disguises and the labels are made up for the tests."""
 
 import itertools
+import math
+import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from skyledger.llm import queries
-from skyledger.llm.deobfuscation import lattice, viterbi
+from skyledger.llm.batches import Segments
+from skyledger.llm.deobfuscation import CharacterModel, lattice, viterbi, word_cuts
 from skyledger.llm.toxicity import ToxicityModel
 from skyledger.sources.tables import read_table
 from tests.comparison import rows_of
@@ -67,6 +71,33 @@ def test_viterbi_finds_the_cheapest_of_all_paths(segment):
     assert viterbi(lattice(segment), memoryview(costs)) == "".join(reading for reading, _ in cheapest)
 
 
+def test_no_word_that_skips_the_lattice_would_be_changed_by_it(spark, lake):
+    docs, generator = read_table(spark, lake, "documents"), random.Random(4)
+    noise = ["".join(generator.choices("eeeEttthnööÖñдд語µ 1!(,.-_*", k=1 + n % 9)) for n in range(20_000)]
+    texts = pa.array([*docs.select("text").toArrow()["text"].to_pylist(), *noise, "enööö unaññññ éééelle"])
+    characters, segments = CharacterModel.fit(docs), Segments(texts, word_cuts)
+    restored = characters.restore(texts)
+    assert restored == segments.joined(characters.decode(segments.distinct)) and restored[-1] != texts[-1]
+
+
+def test_scores_are_a_plain_noisy_or_of_the_restored_words(model, documents):
+    texts = [*DISGUISES, "Idiot, idiot and gruxish LOSER", "grux", *(prose(50, n) for n in range(9))]
+    expected = []
+    for text in model.characters.restore(pa.array(texts)).to_pylist():
+        words = set(re.findall("[a-z0-9]+", text.lower()))
+        cues = words | {f"{word[:length]}*" for word in words for length in range(4, min(len(word), 10))}
+        expected.append(1 - (1 - model.leak) * math.prod(1 - model.chances.get(cue, 0) for cue in cues))
+    scores = rows_of(model.score(documents(list(enumerate(texts)))), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(expected)
+
+
+def test_every_telling_cue_is_kept(documents, table):
+    insults = ["x" + "".join(letters) for letters in itertools.permutations("bcdfghjklmnpqrs", 3)]
+    rows = [(n, " ".join(insults) if n < 12 else prose(3000, n)) for n in range(60)]
+    model = ToxicityModel.fit(documents(rows), table(LABELS, [(n, int(n < 12)) for n in range(60)]))
+    assert model.chances.keys() == set(insults)
+
+
 def test_insults_count_in_disguise_in_new_forms_and_at_the_end_of_long_texts(model, documents):
     texts = [*DISGUISES, "Gruxwhatever", f"{prose(30_000, 1)} 1d10t"]
     scored = model.score(documents(list(enumerate(texts)))).collect()
