@@ -9,17 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import ColumnOrName, bound, column
+from skyledger.llm.steps import words_of
 
 GRAM_WORDS = 5
 WINDOW = 4
-# Thai, kana and ideographs are written without spaces, so each of their characters is a word.
-_WORD = r"(?U)[\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]|\w+"
 # Appending to an array copies it, so the hash is rolled in short runs.
 _RUN = 16
 
 
 def with_winnowed(docs: DataFrame, k: int = GRAM_WORDS, window: int = WINDOW) -> DataFrame:
-    """Add the `winnowed` text as `fingerprint`. Rows are independent, so repeated ones stay and nothing is shuffled."""
+    """Add the `winnowed` text as `fingerprint`, row by row: repeated rows stay, and an empty table stays empty."""
     return docs.withColumn("fingerprint", winnowed("text", k, window))
 
 
@@ -31,8 +30,7 @@ def winnowed(text: ColumnOrName, k: int = GRAM_WORDS, window: int = WINDOW) -> C
     """
     if k < 1 or window < 1:
         raise ValueError("Grams and windows need a size of at least 1")
-    words = F.regexp_extract_all(F.lower(F.coalesce(column(text), F.lit(""))), F.lit(_WORD), 0)
-    grams = bound(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: rolling_hashes(hashes, k))
+    grams = bound(F.transform(words_of(text), lambda word: F.xxhash64(word)), lambda hashes: rolling_hashes(hashes, k))
     return bound(grams, lambda hashes: window_minima(hashes, window))
 
 

@@ -54,3 +54,9 @@ def test_resemblance_and_text_form(table):
     result = rows_of(printed.select("n", resemblance("one", "other"), as_text("one")))
     assert [likeness for _, likeness, _ in result[:4]] == [1, 1, 0, 0] and 0.4 < result[4][1] <= 1
     assert result[0][2] == "" and result[2][2] == f"0:{xxhash.xxh64_intdigest('one', 42):X}"
+
+
+def test_a_digit_or_latin_letter_does_not_swallow_the_unspaced_text_after_it(table):
+    ending = "年の春から東京と大阪を結ぶ新しい夜行列車が毎日運行されることになりました"
+    texts = table("one string, other string", [(f"2024{ending}", f"2025{ending}"), (f"x{ending}", f"y{ending}")])
+    assert min(rows_of(texts.select(resemblance(winnowed("one"), winnowed("other"))))) > (0.7,)
