@@ -18,6 +18,7 @@ from skyledger.plans.flights.legs import LEG_KEY, LEG_KEY_SCHEMA, flight_legs
 from skyledger.plans.weather.attach import ENDS, join_time_bucket, weather_columns, with_flight_buckets
 from skyledger.plans.weather.reports import BUCKET_KEY, usable_rows
 from skyledger.runtime.scratch import checkpointed
+from skyledger.sources.csv_records import Multiline
 from skyledger.sources.lines import whole_file
 from skyledger.sources.stored import InsertOnlyTable, VersionedTable
 from skyledger.streaming.job import Period, TableJob, batch_number, period_start, periods_of
@@ -36,12 +37,13 @@ def watch_files(spark: SparkSession, inbox: str, files_per_batch: int = 1000) ->
 class ExtractEnrichment(TableJob):
     """Appends every new on-time extract, repaired and with aircraft, to `flights`. Its input is `watch_files`.
 
-    `route_months` is the result of `route_month_aircraft`.
+    `route_months` is the result of `route_month_aircraft`, and `multiline` is as in `read_records`. A refused file
+    stops the job before anything of its batch is stored. Started again with `multiline` set, it takes that batch first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, route_months: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, route_months: DataFrame, multiline: Multiline = None):
         super().__init__(spark, folder)
-        self._route_months = route_months
+        self._route_months, self._multiline = route_months, multiline
         added = "flight_year int, month_num int, aircraft_type string, description string"
         schema = f"file string, row_no bigint, {FLIGHT_SCHEMA}, {added}"
         self._flights = InsertOnlyTable(spark, f"{folder}/flights", schema, ())
@@ -54,8 +56,9 @@ class ExtractEnrichment(TableJob):
         # A header is repaired from a file's first lines, so the stream only announces files, which are then read whole.
         files = {row["file"]: row["file"] for row in batch.collect()}
         if files:
-            records = read_flight_files(self.spark, files, multiline=False).withColumnRenamed("file_id", "file")
-            self._flights.append(delivery, assign_aircraft(records, self._route_months))
+            records = read_flight_files(self.spark, files, multiline=self._multiline)
+            enriched = assign_aircraft(records.withColumnRenamed("file_id", "file"), self._route_months)
+            self._flights.append(delivery, enriched)
 
     def read(self) -> DataFrame:
         return self._flights.read().drop("delivery")

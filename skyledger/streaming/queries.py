@@ -74,7 +74,8 @@ def stream_flight_board(spark: SparkSession, lake: str) -> DataFrame:
 def stream_enrich_flight_files(spark: SparkSession, lake: str) -> DataFrame:
     """The archived on-time extracts, repaired and given aircraft as each arrives in a watched folder."""
     lines, segments, aircraft = read_tables(spark, lake, "flight_lines", "segments", "aircraft_types")
-    job = flights.ExtractEnrichment(spark, scratch_path(spark, "extract-enrichment"), home_aircraft(segments, aircraft))
+    folder = scratch_path(spark, "extract-enrichment")
+    job = flights.ExtractEnrichment(spark, folder, home_aircraft(segments, aircraft), multiline=False)
     return replay_files(job, restore_line_files(lines)).select(
         restored_file_id("file").alias("file_id"),
         *("row_no", "fl_date", "origin", "dest", "dep_time", "arr_time", "aircraft_type", "description"),

@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger.catalog import QUERIES
 from skyledger.operators.columns import without_non_finite
+from skyledger.plans.flights.extracts import FLIGHT_COLUMNS
 from skyledger.sources.tables import read_table
-from skyledger.streaming.flights import FlightBoard, FlightWeather
+from skyledger.streaming.flights import ExtractEnrichment, FlightBoard, FlightWeather, watch_files
 from skyledger.streaming.job import StreamJob, TableJob
 from skyledger.streaming.positions import (
     CoverageSessions,
@@ -185,3 +186,30 @@ def test_deduplication_keeps_one_whole_row_of_every_punctual_key(spark, awkward_
     punctual = {tuple(row.values()) for row in run_sql(PUNCTUAL_POSITION_KEYS, awkward_lake).to_pylist()}
     assert len(keys) == len(set(keys)) and punctual <= set(keys)
     assert kept.exceptAll(without_non_finite(read_table(spark, awkward_lake, "positions"))).isEmpty()
+
+
+def test_an_extract_with_a_quoted_line_break_is_refused_and_then_read_whole(spark, table, write_file, tmp_path):
+    route_months = table(
+        "origin string, dest string, flight_year int, month_num int, aircraft_type string, description string",
+        [("JFK", "LAX", 2024, 2, "699", "A321")],
+    )
+
+    def deliver(name, *carriers):
+        records = (f"2024/2/1,{carrier},1,JFK,LAX,800,805,820,1100,1105,1055,0,0" for carrier in carriers)
+        write_file(f"inbox/{name}", ",".join(FLIGHT_COLUMNS).upper(), *records)
+
+    def stored(job):
+        return rows_of(job.read(), "mkt_unique_carrier", "row_no", "aircraft_type")
+
+    strict = ExtractEnrichment(spark, str(tmp_path / "job"), route_months)
+    deliver("first.csv", "AA")
+    arrivals = watch_files(spark, str(tmp_path / "inbox"))
+    strict.catch_up(arrivals)
+    deliver("second.csv", '"B\n6"', "DL")
+    with pytest.raises(StreamingQueryException, match="Line 2 of file .*second.csv ends inside quotes"):
+        strict.catch_up(arrivals)
+    assert stored(strict) == [("AA", 1, "699")]
+
+    resumed = ExtractEnrichment(spark, strict.folder, route_months, multiline=True)
+    resumed.catch_up(arrivals)
+    assert stored(resumed) == [("AA", 1, "699"), ("B\n6", 1, "699"), ("DL", 2, "699")]
