@@ -22,6 +22,7 @@ from skyledger.plans.segments.aircraft import read_aircraft_list, recover_aircra
 from skyledger.plans.segments.files import FILE_ORDER, SEGMENT_ALIASES
 from skyledger.plans.segments.merge import SEGMENT_ORDER, MergeOptions, filter_endpoints, hub_summary, run_merge
 from skyledger.runtime.files import check_paths
+from skyledger.runtime.measures import measured
 from skyledger.runtime.scratch import scratch_path
 from skyledger.sources.archive import restore_line_files
 from skyledger.sources.csv_files import stored_as_csv
@@ -44,11 +45,21 @@ def route_month_aircraft(
 
     With the aircraft list, a missing type is recovered from the description.
     """
+    return computed_for_lookup(_first_listed(summary, aircraft, order))
+
+
+def counted_route_months(summary: DataFrame, aircraft: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """`route_month_aircraft`, with the number of the summary's rows, which is taken in the same pass."""
+    first, rows = measured(_first_listed(summary, aircraft, order, listed="count(*)"), "coalesce(sum(listed), 0)")
+    return computed_for_lookup(first.drop("listed")), rows()
+
+
+def _first_listed(summary: DataFrame, aircraft: DataFrame | None, order: Sequence[str], **totals: str) -> DataFrame:
     require_columns(summary, MATCH_KEY, "the summary")
     period = named(flight_year=whole_number("flight_year"), month_num=whole_number("month_num"))
     typed = with_aircraft_columns(summary).select("origin", "dest", *period, "aircraft_type", "description", *order)
-    first = keep_first(typed, MATCH_KEY, order).drop(*order)
-    return computed_for_lookup(first if aircraft is None else recover_aircraft_code(first, aircraft))
+    first = keep_first(typed, MATCH_KEY, order, **totals).drop(*order)
+    return first if aircraft is None else recover_aircraft_code(first, aircraft)
 
 
 def home_aircraft(segments: DataFrame, aircraft: DataFrame) -> DataFrame:

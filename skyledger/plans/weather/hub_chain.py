@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.defaults import BUCKET_SECONDS, HOME_CARRIER, HUBS
 from skyledger.functions.text import clean_value, cleaned
 from skyledger.operators.lookup import computed_for_lookup
-from skyledger.plans.flights.enrich import assign_aircraft, home_aircraft, route_month_aircraft
+from skyledger.plans.flights.enrich import assign_aircraft, counted_route_months, home_aircraft
 from skyledger.plans.flights.extracts import read_flight_inputs, tidy_records
 from skyledger.plans.results import JobResult, finished
 from skyledger.plans.segments.aircraft import read_aircraft_list
@@ -15,7 +15,6 @@ from skyledger.plans.segments.merge import hub_summary_options, merge_inputs
 from skyledger.plans.weather.attach import flights_with_weather, join_time_bucket, with_flight_buckets
 from skyledger.plans.weather.reports import buckets_for_lookup, read_weather
 from skyledger.runtime.files import check_paths
-from skyledger.runtime.scratch import checkpointed_with
 from skyledger.sources.csv_files import stored_as_csv
 from skyledger.sources.csv_records import Multiline
 from skyledger.sources.lines import Files, by_id
@@ -57,7 +56,7 @@ def run_hub_chain(
     reports = read_weather(spark, weather, None, time_layouts, multiline)
     buckets, figures = buckets_for_lookup(_at_stations(reports, hubs), bucket_seconds, computed_for_lookup)
 
-    summary, summary_rows = checkpointed_with(summary, "count(*)")
-    enriched = assign_aircraft(records, route_month_aircraft(summary, aircraft, order), hubs)
+    route_months, summary_rows = counted_route_months(summary, aircraft, order)
+    enriched = assign_aircraft(records, route_months, hubs)
     table, rows = stored_as_csv(join_time_bucket(with_flight_buckets(enriched, bucket_seconds), buckets), output)
     return finished("Hub chain", table, summary_rows=summary_rows, **figures, hub_flights=rows)
