@@ -26,7 +26,7 @@ from skyledger.operators.columns import with_parsed
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _WRITTEN, _READ = ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS)
 _INDEX_ROW = (
-    "struct<word string, place int, template int, label string, verbatim boolean, needed int,"
+    "struct<word string, place int, template int, label string, verbatim boolean, consecutive boolean, needed int,"
     " wording array<string>, tokens array<string>>"
 )
 
@@ -35,13 +35,15 @@ _INDEX_ROW = (
 class Template:
     """A notice to look for. `threshold` is the share of its distinct words that a block must hold.
 
-    A `verbatim` template also needs its words to stand consecutively, and reports where they do.
+    A `consecutive` template also needs its words to stand together and in order. That suits a short notice of everyday
+    words, which plain prose can hold by chance. A `verbatim` one needs the same, and reports where they do.
     """
 
     label: str
     text: str
     threshold: float = 0.8
     verbatim: bool = False
+    consecutive: bool = False
 
     def __post_init__(self):
         if not self.words or not 0 < self.threshold <= 1:
@@ -70,7 +72,7 @@ TEMPLATES = (
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", 1),
     Template("cc-by-sa", "Licensed under CC BY-SA", 1),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", 1),
-    Template("all-rights-reserved", "All rights reserved", 1),
+    Template("all-rights-reserved", "All rights reserved", 1, consecutive=True),
 )
 
 
@@ -154,15 +156,16 @@ def _joined(docs: DataFrame, templates: Sequence[Template], order: list[str]) ->
     overlap = "size(array_intersect(tokens, held))"
     standing = "slice(block, start - first + 1, size(wording)) = wording"
     matches = within_reach.where(f"{overlap} >= needed").select(
-        *("document", "template", "label", "verbatim", "first", "block"),
+        *("document", "template", "label", "verbatim", "consecutive", "first", "block"),
         *named(
             containment=f"{overlap} / size(tokens)",
-            starts=f"filter(sequence(first, first + size(wording) - 1), start -> verbatim AND {standing})",
+            starts=f"filter(sequence(first, first + size(wording) - 1), start -> consecutive AND {standing})",
         ),
     )
     # Filtering on an aggregate keeps the check for consecutive words from being moved ahead of the cheap filters.
     once = matches.groupBy(*matches.columns[:-1]).agg(*named(starts="first(starts)"))
-    return once.where("NOT verbatim OR size(starts) > 0")
+    confirmed = once.where("NOT consecutive OR size(starts) > 0").drop("consecutive")
+    return confirmed.withColumn("starts", F.expr("IF(verbatim, starts, array())"))
 
 
 def _each_word(docs: DataFrame, **carried: Column) -> DataFrame:
@@ -184,6 +187,7 @@ def _prefix_index(templates: Sequence[Template], order: list[str]) -> list[dict]
         tokens = sorted(set(template.words), key=rank.get)
         needed = math.ceil(Fraction(str(template.threshold)) * len(tokens))
         about = {"template": number, "label": template.label, "verbatim": template.verbatim}
+        about["consecutive"] = template.verbatim or template.consecutive
         about |= {"needed": needed, "wording": template.words, "tokens": tokens}
         rows += [{"word": tokens[place], "place": place, **about} for place in range(len(tokens) - needed + 1)]
     return rows

@@ -81,6 +81,16 @@ def test_a_reworded_notice_is_found_and_scattered_words_are_not(documents):
     ]
 
 
+def test_a_short_notice_of_everyday_words_needs_their_order_and_is_no_place(documents):
+    notices = [f"{'x ' * shift}All Rights\nReserved." for shift in range(7)]
+    plain = ["We reserved all the mining rights", "all mining rights reserved", "rights reserved all"]
+    result = scan_licenses(documents(list(enumerate(notices + plain))))
+    assert rows_of(result, "doc_id", "labels", "score") == [
+        (n, ["all-rights-reserved"], 1) if n < len(notices) else (n, [], 0) for n in range(len(notices + plain))
+    ]
+    assert rows_of(result.select("n_places", "first_word", "verbatim_labels").distinct()) == [(0, None, [])]
+
+
 def test_empty_tables_and_templates(documents):
     assert scan_licenses(documents([])).collect() == []
     assert rows_of(scan_licenses(documents([(1, "mit license")]), []), "n_words", "labels") == [(2, [])]
