@@ -53,20 +53,25 @@ def rolling_hashes(hashes: Column, k: int) -> Column:
 
 
 def window_minima(hashes: Column, window: int) -> Column:
-    """The `hashes` that are the rightmost minimum of some window, each once, and their `positions`."""
+    """The `hashes` that are the rightmost minimum of some window, each once, and their `positions`.
 
-    def chosen(start: Column) -> Column:
-        def rightmost(backwards: Column) -> Column:
-            return start + F.size(backwards) - F.array_position(backwards, F.array_min(backwards)).cast("int")
+    A window's hashes are read in place, because slicing out an array for every word costs more than all other steps.
+    """
+
+    def lowest(start: Column) -> Column:
+        later = [F.get(hashes, start + offset) for offset in range(1, window)]
+        return F.least(hashes[start], *later) if later else hashes[start]
 
-        return bound(F.reverse(F.slice(hashes, start + 1, window)), rightmost)
+    def rightmost(minimum: Column, start: Column) -> Column:
+        backwards = (start + offset for offset in reversed(range(1, window)))
+        return F.coalesce(*(F.when(F.get(hashes, place) == minimum, place) for place in backwards), start)
 
     def kept(positions: Column) -> Column:
         values = F.transform(positions, lambda position: hashes[position])
         return F.struct(values.alias("hashes"), positions.alias("positions"))
 
     starts = F.slice(F.sequence(F.lit(0), F.greatest(F.size(hashes) - window, F.lit(0))), 1, F.size(hashes))
-    return bound(F.array_distinct(F.transform(starts, chosen)), kept)
+    return bound(F.array_distinct(F.transform(F.transform(starts, lowest), rightmost)), kept)
 
 
 def resemblance(first: ColumnOrName, second: ColumnOrName) -> Column:
