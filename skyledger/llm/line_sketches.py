@@ -22,8 +22,8 @@ from skyledger.operators.columns import other_columns, with_parsed
 BITS = 64
 _BLOCK_BITS = 32
 # Words of up to three bytes are in most lines of a language, so they count only together with the word after them.
-_FEATURE = "IF(octet_length(word) > 3, xxhash64(word), xxhash64(word, get(words, place + 1)))"
-_FEATURES = f"array_distinct(transform(words, (word, place) -> {_FEATURE}))"
+_FEATURE = "IF(octet_length(word) > 3, xxhash64(word), xxhash64(word, next_word))"
+_FEATURES = f"array_distinct(zip_with(words, slice(words, 2, size(words)), (word, next_word) -> {_FEATURE}))"
 # In a short line only this share of the features vote together, so that one edit cannot reach every vote.
 _VOTING_SHARE = 0.6
 _FEWEST_VOTERS = 3
@@ -54,13 +54,16 @@ class LineSketch:
             f"greatest({_FEWEST_VOTERS}, int(size(ring) * {_VOTING_SHARE}D)) AS voters",
         )
         seeds = ", ".join(f"int(array_position(marked, {arcs[block]})) - {block + 1}" for block in blocks)
+        seeded = with_parsed(ringed, seeds=F.expr(f"array({seeds})"))
+        # The blocks are written out one by one, because Spark compiles such expressions but only interprets a lambda.
+        buckets = ", ".join(self._bucket(f"seeds[{block}]") for block in blocks)
+        return seeded.select(*other_columns(lines, "words"), *named(buckets=f"array_distinct(array({buckets}))"))
+
+    def _bucket(self, seed: str) -> str:
+        """SQL for the bucket of the block whose seed is at the given place in the `ring`."""
         # Where there are fewer voters than votes, the first ones vote again.
-        voters = ", ".join(f"ring[(seed + {vote} % voters) % size(ring)]" for vote in range(len(self.votes)))
-        ballots = f"transform(seeds, seed -> array({voters}))"
-        bits = f"{_carried(self.votes, sum(self.votes) // 2 + 1)} & {2**_BLOCK_BITS - 1}L"
-        buckets = f"array_distinct(transform({ballots}, ballot -> ballot[0] ^ ({bits})))"
-        seeded = with_parsed(ringed, seeds=F.expr(f"array_distinct(array({seeds}))"))
-        return seeded.select(*other_columns(lines, "words"), *named(buckets=buckets))
+        ballot = [f"ring[({seed} + {vote} % voters) % size(ring)]" for vote in range(len(self.votes))]
+        return f"{ballot[0]} ^ ({_carried(ballot, self.votes, sum(self.votes) // 2 + 1)} & {2**_BLOCK_BITS - 1}L)"
 
 
 def even_simhashes(features: DataFrame) -> DataFrame:
@@ -69,11 +72,11 @@ def even_simhashes(features: DataFrame) -> DataFrame:
     return features.groupBy("line").agg(*named(simhash=bits))
 
 
-def _carried(votes: Sequence[int], needed: int, voter: int = 0) -> str:
-    """SQL for the bits that the hashes in `ballot`, from this voter's on, set with at least the needed weight."""
-    with_voter = f"ballot[{voter}]"
-    if votes[voter] < needed:
-        with_voter += f" & {_carried(votes, needed - votes[voter], voter + 1)}"
-    if sum(votes[voter + 1 :]) < needed:
-        return f"({with_voter})"
-    return f"(({with_voter}) | {_carried(votes, needed, voter + 1)})"
+def _carried(ballot: Sequence[str], votes: Sequence[int], needed: int) -> str:
+    """SQL for the bits that the hashes of a ballot, each with its votes, set with at least the needed weight."""
+    with_first = ballot[0]
+    if votes[0] < needed:
+        with_first += f" & {_carried(ballot[1:], votes[1:], needed - votes[0])}"
+    if sum(votes[1:]) < needed:
+        return f"({with_first})"
+    return f"(({with_first}) | {_carried(ballot[1:], votes[1:], needed)})"

@@ -1,6 +1,7 @@
 """What the corpus operators share on the DataFrame side: words, document identity and durable steps."""
 
 from contextlib import AbstractContextManager
+from string import ascii_lowercase
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,10 @@ from skyledger.runtime.session import session_setting
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Thai, kana and ideographs are written without spaces, so each of their characters is a word.
 _UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-# Naming a-z spares the commonest letters the lookup of their category.
-WORD = rf"(?U)[a-z[\w&&[^{_UNSPACED}]]]+|[{_UNSPACED}]"
+_LETTER = rf"[\w&&[^{_UNSPACED}]]"
+WORD = rf"(?U){_LETTER}+|[{_UNSPACED}]"
+# Words with only spaces between them. Listing a-z spares the commonest letters the lookup of their category.
+_PHRASE = rf"(?U)(?:[ {ascii_lowercase}]+|{_LETTER})++|[{_UNSPACED}]"
 
 
 def whole_text() -> Column:
@@ -23,8 +26,12 @@ def whole_text() -> Column:
 
 
 def words_of(text: ColumnOrName) -> Column:
-    """The lower-cased words of a text in any script. Null has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(column(text), F.lit(""))), F.lit(WORD), 0)
+    """The lower-cased matches of `WORD` in a text of any script. Null has none.
+
+    A match costs far more than a split at a space, so whole phrases are matched and then split.
+    """
+    phrases = F.regexp_extract_all(F.lower(column(text)), F.lit(_PHRASE), 0)
+    return F.array_remove(F.split(F.concat_ws(" ", phrases), " "), "")
 
 
 def document_key() -> Column:
