@@ -5,26 +5,25 @@ anything is compared. Lines whose SimHashes have a block in common meet in that
 They are linked if their edit similarity over words is high enough, and each connected group keeps its first occurrence.
 
 Every copy is found, and no line goes without a verified link. Whether two different lines meet is a matter of chance,
-which is high for close lines and falls towards the limit of similarity. A line is compared with a bounded number of
-others in each of its buckets, so the work stays in proportion to the corpus however many lines share a bucket.
+which is high for close lines and falls towards the limit of similarity. Two similar lines that do share a bucket always
+end in one group, however many others are in it: a comparison is left out only if the two are connected already, or if
+they have too few words in common to be similar.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named, quoted
 from skyledger.llm.components import linked_groups, with_group
-from skyledger.llm.line_sketches import BITS, LineSketch, even_simhashes
+from skyledger.llm.line_sketches import LineSketch
 from skyledger.llm.steps import WORD, document_key, settled, settled_with, words_of, written
-from skyledger.operators.columns import union_by_name, with_parsed
+from skyledger.operators.columns import with_parsed
 from skyledger.operators.lookup import lookup
 from skyledger.runtime.files import working_folder
 from skyledger.runtime.scratch import shared_folder
 
-# A bucket that stays crowded is divided by more and more of the leading bits of its lines' whole SimHashes.
-_DIVIDING_BITS = (4, 12, 28, BITS)
+# The pairing of a bucket with more lines than this is shared among several tasks.
+_LINES_PER_SHARE = 256
 # The four bytes of U+80000 in UTF-8, and the bits that may be set in them to give another valid character.
 _FIRST_SYMBOL, _SYMBOL_BITS = 0xF2808080, 0x013F3F3F
 # A document's digest is repeated in front of its key, because Spark sorts by a number much faster than by a struct.
@@ -38,7 +37,7 @@ def dedupe_lines(
 
     Similarity is 1 minus the word edits over the words of the longer line. Punctuation and signs are no words, so
     `low: -5` repeats `low: 5`. The default `sketch` suits similarities from 0.8. A bucket of more than `crowd` lines
-    is divided by further bits before its lines are paired.
+    is divided by their rarest words before they are paired, which changes the cost but loses no link.
 
     The occurrence that stays is the first by `doc_id`, null last, and then by line. Lines without words, such as blank
     ones, always stay. No row is dropped: a null text stays null, a text that loses every line becomes empty, and an
@@ -107,52 +106,92 @@ def _similar_groups(members: DataFrame, spelled: DataFrame, min_similarity: floa
     Every line is first compared with its buckets' pivots, which gathers a crowd of variants in linear time. Only the
     buckets whose other lines still lie in several groups can then add a connection.
     """
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct()
-        for end in ("source", "target"):
-            pairs = lookup(pairs, spelled.selectExpr("line", f"symbols AS {end}_symbols"), {"line": end}, "inner")
-        limit = _allowed_edits("greatest(length(source_symbols), length(target_symbols))", min_similarity)
-        return pairs.where(f"levenshtein(source_symbols, target_symbols, {limit}) >= 0")
-
     others = members.where("line != pivot")
-    to_pivots = verified(others.selectExpr("line AS source", "pivot AS target"))
+    to_pivots = _verified(others.selectExpr("line AS source", "pivot AS target"), spelled, min_similarity)
     gathered = linked_groups(to_pivots.select("source", "target"))
     placed = settled(with_group(others.drop("pivot"), gathered, "line"))
-    bridges = verified(union_by_name(_possible_bridges(placed, spelled, crowd)))
-    merged = linked_groups(bridges.selectExpr("source_group AS source", "target_group AS target"))
+    open_buckets, crowded_rows = settled_with(_open_buckets(placed), f"count_if(size > {crowd})")
+    small = open_buckets.where(f"size <= {crowd}")
+    pairs = _as_end(small, "source").join(_as_end(small, "target"), "bucket").where("source_group > target_group")
+    bridges = _bridges(pairs, spelled, min_similarity)
+    if crowded_rows:
+        bridges = bridges.union(_bridges_in_crowds(open_buckets.where(f"size > {crowd}"), spelled, min_similarity))
+    merged = linked_groups(bridges)
     return with_group(with_group(spelled.select("line", "place"), gathered, "line"), merged, "component")
 
 
-def _possible_bridges(placed: DataFrame, spelled: DataFrame, crowd: int) -> Iterator[DataFrame]:
-    """Pairs of lines that share a bucket but no group: all of a small bucket, and those with a crowded one's pivot.
+def _verified(pairs: DataFrame, spelled: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs whose lines `source` and `target` are similar."""
+    pairs = pairs.distinct()
+    for end in ("source", "target"):
+        pairs = lookup(pairs, spelled.selectExpr("line", f"symbols AS {end}_symbols"), {"line": end}, "inner")
+    limit = _allowed_edits("greatest(length(source_symbols), length(target_symbols))", min_similarity)
+    return pairs.where(f"levenshtein(source_symbols, target_symbols, {limit}) >= 0")
+
+
+def _bridges(pairs: DataFrame, spelled: DataFrame, min_similarity: float) -> DataFrame:
+    """A link between the two groups of each pair of lines that is similar."""
+    similar = _verified(pairs.select("source", "target", "source_group", "target_group"), spelled, min_similarity)
+    return similar.selectExpr("source_group AS source", "target_group AS target")
+
+
+def _as_end(rows: DataFrame, end: str, *carried: str) -> DataFrame:
+    return rows.selectExpr("bucket", f"line AS {end}", f"component AS {end}_group", *carried)
+
 
-    A crowded bucket is then divided, and its parts are treated alike.
+def _bridges_in_crowds(crowded: DataFrame, spelled: DataFrame, min_similarity: float) -> DataFrame:
+    """Links that connect the same groups as comparing all pairs of each bucket would.
+
+    A bucket is divided by its lines' rarest words. The most ordinary line of each part gathers its variants, and
+    whatever still lies in different groups after that is paired.
     """
-    for bits in (*_DIVIDING_BITS, None):
-        open_buckets, crowded_rows = settled_with(_open_buckets(placed), f"count_if(size > {crowd})")
-        ends = open_buckets.selectExpr("bucket", "line AS source", "component AS source_group")
-        partners = open_buckets.where(f"size <= {crowd} OR line = pivot")
-        met = lookup(ends, partners.selectExpr("bucket", "line AS target", "component AS target_group"), ["bucket"])
-        yield met.where("source > target AND source_group != target_group").drop("bucket")
-        if not (crowded_rows and bits):
-            return
-        crowded = open_buckets.where(f"size > {crowd} AND line != pivot").drop("size", "pivot")
-        if "simhash" not in crowded.columns:
-            crowded = settled(_with_simhash(crowded, spelled))
-        placed = crowded.withColumn("bucket", F.xxhash64("bucket", F.shiftrightunsigned("simhash", BITS - bits)))
-
-
-def _with_simhash(rows: DataFrame, spelled: DataFrame) -> DataFrame:
-    """Add the `simhash` of all word pairs of each row's line."""
-    lines = spelled.join(rows.select("line").distinct(), "line").selectExpr("line", "binary(symbols) AS bytes")
+    parts = settled(_by_rare_words(crowded, spelled, min_similarity))
+    parts = settled(_open_buckets(parts, pivot="min(struct(rarer, line, component))"))
+    to_pivots = _as_end(parts, "source", "pivot.line AS target", "pivot.component AS target_group")
+    gathering = settled(_bridges(to_pivots.where("source_group != target_group"), spelled, min_similarity))
+    rest = with_group(parts.where("line != pivot.line").drop("pivot", "size"), linked_groups(gathering), "component")
+    return gathering.union(_bridges(_possible_bridges(settled(rest), min_similarity), spelled, min_similarity))
+
+
+def _by_rare_words(crowded: DataFrame, spelled: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line in a part of its `bucket` for each of its rarest words, with its `n_words` and how many are `rarer`.
+
+    An edit takes at most one word from a line. The rarest word that two similar lines share thus has no more rarer
+    ones in either line than that line allows edits. A word's second occurrence counts as another word, and so on.
+    """
+    lines = spelled.join(crowded.select("line"), "line", "left_semi").selectExpr("line", "binary(symbols) AS bytes")
     starts = lines.withColumn("start", F.expr("explode(sequence(1, length(bytes), 4))"))
-    return rows.join(even_simhashes(starts.selectExpr("line", "xxhash64(substr(bytes, start, 8)) AS feature")), "line")
+    counts = starts.groupBy("line", F.expr("xxhash64(substr(bytes, start, 4)) AS word")).count()
+    occurrences = counts.selectExpr("line", "word", "explode(sequence(1, count)) AS occurrence")
+    words = occurrences.selectExpr("line", "xxhash64(word, occurrence) AS word")
+    counted = lookup(words, words.groupBy("word").agg(*named(uses="count(*)")), ["word"], "inner")
+    ranked = counted.groupBy("line").agg(*named(words="sort_array(collect_list(struct(uses, word))).word"))
+    rarest = f"posexplode(slice(words, 1, {_allowed_edits('size(words)', min_similarity)} + 1)) AS (rarer, word)"
+    parts = crowded.drop("size").join(ranked.selectExpr("line", "size(words) AS n_words", rarest), "line")
+    return parts.withColumn("bucket", F.xxhash64("bucket", "word")).drop("word")
+
 
+def _possible_bridges(parts: DataFrame, min_similarity: float) -> DataFrame:
+    """All pairs of lines that share a part but no group, and have enough words left from that part's word on.
 
-def _open_buckets(placed: DataFrame) -> DataFrame:
-    """The rows of the buckets that hold several groups, with the bucket's `size` and its lowest line as `pivot`."""
-    totals = named(size="count(*)", pivot="min(line)", mixed="min(component) != max(component)")
+    Only the lines outside a part's largest group look for partners, so a crowd of variants is not paired with itself.
+    """
+    groups = parts.groupBy("bucket", "component").count()
+    totals = named(largest="max(struct(count, component)).component", shares=f"sum(count) DIV {_LINES_PER_SHARE} + 1")
+    mixed = groups.groupBy("bucket").agg(*totals, F.count("*").alias("groups")).where("groups > 1")
+    rows = settled(lookup(parts, mixed.drop("groups"), ["bucket"], "inner"))
+    strays = rows.where("component != largest")
+    sources = _as_end(strays, "source", "largest", "n_words", "rarer", "explode(sequence(0, shares - 1)) AS share")
+    targets = _as_end(rows, "target", "struct(n_words, rarer) AS other", "pmod(line, shares) AS share")
+    met = lookup(sources, targets, ["bucket", "share"], "inner")
+    longer, in_common = "greatest(n_words, other.n_words)", "least(n_words - rarer, other.n_words - other.rarer)"
+    within_reach = f"{longer} - {in_common} <= {_allowed_edits(longer, min_similarity)}"
+    return met.where("target_group = largest OR source_group > target_group").where(within_reach)
+
+
+def _open_buckets(placed: DataFrame, **totals: str) -> DataFrame:
+    """The rows of the buckets that hold several groups, with the bucket's `size` and any further aggregates."""
+    totals = named(size="count(*)", mixed="min(component) != max(component)", **totals)
     return lookup(placed, placed.groupBy("bucket").agg(*totals).where("mixed").drop("mixed"), ["bucket"], "inner")
 
 

@@ -66,12 +66,6 @@ class LineSketch:
         return f"{ballot[0]} ^ ({_carried(ballot, self.votes, sum(self.votes) // 2 + 1)} & {2**_BLOCK_BITS - 1}L)"
 
 
-def even_simhashes(features: DataFrame) -> DataFrame:
-    """For each `line`, the one `simhash` in which the hash of every `feature` votes alike."""
-    bits = " | ".join(f"shiftleft(bigint(2 * sum(getbit(feature, {bit})) > count(*)), {bit})" for bit in range(BITS))
-    return features.groupBy("line").agg(*named(simhash=bits))
-
-
 def _carried(ballot: Sequence[str], votes: Sequence[int], needed: int) -> str:
     """SQL for the bits that the hashes of a ballot, each with its votes, set with at least the needed weight."""
     with_first = ballot[0]

@@ -123,6 +123,22 @@ def test_a_crowd_of_variants_keeps_one_and_a_shared_template_hides_no_pair(docum
     assert removed == [(n,) for n in [*range(1, 3000), *range(6000, 6100)]]
 
 
+@pytest.mark.parametrize(("percent", "crowd"), [(80, 12), (60, 1)])
+def test_crowded_buckets_lose_no_link(documents, percent, crowd):
+    # Made-up lines of so few different words that every bucket is crowded and no word is rare.
+    generator, vocabulary = random.Random(percent), ["north", "south", "east", "west", "wait", "turn"]
+    lines = [generator.choices(vocabulary, k=generator.randint(9, 20)) for _ in range(200)]
+    for words in lines[:150]:
+        edited = list(words)
+        for _ in range(len(words) * (100 - percent) // 100):
+            place = generator.randrange(len(edited))
+            edited[place : place + generator.randint(0, 1)] = generator.choices(vocabulary, k=generator.randint(0, 1))
+        lines.append(edited)
+    rows = list(enumerate(map(" ".join, lines)))
+    result = dedupe_lines(documents(rows), percent / 100, LineSketch(blocks=16, votes=(1,)), crowd)
+    assert rows_of(result, "doc_id", "text", "removed_lines") == list(deduplicated(rows, percent))
+
+
 def test_each_character_of_an_unspaced_script_is_a_word(documents):
     line = "2024年の春から東京と大阪を結ぶ新しい夜行列車が毎日運行されることになりました"
     result = dedupe_lines(documents([(1, line), (2, line.replace("春", "秋")), (3, "low: 5\nlow: -5")]))
