@@ -152,12 +152,16 @@ class VersionedTable(MergeTable):
     current: Callable[[DataFrame], DataFrame]
     compact_after: int = 32
 
-    def add(self, delivery: str, versions: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Append versions. Returns them, checkpointed, and the partitions that they fall in."""
+    def add(self, delivery: str, versions: DataFrame, rebalance: bool = True) -> tuple[DataFrame, list[str]]:
+        """Append versions. Returns them, checkpointed, and the partitions that they fall in.
+
+        Without `rebalance` they are not shuffled, and each task writes a file to every partition that it has rows of.
+        """
         self._finish_stopped_merges()
         versions, touched = self.touched_by(versions)
         if touched:
-            _clustered(versions, self.partition_by).write.parquet(self.path, "append", list(self.partition_by))
+            laid_out = _clustered(versions, self.partition_by) if rebalance else versions
+            laid_out.write.parquet(self.path, "append", list(self.partition_by))
         if due := [partition for partition in touched if self._writes(partition) >= self.compact_after]:
             self.merge(delivery, versions.limit(0), self.current, also=due)
         return versions, touched

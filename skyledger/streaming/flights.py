@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.defaults import LATE_MINUTES
@@ -68,6 +68,22 @@ def _last_by(keys: Sequence[str], order: str) -> Callable[[DataFrame], DataFrame
     return lambda versions: keep_last(versions, keys, [order])
 
 
+def _reduced(table: VersionedTable, versions: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """The current rows among a table's versions. `block` is an expression over the keys that groups similar ones.
+
+    Most rows are never revised. Only their keys are shuffled, unless another key of their block has several versions.
+    """
+    repeated = versions.groupBy(*keys).agg(*named(versions="count(*)")).where("versions > 1")
+    blocks = computed_for_lookup(repeated.select(block.alias("block")).distinct())
+    single, revised = (lookup(versions, blocks, {"block": block}, how) for how in ("anti", "semi"))
+    return single.unionByName(table.current(revised))
+
+
+def _station_day() -> dict[str, Column]:
+    """Unlike buckets, these stay few enough to broadcast however much traffic a batch holds."""
+    return {"station": F.col("station"), "day": F.to_date("valid")}
+
+
 class FlightBoard(TableJob):
     """Keeps the last record of every leg in `legs`, and from it the daily counts per origin in `board`.
 
@@ -151,10 +167,12 @@ class FlightWeather(TableJob):
         batch = checkpointed(batch)
         flights, reports = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("flight", "report"))
         sources = {source: F.expr(f"IF({quoted(n)} IS NULL, NULL, report_id)") for n, source in self._sources.items()}
+        # One shuffle of the bare reports serves both to collapse them and to gather each period's in few files.
+        reports = reports.repartitionByRange(*BUCKET_KEY)
         reports = reports.withColumns({**sources, "period": period_start("valid", self._period)})
-        buckets, _ = self._buckets.add(delivery, self._first_values(reports))
-        revised = checkpointed(flights.unionByName(self._stored_flights_in(buckets)).distinct())
-        self._flights.add(delivery, self._attach(revised).withColumn("batch", batch_number(delivery)))
+        buckets, _ = self._buckets.add(delivery, self._first_values(reports), rebalance=False)
+        revised = checkpointed(flights.unionByName(self._stored_flights_in(buckets).distinct()))
+        self._flights.add(delivery, self._attach(revised).withColumn("batch", batch_number(delivery)), rebalance=False)
 
     def _first_values(self, rows: DataFrame) -> DataFrame:
         values = {name: f"min_by({quoted(name)}, {quoted(source)})" for name, source in self._sources.items()}
@@ -162,15 +180,17 @@ class FlightWeather(TableJob):
         return rows.groupBy(*BUCKET_KEY, "period").agg(*named(**values, **sources))
 
     def _stored_flights_in(self, buckets: DataFrame) -> DataFrame:
-        changed = computed_for_lookup(buckets.select(*BUCKET_KEY))
+        days = computed_for_lookup(buckets.select(*named(**_station_day())).distinct())
         # A flight late on a period's last day falls in the first bucket of the next period.
-        stored = self._flights.read(periods_of(changed, self._period, "valid", F.col("valid") - seconds(1)))
-        return lookup(self._by_end(stored), changed, BUCKET_KEY, "semi").select(*self._FLIGHT)
+        stored = self._flights.read(periods_of(buckets, self._period, "valid", F.col("valid") - seconds(1)))
+        ends = lookup(self._by_end(stored), days, _station_day(), "semi")
+        return lookup(ends, buckets.select(*BUCKET_KEY), BUCKET_KEY, "semi").select(*self._FLIGHT)
 
     def _attach(self, flights: DataFrame) -> DataFrame:
-        wanted = computed_for_lookup(self._by_end(flights).select(*BUCKET_KEY).distinct())
-        versions = lookup(self._buckets.read(periods_of(wanted, self._period, "valid")), wanted, BUCKET_KEY, "semi")
-        return join_time_bucket(flights, self._first_values(versions).drop("period", *self._sources.values()))
+        days = computed_for_lookup(self._by_end(flights).select(*named(**_station_day())).distinct())
+        versions = lookup(self._buckets.read(periods_of(days, self._period, "day")), days, _station_day(), "semi")
+        buckets = _reduced(self._buckets, versions, BUCKET_KEY, F.xxhash64(*_station_day().values()))
+        return join_time_bucket(flights, buckets.drop("period", *self._sources.values()))
 
     def _by_end(self, flights: DataFrame) -> DataFrame:
         """Each flight once for each end that has a bucket, with that bucket's key."""
@@ -178,4 +198,5 @@ class FlightWeather(TableJob):
         return flights.selectExpr(*self._FLIGHT, f"stack(2, {ends}) AS (valid, station)").dropna(subset=BUCKET_KEY)
 
     def read(self) -> DataFrame:
-        return self._flights.read_current().drop("batch", "period")
+        arrived_together = F.shiftright("record_id", 6)
+        return _reduced(self._flights, self._flights.read(), ["record_id"], arrived_together).drop("batch", "period")

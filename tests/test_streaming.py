@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger.catalog import QUERIES
 from skyledger.operators.columns import without_non_finite
+from skyledger.operators.dedupe import keep_last
 from skyledger.plans.flights.extracts import FLIGHT_COLUMNS
 from skyledger.sources.tables import read_table
 from skyledger.streaming.flights import ExtractEnrichment, FlightBoard, FlightWeather, watch_files
@@ -89,6 +90,22 @@ def test_late_weather_reaches_a_flight_stored_the_day_before(spark, feed, tmp_pa
     assert after_restart() == [(1, 40.0, 5.0), (2, None, None)]
 
 
+def test_flights_that_were_never_revised_are_read_without_choosing_a_version(spark, feed, tmp_path):
+    route = "origin string, dest string"
+    flights, send_flight = feed("flights", f"record_id bigint, fl_date string, {route}, dep_time string")
+    weather, send_report = feed("weather", "report_id bigint, station string, valid string, temp double")
+    job = FlightWeather(spark, str(tmp_path / "job"), {"temp": "double"})
+    send_flight(*((n, "2024-02-01", "DFW" if n else "ORD", "LAX", "1200") for n in [*range(1000), 1]))
+    send_report((5, "DFW", "2024-02-01 12:00", 50.0), (6, "ORD", "2024-02-01 12:00", 30.0))
+    job.catch_up(flights, weather)
+    send_report((2, "ORD", "2024-02-01 12:01", 20.0))
+    job.catch_up(flights, weather)
+    with mock.patch("skyledger.streaming.flights.keep_last", wraps=keep_last) as choosing:
+        assert rows_of(job.read(), "record_id", "dep_temp") == [(n, 50.0 if n else 20.0) for n in range(1000)]
+    # One block of ids, with the revised flight and the one that was sent twice.
+    assert choosing.call_args.args[0].count() == 64 + 2
+
+
 def test_a_late_record_joins_two_sessions_across_midnight(spark, feed, tmp_path):
     positions, send = feed("positions", "registration string, ts timestamp_ntz, alt int")
     job = CoverageSessions(spark, str(tmp_path / "job"))
