@@ -8,40 +8,52 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.functions.geo import EARTH_RADIUS_NM, distance_nm, unit_vector
+from skyledger.operators.columns import with_parsed
 from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.runtime.scratch import checkpointed
 
-# A cell this many times the reach makes a point look into 1.5 cells per axis on average.
-_CELL_TO_REACH = 4
-# A cell that more points look into is shared among several tasks.
-_SEARCHERS_PER_SHARE = 256
+# A cell this many times the reach has a point copied into 1.25 cells per axis on average.
+_CELL_TO_REACH = 8
+# A cell that holds more points is shared among several tasks.
+_POINTS_PER_SHARE = 1024
 # Cell sizes in degrees for the nearest-place search. Each divides the one before.
 _SEARCH_CELLS = (32.0, 4.0, 0.5)
 
 
-def close_pairs(points: DataFrame, reach: Mapping[str, float], others: DataFrame | None = None) -> DataFrame:
+def close_pairs(
+    points: DataFrame, reach: Mapping[str, float], others: DataFrame | None = None, gather_by: str | None = None
+) -> DataFrame:
     """Each point with every one of the `others`, as the struct `other`, that is within reach on all the given axes.
 
-    The others default to the points themselves. A point is compared only with those in the cells that its own box
-    overlaps. The points that look into a busy cell are dealt into shares, each of which gets a copy of the cell.
+    The others default to the points themselves. Each is copied into the cells that its box overlaps, and a point looks
+    only into its own cell. What a busy cell holds is dealt into shares, each of which gets a copy of the cell's points.
+
+    With `gather_by`, a point's partners come as lists named `others`, one per share, so that they can be summed up
+    without a row for each pair. Partners that agree in that column are in the same list.
     """
-    cells = {f"_cell_{axis}": axis for axis in reach}
 
     def cell(axis: str, shift: float = 0) -> str:
         return f"floor(({axis} + {float(shift)}D) / {float(reach[axis] * _CELL_TO_REACH)}D)"
 
-    homes = (f"{cell(axis)} AS {name}" for name, axis in cells.items())
-    others = (points if others is None else others).selectExpr("struct(*) AS other", *homes)
-    searching = points
-    for name, axis in cells.items():
-        overlapped = f"sequence({cell(axis, -reach[axis])}, {cell(axis, reach[axis])})"
-        searching = searching.withColumn(name, F.expr(f"explode({overlapped})"))
-    in_reach = " AND ".join(f"abs({axis} - other.{axis}) <= {float(limit)}D" for axis, limit in reach.items())
-    busy = searching.groupBy(*cells).agg(*named(_shares=f"int(count(*) DIV {_SEARCHERS_PER_SHARE}) + 1"))
+    copies = (points if others is None else others).selectExpr("struct(*) AS other", *reach)
+    for axis, limit in reach.items():
+        copies = copies.withColumn(axis, F.expr(f"explode(sequence({cell(axis, -limit)}, {cell(axis, limit)}))"))
+    copies, place = copies.select("other", F.xxhash64(*reach).alias("_cell")), ["_cell", "_share"]
+    busy = copies.groupBy("_cell").agg(*named(_shares=f"int(count(*) DIV {_POINTS_PER_SHARE}) + 1"))
     busy, shares = computed_for_lookup(busy.where("_shares > 1")), F.coalesce("_shares", F.lit(1))
-    searching = lookup(searching, busy, list(cells)).withColumn("_share", F.pmod(F.hash(*points.columns), shares))
-    others = lookup(others, busy, list(cells)).withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return searching.join(others, [*cells, "_share"]).where(in_reach).drop(*cells, "_share", "_shares")
+    share = F.pmod(F.hash(f"other.{gather_by}" if gather_by else "other"), shares)
+    dealt = lookup(copies, busy, ["_cell"]).select("other", "_cell", share.alias("_share"))
+    # Gathering shrinks nothing, so it waits until after the shuffle, where partitions are small enough to sort.
+    held = dealt.repartition(*place).groupBy(*place).agg(*named(_held="collect_list(other)"))
+    homes = lookup(points.withColumn("_cell", F.xxhash64(*(F.expr(cell(axis)) for axis in reach))), busy, ["_cell"])
+    searching = homes.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("_shares")
+    in_reach = " AND ".join(f"abs({axis} - other.{axis}) <= {float(limit)}D" for axis, limit in reach.items())
+    # A merge join hands a list to one point at a time. Broadcast points would all get their copy of it at once.
+    met = searching.join(held.hint("merge"), place)
+    met = with_parsed(met, others=F.expr(f"filter(_held, other -> {in_reach})")).drop(*place, "_held")
+    if gather_by:
+        return met.where("size(others) > 0")
+    return met.selectExpr("* EXCEPT (others)", "explode(others) AS other")
 
 
 def with_nearest_place(points: DataFrame, places: DataFrame) -> DataFrame:

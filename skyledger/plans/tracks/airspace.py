@@ -1,18 +1,18 @@
 """Fixes in their surroundings: other traffic, airports and the weather ahead."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named
 from skyledger.functions.geo import EARTH_RADIUS_NM, distance_nm, unit_vector
 from skyledger.functions.text import cleaned
 from skyledger.functions.times import as_instant
-from skyledger.operators.columns import union_by_name
+from skyledger.operators.columns import union_by_name, with_parsed
 from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.operators.ranges import count_covering, first_in_box
 from skyledger.operators.spatial import close_pairs, with_nearest_place
 from skyledger.plans.airports import airport_places, airport_zones, with_place
-from skyledger.plans.tracks.fixes import distance_to, with_adjacent_fixes
+from skyledger.plans.tracks.fixes import distance_to
 from skyledger.plans.weather.around_flights import with_latest_report
 from skyledger.runtime.scratch import checkpointed
 
@@ -29,7 +29,7 @@ _NEARBY_MICROS = NEARBY_SECONDS * 10**6
 _MINUTE_MICROS = 2 * _NEARBY_MICROS
 _HEIGHTS_IN_REACH = 2 * NEARBY_FEET + 1
 _CROWD = ["spot", "middle"]
-_REACH = {**dict.fromkeys("xyz", NEARBY_NM / EARTH_RADIUS_NM), "micros": _NEARBY_MICROS}
+_REACH = {**dict.fromkeys("xyz", NEARBY_NM), "micros": _NEARBY_MICROS}
 
 
 def traffic_density(fixes: DataFrame) -> DataFrame:
@@ -51,32 +51,27 @@ def close_encounters(fixes: DataFrame, crowd_fixes: int = CROWD_FIXES) -> DataFr
     met = [_met_singly(placed, placed.where("spot IS NULL")), _met_in_crowds(placed, placed.where("spot IS NOT NULL"))]
     return (
         union_by_name(met)
-        .groupBy("position_id", "track_id", "ts", "met_track")
-        .agg(*named(fixes="sum(fixes)", nearest="min(struct(nm, nearest_id, nearest_track_id))"))
         .groupBy("position_id", "track_id", "ts")
-        .agg(*named(neighbours="sum(IF(met_track IS NULL, fixes, 1))", nearest="min(nearest)"))
+        .agg(*named(neighbours="sum(tracks)", nearest="min(struct(nm, nearest_id, nearest_track_id))"))
         .selectExpr("* EXCEPT (nearest)", "nearest.nearest_track_id", "nearest.nm AS nearest_nm")
     )
 
 
 def _marked(fixes: DataFrame) -> DataFrame:
-    """Add a fix's place on the unit sphere, its time in `micros`, and the `middle` of its minute.
-
-    Neighbours can be counted by adding up fixes, unless a track has a second fix soon enough to be met twice. Such
-    fixes name their `repeating_track`.
-    """
-    twice = f"INTERVAL {2 * NEARBY_SECONDS} SECONDS"
-    repeating = F.expr(f"IF(ts - previous.ts <= {twice} OR next.ts - ts <= {twice}, track_id, NULL)")
-    added = {"repeating_track": repeating, **unit_vector(), "micros": F.unix_micros(as_instant("ts"))}
-    middle = F.expr(_middle_of("micros"))
-    marked = with_adjacent_fixes(fixes).withColumns(added).drop("previous", "next")
-    return checkpointed(marked.withColumn("middle", middle))
+    """Add a fix's place in whole miles from the globe's centre, its time in `micros` and the `middle` of its minute."""
+    place = {axis: F.floor(value * EARTH_RADIUS_NM) for axis, value in unit_vector().items()}
+    marked = fixes.withColumns({**place, "micros": F.unix_micros(as_instant("ts"))})
+    return checkpointed(marked.withColumn("middle", F.expr(_middle_of("micros"))))
 
 
 def _middle_of(micros: str) -> str:
     return f"{micros} - pmod({micros}, {_MINUTE_MICROS}) + {_NEARBY_MICROS}"
 
 
+def _minutes_around() -> Column:
+    return F.expr(f"explode(sequence(middle - {_MINUTE_MICROS}, middle + {_MINUTE_MICROS}, {_MINUTE_MICROS}))")
+
+
 def _with_spots(fixes: DataFrame, crowd_fixes: int) -> DataFrame:
     """Add the crowded `spot` on which a fix is counted, if any.
 
@@ -87,7 +82,7 @@ def _with_spots(fixes: DataFrame, crowd_fixes: int) -> DataFrame:
     busy = fixes.groupBy(*place, "middle").agg(*named(spot="min(position_id)", n="count(*)"))
     spots = computed_for_lookup(busy.where(F.col("n") > crowd_fixes).groupBy(*place).agg(*named(spot="min(spot)")))
     spotted = lookup(fixes, spots, place)
-    minutes = F.expr(f"explode(sequence(middle - {_MINUTE_MICROS}, middle + {_MINUTE_MICROS}, {_MINUTE_MICROS}))")
+    minutes = _minutes_around()
     visits = spotted.where("spot IS NOT NULL").select("track_id", "middle", *named(visit="struct(spot, lat, lon)"))
     around = lookup(spotted, visits.withColumn("middle", minutes).distinct(), ["track_id", "middle"], "inner")
     beside = around.where("NOT spot <=> visit.spot").where(distance_to("visit") <= 2 * NEARBY_NM + 1)
@@ -97,13 +92,22 @@ def _with_spots(fixes: DataFrame, crowd_fixes: int) -> DataFrame:
 
 
 def _met_singly(fixes: DataFrame, others: DataFrame) -> DataFrame:
-    pairs = close_pairs(fixes, {**_REACH, "alt": NEARBY_FEET}, others).withColumn("nm", distance_to("other"))
-    return pairs.where(f"track_id != other.track_id AND nm <= {NEARBY_NM}").selectExpr(
-        *("position_id", "track_id", "ts", "nm", "1L AS fixes"),
-        "other.repeating_track AS met_track",
-        "other.position_id AS nearest_id",
-        "other.track_id AS nearest_track_id",
-    )
+    """For each fix, how many `tracks` of the others are close by, and the nearest. Its rows have no track in common.
+
+    Pairs grow with the square of the traffic, so they are summed up where they meet, and never sorted or shuffled.
+    """
+
+    def measured(other: Column) -> Column:
+        nm = distance_nm("lat", "lon", other["lat"], other["lon"])
+        return F.struct(*named(nm=nm, nearest_id=other["position_id"], nearest_track_id=other["track_id"]))
+
+    reach = {"alt": NEARBY_FEET, **_REACH}
+    needed = ["position_id", "track_id", "lat", "lon", *reach]
+    near = close_pairs(fixes.select(*needed, "ts"), reach, others.select(*needed), gather_by="track_id")
+    strangers = F.transform(F.expr("filter(others, other -> other.track_id != track_id)"), measured)
+    met = with_parsed(near, met=F.filter(strangers, lambda other: other["nm"] <= NEARBY_NM)).where("size(met) > 0")
+    tracks = "size(array_distinct(met.nearest_track_id)) AS tracks"
+    return met.selectExpr("position_id", "track_id", "ts", tracks, "inline(array(array_min(met)))")
 
 
 def _met_in_crowds(fixes: DataFrame, members: DataFrame) -> DataFrame:
@@ -113,6 +117,8 @@ def _met_in_crowds(fixes: DataFrame, members: DataFrame) -> DataFrame:
     end. That leaves one bound in time, which is an upper one if time runs in the right `direction`.
     """
     centres = members.select("spot", "lat", "lon", "x", "y", "z", *named(micros="middle")).distinct()
+    crowded_minutes = computed_for_lookup(members.select(_minutes_around().alias("middle")).distinct())
+    fixes = lookup(fixes, crowded_minutes, ["middle"], "semi")
     near = close_pairs(fixes, {**_REACH, "micros": _MINUTE_MICROS}, centres).withColumn("nm", distance_to("other"))
     boxes = near.where(f"nm <= {NEARBY_NM}").selectExpr(
         "struct(position_id, track_id, ts, nm, middle, bigint(alt) AS x, micros AS y) AS fix",
@@ -132,7 +138,7 @@ def _met_in_crowds(fixes: DataFrame, members: DataFrame) -> DataFrame:
     met = checkpointed(met.select("fix.*", "spot", "own", "first"))
     tracks = count_covering(met, _reach_changes(members), _CROWD, _HEIGHTS_IN_REACH)
     return lookup(met, tracks, [*_CROWD, "x", "y"]).selectExpr(
-        *("position_id", "track_id", "ts", "nm", "covering - own AS fixes"),
+        *("position_id", "track_id", "ts", "nm", "covering - own AS tracks"),
         *("first.id AS nearest_id", "first.owner AS nearest_track_id"),
     )
 

@@ -276,3 +276,12 @@ def test_a_crowd_that_reports_every_ten_seconds_is_never_paired(spark):
         assert rows_of(close_encounters(fixes).groupBy("neighbours").count()) == [(3999, 40_000)]
     # A fix is set against no other fix, only against the spot in each of its two minutes.
     assert [call.args[2].count() for call in pairing.call_args_list] == [0, 2]
+
+
+def test_dense_traffic_is_summed_up_without_a_row_for_each_pair(spark):
+    time = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 10 SECONDS * (id DIV 600) AS ts"
+    place = ("0D AS lat", "id / 4096 AS lon", "30000 AS alt")
+    fixes = spark.range(1200).selectExpr("id AS position_id", "string(id % 600) AS track_id", time, *place)
+    with mock.patch.object(airspace, "union_by_name", wraps=airspace.union_by_name) as summing:
+        assert rows_of(close_encounters(fixes).groupBy("neighbours").count()) == [(599, 1200)]
+    assert sum(met.count() for met in summing.call_args.args[0]) == 2 * 1200
