@@ -53,5 +53,15 @@ def test_every_stage_takes_effect(spark, write_lake):
     assert {doc_id for doc_id, piece in pieces if piece} == {301}
 
 
+def test_the_line_stage_finds_every_repeat_among_lines_of_the_same_words(spark, write_lake):
+    generator, vocabulary = random.Random(0), [f"word{n}" for n in range(20)]
+    lines = [generator.sample(vocabulary, 20) for _ in range(150)]
+    repeats = [[*words[:3], *words[4:9], words[3], *words[9:12], *words[13:], words[12]] for words in lines]
+    rows = list(enumerate(map(" ".join, lines + repeats)))
+    lake = write_lake(rows, [])
+    trimmed = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(f"{lake}/documents.parquet"), lake)
+    assert rows_of(trimmed.where("text != ''"), "doc_id", "text") == rows[:150]
+
+
 def test_an_empty_corpus(spark, write_lake):
     assert corpus_pipeline.run(spark, write_lake([], [])).collect() == []
