@@ -3,12 +3,13 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
 
 from skyledger.llm import queries
-from skyledger.llm.line_dedup import dedupe_lines
+from skyledger.llm.line_dedup import _possible_bridges, dedupe_lines
 from skyledger.llm.line_sketches import LineSketch
 from skyledger.sources.tables import read_table
 from tests.comparison import rows_of
@@ -139,6 +140,16 @@ def test_crowded_buckets_lose_no_link(documents, percent, crowd):
     assert rows_of(result, "doc_id", "text", "removed_lines") == list(deduplicated(rows, percent))
 
 
+def test_a_part_shared_among_tasks_yields_every_pair_between_groups_once(table):
+    # Three shares' worth of lines: one large group, twenty of five lines, and a hundred lines on their own.
+    groups = {line: -1 if line < 0 else line // 5 if line < 100 else line for line in range(-400, 200)}
+    rows = [(7, line, group, 10, 0) for line, group in groups.items()]
+    parts = table("bucket long, line long, component long, n_words int, rarer int", rows)
+    pairs = _possible_bridges(parts, 0.8).select("source", "target").toArrow().to_pydict()
+    expected = [[one, other] for one, other in combinations(groups, 2) if groups[one] != groups[other]]
+    assert sorted(map(sorted, zip(*pairs.values()))) == expected
+
+
 def test_each_character_of_an_unspaced_script_is_a_word(documents):
     line = "2024年の春から東京と大阪を結ぶ新しい夜行列車が毎日運行されることになりました"
     result = dedupe_lines(documents([(1, line), (2, line.replace("春", "秋")), (3, "low: 5\nlow: -5")]))
