@@ -10,7 +10,7 @@ end in one group, however many others are in it: a comparison is left out only i
 they have too few words in common to be similar.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.base import named, quoted
@@ -18,7 +18,7 @@ from skyledger.llm.components import linked_groups, with_group
 from skyledger.llm.line_sketches import LineSketch
 from skyledger.llm.steps import WORD, document_key, settled, settled_with, words_of, written
 from skyledger.operators.columns import with_parsed
-from skyledger.operators.lookup import lookup
+from skyledger.operators.lookup import computed_for_lookup, lookup
 from skyledger.runtime.files import working_folder
 from skyledger.runtime.scratch import shared_folder
 
@@ -26,8 +26,8 @@ from skyledger.runtime.scratch import shared_folder
 _LINES_PER_SHARE = 256
 # The four bytes of U+80000 in UTF-8, and the bits that may be set in them to give another valid character.
 _FIRST_SYMBOL, _SYMBOL_BITS = 0xF2808080, 0x013F3F3F
-# A document's digest is repeated in front of its key, because Spark sorts by a number much faster than by a struct.
-_DOCUMENT = ["digest", "document"]
+# One line in this many is a scout. A bucket of thousands of lines nearly always holds several, and a small one rarely.
+_LINES_PER_SCOUT = 256
 
 
 def dedupe_lines(
@@ -48,15 +48,14 @@ def dedupe_lines(
         raise ValueError(f"The similarity must be above 0 and at most 1, not {min_similarity}")
     spark = docs.sparkSession
     with working_folder(spark, shared_folder(spark), "lines") as folder:
-        lines = written(_distinct_lines(docs, sketch), f"{folder}/distinct")
+        lines = written(_distinct_lines(docs, sketch), f"{folder}/distinct", compressed=False)
         members = settled(_shared_buckets(lines, min_similarity))
-        suspects = lines.join(members.select("line").distinct(), "line", "left_semi")
-        spelled = written(_spelled(docs, settled(suspects.select("place"))), f"{folder}/spelled")
+        suspects = lines.join(members.select("line").distinct().hint("shuffle_hash"), "line", "left_semi")
+        spelled = written(_spelled(docs, settled(suspects.select("place"))), f"{folder}/spelled", compressed=False)
         grouped = settled(_similar_groups(members, spelled, min_similarity, crowd))
         firsts = grouped.groupBy("component").agg(*named(first="min(place)"))
         surplus = lookup(grouped, firsts, ["component"]).where("place != first")
-        both = _line_numbers(lines, "firsts").join(_line_numbers(surplus, "surplus"), _DOCUMENT, "left")
-        kept = settled(both.selectExpr("document", "coalesce(array_except(firsts, surplus), firsts) AS kept"))
+        kept = settled(_kept_lines(lines, surplus))
     return _trimmed(docs, kept)
 
 
@@ -67,23 +66,46 @@ def _distinct_lines(docs: DataFrame, sketch: LineSketch) -> DataFrame:
     placed = lines.select(*named(place="struct(document, line_no)"), "text")
     worded = with_parsed(placed, words=words_of("text")).where("size(words) > 0").drop("text")
     sketched = sketch.with_buckets(worded.withColumns({"line": F.xxhash64("words"), "n_words": F.size("words")}))
-    return sketched.groupBy("line", "n_words").agg(*named(place="min(place)", buckets="any_value(buckets)"))
+    totals = named(n_words="any_value(n_words)", place="min(place)", buckets="any_value(buckets)")
+    return sketched.groupBy("line").agg(*totals)
 
 
 def _shared_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Each `line` in each `bucket` where it may resemble another, and the `pivot` that all of them meet first."""
+    """Each `line` in each `bucket` where it may resemble another, and the `pivot` that all of them meet first.
+
+    Nearly every bucket holds a single line, so counting before the shuffle would save nothing, and all entries are
+    shuffled once and counted where they meet. A bucket with several scouts is known to be shared and takes one of them
+    as its pivot. All its lines are kept without meeting, so a crowd does not land in one task.
+    """
     may_differ = lines.where(f"{_allowed_edits('n_words + 1', min_similarity)} > 0")
     entries = may_differ.selectExpr("line", "n_words", "explode(buckets) AS bucket")
-    totals = named(pivot="min(line)", size="count(*)", shortest="min(n_words)", longest="max(n_words)")
+    scouts = entries.where(f"line % {_LINES_PER_SCOUT} = 0").groupBy("bucket")
+    known = scouts.agg(*named(scout="min(line)", size="count(*)")).where("size > 1").drop("size")
+    entries = entries.join(computed_for_lookup(known), "bucket", "left")
+    routed = entries.withColumn("meeting", F.expr("IF(scout IS NULL, bucket, xxhash64(bucket, line))"))
+    totals = {"lowest": "min(line)", "size": "count(*)", "shortest": "min(n_words)", "longest": "max(n_words)"}
+    meeting = Window.partitionBy("meeting")
+    counted = routed.withColumns({name: F.expr(total).over(meeting) for name, total in totals.items()})
     close_in_length = f"longest - shortest <= {_allowed_edits('longest', min_similarity)}"
-    shared = entries.groupBy("bucket").agg(*totals).where(f"size > 2 OR size = 2 AND {close_in_length}")
-    return entries.drop("n_words").join(settled(shared.select("bucket", "pivot")).hint("shuffle_hash"), "bucket")
+    shared = counted.where(f"scout IS NOT NULL OR size > 2 OR size = 2 AND {close_in_length}")
+    return shared.selectExpr("bucket", "line", "coalesce(scout, lowest) AS pivot")
+
+
+def _by_document(lines: DataFrame) -> GroupedData:
+    """Lines grouped by the `document` of their `place`.
+
+    A document's lines lie scattered, so they are brought together before any list of them is begun. Its digest is
+    repeated in front of its key, because Spark sorts by a number much faster than by a struct.
+    """
+    flat = lines.selectExpr("* EXCEPT (place)", "place.*", "place.document.digest")
+    return flat.repartition("digest").groupBy("digest", "document")
 
 
-def _line_numbers(lines: DataFrame, name: str) -> DataFrame:
-    """For each `document`, the numbers of the lines whose `place` is in it."""
-    by_document = lines.groupBy("place.document.digest", "place.document")
-    return by_document.agg(F.collect_list("place.line_no").alias(name))
+def _kept_lines(lines: DataFrame, surplus: DataFrame) -> DataFrame:
+    """For each `document`, the numbers of the lines that are `kept`: those first seen in it that are not surplus."""
+    marked = lines.selectExpr("place", "false AS is_surplus").union(surplus.selectExpr("place", "true"))
+    kept = "array_except(collect_list(line_no), collect_list(IF(is_surplus, line_no, NULL)))"
+    return _by_document(marked).agg(*named(kept=kept)).drop("digest")
 
 
 def _spelled(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -91,7 +113,7 @@ def _spelled(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     A character holds 19 bits of its word's hash, so two words are confused once in half a million.
     """
-    wanted = _line_numbers(places, "line_nos")
+    wanted = _by_document(places).agg(*named(line_nos="collect_list(line_no)"))
     texts = docs.select(document_key().alias("document"), "text").join(wanted.hint("shuffle_hash"), "document")
     chosen = "transform(line_nos, line_no -> struct(struct(document, line_no) AS place, lines[line_no] AS text))"
     lines = texts.selectExpr(f"inline(transform(array(split(text, '\\n')), lines -> {chosen})[0])")
@@ -113,9 +135,11 @@ def _similar_groups(members: DataFrame, spelled: DataFrame, min_similarity: floa
     open_buckets, crowded_rows = settled_with(_open_buckets(placed), f"count_if(size > {crowd})")
     small = open_buckets.where(f"size <= {crowd}")
     pairs = _as_end(small, "source").join(_as_end(small, "target"), "bucket").where("source_group > target_group")
-    bridges = _bridges(pairs, spelled, min_similarity)
+    # Few lines are still in question, and each further comparison shuffles the table that it reads them from.
+    undecided = settled(spelled.select("line", "symbols").join(open_buckets.select("line"), "line", "left_semi"))
+    bridges = _bridges(pairs, undecided, min_similarity)
     if crowded_rows:
-        bridges = bridges.union(_bridges_in_crowds(open_buckets.where(f"size > {crowd}"), spelled, min_similarity))
+        bridges = bridges.union(_bridges_in_crowds(open_buckets.where(f"size > {crowd}"), undecided, min_similarity))
     merged = linked_groups(bridges)
     return with_group(with_group(spelled.select("line", "place"), gathered, "line"), merged, "component")
 

@@ -1,7 +1,8 @@
 """What the corpus operators share on the DataFrame side: words, document identity and durable steps."""
 
+import re
 from contextlib import AbstractContextManager
-from string import ascii_lowercase
+from string import ascii_lowercase, digits, punctuation
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,11 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _LETTER = rf"[\w&&[^{_UNSPACED}]]"
 WORD = rf"(?U){_LETTER}+|[{_UNSPACED}]"
-# Words with only spaces between them. Listing a-z spares the commonest letters the lookup of their category.
-_PHRASE = rf"(?U)(?:[ {ascii_lowercase}]+|{_LETTER})++|[{_UNSPACED}]"
+# Listing the commonest characters one by one spares them the lookup of their category.
+_COMMON_LETTERS = f"{ascii_lowercase}{digits}ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_COMMON_SIGNS = re.escape(punctuation.replace("_", ""))
+# Words with only spaces between them. The signs after them are skipped here, or a match would be tried at each.
+_PHRASE = rf"(?U)((?:[ {_COMMON_LETTERS}]+|{_LETTER})++|[{_UNSPACED}])[ {_COMMON_SIGNS}]*"
 
 
 def whole_text() -> Column:
@@ -30,7 +34,7 @@ def words_of(text: ColumnOrName) -> Column:
 
     A match costs far more than a split at a space, so whole phrases are matched and then split.
     """
-    phrases = F.regexp_extract_all(F.lower(column(text)), F.lit(_PHRASE), 0)
+    phrases = F.regexp_extract_all(F.lower(column(text)), F.lit(_PHRASE), 1)
     return F.array_remove(F.split(F.concat_ws(" ", phrases), " "), "")
 
 
@@ -60,9 +64,14 @@ def settled_with(df: DataFrame, measure: str) -> tuple[DataFrame, Any]:
         return checkpointed_with(df, measure)
 
 
-def written(df: DataFrame, path: str) -> DataFrame:
-    """Write a table, whose rows may be megabytes each, to a new Parquet folder, free its shuffles and read it back."""
+def written(df: DataFrame, path: str, compressed: bool = True) -> DataFrame:
+    """Write a table, whose rows may be megabytes each, to a new Parquet folder, free its shuffles and read it back.
+
+    A table of hashes hardly shrinks, and is written faster if it is not `compressed`.
+    """
     options = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+    if not compressed:
+        options |= {"compression": "uncompressed", "parquet.enable.dictionary": "false"}
     with shuffles_released(df.sparkSession):
         df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from skyledger.llm import queries
-from skyledger.llm.line_dedup import _possible_bridges, dedupe_lines
+from skyledger.llm.line_dedup import _possible_bridges, _shared_buckets, dedupe_lines
 from skyledger.llm.line_sketches import LineSketch
 from skyledger.sources.tables import read_table
 from tests.comparison import rows_of
@@ -150,6 +150,22 @@ def test_a_part_shared_among_tasks_yields_every_pair_between_groups_once(table):
     assert sorted(map(sorted, zip(*pairs.values()))) == expected
 
 
+def test_buckets_are_shuffled_once_and_a_crowded_one_is_spread_over_tasks(table, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    crowd = [(line, 10, [-1, line + 2000]) for line in range(-2000, 2000)]
+    lengths = {-2: [10, 12], -3: [10, 13], -4: [10, 20, 30], -5: [3, 3]}
+    few = [(-bucket * 5000 + n, length, [bucket]) for bucket in lengths for n, length in enumerate(lengths[bucket])]
+    members = _shared_buckets(table("line long, n_words int, buckets array<long>", crowd + few), 0.8)
+    members.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    found = rows_of(members.selectExpr("bucket", "line", "pivot", "spark_partition_id() AS task"))
+    expected = sorted((buckets[0], line) for line, _, buckets in crowd + few if buckets[0] in (-1, -2, -4))
+    assert sorted((bucket, line) for bucket, line, _, _ in found) == expected
+    pivots = {(bucket, pivot) for bucket, _, pivot, _ in found}
+    assert len(pivots) == 3 and pivots <= set(expected)
+    assert max(Counter(task for *_, task in found).values()) < len(crowd) / 3
+
+
 def test_each_character_of_an_unspaced_script_is_a_word(documents):
     line = "2024年の春から東京と大阪を結ぶ新しい夜行列車が毎日運行されることになりました"
     result = dedupe_lines(documents([(1, line), (2, line.replace("春", "秋")), (3, "low: 5\nlow: -5")]))

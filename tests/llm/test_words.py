@@ -28,3 +28,9 @@ def test_words_equal_the_single_matches_in_random_and_very_long_texts(table):
     texts = ["".join(generator.choices(CHARACTERS, k=n % 40)) for n in range(2000)] + ["aé " * 200_000]
     matched = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
     assert table("text string", [(text,) for text in texts]).where(~words_of("text").eqNullSafe(matched)).isEmpty()
+
+
+def test_words_equal_the_single_matches_around_every_latin_character(table):
+    texts = [(f"{sign}a{sign}b, {sign}{sign} c.{sign}東{sign}",) for sign in map(chr, range(0x250))]
+    matched = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    assert table("text string", texts).where(~words_of("text").eqNullSafe(matched)).isEmpty()
